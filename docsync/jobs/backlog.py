@@ -48,7 +48,7 @@ def incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
         .filter(cursors[spec.cursor_key].is_pending())
         .selectExpr("id", "updated_at", f"{spec.page_size} AS page_size")
     )
-    pages = assign_pages(pending, "index_name", F.col("page_size"), max_groups=len(cursors))
+    pages = assign_pages(pending, "index_name", F.col("page_size"))
     return pages.selectExpr("index_name", "id", "updated_at", "page_no", "int(row_no) AS row_no")
 
 
@@ -87,7 +87,7 @@ def tied_cursor_losses(
     """List the rows that a loader paging by time alone has skipped, so they can be backfilled."""
     catalog = ParquetCatalog(spark, source_dir)
     rows = per_index(lambda spec: catalog[spec.root].filter(is_stamped()).select("id", "updated_at"))
-    return lost_by_time_paging(rows, "index_name", page_size, max_groups=3)
+    return lost_by_time_paging(rows, "index_name", page_size)
 
 
 def _polled_rows(spec: IndexSpec, catalog: Catalog) -> DataFrame:

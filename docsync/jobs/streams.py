@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docsync.functions.lists import item_count, join_items
+from docsync.functions.lists import item_count
 from docsync.jobs.views import movie_rows, per_index, person_rows
 from docsync.operators.analysis import Analyzer
 from docsync.operators.versions import union_all
@@ -128,12 +128,7 @@ def stream_rename_fanout(
     catalog, warehouse = ParquetCatalog(spark, source_dir), Warehouse(spark, output_dir)
     names = NameLists(catalog, warehouse)
     replay(catalog, warehouse, ["person_changes"], names.follow)
-    return names.lists.read().select(
-        F.col("id").alias("film_id"),
-        "role",
-        item_count("people").alias("n_credits"),
-        join_items(F.col("people.name")).alias("names"),
-    )
+    return names.as_text()
 
 
 def stream_term_counts(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from copy import copy
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,75 +13,82 @@ from docsync.functions.binding import let
 from docsync.functions.stemming import english_stem, russian_stem
 from docsync.functions.text import tokens, without_possessive
 from docsync.operators.sizing import MEGABYTE, cluster_by, estimated_bytes, spread
+from docsync.workspace import stage
 
 MAX_STOP_WORDS = 100_000
 
-# The dictionary of a primed analyzer: how much text it is learned from, and its hard size limits.
-DICTIONARY_TEXT_BYTES = 8 * MEGABYTE
+# The dictionary of a primed analyzer: the least text for which it pays, how much text it is
+# learned from, and the hard limits that make it safe to broadcast.
+DICTIONARY_MIN_BYTES = MEGABYTE
+DICTIONARY_TEXT_BYTES = 16 * MEGABYTE
 DICTIONARY_FORMS = 200_000
 DICTIONARY_FORM_LENGTH = 32
 
 
-@dataclass(frozen=True)
 class Analyzer:
-    """Turns texts into index terms. Every token, whatever its language, passes these filters:
+    """Turns texts into index terms.
 
-    lower case, English stop words, English stemmer, possessive, Russian stop words, Russian stemmer.
+    Every token, whatever its language, passes these filters in order: lower case, English stop
+    words, English stemmer, possessive, Russian stop words, Russian stemmer.
 
     Tables of texts have a `text` column; their other columns together identify the text.
     """
 
-    english_stop: tuple[str, ...]
-    russian_stop: tuple[str, ...]
-    dictionary: DataFrame | None = None
+    def __init__(self, english_stop: Sequence[str], russian_stop: Sequence[str]):
+        self.english_stop = tuple(english_stop)
+        self.russian_stop = tuple(russian_stop)
+        self._dictionary: DataFrame | None = None
 
     @classmethod
     def from_table(cls, stop_words: DataFrame) -> Analyzer:
         """Take the stop lists, which become constants of the plan, from a (lang, word) table."""
-        rows = stop_words.filter("lang IN ('english', 'russian')").take(MAX_STOP_WORDS + 1)
+        languages = ("english", "russian")
+        rows = stop_words.filter(f"lang IN {languages}").take(MAX_STOP_WORDS + 1)
         if len(rows) > MAX_STOP_WORDS:
             raise ValueError(f"Stop lists may hold at most {MAX_STOP_WORDS} words")
-        english, russian = (
-            tuple(row["word"] for row in rows if row["lang"] == lang)
-            for lang in ("english", "russian")
-        )
-        return cls(english, russian)
+        return cls(*([row["word"] for row in rows if row["lang"] == lang] for lang in languages))
 
-    def term(self, form: Column) -> Column:
-        """The term of a lower-cased token, or null for a stop word."""
+    @cached_property
+    def _terms(self) -> Column:
+        """The term of the column `form` as a list, which is empty for a stop word."""
 
         def russian_filters(word: Column) -> Column:
             return F.when(~word.isin(*self.russian_stop), russian_stem(word))
 
-        english = let(english_stem(form), without_possessive)
-        return F.when(~form.isin(*self.english_stop), let(english, russian_filters))
+        form = F.col("form")
+        stem = let(let(english_stem(form), without_possessive), russian_filters)
+        return F.array_compact(F.array(F.when(~form.isin(*self.english_stop), stem)))
 
-    def primed(self, texts: DataFrame) -> Analyzer:
+    def primed(self, texts: DataFrame, min_bytes: int = DICTIONARY_MIN_BYTES) -> Analyzer:
         """An analyzer with the same results that is faster on texts like these.
 
         Stemming costs far more than a lookup, and a few words make up most tokens. Their terms are
-        worked out once and broadcast as a dictionary of bounded size. Any other word is stemmed
-        where it occurs, so tokens are never shuffled to meet a vocabulary.
+        worked out once and broadcast as a dictionary of bounded size. It is only a cache: any other
+        word is stemmed where it occurs, so tokens are never shuffled to meet a vocabulary.
         """
-        share = min(1.0, DICTIONARY_TEXT_BYTES / max(1, estimated_bytes(texts)))
+        size = estimated_bytes(texts)
+        if size <= min_bytes:
+            return self
+        examples = texts.select("text").sample(min(1.0, DICTIONARY_TEXT_BYTES / size), seed=0)
         forms = (
-            lowercase_forms(spread(texts.select("text").sample(share, seed=0)))
+            lowercase_forms(spread(examples))
             .select("form")
             .distinct()
-            .filter(F.length("form") <= DICTIONARY_FORM_LENGTH)
+            .filter(f"length(form) <= {DICTIONARY_FORM_LENGTH}")
             .limit(DICTIONARY_FORMS)
         )
-        known = F.array_compact(F.array(self.term(F.col("form"))))
-        return replace(self, dictionary=spread(forms).withColumn("_known", known))
+        dictionary = stage(spread(forms).withColumn("_known", self._terms))
+        primed = copy(self)
+        primed._dictionary = dictionary
+        return primed
 
     def analyze(self, texts: DataFrame) -> DataFrame:
-        """One row per surviving token: `pos`, counted before dropping, its `form` and its `term`."""
+        """One row per surviving token: `pos`, counted before dropping, `form` and `term`."""
         forms = lowercase_forms(texts)
-        terms = F.array_compact(F.array(self.term(F.col("form"))))
-        if self.dictionary is None:
-            return forms.withColumn("term", F.explode(terms))
-        return forms.join(F.broadcast(self.dictionary), "form", "left").select(
-            *forms.columns, F.explode(F.coalesce("_known", terms)).alias("term")
+        if self._dictionary is None:
+            return forms.withColumn("term", F.explode(self._terms))
+        return forms.join(F.broadcast(self._dictionary), "form", "left").select(
+            *forms.columns, F.explode(F.coalesce("_known", self._terms)).alias("term")
         )
 
     def analyze_grouped(self, texts: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from docsync.operators.ranking import number_rows
 from docsync.workspace import stage_measured
 
-# Search servers commonly refuse a document with more nested records than this.
-PART_RECORDS = 10_000
+# At about a hundred bytes a record, a part is a row of 3 MB and fits into one bulk request.
+PART_RECORDS = 30_000
 
 
 def record(members: Mapping[str, str]) -> Column:
@@ -57,48 +57,37 @@ def nest_in_parts(
     more links are found by a count first, and their records are numbered by a distributed sort and
     cut into parts.
     """
-    item = record(members).alias("_item")
     crowded, measured = stage_measured(
-        links.groupBy("id")
-        .count()
-        .filter(f"count > {part_records} AND id IS NOT NULL")
-        .select("id")
+        links.groupBy("id").count().filter(f"count > {part_records} AND id IS NOT NULL")
     )
 
-    def whole(parents: DataFrame, links: DataFrame) -> DataFrame:
-        lists = (
-            links.join(children, "child_id")
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_set(item)).alias(name))
-        )
-        return parents.join(lists, "id", "left").selectExpr(
-            "*",
-            "0L AS _offset",
-            f"bigint(coalesce(array_size(`{name}`), 0)) AS _records",
-            "false AS _split",
-        )
-
-    def split(parents: DataFrame, links: DataFrame) -> DataFrame:
-        items = links.distinct().join(children, "child_id").select("id", item)
-        numbered = number_rows(items, ["id"], ["_item"], max_groups=measured["rows"])
-        parts = numbered.groupBy(
-            "id",
-            F.expr(f"position - position % {part_records} AS _offset"),
-            F.expr("group_size AS _records"),
-        ).agg(sorted_list("_item").alias(name))
-        childless = parents.join(numbered.filter("position = 0"), "id", "left_anti")
-        return (
-            parts.join(parents, "id")
-            .unionByName(childless.selectExpr("*", "0L AS _offset", "0L AS _records"), True)
-            .selectExpr("*", "true AS _split")
-        )
-
-    def sides(how: str) -> list[DataFrame]:
-        return [side.join(crowded, "id", how) for side in (parents, links)]
+    def items(links: DataFrame) -> DataFrame:
+        return links.join(children, "child_id").select("id", record(members).alias("_item"))
+
+    def in_one_row(parents: DataFrame, links: DataFrame) -> DataFrame:
+        # These groups are known to be small, and gathering them before the shuffle would save
+        # no bytes, so the records are shuffled as they are.
+        gathered = F.sort_array(F.collect_set("_item")).alias(name)
+        lists = items(links).repartition("id").groupBy("id").agg(gathered)
+        size = f"bigint(coalesce(array_size(`{name}`), 0)) AS _records"
+        return parents.join(lists, "id", "left").selectExpr("*", "0L AS _offset", size)
 
     if not measured["rows"]:
-        return whole(parents, links).drop("_split")
-    return whole(*sides("left_anti")).unionByName(split(*sides("left_semi")))
+        return in_one_row(parents, links)
+
+    numbered = number_rows(items(links.join(crowded, "id", "left_semi").distinct()), ["id"], ["_item"])
+    offset = F.expr(f"position - position % {part_records} AS _offset")
+    parts = (
+        numbered.groupBy("id", offset, F.expr("group_size AS _records"))
+        .agg(sorted_list("_item").alias(name))
+        .join(parents.join(crowded, "id", "left_semi"), "id")
+    )
+    # A crowded parent whose links all dangle has no parts, and gets its null list with the others.
+    others = in_one_row(
+        parents.join(numbered.filter("position = 0"), "id", "left_anti"),
+        links.join(crowded, "id", "left_anti"),
+    )
+    return others.selectExpr("*", "false AS _split").unionByName(parts.selectExpr("*", "true AS _split"))
 
 
 def explode_records(documents: DataFrame, name: str, *columns: str, outer: bool = False) -> DataFrame:

@@ -10,13 +10,13 @@ from docsync.operators.ranking import number_rows
 from docsync.workspace import stage
 
 
-def assign_pages(rows: DataFrame, group: str, page_size: Column, max_groups: int) -> DataFrame:
+def assign_pages(rows: DataFrame, group: str, page_size: Column) -> DataFrame:
     """Add `page_no` and `row_no`, both from 1, and `rows_after`, the rows of the group still to come.
 
     Pages are cut by position, so one may end inside a run of equal times and lose nothing.
     """
     position = F.col("position")
-    return number_rows(rows, [group], CURSOR_ORDER, max_groups).select(
+    return number_rows(rows, [group], CURSOR_ORDER).select(
         *rows.columns,
         (F.call_function("div", position, page_size) + 1).alias("page_no"),
         (position % page_size + 1).alias("row_no"),
@@ -27,12 +27,12 @@ def assign_pages(rows: DataFrame, group: str, page_size: Column, max_groups: int
 def page_ends(rows: DataFrame, page_size: int) -> DataFrame:
     """The last (updated_at, id) of every page and its `rows_after`, in order."""
     positions = rows.selectExpr(*CURSOR_ORDER, "0 AS _all")
-    pages = assign_pages(positions, "_all", F.lit(page_size), max_groups=1)
+    pages = assign_pages(positions, "_all", F.lit(page_size))
     ends = pages.filter(f"row_no = {page_size} OR rows_after = 0")
     return ends.select(*CURSOR_ORDER, "rows_after").orderBy(*CURSOR_ORDER)
 
 
-def lost_by_time_paging(rows: DataFrame, group: str, page_size: int, max_groups: int) -> DataFrame:
+def lost_by_time_paging(rows: DataFrame, group: str, page_size: int) -> DataFrame:
     """The rows that paging by time alone skips, each with the `page_no` whose end lost it.
 
     Such a loader drops the rest of a run of equal times whenever a page ends inside it, and each
@@ -52,7 +52,7 @@ def lost_by_time_paging(rows: DataFrame, group: str, page_size: int, max_groups:
     def after(run: str, lost: str) -> str:
         return f"{lost} + greatest(0, {run}.size - {room(run, lost)})"
 
-    numbered = number_rows(rows, [group], CURSOR_ORDER, max_groups)
+    numbered = number_rows(rows, [group], CURSOR_ORDER)
     blocks = stage(
         numbered.groupBy(group, "updated_at", "group_size")
         .agg(F.expr("min(position) AS first"), F.expr("count(*) AS size"))

@@ -4,44 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsync.operators.sizing import broadcast_if_few
-from docsync.workspace import stage_measured
+from docsync.workspace import stage
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_groups: int | None = None
-) -> DataFrame:
-    """Add `position` (from 0, by `order` within `keys`) and `group_size`.
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `position` (from 0, by `order` within the non-null `keys`) and `group_size`.
 
     A window over `keys` would send each group to one task. Here a range sort cuts large groups
-    into slices, every slice numbers its own rows, and only the slices' sizes meet to yield
-    offsets. The sorted rows are staged because range bounds differ between two runs of a sort.
+    into slices, every slice numbers its own rows, and only the slices' sizes meet to yield offsets.
 
-    Keys must not be null. `max_groups` is a known bound on the number of groups; with a small one
-    the offsets are broadcast and the rows are not shuffled again.
+    The sorted rows are staged because range bounds differ between two runs of a sort. The offsets
+    are staged so that Spark can see when they are small enough to broadcast.
     """
-    ordered, measured = stage_measured(
+    ordered = stage(
         rows.orderBy(*keys, *order).selectExpr(
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
-        ),
-        slices=F.expr("coalesce(max(_slice) + 1, 0)"),
+        )
     )
-    group = Window.partitionBy(*keys)
-    rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
-    offsets = (
+    group = f"PARTITION BY {', '.join(keys)}"
+    offsets = stage(
         ordered.groupBy(*keys, "_slice")
         .agg(F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first"))
-        .select(
+        .selectExpr(
             *keys,
             "_slice",
-            (rows_before - F.col("_first")).alias("_shift"),
-            F.sum("_rows").over(group).alias("group_size"),
+            f"sum(_rows) OVER ({group} ORDER BY _slice) - _rows - _first AS _shift",
+            f"sum(_rows) OVER ({group}) AS group_size",
         )
     )
-    max_offsets = None if max_groups is None else max_groups + measured["slices"]
-    return ordered.join(broadcast_if_few(offsets, max_offsets), [*keys, "_slice"]).select(
-        *rows.columns, F.expr("_serial + _shift AS position"), "group_size"
+    return ordered.join(offsets, [*keys, "_slice"]).selectExpr(
+        *rows.columns, "_serial + _shift AS position", "group_size"
     )

@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MEGABYTE = 1 << 20
-BROADCAST_ROWS = 100_000
 BYTES_PER_BUSY_CORE = 32 * MEGABYTE
 
 
@@ -17,11 +15,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_few(rows: DataFrame, max_rows: int | None) -> DataFrame:
-    """Hint a broadcast of narrow rows if their proven count is small; otherwise they shuffle."""
-    return F.broadcast(rows) if max_rows is not None and max_rows <= BROADCAST_ROWS else rows
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 

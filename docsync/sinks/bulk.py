@@ -13,11 +13,12 @@ DOCUMENTS_PER_FILE = 100_000
 _ACTION_START = '{"index":{"_index":'
 
 # The later parts of a split document become documents of their own, with the same `id` field.
-SERVER_ID = "IF(_offset = 0, _id, concat(_id, '#', _offset))"
+_SERVER_ID = "IF(_offset = 0, _id, concat(_id, '#', _offset))"
 
 
-def action_sql(verb: str, model: Model, server_id: str = SERVER_ID) -> str:
-    address = f"named_struct('_index', '{model.index}', '_id', {server_id})"
+def action_sql(verb: str, model: Model) -> str:
+    """SQL for the action line, `index` or `delete`, of a stored document or part."""
+    address = f"named_struct('_index', '{model.index}', '_id', {_SERVER_ID})"
     return f"to_json(named_struct('{verb}', {address}))"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -14,9 +14,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from docsync.model import Field, Kind, Model
+from docsync.operators.nesting import PART_RECORDS
 from docsync.operators.validation import valid
 from docsync.sinks import senders
-from docsync.sinks.bulk import SERVER_ID, action_sql, index_actions
+from docsync.sinks.bulk import action_sql, index_actions
 from docsync.sinks.senders import Backoff, BulkRequest, Sender, pack_requests
 from docsync.sinks.tables import Batch
 from docsync.sinks.targets import Target
@@ -54,20 +55,27 @@ def index_definition(model: Model, refresh_interval: str = "1s") -> dict[str, An
 
     analyzer = {"tokenizer": "standard", "filter": ["lowercase", *ANALYZER_FILTERS]}
     analysis = {"filter": ANALYZER_FILTERS, "analyzer": {ANALYZER_NAME: analyzer}}
-    return {
-        "settings": {"refresh_interval": refresh_interval, "analysis": analysis},
-        "mappings": strict(model.fields),
+    settings = {
+        "refresh_interval": refresh_interval,
+        "mapping.nested_objects.limit": PART_RECORDS,
+        "analysis": analysis,
     }
+    return {"settings": settings, "mappings": strict(model.fields)}
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Sends bulk actions at least once. Actions are keyed by id, so a repeat changes nothing."""
+    """Sends bulk actions at least once. Actions are keyed by id, so a repeat changes nothing.
+
+    `create_index(name, definition)` is called before each batch and must leave an existing index
+    alone. A server that was down at start-up thus still gets the mapping before any document.
+    """
 
     sender: Sender
     backoff: Backoff = Backoff()
     max_actions: int = 500
     max_bytes: int = 10 << 20
+    create_index: Callable[[str, dict[str, Any]], None] | None = None
 
     def send(self, actions: DataFrame) -> dict[str, int]:
         """Send (index_name, lines) rows and return how many were acknowledged per index.
@@ -102,10 +110,12 @@ class Delivery:
         Where a split document has shrunk, the parts that it no longer has are deleted.
         """
         model, documents = target.model, valid(target.scan([batch.folder]))
+        if self.create_index:
+            self.create_index(model.index, index_definition(model))
         old_parts, new_parts = (
             rows.filter("_offset > 0").select("_id", "_offset")
             for rows in (valid(target.history()), documents)
         )
         surplus = old_parts.join(documents, "_id", "left_semi").subtract(new_parts)
-        deletions = surplus.selectExpr(f"'{model.index}'", action_sql("delete", model, SERVER_ID))
+        deletions = surplus.selectExpr(f"'{model.index}'", action_sql("delete", model))
         self.send(index_actions(documents, model).union(deletions))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docsync.functions.lists import item_count, join_items
 from docsync.operators.analysis import Analyzer, melt_texts
 from docsync.operators.nesting import record, sorted_list
 from docsync.operators.versions import (
@@ -47,6 +48,15 @@ class NameLists:
     def follow(self, changes: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
         return start_loader(changes, "person_changes", self.lists, self.apply, trigger)
 
+    def as_text(self) -> DataFrame:
+        """(film_id, role, n_credits, names), with the non-null names joined."""
+        return self.lists.read().select(
+            F.col("id").alias("film_id"),
+            "role",
+            item_count("people").alias("n_credits"),
+            join_items(F.col("people.name")).alias("names"),
+        )
+
     def apply(self, changes: DataFrame, progress: Progress) -> None:
         """Take in one batch. Both steps can be repeated safely after a stop between them."""
         catalog, key = self._catalog.refreshed(), self.lists.key

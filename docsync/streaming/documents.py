@@ -50,6 +50,7 @@ def merge_changes(
             "change_id AS _version",
         )
         .distinct()
+        .join(target.rejects(), "_version", "left_anti")
     )
     documents = checked.join(winners, "_version", "left_semi")
     target.upsert(documents.unionByName(rejects, allowMissingColumns=True), progress)

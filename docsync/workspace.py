@@ -18,6 +18,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_PARQUET_OPTIONS = {
+    # Ids and prose hardly repeat, so building dictionaries for them is wasted time.
+    "parquet.enable.dictionary": "false",
+    # A row can hold megabytes; by default the writer buffers a hundred before it checks sizes.
+    "parquet.page.size.row.check.min": "10",
+}
+
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -53,7 +60,7 @@ def write_measured(
     observation = Observation()
     aggregates = {"rows": F.count(F.lit(1)), **metrics}
     observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-    observed.write.parquet(path, partitionBy=list(partition_by) or None)
+    observed.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
     return observation.get
 
 
