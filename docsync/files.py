@@ -28,6 +28,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def names(self) -> list[str]:
+        entries = self._fs.listStatus(self._new_path(self.uri)) if self.has("") else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._at(name))
         try:

@@ -45,7 +45,7 @@ def _token_pattern() -> str:
     mixed = connected(f"(?:(?:{letters}|{digits})++|{katakana}++)")
     picture = unit(r"\p{Extended_Pictographic}\p{Emoji_Modifier}")
     types = {
-        "EMOJI": rf"{picture}(?:(?<=‍){picture})*+|[#*0-9]️?⃣"
+        "EMOJI": rf"{picture}(?:(?<=\u200D){picture})*+|[#*0-9]\uFE0F?\u20E3"
         f"|{breaking('Regional_Indicator')}{{2}}",
         "NUM": connected(f"{digits}++") + word_ends,
         "HANGUL": f"{hangul}++{word_ends}(?!{between_letters}{letter})",

@@ -38,7 +38,8 @@ def spread_texts(catalog: Catalog) -> DataFrame:
 
 def tokenize_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split all text into positioned tokens, as written and in lower case."""
-    return positioned_tokens(spread_texts(ParquetCatalog(spark, source_dir))).withColumn("term", F.lower("token"))
+    texts = spread_texts(ParquetCatalog(spark, source_dir))
+    return positioned_tokens(texts).withColumn("term", F.lower("token"))
 
 
 def unicode_word_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,11 +113,12 @@ def analyze_fields(spark: SparkSession, source_dir: str) -> DataFrame:
 def term_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     """List each field's terms with their frequencies and the word forms that they merge."""
     catalog = ParquetCatalog(spark, source_dir)
-    first_in_text = F.row_number().over(Window.partitionBy("id", "field", "term").orderBy("pos")) == 1
+    # The leading hash changes no group; it spares the window's sort most comparisons of text.
+    same_posting = Window.partitionBy(F.xxhash64("id", "term"), "id", "field", "term")
     return (
         catalog_analyzer(catalog)
         .analyze_grouped(catalog_texts(catalog))
-        .withColumn("is_first", first_in_text)
+        .withColumn("is_first", F.row_number().over(same_posting.orderBy("pos")) == 1)
         .groupBy("field", "term", "form")
         .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("texts"))
         .groupBy("field", "term")

@@ -9,12 +9,14 @@ from docsync.functions.timestamps import is_stamped, micros_between, time_litera
 from docsync.jobs.sync import source_cursors
 from docsync.jobs.views import per_index
 from docsync.operators.cursor import CURSOR_ORDER, high_water_mark, oldest_first
-from docsync.operators.paging import assign_pages, lost_by_time_paging
+from docsync.operators.paging import assign_pages
+from docsync.operators.time_paging import lost_by_time_paging
 from docsync.operators.versions import VERSION_ORDER, latest
 from docsync.plans.faults import link_faults
 from docsync.plans.spec import IndexSpec
 from docsync.sinks.targets import Warehouse
 from docsync.sources.catalog import Catalog, ParquetCatalog
+from docsync.workspace import stage
 
 DEFAULT_PAGE_SIZE = 250
 
@@ -86,8 +88,8 @@ def tied_cursor_losses(
 ) -> DataFrame:
     """List the rows that a loader paging by time alone has skipped, so they can be backfilled."""
     catalog = ParquetCatalog(spark, source_dir)
-    rows = per_index(lambda spec: catalog[spec.root].filter(is_stamped()).select("id", "updated_at"))
-    return lost_by_time_paging(rows, "index_name", page_size)
+    rows = per_index(lambda spec: catalog[spec.root].select("id", "updated_at"))
+    return lost_by_time_paging(rows.filter(is_stamped()), "index_name", page_size)
 
 
 def _polled_rows(spec: IndexSpec, catalog: Catalog) -> DataFrame:
@@ -102,6 +104,7 @@ def _cycle_cursors(catalog: Catalog) -> DataFrame:
     """(index_name, batch_no, cursor): where each cycle starts, null before any stamped row.
 
     Rejects move the cursor too, so it is a running maximum and needs no replay of the cycles.
+    Staged, these few rows are seen to be few, and nothing is shuffled by cycle to meet them.
     """
 
     def stamps(spec: IndexSpec) -> DataFrame:
@@ -110,7 +113,7 @@ def _cycle_cursors(catalog: Catalog) -> DataFrame:
 
     earlier = Window.partitionBy("index_name").orderBy("batch_no")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    return stage(
         per_index(stamps)
         .groupBy("index_name", "batch_no")
         .agg(high_water_mark(where=is_stamped()).alias("last"))
@@ -147,7 +150,7 @@ def load_metrics(spark: SparkSession, source_dir: str, output_dir: str | None =
     received = per_index(lambda spec: _polled_rows(spec, catalog))
     stamped = received.filter(is_stamped())
     offered = stamped.filter("change_id IS NULL").unionByName(
-        latest(stamped.filter("change_id IS NOT NULL"), [*cycle, "id"], VERSION_ORDER)
+        latest(stamped.filter("change_id IS NOT NULL"), ["id", *cycle], VERSION_ORDER)
     )
 
     def spoiled_ids(spec: IndexSpec) -> DataFrame:
@@ -156,7 +159,7 @@ def load_metrics(spark: SparkSession, source_dir: str, output_dir: str | None =
 
     # An id is offered at most once per cycle, so this window stays small for any id.
     first_stored = F.min(F.expr("IF(fate = 'stored', batch_no, NULL)")).over(
-        Window.partitionBy("index_name", "id")
+        Window.partitionBy("id", "index_name")
     )
     fates = (
         offered.join(_cycle_cursors(catalog), cycle)

@@ -1,9 +1,7 @@
-"""Cheap estimates for planning a load, and suggestions for mending its rejects."""
+"""Cheap estimates for planning a load."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,17 +9,12 @@ from docsync.functions.text import lowercase_tokens
 from docsync.functions.timestamps import is_stamped, micros_between
 from docsync.jobs.analysis import spread_texts
 from docsync.jobs.views import per_index
-from docsync.operators.classification import WordModel
 from docsync.operators.cursor import CURSOR_ORDER
-from docsync.operators.sizing import spread
 from docsync.operators.versions import union_all
-from docsync.plans.films import FILM_GENRES, MOVIES, PEOPLE
+from docsync.plans.films import MOVIES, PEOPLE
 from docsync.plans.spec import IndexSpec
-from docsync.sinks.targets import Warehouse
 from docsync.sources.catalog import ParquetCatalog
 
-log = logging.getLogger(__name__)
-
 # By the Dvoretzky-Kiefer-Wolfowitz inequality, the chance that any rank in a sample of this size
 # is off by half a percent of the table is below one in a million, whatever the table's size.
 SPLIT_SAMPLE_ROWS = 300_000
@@ -45,14 +38,12 @@ LAG_PERCENTILES = (50, 90, 95, 99)
 # A KLL sketch of this size has a rank error of about 0.02%.
 LAG_SKETCH_SIZE = 16_384
 
-HELD_OUT_ID_ENDINGS = ("0", "1", "2")
-
 
 def approx_extract_splits(spark: SparkSession, source_dir: str, ranges: int = 16) -> DataFrame:
     """Choose cursor positions that cut a backfill of films or people into nearly equal ranges.
 
-    Positions are (updated_at, id), so a cut may fall inside a run of equal times. They are quantiles
-    of a hash sample of fixed size; a table that is no larger is ranked exactly.
+    Positions are (updated_at, id), so a cut may fall inside a run of equal times. They are the
+    quantiles of a hash sample of fixed size; a table that is no larger is ranked exactly.
     """
     catalog = ParquetCatalog(spark, source_dir)
 
@@ -65,7 +56,8 @@ def approx_extract_splits(spark: SparkSession, source_dir: str, ranges: int = 16
 
     index = Window.partitionBy("index_name")
     # Cut k belongs to the row whose rank is k / ranges of the sample, rounded up.
-    first, last = f"(rank - 1) * {ranges} DIV size + 1", f"least(rank * {ranges} DIV size, {ranges - 1})"
+    first = f"(rank - 1) * {ranges} DIV size + 1"
+    last = f"least(rank * {ranges} DIV size, {ranges - 1})"
     return (
         per_index(sample, (MOVIES, PEOPLE))
         .withColumn("rank", F.row_number().over(index.orderBy(*CURSOR_ORDER)).cast("bigint"))
@@ -132,10 +124,11 @@ def approx_index_size(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_commit_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate percentiles of the delay between a change's time and its commit, to size a lookback."""
+    """Estimate how long after their times changes are committed, to choose a lookback."""
     catalog = ParquetCatalog(spark, source_dir)
     lag = micros_between(F.col("updated_at"), F.col("committed_at")).alias("lag")
-    lags = per_index(lambda spec: catalog[spec.changes].select("change_id", lag)).dropna().distinct()
+    changes = per_index(lambda spec: catalog[spec.changes].select("change_id", lag))
+    lags = changes.dropna().distinct()
     shares = F.lit([percentile / 100 for percentile in LAG_PERCENTILES])
     quantiles = F.kll_sketch_get_quantile_bigint(
         F.kll_sketch_agg_bigint("lag", LAG_SKETCH_SIZE), shares
@@ -144,42 +137,7 @@ def approx_commit_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         lags.groupBy("index_name")
         .agg(quantiles.alias("quantiles"), F.count("*").alias("n_changes"))
-        .select("index_name", F.explode(by_percentile).alias("percentile", "lag_micros"), "n_changes")
-    )
-
-
-def suggest_missing_genres(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Learn genres from titles and descriptions, and suggest one for each film that has none.
-
-    Some labelled films are held out of training and get a suggestion too. Their hit rate, and that
-    of always suggesting the commonest genre, are logged and stored as `genre_suggestion_quality`.
-    """
-    catalog, warehouse = ParquetCatalog(spark, source_dir), Warehouse(spark, output_dir)
-    texts = spread(catalog["filmwork"].selectExpr("id", "concat_ws(' ', title, description) AS text"))
-    named = FILM_GENRES.resolve(catalog).filter("name IS NOT NULL")
-    labels = named.selectExpr("id", "child_id AS label").distinct()
-    reserved = F.substring("id", -1, 1).isin(*HELD_OUT_ID_ENDINGS)
-
-    model = WordModel.train(texts, labels.filter(~reserved))
-    asked = (
-        texts.join(labels.selectExpr("id", "true AS held_out").distinct(), "id", "left")
-        .fillna({"held_out": False})
-        .filter(~F.col("held_out") | reserved)
-    )
-    suggestions = warehouse.publish(
-        "genre_suggestions",
-        asked.join(model.predict(asked), "id", "left").selectExpr(
-            "id", "held_out", "label AS genre_id", "confidence"
-        ),
-    )
-
-    films = F.count_distinct("id")
-    quality = suggestions.join(labels.filter(reserved), "id").agg(
-        films.alias("held_out_films"),
-        F.try_divide(F.count_if(F.expr("label = genre_id")), films).alias("hit_rate"),
-        F.try_divide(F.count_if(F.col("label") == model.commonest_label), films).alias("baseline"),
+        .select(
+            "index_name", F.explode(by_percentile).alias("percentile", "lag_micros"), "n_changes"
+        )
     )
-    log.info("Genre suggestions: %s", warehouse.publish("genre_suggestion_quality", quality).first())
-    return suggestions

@@ -1,4 +1,4 @@
--- uses: verdicts
+-- uses: cursors, verdicts
 SELECT index_name, count(*) FILTER (valid) AS n_documents,
     coalesce(sum(n_records) FILTER (valid), 0)::BIGINT AS n_records
-FROM verdicts WHERE is_root GROUP BY index_name
+FROM cursors LEFT JOIN (FROM verdicts WHERE is_root) USING (index_name) GROUP BY index_name

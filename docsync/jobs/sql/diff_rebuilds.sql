@@ -14,5 +14,6 @@ SELECT id,
         CASE WHEN old.writers_names IS DISTINCT FROM new.writers_names THEN 'writers_names' END)
     END AS changed_fields,
     coalesce(new.title, old.title) AS title
-FROM movies old FULL JOIN (FROM movie_builds WHERE edition = 'newest' AND age = 1 AND valid) new USING (id)
+FROM movies old
+FULL JOIN (FROM movie_builds WHERE edition = 'newest' AND age = 1 AND valid) new USING (id)
 WHERE changed_fields IS DISTINCT FROM ''

@@ -9,7 +9,8 @@ WITH kept AS (
         CASE WHEN label IS DISTINCT FROM lag(label) OVER film THEN 'title' END) END AS changed
     FROM kept WINDOW film AS (PARTITION BY id ORDER BY updated_at)
 ), numbered AS (
-    SELECT *, count(*) FILTER (changed IS DISTINCT FROM '') OVER (PARTITION BY id ORDER BY updated_at)
+    SELECT *,
+        count(*) FILTER (changed IS DISTINCT FROM '') OVER (PARTITION BY id ORDER BY updated_at)
         AS version_no
     FROM compared
 )

@@ -3,7 +3,8 @@ WITH links AS (
         count(*) AS copies, genre_id IN (SELECT id FROM genre) AS has_child
     FROM genre_filmwork GROUP BY filmwork_id, genre_id
     UNION ALL
-    SELECT 'person_filmwork', filmwork_id, person_id, role, count(*), person_id IN (SELECT id FROM person)
+    SELECT 'person_filmwork', filmwork_id, person_id, role,
+        count(*), person_id IN (SELECT id FROM person)
     FROM person_filmwork GROUP BY filmwork_id, person_id, role
 ), findings AS (
     SELECT link_table, filmwork_id, copies, unnest([

@@ -5,7 +5,9 @@ WITH renamed AS (
 )
 SELECT flat.* FROM flat_movies
 WHERE edition = 'newest' AND is_root AND id IN (
-    SELECT filmwork_id FROM genre_filmwork JOIN renamed r ON r.index_name = 'genre' AND r.id = genre_id
+    SELECT filmwork_id
+    FROM genre_filmwork JOIN renamed r ON r.index_name = 'genre' AND r.id = genre_id
     UNION
-    SELECT filmwork_id FROM person_filmwork JOIN renamed r ON r.index_name = 'person' AND r.id = person_id
+    SELECT filmwork_id
+    FROM person_filmwork JOIN renamed r ON r.index_name = 'person' AND r.id = person_id
     WHERE role IN ('actor', 'writer', 'director'))

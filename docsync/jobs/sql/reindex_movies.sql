@@ -1,6 +1,7 @@
 -- uses: flat_movies
 WITH directing AS (
-    SELECT filmwork_id, string_agg(id || ':' || full_name, '|' ORDER BY id) AS directors, count(*) AS n
+    SELECT filmwork_id, count(*) AS n,
+        string_agg(id || ':' || full_name, '|' ORDER BY id) AS directors
     FROM (SELECT DISTINCT * FROM person_filmwork) JOIN person ON id = person_id
     WHERE role = 'director' AND full_name IS NOT NULL GROUP BY 1
 ), belonging AS (

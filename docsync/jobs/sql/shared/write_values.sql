@@ -14,7 +14,8 @@ WITH top_level AS (
 )
 SELECT *,
     coalesce(json_type(value), 'NULL') AS found,
-    CASE WHEN kind = 'text' AND found NOT IN ('ARRAY', 'OBJECT') THEN value ->> '$' END AS text_value,
+    CASE WHEN kind = 'text' AND found NOT IN ('ARRAY', 'OBJECT')
+        THEN value ->> '$' END AS text_value,
     CASE WHEN kind = 'number' AND (found = 'DOUBLE' OR (value ->> '$') ~ '-?[0-9]+(\.[0-9]+)?')
         THEN try_cast(value ->> '$' AS DOUBLE) END AS number_value,
     CASE WHEN found = 'NULL' THEN CASE WHEN required THEN 'missing' END

@@ -7,5 +7,6 @@ WITH admitted AS (
 SELECT write_id, index_name, id,
     CASE WHEN NOT readable THEN 'unreadable'
         WHEN write_id NOT IN (SELECT write_id FROM accepted_writes) THEN 'invalid'
-        WHEN age IS NULL THEN 'undeclared' WHEN age = 1 THEN 'stored' ELSE 'superseded' END AS outcome
+        WHEN age IS NULL THEN 'undeclared'
+        WHEN age = 1 THEN 'stored' ELSE 'superseded' END AS outcome
 FROM writes LEFT JOIN admitted USING (write_id)

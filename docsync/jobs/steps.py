@@ -21,7 +21,7 @@ from docsync.operators.analysis import Analyzer, lowercase_forms, melt_texts
 from docsync.operators.nesting import record
 from docsync.operators.validation import validate
 from docsync.plans import films
-from docsync.plans.spec import IndexSpec, Link
+from docsync.plans.spec import Link
 from docsync.plans.sync import IndexSync
 from docsync.session import in_parallel
 from docsync.sinks.targets import Warehouse
@@ -114,7 +114,8 @@ def _linked_films(catalog: Catalog, root: str, link: Link, *extra: str) -> DataF
     root has a large share of the links.
     """
     roots = catalog[root].select("id")
-    linked = link.resolve(catalog).selectExpr("id", "child_id AS film_id", "title", "rating", *extra)
+    columns = ["id", "child_id AS film_id", "title", "rating", *extra]
+    linked = link.resolve(catalog).selectExpr(*columns)
     unlinked = roots.join(linked.select("id").distinct(), "id", "left_anti")
     return linked.join(roots, "id").unionByName(unlinked, allowMissingColumns=True)
 
@@ -147,7 +148,8 @@ def attach_children(spark: SparkSession, source_dir: str) -> DataFrame:
 def names_by_role(spark: SparkSession, source_dir: str) -> DataFrame:
     """The names of each film and role, in person id order."""
     credits = credits_by_role(ParquetCatalog(spark, source_dir))
-    return credits.select("filmwork_id", "role", lists.join_items(F.col("people.name")).alias("names"))
+    names = lists.join_items(F.col("people.name"))
+    return credits.select("filmwork_id", "role", names.alias("names"))
 
 
 def people_by_role(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,7 +234,8 @@ def create_target(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 def lowercase_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """All tokens after the lower-case filter."""
-    return lowercase_forms(spread_texts(ParquetCatalog(spark, source_dir))).withColumnRenamed("form", "term")
+    texts = spread_texts(ParquetCatalog(spark, source_dir))
+    return lowercase_forms(texts).withColumnRenamed("form", "term")
 
 
 def english_stop(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def stream_sync_people(
 def stream_sync_catalog(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Import the catalogue, then follow its three change streams side by side; list the documents."""
+    """Import the catalogue, then follow its three change streams at once; list the documents."""
     catalog, warehouse = ParquetCatalog(spark, source_dir), Warehouse(spark, output_dir)
     sync_all(SPECS, catalog, warehouse)
     in_parallel(spark, partial(_replay_changes, catalog, warehouse), SPECS)

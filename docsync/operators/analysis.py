@@ -20,7 +20,7 @@ MAX_STOP_WORDS = 100_000
 # The dictionary of a primed analyzer: the least text for which it pays, how much text it is
 # learned from, and the hard limits that make it safe to broadcast.
 DICTIONARY_MIN_BYTES = MEGABYTE
-DICTIONARY_TEXT_BYTES = 16 * MEGABYTE
+DICTIONARY_TEXT_BYTES = 8 * MEGABYTE
 DICTIONARY_FORMS = 200_000
 DICTIONARY_FORM_LENGTH = 32
 
@@ -77,7 +77,7 @@ class Analyzer:
             .filter(f"length(form) <= {DICTIONARY_FORM_LENGTH}")
             .limit(DICTIONARY_FORMS)
         )
-        dictionary = stage(spread(forms).withColumn("_known", self._terms))
+        dictionary = stage(cluster_by(forms, ["form"]).withColumn("_known", self._terms))
         primed = copy(self)
         primed._dictionary = dictionary
         return primed
@@ -100,10 +100,13 @@ class Analyzer:
 
     def postings(self, texts: DataFrame) -> DataFrame:
         """One row per text and `term`, with its ascending `positions`."""
+        key = [*text_key(texts), "term"]
+        # Gathering lists sorts the rows, and a sort is fast only if its first key tells them apart.
         return (
             self.analyze_grouped(texts)
-            .groupBy(*text_key(texts), "term")
+            .groupBy(F.xxhash64(*key).alias("_sort_key"), *key)
             .agg(F.sort_array(F.collect_list("pos")).alias("positions"))
+            .drop("_sort_key")
         )
 
 

@@ -3,24 +3,23 @@
 This is naive Bayes with a sparse model: a word counts towards a label only if it occurs there
 clearly more often than chance explains, which silences the long tail of rare words. The model is a
 table and prediction is a join, so neither the vocabulary nor the labels need fit anywhere.
+
+A text is given as its `id` and `words`, the list of its distinct words.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docsync.functions.text import lowercase_tokens
-from docsync.workspace import stage_measured
+from docsync.workspace import stage, stage_measured
 
-# How many standard deviations above its expected count a word must lie to be evidence.
+# To be evidence, a word's count must exceed the expected one by this many standard deviations,
+# and by this factor. The factor keeps out very common words that lean only slightly.
 MIN_DEVIATIONS = 2.0
-
-
-def _words(text: str) -> Column:
-    return F.explode(F.array_distinct(lowercase_tokens(text))).alias("word")
+MIN_LIFT = 1.25
 
 
 @dataclass(frozen=True)
@@ -32,36 +31,39 @@ class WordModel:
     commonest_label: str | None
 
     @classmethod
-    def train(cls, texts: DataFrame, labels: DataFrame) -> WordModel:
-        """Learn from (id, text) and the distinct (id, label) pairs; a text may have several."""
-        examples = texts.join(labels, "id")
-        label_sizes, by_label = stage_measured(
-            examples.groupBy("label").count(),
-            total=F.expr("coalesce(sum(count), 1)"),
-            commonest=F.expr("min(struct(-count, label)).label"),
-        )
-        counts, by_word = stage_measured(
-            examples.select("label", _words("text")).groupBy("word", "label").count(),
-            total=F.expr("coalesce(sum(count), 1)"),
+    def train(cls, texts: DataFrame) -> WordModel:
+        """Learn from texts that also have `labels`, the list of their distinct labels."""
+        examples = texts.selectExpr("explode(labels) AS label", "words")
+        sizes, total = stage_measured(
+            examples.groupBy("label").agg(
+                F.expr("count(*) AS texts"), F.expr("sum(array_size(words)) AS words")
+            ),
+            texts=F.expr("greatest(sum(texts), 1)"),
+            words=F.expr("greatest(sum(words), 1)"),
+            commonest=F.expr("min(struct(-texts, label)).label"),
         )
-        label_shares = counts.groupBy("label").agg((F.sum("count") / by_word["total"]).alias("share"))
-        expected = F.sum("count").over(Window.partitionBy("word")) * F.col("share")
+        word_count = F.sum("count").over(Window.partitionBy("word"))
         # Decimal weights add up to the same score in any order, so reruns agree.
-        evidence = (
-            counts.join(label_shares, "label")
-            .withColumn("expected", expected)
+        weight = F.expr("ln((count + 1) / (expected + 1))").cast("decimal(8,5)")
+        evidence = stage(
+            examples.selectExpr("label", "explode(words) AS word")
+            .groupBy("word", "label")
+            .count()
+            .join(sizes, "label")
+            .withColumn("expected", word_count / total["words"] * F.col("words"))
             .filter(f"count - expected > {MIN_DEVIATIONS} * sqrt(expected + 0.5)")
-            .selectExpr("word", "label", "ln((count + 1) / (expected + 1))::decimal(8, 5) AS weight")
+            .filter(f"count > {MIN_LIFT} * expected")
+            .select("word", "label", weight.alias("weight"))
         )
-        priors = label_sizes.select("label", (F.col("count") / by_label["total"]).alias("prior"))
-        return cls(priors, evidence, by_label["commonest"])
+        priors = sizes.select("label", (F.col("texts") / total["texts"]).alias("prior"))
+        return cls(priors, evidence, total["commonest"])
 
     def predict(self, texts: DataFrame) -> DataFrame:
-        """(id, label, confidence) for each (id, text); no rows if the model saw no example."""
+        """(id, label, confidence) for each text; no rows if the model saw no example."""
         # Among labels without evidence only the commonest can win, so it alone is always entered.
         fallback = texts.select("id", F.lit(self.commonest_label).cast("string").alias("label"))
         scores = (
-            texts.select("id", _words("text"))
+            texts.selectExpr("id", "explode(words) AS word")
             .join(self.evidence, "word")
             .unionByName(fallback, allowMissingColumns=True)
             .groupBy("id", "label")

@@ -75,7 +75,8 @@ def nest_in_parts(
     if not measured["rows"]:
         return in_one_row(parents, links)
 
-    numbered = number_rows(items(links.join(crowded, "id", "left_semi").distinct()), ["id"], ["_item"])
+    crowded_links = links.join(crowded, "id", "left_semi").distinct()
+    numbered = number_rows(items(crowded_links), ["id"], ["_item"])
     offset = F.expr(f"position - position % {part_records} AS _offset")
     parts = (
         numbered.groupBy("id", offset, F.expr("group_size AS _records"))
@@ -87,10 +88,14 @@ def nest_in_parts(
         parents.join(numbered.filter("position = 0"), "id", "left_anti"),
         links.join(crowded, "id", "left_anti"),
     )
-    return others.selectExpr("*", "false AS _split").unionByName(parts.selectExpr("*", "true AS _split"))
+    return others.withColumn("_split", F.lit(False)).unionByName(
+        parts.withColumn("_split", F.lit(True))
+    )
 
 
-def explode_records(documents: DataFrame, name: str, *columns: str, outer: bool = False) -> DataFrame:
+def explode_records(
+    documents: DataFrame, name: str, *columns: str, outer: bool = False
+) -> DataFrame:
     """One row per record of a list: `columns`, `record`, and its `item` in the whole list."""
     generator = "posexplode_outer" if outer else "posexplode"
     exploded = documents.selectExpr(*columns, "_offset", f"{generator}(`{name}`) AS (item, record)")

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from docsync.operators.cursor import CURSOR_ORDER
 from docsync.operators.ranking import number_rows
-from docsync.workspace import stage
 
 
 def assign_pages(rows: DataFrame, group: str, page_size: Column) -> DataFrame:
-    """Add `page_no` and `row_no`, both from 1, and `rows_after`, the rows of the group still to come.
+    """Add `page_no` and `row_no`, both from 1, and `rows_after`, the group's rows still to come.
 
     Pages are cut by position, so one may end inside a run of equal times and lose nothing.
     """
@@ -30,86 +29,3 @@ def page_ends(rows: DataFrame, page_size: int) -> DataFrame:
     pages = assign_pages(positions, "_all", F.lit(page_size))
     ends = pages.filter(f"row_no = {page_size} OR rows_after = 0")
     return ends.select(*CURSOR_ORDER, "rows_after").orderBy(*CURSOR_ORDER)
-
-
-def lost_by_time_paging(rows: DataFrame, group: str, page_size: int) -> DataFrame:
-    """The rows that paging by time alone skips, each with the `page_no` whose end lost it.
-
-    Such a loader drops the rest of a run of equal times whenever a page ends inside it, and each
-    loss shifts all later pages. That looks sequential, but what a stretch of rows loses depends
-    only on the earlier losses modulo the page size. So the tied runs are cut into blocks, and
-
-    1. each block works out its loss for every possible remainder,
-    2. these small tables are chained to give each block the losses that precede it,
-    3. each block is walked once more from that known start.
-
-    Blocks grow with the square root of the rows, which keeps both a block and the chain small.
-    """
-
-    def room(run: str, lost: str) -> str:
-        return f"({page_size} - pmod({run}.first - {lost}, {page_size}))"
-
-    def after(run: str, lost: str) -> str:
-        return f"{lost} + greatest(0, {run}.size - {room(run, lost)})"
-
-    numbered = number_rows(rows, [group], CURSOR_ORDER)
-    blocks = stage(
-        numbered.groupBy(group, "updated_at", "group_size")
-        .agg(F.expr("min(position) AS first"), F.expr("count(*) AS size"))
-        .filter("size > 1")
-        .groupBy(group, F.expr("first DIV ceil(sqrt(group_size)) AS block"))
-        .agg(F.expr("sort_array(collect_list(struct(first, size, updated_at))) AS runs"))
-        .selectExpr(
-            "*",
-            f"transform(sequence(0L, {page_size - 1}L), start ->"
-            f" aggregate(runs, start, (lost, run) -> {after('run', 'lost')}) - start) AS losses",
-        )
-    )
-    chained = f"lost + step.losses[int(lost % {page_size})]"
-    starts = (
-        blocks.groupBy(group)
-        .agg(F.expr("sort_array(collect_list(struct(block, losses))) AS steps"))
-        .transform(_scan, "steps", "0L", chained)
-        .selectExpr(group, "step.block", "lost AS start")
-    )
-    cuts = (
-        blocks.drop("losses")
-        .join(starts, [group, "block"])
-        .transform(_scan, "runs", "start", after("step", "lost"))
-        .filter(f"step.size > {room('step', 'lost')}")
-        .selectExpr(
-            group,
-            "step.updated_at",
-            f"step.first + {room('step', 'lost')} AS first_lost",
-            f"(step.first - lost) DIV {page_size} + 1 AS page_no",
-        )
-    )
-    lost = numbered.join(cuts, [group, "updated_at"]).filter("position >= first_lost")
-    return lost.select(*rows.columns, "page_no")
-
-
-def _scan(rows: DataFrame, steps: str, start: str, advance: str, stride: int = 256) -> DataFrame:
-    """Explode the list `steps` into `step` and `lost`, the state of a fold just before that step.
-
-    `advance` computes the next state from `lost` and `step`. Appending to an array copies it, so
-    the states are first found for every `stride`-th step and then filled in between.
-    """
-
-    def states(items: str, first: str, following: str) -> str:
-        append = f"array_append(seen, {following.format(state='element_at(seen, -1)')})"
-        return f"aggregate({items}, array({first}), (seen, item) -> {append})"
-
-    def zipped(items: str, item: str, state: str) -> str:
-        pairs = f"transform({items}, (item, n) -> struct(item, _states[n]))"
-        return f"inline({pairs}) AS ({item}, {state})"
-
-    others = [name for name in rows.columns if name != steps]
-    fold = "aggregate({items}, {{state}}, (lost, step) -> " + advance + ")"
-    pieces = f"transform(sequence(1, array_size({steps}), {stride}), n -> slice({steps}, n, {stride}))"
-    return (
-        rows.selectExpr(*others, f"{pieces} AS _pieces")
-        .selectExpr("*", f"{states('_pieces', start, fold.format(items='item'))} AS _states")
-        .selectExpr(*others, zipped("_pieces", "_piece", "_start"))
-        .selectExpr("*", f"{states('_piece', '_start', fold.format(items='array(item)'))} AS _states")
-        .selectExpr(*others, zipped("_piece", "step", "lost"))
-    )

@@ -76,16 +76,24 @@ def phrase_matches(analyzer: Analyzer, corpus: DataFrame, phrases: DataFrame) ->
         patterns.groupBy(F.expr("terms[0] AS term")).agg(F.collect_set("shape").alias("shapes"))
     )
 
-    # The word `distance` positions on is at most that many places further along in `words`.
-    term_at = "get(filter(slice(words, n + 1, distance + 1), w -> w.pos = word.pos + distance), 0).term"
-    reading = f"struct(word.pos, shape, transform(shape, distance -> {term_at}) AS terms)"
-    readings = f"transform(coalesce(word.shapes, array()), shape -> {reading})"
+    def readings(word: Column, index: Column) -> Column:
+        def term_at(distance: Column) -> Column:
+            # Stop words leave no entry, so the word is at most `distance` entries further on.
+            near = F.slice("words", index + 1, distance + 1)
+            return F.get(F.filter(near, lambda w: w["pos"] == word["pos"] + distance), 0)["term"]
+
+        def reading(shape: Column) -> Column:
+            terms = F.transform(shape, term_at).alias("terms")
+            return F.struct(word["pos"].alias("pos"), shape.alias("shape"), terms)
+
+        return F.transform(F.coalesce(word["shapes"], F.array()), reading)
+
     return (
         analyzer.analyze_grouped(corpus)
         .join(openers, "term", "left")
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(pos, term, shapes))) AS words"))
-        .selectExpr("id", f"inline(flatten(transform(words, (word, n) -> {readings})))")
+        .select("id", F.inline(F.flatten(F.transform("words", readings))))
         .groupBy("id", "shape", "terms")
         .agg(F.count("*").alias("n_matches"), F.min("pos").alias("first_pos"))
         .join(patterns, ["shape", "terms"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ MOVIE_ROLES = ("actor", "writer", "director")
 
 FILM_GENRES = Link("genre_filmwork", "filmwork_id", "genre", "genre_id")
 FILM_CREDITS = Link("person_filmwork", "filmwork_id", "person", "person_id")
-FILM_PEOPLE = Link("person_filmwork", "filmwork_id", "person", "person_id", f"role IN {MOVIE_ROLES}")
+FILM_PEOPLE = replace(FILM_CREDITS, where=f"role IN {MOVIE_ROLES}")
 GENRE_FILMS = Link("genre_filmwork", "genre_id", "filmwork", "filmwork_id")
 PERSON_FILMS = Link("person_filmwork", "person_id", "filmwork", "filmwork_id")
 
@@ -103,7 +105,9 @@ def genre_query(genres: DataFrame, catalog: Catalog, part_records: int = PART_RE
     return nest_in_parts(genres, links, films, "film_ids", FILM_RECORD, part_records)
 
 
-def person_query(people: DataFrame, catalog: Catalog, part_records: int = PART_RECORDS) -> DataFrame:
+def person_query(
+    people: DataFrame, catalog: Catalog, part_records: int = PART_RECORDS
+) -> DataFrame:
     links, films = PERSON_FILMS.rows(catalog), PERSON_FILMS.children(catalog)
     people = people.withColumnRenamed("full_name", "fullname")
     return nest_in_parts(people, links, films, "film_ids", CREDIT_RECORD, part_records)

@@ -1,4 +1,4 @@
-"""The standing service: poll the source, deliver what changed, and outlast outages of either end."""
+"""The standing service: poll the source, deliver what changed, and outlast outages."""
 
 from __future__ import annotations
 
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 POLL_INTERVAL = timedelta(seconds=60)
 PASS_BACKOFF = Backoff(first_wait=0.1, max_wait=10.0)
 
+Outcomes = dict[str, SyncReport | Exception]
+
 
 class SyncService:
     """Keeps a warehouse, and through `delivery` a search server, in step with a live source.
@@ -47,18 +49,18 @@ class SyncService:
         self._backoff = backoff
         self._stopping = Event()
 
-    def poll(self) -> dict[str, SyncReport | Exception]:
+    def poll(self) -> Outcomes:
         """Make one pass; give each index's report, or the error that outlasted its retries."""
-        outcomes: dict[str, SyncReport | Exception] = {}
+        outcomes: Outcomes = {}
         for sync in self.syncs:
             try:
                 outcomes[sync.spec.name] = self._catch_up(sync)
             except Exception as error:
-                log.exception("%s stays at %s until the next pass", sync.spec.name, sync.target.path)
+                log.exception("%s is left for the next pass", sync.spec.name)
                 outcomes[sync.spec.name] = error
         return outcomes
 
-    def passes(self, interval: timedelta = POLL_INTERVAL) -> Iterator[dict[str, SyncReport | Exception]]:
+    def passes(self, interval: timedelta = POLL_INTERVAL) -> Iterator[Outcomes]:
         """Poll until `stop` is called, pausing for `interval` after each pass."""
         while not self._stopping.is_set():
             yield self.poll()

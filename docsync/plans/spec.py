@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from docsync.model import Model
-from docsync.operators.sizing import MEGABYTE, estimated_bytes
 from docsync.operators.validation import validate
+from docsync.operators.versions import union_all
 from docsync.sources.catalog import Catalog
-from docsync.workspace import stage
 
 # Root columns that are stored beside a document if the query passes them on.
 _ORIGIN = {"updated_at": "_updated_at", "batch_no": "_batch_no", "change_id": "_version"}
 
-# Above this size it pays to read a link table once and set the needed links aside.
-STAGE_LINKS_ABOVE = 128 * MEGABYTE
-
 
 @dataclass(frozen=True)
 class Link:
@@ -43,6 +40,11 @@ class Link:
         return self.rows(catalog).join(self.children(catalog), "child_id")
 
 
+def origin_columns(rows: DataFrame) -> list[str]:
+    """SQL for the stored origin of a document, as far as these root rows tell it."""
+    return [f"{column} AS {stored}" for column, stored in _ORIGIN.items() if column in rows.columns]
+
+
 def identity(documents: DataFrame) -> DataFrame:
     return documents
 
@@ -57,7 +59,7 @@ class IndexSpec:
     model:       validates the documents and names the target.
     cursor_key:  the name under which the sync's position is saved.
     links:       the link tables that `query` reads by root id. When only some roots are built, it
-                 sees only their links.
+                 may see just their links and children, so it must not need these tables otherwise.
     mapping:     a one-to-one transformation between the query and validation.
     root_label:  the root column that names a row. Declare it only if its being null is the sole way
                  in which a root's own values can spoil a document.
@@ -85,8 +87,7 @@ class IndexSpec:
         """Nest, map and validate the documents of `roots`, by default of the whole root table."""
         roots = catalog[self.root] if roots is None else roots
         nested = self.query(roots, catalog)
-        origin = [f"{old} AS {new}" for old, new in _ORIGIN.items() if old in nested.columns]
-        return validate(self.mapping(nested.selectExpr("*", *origin)), self.model)
+        return validate(self.mapping(nested.selectExpr("*", *origin_columns(nested))), self.model)
 
     def build_some(self, catalog: Catalog, roots: DataFrame) -> DataFrame:
         """Like `build`, for a small share of the roots: only their links are joined and grouped."""
@@ -95,14 +96,14 @@ class IndexSpec:
     def narrow(self, catalog: Catalog, roots: DataFrame) -> Catalog:
         """The catalog with the declared link tables cut down to the links of `roots`.
 
-        A large link table is scanned once and the result staged. Spark then knows how few links
-        there are, and can broadcast them where it would have shuffled a whole child table.
+        A live source is also asked for just the linked children, not for whole child tables.
         """
-        narrowed = {}
+        ids, narrowed, child_ids = roots.select("id"), {}, defaultdict(list)
         for link in self.links:
-            table = catalog[link.table]
-            keys = roots.selectExpr(f"id AS {link.parent_key}")
-            own = table.join(keys, link.parent_key, "left_semi")
-            read_once = not catalog.repeatable or estimated_bytes(table) > STAGE_LINKS_ABOVE
-            narrowed[link.table] = stage(own) if read_once else own
+            narrowed[link.table] = catalog.having_keys(link.table, link.parent_key, ids)
+            linked = narrowed[link.table].selectExpr(f"{link.child_key} AS id")
+            child_ids[link.child_table].append(linked)
+        if not catalog.repeatable:
+            for table, keys in child_ids.items():
+                narrowed[table] = catalog.having_keys(table, "id", union_all(keys))
         return catalog.with_tables(**narrowed)

@@ -178,7 +178,7 @@ def sync_all(
     warehouse: Warehouse,
     starts: Mapping[str, Cursor] | None = None,
 ) -> list[SyncReport]:
-    """One pass over the targets in the given order. `starts` maps cursor keys to first positions."""
+    """One pass over the targets in order. `starts` maps cursor keys to first positions."""
     starts = starts or {}
     return [IndexSync(spec, warehouse, starts.get(spec.cursor_key)).run(catalog) for spec in specs]
 
@@ -197,7 +197,7 @@ def report_table(spark: SparkSession, reports: Iterable[SyncReport]) -> DataFram
 
 
 def state_table(specs: Sequence[IndexSpec], warehouse: Warehouse, earlier: DataFrame) -> DataFrame:
-    """The state table `earlier` with the targets' saved cursors put in; other keys stay as they are."""
+    """The state table `earlier` with the targets' cursors put in; other keys stay as they are."""
     saved = {s.cursor_key: warehouse.target(s.model).progress().get(s.cursor_key) for s in specs}
     rows = [(key, state["state_value"], state["last_id"]) for key, state in saved.items() if state]
     return upsert(earlier, small_frame(warehouse.spark, rows, SCHEMAS["sync_state"]), "state_key")

@@ -48,7 +48,7 @@ def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T])
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple[Any, ...]], ddl: str) -> DataFrame:
-    """A DataFrame of a few values, such as run reports. Through Arrow it needs no Python workers."""
+    """A DataFrame of a few values, such as run reports. With Arrow it needs no Python workers."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -34,7 +34,9 @@ def index_actions(documents: DataFrame, model: Model) -> DataFrame:
     return documents.selectExpr(f"'{model.index}' AS index_name", f"{lines} AS lines")
 
 
-def write_files(actions: DataFrame, path: str, documents_per_file: int = DOCUMENTS_PER_FILE) -> None:
+def write_files(
+    actions: DataFrame, path: str, documents_per_file: int = DOCUMENTS_PER_FILE
+) -> None:
     """Write actions to a new folder of UTF-8 files, each a valid bulk request body."""
     actions.select("lines").write.option("maxRecordsPerFile", documents_per_file).text(path)
 

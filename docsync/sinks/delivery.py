@@ -97,9 +97,8 @@ class Delivery:
             if sent:
                 yield pa.record_batch({"index_name": list(sent), "sent": list(sent.values())})
 
-        receipts = actions.selectExpr("index_name", r"binary(concat(lines, '\n')) AS body").mapInArrow(
-            send_partition, "index_name string, sent bigint"
-        )
+        bodies = actions.selectExpr("index_name", r"binary(concat(lines, '\n')) AS body")
+        receipts = bodies.mapInArrow(send_partition, "index_name string, sent bigint")
         acknowledged = dict(receipts.groupBy("index_name").sum("sent").collect())
         log.info("Acknowledged actions: %s", acknowledged)
         return acknowledged

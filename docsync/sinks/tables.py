@@ -27,6 +27,10 @@ from docsync.workspace import write_measured
 MAX_LIVE_COMMITS = 16
 
 
+def _folder_prefix(number: int) -> str:
+    return f"_batch={number:012d}"
+
+
 @dataclass(frozen=True)
 class Batch:
     """Rows that are written and wait for commit `number`."""
@@ -94,7 +98,7 @@ class BatchTable:
     def write(self, rows: DataFrame, **counts: Column) -> Batch:
         """Write a batch that readers do not see yet. Columns that `rows` lacks are null."""
         number = self._journal.last_number() + 1
-        folder = f"_batch={number:012d}-{uuid4().hex}"
+        folder = f"{_folder_prefix(number)}-{uuid4().hex}"
         given = {name: f"`{name}`" for name in rows.columns} | {"_commit": str(number)}
         stored = rows.selectExpr(
             *(
@@ -170,6 +174,17 @@ class BatchTable:
         merged = self.write(self._merge(live[first:]))
         return self.commit(merged, covers_from=live[first].covers_from)
 
+    def unused_folders(self) -> list[str]:
+        """The batch folders that were replaced, compacted or abandoned.
+
+        A reader that started earlier may still need them, so removing them is left to the owner.
+        """
+        last = self._journal.last_number()
+        in_use = {folder for commit in self.live_commits() for folder in commit.folders}
+        data = Folder(self.spark, f"{self.path}/data")
+        settled = [name for name in data.names() if name < _folder_prefix(last + 1)]
+        return [f"{data.uri}/{name}" for name in settled if name not in in_use]
+
 
 class KeyedTable(BatchTable):
     """A table in which a batch replaces all earlier rows of the keys it holds.

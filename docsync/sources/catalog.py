@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.functions.timestamps import time_literal
+from docsync.operators.sizing import MEGABYTE, estimated_bytes
+from docsync.workspace import stage
+
+# Up to this size, scanning a table again costs less than setting some of its rows aside.
+RESCAN_BYTES = 16 * MEGABYTE
 
 ROOT_SCHEMAS = {
     "filmwork": "id string, title string, description string, rating double,"
@@ -64,6 +69,21 @@ class Catalog(ABC):
         """The rows of a root table that are stamped at or after `start`."""
         return self[name].filter(F.col("updated_at") >= time_literal(start))
 
+    def having_keys(self, name: str, column: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table whose `column` has one of the values in the one-column `keys`.
+
+        A large or live table is scanned once and the result staged. Spark then knows how few rows
+        there are, and can broadcast them where it would have shuffled their join partner.
+        """
+        table = self._candidates(name, column, keys)
+        rows = table.join(keys.toDF(column), column, "left_semi")
+        is_cheap = self.repeatable and estimated_bytes(table) <= RESCAN_BYTES
+        return rows if is_cheap else stage(rows)
+
+    def _candidates(self, name: str, column: str, keys: DataFrame) -> DataFrame:
+        """Rows that include all those with these keys."""
+        return self[name]
+
     def with_tables(self, **tables: DataFrame) -> Self:
         """The same source with some tables added or replaced."""
         other = copy(self)

@@ -64,16 +64,17 @@ class NameLists:
         self.versions.upsert(only_newer(changed, self.versions.history(), "id", VERSION_ORDER))
         self.versions.compact()
 
-        credits = FILM_PEOPLE.rows(catalog)
-        affected = (
-            credits.join(changed.selectExpr("id AS child_id"), "child_id", "left_semi")
+        affected = stage(
+            FILM_PEOPLE.rows(catalog)
+            .join(changed.selectExpr("id AS child_id"), "child_id", "left_semi")
             .select(*key)
             .distinct()
             .join(catalog["filmwork"], "id", "left_semi")
         )
         people = newest_versions(catalog["person"], self.versions.read())
         lists = (
-            credits.join(affected, key, "left_semi")
+            FILM_PEOPLE.rows(catalog)
+            .join(affected, key, "left_semi")
             .join(people.withColumnRenamed("id", "child_id"), "child_id")
             .groupBy(*key)
             .agg(sorted_list(record(PERSON_RECORD)).alias("people"))
@@ -114,7 +115,9 @@ class TermCounts:
         self.versions.upsert(arriving, progress)
 
     def _moved_counts(self, arriving: DataFrame, leaving: DataFrame) -> DataFrame:
-        films = arriving.withColumn("sign", F.lit(1)).unionByName(leaving.withColumn("sign", F.lit(-1)))
+        films = arriving.withColumn("sign", F.lit(1)).unionByName(
+            leaving.withColumn("sign", F.lit(-1))
+        )
         moves = (
             self._analyzer.analyze_grouped(melt_texts(films, self.FIELDS, "id", "sign"))
             .groupBy("id", "sign", "field", "term")
@@ -162,7 +165,8 @@ class ChangeRates:
                 "change_id",
                 "id",
             ).selectExpr(
-                "* EXCEPT (change_id, id)", "stack(2, change_id, NULL, NULL, id) AS (change, row_id)"
+                "* EXCEPT (change_id, id)",
+                "stack(2, change_id, NULL, NULL, id) AS (change, row_id)",
             )
             for spec, changes in streams.items()
         )

@@ -10,7 +10,7 @@ from docsync.functions.timestamps import is_stamped
 from docsync.operators.validation import ERRORS_TYPE
 from docsync.operators.versions import VERSION_ORDER, latest, only_newer
 from docsync.plans.feed import FeedLoader
-from docsync.plans.spec import IndexSpec, identity
+from docsync.plans.spec import IndexSpec, identity, origin_columns
 from docsync.sinks.bulk import action_sql, source_sql
 from docsync.sinks.tables import BatchTable
 from docsync.sinks.targets import Target, Warehouse
@@ -19,12 +19,13 @@ from docsync.streaming.runner import EVERY_MINUTE, Progress, Trigger, start_load
 from docsync.workspace import stage, stage_measured
 
 _STORED_ORDER = ("_updated_at", "_version")
+_VERDICT_COLUMNS = ("_id", "_offset", "_errors", "_rejected")
 
 
 def merge_changes(
     spec: IndexSpec, catalog: Catalog, target: Target, changes: DataFrame, progress: Progress
 ) -> None:
-    """Store each id's newest valid version unless a newer one is stored; reject invalid versions."""
+    """Store each id's newest valid version unless a newer one is stored; reject invalid ones."""
     versions = changes.filter(is_stamped())
 
     # An id may have very many versions, and building each would repeat its lists as often. Versions
@@ -40,16 +41,11 @@ def merge_changes(
         heads.filter("NOT _rejected").select("_id", *_STORED_ORDER), ["_id"], _STORED_ORDER
     )
     winners = only_newer(newest_valid, target.versions(), "_id", _STORED_ORDER)
-    verdicts = heads.filter("_rejected").select("_id", "id", "_class", "_offset", "_errors", "_rejected")
+    verdicts = heads.filter("_rejected").select("id", "_class", *_VERDICT_COLUMNS)
     rejects = (
-        versions.join(verdicts, ["id", "_class"])
-        .selectExpr(
-            *verdicts.columns,
-            "updated_at AS _updated_at",
-            "batch_no AS _batch_no",
-            "change_id AS _version",
-        )
+        versions.selectExpr("id", "_class", *origin_columns(versions))
         .distinct()
+        .join(verdicts, ["id", "_class"])
         .join(target.rejects(), "_version", "left_anti")
     )
     documents = checked.join(winners, "_version", "left_semi")
@@ -76,7 +72,7 @@ def follow_changes(
 
 
 def action_log(spec: IndexSpec, warehouse: Warehouse) -> BatchTable:
-    """The append-only table of `export_changes`: bulk actions, and rejects in folders of their own."""
+    """The append-only table of `export_changes`: bulk actions, with rejects in separate folders."""
     return warehouse.table(
         f"{spec.name}_actions",
         "change_id bigint, updated_at timestamp_ntz, action_line string, source_line string,"
@@ -99,7 +95,9 @@ def export_changes(
     log = action_log(spec, warehouse)
 
     def load(batch: DataFrame, progress: Progress) -> None:
-        arrived, span = stage_measured(batch.distinct(), low=F.min("change_id"), high=F.max("change_id"))
+        arrived, span = stage_measured(
+            batch.distinct(), low=F.min("change_id"), high=F.max("change_id")
+        )
         exported = log.read().filter(F.col("change_id").between(span["low"], span["high"]))
         fresh = arrived.join(exported, "change_id", "left_anti")
         actions = spec.build(spec.narrow(catalog.refreshed(), arrived), fresh).selectExpr(

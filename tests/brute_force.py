@@ -111,7 +111,8 @@ def snowball(word: str) -> str:
     else:
         tail = _first(_cut(tail, "ся сь"), tail)
         adjective = _cut(
-            tail, "ее ие ые ое ими ыми ей ий ый ой ем им ым ом его ого ему ому их ых ую юю ая яя ою ею"
+            tail,
+            "ее ие ые ое ими ыми ей ий ый ой ем им ым ом его ого ему ому их ых ую юю ая яя ою ею",
         )
         tail = _first(
             _cut(adjective or "", "ивш ывш ующ", "ем нн вш ющ щ"),

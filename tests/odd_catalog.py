@@ -1,4 +1,4 @@
-"""A tiny catalogue of awkward rows. All of it, the damaged JSON included, is made up for the tests."""
+"""A tiny catalogue of awkward rows. All of it, the damaged JSON too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -165,7 +165,8 @@ TABLES = {
         (2, 2, "movies", movie(title=1984, imdb_rating="7.5")),
         (3, 2, "movies", movie(imdb_rating="high", genre=[None, ["x"]], title={"a": 1})),
         (4, 2, "movies", movie(id="f2", actors=[None, "x", {"id": [], "age": 1}], writers={})),
-        (5, 4, "movies", movie(id="lost", budget=None, actors=[{"id": "", "name": "", "a.b": 1}] * 2)),
+        (5, 4, "movies", movie(budget=None, actors=[{"id": "", "name": "", "a.b": 1}] * 2)),
+        (15, 4, "movies", movie(id="orphan", poster=None)),
         (6, 4, "Movies", movie()),
         (7, 4, "movies", movie()[:-1]),
         (8, 4, "genre", None),

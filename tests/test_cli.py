@@ -33,14 +33,16 @@ def test_a_sync_starts_from_the_state_of_an_earlier_loader(odd_dir, warehouse, t
     state.write_text(json.dumps({spec.cursor_key: "2022-03-13 02:00:01+00:00" for spec in SPECS}))
     options = ["--source-dir", odd_dir, "--warehouse", warehouse.path, "--state-file", str(state)]
     assert main(["sync", "--once", *options]) == 0
-    assert_same_rows(warehouse.target(MOVIE_MODEL).heads().select("id"), [("f2",), ("f4",), ("f8",)])
+    movies = warehouse.target(MOVIE_MODEL).heads()
+    assert_same_rows(movies.select("id"), [("f2",), ("f4",), ("f8",)])
 
 
 def test_streams_catch_up_with_landed_files(odd_dir, warehouse, tmp_path):
     for spec in SPECS:
         (tmp_path / spec.changes).mkdir()
         shutil.copy(f"{odd_dir}/{spec.changes}.parquet", tmp_path / spec.changes)
-    options = ["--source-dir", odd_dir, "--warehouse", warehouse.path, "--landing-dir", str(tmp_path)]
+    options = ["--source-dir", odd_dir, "--warehouse", warehouse.path]
+    options += ["--landing-dir", str(tmp_path)]
     assert main(["stream", "--once", *options]) == 0
     expected = [row[:1] for row in defined_rows(odd_dir, "stream_sync_movies")]
     assert_same_rows(warehouse.target(MOVIE_MODEL).heads().select("id"), expected)

@@ -34,7 +34,7 @@ def test_exported_files_restore_every_movie(spark, source_dir, tmp_path):
     result = export.bulk_export(spark, source_dir, str(tmp_path / "bulk"), documents_per_file=200)
 
     def text(items):
-        return items and "|".join(i if isinstance(i, str) else f"{i['id']}:{i['name']}" for i in items)
+        return "|".join(i if isinstance(i, str) else f"{i['id']}:{i['name']}" for i in items)
 
     restored, sources = [], {}
     for lines in lines_in(tmp_path / "bulk", "part-*"):
@@ -52,7 +52,8 @@ def test_exported_files_restore_every_movie(spark, source_dir, tmp_path):
         source = sources[row.id]
         assert json.loads(row.source_line) == source
         assert (row.title, row.description) == (source["title"], source["description"])
-        assert (row.imdb_rating, row.n_actors) == (source["imdb_rating"], len(source["actors"] or []))
+        assert row.imdb_rating == source["imdb_rating"]
+        assert row.n_actors == len(source["actors"] or [])
         assert row.null_fields == ",".join(sorted(key for key in source if source[key] is None))
 
 
@@ -86,7 +87,7 @@ def test_a_request_that_stays_refused_fails_the_run(actions, tmp_path):
         Delivery(sender, Backoff(attempts=1)).send(actions)
 
 
-def test_parts_are_delivered_as_documents_and_deleted_when_the_list_shrinks(odd, warehouse, tmp_path):
+def test_parts_are_delivered_apart_and_deleted_when_the_list_shrinks(odd, warehouse, tmp_path):
     spec = replace(GENRES, query=partial(GENRES.query, part_records=3))
     target, action = warehouse.target(spec.model), odd["genre"].filter("id = 'g1'")
 
@@ -95,11 +96,13 @@ def test_parts_are_delivered_as_documents_and_deleted_when_the_list_shrinks(odd,
         Delivery(FolderSender(folder.as_uri())).send_batch(target, batch)
         target.commit(batch)
         lines = [line for request in lines_in(folder, "*.ndjson") for line in request]
-        return sorted((verb, line[verb]["_id"]) for line in lines for verb in {"index", "delete"} & set(line))
+        verbs = {"index", "delete"}
+        return sorted((verb, line[verb]["_id"]) for line in lines for verb in verbs & set(line))
 
     assert deliver(odd, tmp_path / "1") == [("index", "g1"), ("index", "g1#3"), ("index", "g1#6")]
     fewer = odd.with_tables(filmwork=odd["filmwork"].filter("id < 'f6'"))
-    assert deliver(fewer, tmp_path / "2") == [("delete", "g1#6"), ("index", "g1"), ("index", "g1#3")]
+    shrunk = deliver(fewer, tmp_path / "2")
+    assert shrunk == [("delete", "g1#6"), ("index", "g1"), ("index", "g1#3")]
 
 
 @given(st.lists(st.tuples(st.sampled_from("ab"), st.binary(min_size=1, max_size=12))))

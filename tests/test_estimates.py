@@ -1,4 +1,4 @@
-"""Estimates keep their error bounds, and suggestions beat the baseline."""
+"""Estimates keep their error bounds."""
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -8,13 +8,13 @@ import pytest
 from docsync.jobs import estimates
 from docsync.plans.films import SPECS
 from tests import odd_catalog
-from tests.support import assert_same_rows, defined_rows, query, rows_of
+from tests.support import defined_rows, query, rows_of
 
 
 def assert_even_splits(spark, source_dir):
     splits = sorted(rows_of(estimates.approx_extract_splits(spark, source_dir)))
     for index, table in (("movies", "filmwork"), ("person", "person")):
-        eligible = f"SELECT updated_at, id FROM {table} WHERE updated_at > '1970-01-01' ORDER BY ALL"
+        eligible = f"SELECT updated_at, id FROM {table} WHERE epoch(updated_at) > 0 ORDER BY ALL"
         ranks = {row: rank for rank, row in enumerate(query(source_dir, eligible), start=1)}
         own = [split[1:] for split in splits if split[0] == index]
         assert [split[0] for split in own] == list(range(1, 16)) * bool(ranks)
@@ -55,7 +55,7 @@ def test_hot_keys_among_more_keys_than_counters(spark, tmp_path):
 
 
 def test_index_size(spark, source_dir):
-    tokens = [(field, key, term) for field, key, _, _, term in defined_rows(source_dir, "tokenize_fields")]
+    tokens = [(*row[:2], row[-1]) for row in defined_rows(source_dir, "tokenize_fields")]
     sizes = rows_of(estimates.approx_index_size(spark, source_dir))
     assert {size[0] for size in sizes} == {token[0] for token in tokens} | {"all"}
     for field, n_tokens, terms, postings in sizes:
@@ -67,7 +67,8 @@ def test_index_size(spark, source_dir):
 def test_commit_lag(spark, source_dir):
     reported = sorted(rows_of(estimates.approx_commit_lag(spark, source_dir)))
     for spec in SPECS:
-        changes = f"SELECT DISTINCT change_id, epoch_us(committed_at) - epoch_us(updated_at) FROM {spec.changes}"
+        delay = "epoch_us(committed_at) - epoch_us(updated_at)"
+        changes = f"SELECT DISTINCT change_id, {delay} FROM {spec.changes}"
         lags = sorted(lag for _, lag in query(source_dir, changes) if lag is not None)
         own = [row[1:] for row in reported if row[0] == spec.name]
         assert [row[0] for row in own] == [50, 90, 95, 99]
@@ -75,41 +76,3 @@ def test_commit_lag(spark, source_dir):
             wanted, slack = percentile * count / 100, 0.002 * count + 1
             assert count == len(lags) and lag in lags
             assert bisect_left(lags, lag) + 1 - slack <= wanted <= bisect_right(lags, lag) + slack
-
-
-def film_labels(source_dir):
-    labelled = """
-        SELECT filmwork.id, coalesce(list(genre.id) FILTER (name IS NOT NULL), [])
-        FROM filmwork LEFT JOIN genre_filmwork ON filmwork.id = filmwork_id
-        LEFT JOIN genre ON genre.id = genre_id GROUP BY 1"""
-    return dict(query(source_dir, labelled))
-
-
-def is_reserved(film):
-    return film.endswith(("0", "1", "2"))
-
-
-def test_every_unlabelled_or_held_out_film_gets_the_same_suggestion_each_time(spark, source_dir):
-    labels = film_labels(source_dir)
-    trained = {label for film, own in labels.items() if not is_reserved(film) for label in own}
-    suggestions = rows_of(estimates.suggest_missing_genres(spark, source_dir))
-
-    asked = [(film, bool(own)) for film, own in labels.items() if not own or is_reserved(film)]
-    assert_same_rows([row[:2] for row in suggestions], asked)
-    assert all(genre in trained and 0 <= confidence <= 1 for *_, genre, confidence in suggestions)
-    assert_same_rows(estimates.suggest_missing_genres(spark, source_dir), suggestions)
-
-
-def test_suggestions_beat_the_commonest_genre(spark, medium_dir):
-    labels = film_labels(medium_dir)
-    trained = Counter(label for film, own in labels.items() if not is_reserved(film) for label in own)
-    commonest = trained.most_common(1)[0][0]
-    held_out = rows_of(estimates.suggest_missing_genres(spark, medium_dir).filter("held_out"))
-    hits = sum(genre in labels[film] for film, _, genre, _ in held_out)
-    baseline = sum(commonest in labels[film] for film, *_ in held_out)
-    assert (hits - baseline) / len(held_out) >= 0.1
-
-
-def test_nothing_is_suggested_without_training_films(spark, tmp_path):
-    source_dir = odd_catalog.write(tmp_path, {"filmwork": [("f", "T", None, None, None)]})
-    assert rows_of(estimates.suggest_missing_genres(spark, source_dir)) == [("f", False, None, None)]

@@ -38,7 +38,8 @@ def deliver(spark, tmp_path):
     def run(table, start, rows):
         file = landing / f"{len(list(landing.iterdir()))}.parquet"
         pq.write_table(odd_catalog.arrow_table(table, rows), file)
-        start(landing_stream(spark, table, str(landing)), trigger=UNTIL_CAUGHT_UP).awaitTermination()
+        stream = landing_stream(spark, table, str(landing))
+        start(stream, trigger=UNTIL_CAUGHT_UP).awaitTermination()
 
     return run
 
@@ -60,7 +61,8 @@ def deliver_badly(deliver, warehouse):
 def test_the_newest_valid_version_wins_and_every_invalid_one_is_rejected(
     odd, odd_dir, warehouse, deliver_badly
 ):
-    deliver_badly(MOVIES.changes, partial(follow_changes, spec=MOVIES, catalog=odd, warehouse=warehouse))
+    follow = partial(follow_changes, spec=MOVIES, catalog=odd, warehouse=warehouse)
+    deliver_badly(MOVIES.changes, follow)
     target = warehouse.target(MOVIE_MODEL)
     movies = movie_rows(target.documents(), "_version", "_updated_at")
     assert_same_rows(movies, defined_rows(odd_dir, "stream_sync_movies"))
@@ -70,7 +72,8 @@ def test_the_newest_valid_version_wins_and_every_invalid_one_is_rejected(
 
 
 def test_with_a_mapping_every_version_is_judged_on_its_own(spark, odd, warehouse):
-    changes = [(n, 1, at(9), "f1", title, None, 1.0, at(n)) for n, title in enumerate(["A", " B", " "])]
+    titles = ["A", " B", " "]
+    changes = [(n, 1, at(9), "f1", title, None, 1.0, at(n)) for n, title in enumerate(titles)]
     target = warehouse.target(MOVIE_MODEL)
     batch = small_frame(spark, changes, SCHEMAS[MOVIES.changes])
     merge_changes(replace(MOVIES, mapping=tidy_texts), odd, target, batch, progress={})
@@ -89,7 +92,8 @@ def test_each_batch_sees_the_current_linked_tables(spark, warehouse, deliver, tm
 
 
 def test_each_change_is_exported_or_rejected_exactly_once(odd, odd_dir, warehouse, deliver_badly):
-    deliver_badly(MOVIES.changes, partial(export_changes, spec=MOVIES, catalog=odd, warehouse=warehouse))
+    export = partial(export_changes, spec=MOVIES, catalog=odd, warehouse=warehouse)
+    deliver_badly(MOVIES.changes, export)
     valid = {row[0] for row in defined_rows(odd_dir, "stream_bulk_export")}
     expected = {(change_id, change_id not in valid) for change_id, *_ in TABLES[MOVIES.changes]}
     assert_same_rows(action_log(MOVIES, warehouse).read().select("change_id", "rejected"), expected)
@@ -98,8 +102,9 @@ def test_each_change_is_exported_or_rejected_exactly_once(odd, odd_dir, warehous
 def test_late_writes_do_not_displace_later_ones(odd_dir, warehouse, deliver_badly):
     loader = FeedLoader(warehouse, MODELS, strict=True)
     deliver_badly("document_feed", partial(ingest_writes, loader=loader))
-    stored = [row[:1] for row in defined_rows(odd_dir, "stream_ingest_documents") if row[3] == "stored"]
-    assert_same_rows([row for t in loader.targets for row in rows_of(t.heads(), "_version")], stored)
+    outcomes = defined_rows(odd_dir, "stream_ingest_documents")
+    stored = [row for target in loader.targets for row in rows_of(target.heads(), "_version")]
+    assert_same_rows(stored, [row[:1] for row in outcomes if row[3] == "stored"])
 
 
 def test_name_lists_keep_the_renames_of_all_batches(odd, odd_dir, warehouse, deliver_badly):

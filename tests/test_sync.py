@@ -64,7 +64,11 @@ def test_every_extracted_row_is_stored_or_rejected_and_a_second_run_is_idle(odd,
 def test_edits_replace_documents_whole_but_rejects_and_late_rows_do_not(odd, warehouse):
     sync = IndexSync(MOVIES, warehouse)
     sync.run(odd)
-    edits = [("f1", "New", None, 1.0, at(9)), ("f2", None, "x", 1.0, at(9)), ("f4", "Late", "x", 1.0, at(3))]
+    edits = [
+        ("f1", "New", None, 1.0, at(9)),
+        ("f2", None, "x", 1.0, at(9)),
+        ("f4", "Late", "x", 1.0, at(3)),
+    ]
     assert sync.run(edited(odd, *edits)).cursor == Cursor(at(9), "f2")
     assert_same_rows(
         sync.target.documents().filter("id IN ('f1', 'f2', 'f4')").select("title", "description"),
@@ -76,7 +80,8 @@ def test_pages_that_end_inside_tied_times_lose_nothing_across_a_restart(odd, war
     first = next(IndexSync(MOVIES, warehouse).drain(odd, page_size=3))
     resumed = IndexSync(MOVIES, warehouse)
     pages = [first, *resumed.drain(odd, page_size=3)]
-    assert [(page.cursor.last_id, left) for page, left in pages] == [("f2", 5), ("f3", 2), ("f9", 0)]
+    ends = [(page.cursor.last_id, rows_left) for page, rows_left in pages]
+    assert ends == [("f2", 5), ("f3", 2), ("f9", 0)]
     assert ids(resumed.target.documents()) == VALID_STAMPED_FILMS
 
 
@@ -141,7 +146,8 @@ def test_retrying_loads_the_recovered_and_leaves_only_the_failing(spark, odd_dir
 def test_readers_switch_only_to_a_complete_target(spark, odd, odd_dir, warehouse):
     maintenance.reindex_movies(spark, odd_dir, warehouse.path)
     old, new = warehouse.target(MOVIE_MODEL), warehouse.target(maintenance.WIDE_MOVIE_MODEL)
-    assert warehouse.resolve("movies") == "movies_v2" and ids(old.documents()) == ids(new.documents())
+    assert warehouse.resolve("movies") == "movies_v2"
+    assert ids(old.documents()) == ids(new.documents())
 
     other = Warehouse(spark)
     with pytest.raises(ValueError, match="only one of"):

@@ -67,6 +67,15 @@ def test_replacing_keeps_earlier_readers_working(table, pairs):
     assert_same_rows(table.read(), [("b", 2)])
 
 
+def test_unused_folders_are_the_replaced_and_abandoned_ones(table, pairs):
+    assert table.unused_folders() == []
+    replaced, abandoned = table.upsert(pairs(a=1)), table.write(pairs(b=2))
+    table.replace(pairs(c=3))
+    table.write(pairs(still_being_written=4))
+    unused = [path.rpartition("/")[2] for path in table.unused_folders()]
+    assert unused == [*replaced.folders, abandoned.folder]
+
+
 def test_compaction_keeps_the_rows_and_spares_a_large_first_batch(table, pairs):
     expected = {f"k{n}": 0 for n in range(50)}
     first = table.upsert(pairs(**expected), progress={"cursor": 0})

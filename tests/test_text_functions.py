@@ -83,15 +83,15 @@ def test_russian_stemmer_equals_the_plain_one_on_generated_words(spark):
 
 def test_tokens_equal_a_character_by_character_scan(spark):
     choices = random.Random(3).choices
-    texts = ["".join(choices("aЯ7½夜𝐀'’.. -_,́🎬\n", k=12)) for _ in range(3000)]
+    texts = ["".join(choices("aЯ7½夜𝐀'’.. -_,\u0301🎬\n", k=12)) for _ in range(3000)]
     texts += ["", "a." * 50_000, "x" * 100_000]
     assert apply(spark, tokens, texts) == [tokenize(text) for text in texts]
 
 
 def test_tidying_white_space_twice_equals_once(spark):
-    texts = [" a\t\r\n b ", " \n", "", None, "a b"]
+    texts = [" a\t\r\n b\u00a0", "\u00a0\n", "", None, "a\u2003b"]
     once = apply(spark, tidy_whitespace, texts)
-    assert once == ["a b", None, None, None, "a b"]
+    assert once == ["a b", None, None, None, "a\u2003b"]
     assert apply(spark, tidy_whitespace, once) == once
 
 
@@ -120,9 +120,10 @@ WORD_BREAKS = {
     "snake_case _x_ __ 1_000": "snake_case:A _x_:A 1_000:N",
     "1,200.50 3.x a.1 v2.0 7up": "1,200.50:N 3:N x:A a:A 1:N v2.0:A 7up:A",
     "end.Next a:b a..b a@b.example": "end.Next:A a:b:A a:A b:A a:A b.example:A",
-    "café O’Neil Войны,книги ½": "café:A O’Neil:A Войны:A книги:A",
+    "cafe\u0301 O’Neil Войны,книги ½": "cafe\u0301:A O’Neil:A Войны:A книги:A",
     "夜行のカタカナ 한국어 ภาษา": "夜:I 行:I の:HI カタカナ:K 한국어:HA ภาษา:S",
-    'a🎬🎬 👩‍💻 🇳🇴 צה"ל': 'a:A 🎬:E 🎬:E 👩‍💻:E 🇳🇴:E צה"ל:A',
+    'a🎬🎬 👩\u200d💻 🇳🇴': 'a:A 🎬:E 🎬:E 👩\u200d💻:E 🇳🇴:E',
+    'צה"ל': 'צה"ל:A',
 }
 TOKEN_TYPES = {
     "A": "<ALPHANUM>",

@@ -168,14 +168,15 @@ def test_phrase_search(spark, source_dir, plain):
                 if all((film, pos + n - first) in places[term] for n, term in words.items()):
                     mentions[person, film].append(pos)
     credits = set(query(source_dir, "SELECT person_id, filmwork_id FROM person_filmwork"))
-    expected = [(*pair, len(found), min(found), pair in credits) for pair, found in mentions.items()]
+    expected = [(*pair, len(at), min(at), pair in credits) for pair, at in mentions.items()]
     assert expected
     assert_same_rows(search.phrase_search(spark, source_dir), expected)
 
 
 def test_nested_match(spark, source_dir, plain):
     wanted, matches = set(plain.terms("Wars and войны").values()), defaultdict(list)
-    for person, name, _, _, film, title, rating, role in defined_rows(source_dir, "person_documents"):
+    credits = defined_rows(source_dir, "person_documents")
+    for person, name, _, _, film, title, rating, role in credits:
         if role == "actor" and 6 <= (rating or 0) <= 10 and wanted & set(plain.postings(title)):
             matches[person, name].append((film, rating))
     expected = [
