@@ -86,6 +86,7 @@ def _sync(args: argparse.Namespace) -> int:
         delivery,
         starts=_first_cursors(spark, args.state_file),
         lookback=timedelta(minutes=args.lookback_minutes) or None,
+        page_size=args.page_size,
     )
     if args.once:
         return int(any(isinstance(outcome, Exception) for outcome in service.poll().values()))
@@ -127,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--search-url", help="search server to deliver the documents to")
     sync.add_argument("--interval-seconds", type=float, default=POLL_INTERVAL.total_seconds())
     sync.add_argument("--lookback-minutes", type=float, default=0, help="overlap for late commits")
+    sync.add_argument("--page-size", type=int, help="commit a backlog in pages of this many rows")
     sync.add_argument("--state-file", type=Path, help="JSON object of cursor keys and start times")
     sync.set_defaults(handler=_sync)
 

@@ -32,6 +32,10 @@ class Folder:
         entries = self._fs.listStatus(self._new_path(self.uri)) if self.has("") else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has just made itself."""
+        self._fs.delete(self._at(name), True)
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._at(name))
         try:

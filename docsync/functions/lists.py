@@ -11,9 +11,9 @@ ITEM_SEPARATOR = "|"
 PAIR_SEPARATOR = ","
 
 
-def non_empty(items: Column) -> Column:
-    """The list, or null if it has no items."""
-    return F.when(F.array_size(items) > 0, items)
+def non_empty(items: str) -> Column:
+    """The list in a column, or null if it has no items."""
+    return F.expr(f"IF(array_size({items}) > 0, {items}, NULL)")
 
 
 def item_count(items: Column | str) -> Column:
@@ -21,7 +21,7 @@ def item_count(items: Column | str) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
 
 
-def join_items(items: Column) -> Column:
+def join_items(items: Column | str) -> Column:
     """Join the non-null items; the result is null if there are none."""
     return F.when(F.array_max(items).isNotNull(), F.array_join(items, ITEM_SEPARATOR))
 

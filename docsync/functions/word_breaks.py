@@ -6,6 +6,9 @@ one pattern runs in Python, on Arrow batches.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator
+
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -68,26 +71,26 @@ def word_tokens(text: Column | str, max_length: int = MAX_TOKEN_LENGTH) -> Colum
     is left of a longer one is scanned anew.
     """
     pattern = regex.compile(_token_pattern(), regex.VERSION1)
+    two_units = regex.compile(r"[\U00010000-\U0010FFFF]")
 
-    def utf16_length(piece: str) -> int:
-        return len(piece.encode("utf-16-le")) // 2
+    def matches(value: str) -> Iterator[regex.Match]:
+        for match in pattern.finditer(value):
+            start, end = match.span()
+            if end - start <= max_length:
+                yield match
+                continue
+            while start < end:
+                piece = pattern.match(value, start, min(start + max_length, end))
+                if piece:
+                    yield piece
+                start = piece.end() if piece else start + 1
 
     def scan(value: str) -> list[tuple[str, str, int, int]]:
-        found, position, offset = [], 0, 0
-        resume = 0
-        while match := pattern.search(value, resume):
-            start = match.start()
-            if match.end() - start > max_length:
-                match = pattern.match(value, start, start + max_length)
-            if match is None:
-                resume = start + 1
-                continue
-            token = match.group()
-            begin = offset + utf16_length(value[position:start])
-            offset = begin + utf16_length(token)
-            found.append((token, f"<{match.lastgroup}>", begin, offset))
-            position = resume = match.end()
-        return found
+        wide = [match.start() for match in two_units.finditer(value)]
+        return [
+            (word.group(), f"<{word.lastgroup}>", *[n + bisect_left(wide, n) for n in word.span()])
+            for word in matches(value)
+        ]
 
     @F.pandas_udf(TOKENS_TYPE)
     def scan_all(values: pd.Series) -> pd.Series:

@@ -63,7 +63,7 @@ def custom_index_spec(
     sync = IndexSync(DIRECTORS, Warehouse(spark, output_dir))
     sync.run(ParquetCatalog(spark, source_dir))
     return sync.target.documents().select(
-        "id", "fullname", "n_films", "mean_rating", join_items(F.col("genres")).alias("genres")
+        "id", "fullname", "n_films", "mean_rating", join_items("genres").alias("genres")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.functions.text import lowercase_tokens
@@ -10,6 +10,7 @@ from docsync.functions.timestamps import is_stamped, micros_between
 from docsync.jobs.analysis import spread_texts
 from docsync.jobs.views import per_index
 from docsync.operators.cursor import CURSOR_ORDER
+from docsync.operators.ranking import number_rows
 from docsync.operators.versions import union_all
 from docsync.plans.films import MOVIES, PEOPLE
 from docsync.plans.spec import IndexSpec
@@ -54,14 +55,11 @@ def approx_extract_splits(spark: SparkSession, source_dir: str, ranges: int = 16
             rows = rows.filter(F.xxhash64("id") < SPLIT_SAMPLE_ROWS * 2**64 // total - 2**63)
         return rows.withColumn("total_rows", F.lit(total).cast("bigint"))
 
-    index = Window.partitionBy("index_name")
     # Cut k belongs to the row whose rank is k / ranges of the sample, rounded up.
-    first = f"(rank - 1) * {ranges} DIV size + 1"
-    last = f"least(rank * {ranges} DIV size, {ranges - 1})"
+    first = f"position * {ranges} DIV group_size + 1"
+    last = f"least((position + 1) * {ranges} DIV group_size, {ranges - 1})"
     return (
-        per_index(sample, (MOVIES, PEOPLE))
-        .withColumn("rank", F.row_number().over(index.orderBy(*CURSOR_ORDER)).cast("bigint"))
-        .withColumn("size", F.count("*").over(index))
+        number_rows(per_index(sample, (MOVIES, PEOPLE)), ["index_name"], CURSOR_ORDER)
         .filter(f"{first} <= {last}")
         .selectExpr(
             "index_name",

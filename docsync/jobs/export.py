@@ -13,14 +13,10 @@ from docsync.operators.versions import latest, union_all
 from docsync.plans.films import MODELS, MOVIE_MODEL, MOVIES
 from docsync.sinks import bulk
 from docsync.sinks.delivery import Delivery
-from docsync.sinks.senders import Backoff, FolderSender, ReluctantSender
 from docsync.sinks.targets import Warehouse
 from docsync.sources.catalog import ParquetCatalog
 from docsync.workspace import fresh_path
 
-# A drill's sender recovers at once, so there is nothing to wait for.
-DRILL_BACKOFF = Backoff(first_wait=0.01)
-
 
 def bulk_export(
     spark: SparkSession,
@@ -64,10 +60,11 @@ def bulk_delivery(spark: SparkSession, source_dir: str, output_dir: str | None =
     """Delivery drill: send the feed's final documents to a sender that refuses some first attempts.
 
     The sender keeps what it accepts in a folder, from which the delivered documents are listed.
+    For a real delivery, give `Delivery` any other sender.
     """
     warehouse = Warehouse(spark, output_dir)
     targets = load_feed(ParquetCatalog(spark, source_dir), warehouse)
     requests = Folder(spark, f"{warehouse.path}/requests").create()
-    delivery = Delivery(ReluctantSender(FolderSender(requests.uri)), DRILL_BACKOFF)
+    delivery = Delivery.drill(requests.uri)
     delivery.send(union_all(bulk.index_actions(t.documents(), t.model) for t in targets))
     return recorded_deliveries(spark, requests.uri)

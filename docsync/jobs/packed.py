@@ -32,7 +32,7 @@ def pack_credits(spark: SparkSession, source_dir: str) -> DataFrame:
         "filmwork_id",
         "role",
         item_count("people").alias("n_credits"),
-        join_items(F.col("people.name")).alias("names"),
+        join_items("people.name").alias("names"),
         pack_pairs(F.col("people")).alias("id_names"),
     )
 

@@ -136,7 +136,7 @@ def expand_person_films(spark: SparkSession, source_dir: str) -> DataFrame:
 def collect_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     """The genre names of each linked film id."""
     genres = films.genre_lists(ParquetCatalog(spark, source_dir)).filter("id IS NOT NULL")
-    return genres.select("id", lists.join_items(F.col("genre")).alias("genre"))
+    return genres.select("id", lists.join_items("genre").alias("genre"))
 
 
 def attach_children(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def attach_children(spark: SparkSession, source_dir: str) -> DataFrame:
 def names_by_role(spark: SparkSession, source_dir: str) -> DataFrame:
     """The names of each film and role, in person id order."""
     credits = credits_by_role(ParquetCatalog(spark, source_dir))
-    names = lists.join_items(F.col("people.name"))
+    names = lists.join_items("people.name")
     return credits.select("filmwork_id", "role", names.alias("names"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docsync.functions.lists import item_count
-from docsync.jobs.views import movie_rows, per_index, person_rows
+from docsync.jobs.views import movie_rows, person_rows, stored_documents
 from docsync.operators.analysis import Analyzer
 from docsync.operators.versions import union_all
 from docsync.plans.feed import FeedLoader
@@ -61,17 +61,7 @@ def stream_sync_catalog(
     catalog, warehouse = ParquetCatalog(spark, source_dir), Warehouse(spark, output_dir)
     sync_all(SPECS, catalog, warehouse)
     in_parallel(spark, partial(_replay_changes, catalog, warehouse), SPECS)
-    return per_index(
-        lambda spec: warehouse.target(spec.model)
-        .heads()
-        .selectExpr(
-            "id",
-            f"{spec.model.label} AS label",
-            "_records AS n_records",
-            "_updated_at AS updated_at",
-            "_version AS change_id",
-        )
-    )
+    return stored_documents(warehouse, "_updated_at AS updated_at", "_version AS change_id")
 
 
 def stream_ingest_documents(

@@ -134,8 +134,8 @@ def drain_backlog(
     )
 
 
-class ForcedStop(Exception):
-    """Ends a sync on purpose, in a recovery drill."""
+class ForcedStop(BaseException):
+    """Ends a sync in a recovery drill. Like a crash, it gets past all handling of errors."""
 
 
 def replay_safe_commit(
@@ -155,13 +155,10 @@ def replay_safe_commit(
     with suppress(ForcedStop):
         IndexSync(MOVIES, warehouse, before_commit=stop).run_cycle(catalog, 0)
     with suppress(ForcedStop):
-        sync = IndexSync(MOVIES, warehouse)
-        cycles = sync.cycles(catalog)
-        for batch_no in cycles:
-            sync.run_cycle(catalog, batch_no)
-        raise ForcedStop(f"cycle {cycles[-1]} is committed but not acknowledged")
+        last_cycle = IndexSync(MOVIES, warehouse).run_cycles(catalog)[-1].batch_no
+        raise ForcedStop(f"cycle {last_cycle} is committed but not acknowledged")
     sync = IndexSync(MOVIES, warehouse)
-    sync.run_cycle(catalog, cycles[-1])
+    sync.run_cycle(catalog, last_cycle)
 
     first_writes = sync.target.versions().groupBy("_id").agg(F.min("_batch_no").alias("batch_no"))
     inserts = first_writes.groupBy("batch_no").count()

@@ -12,6 +12,7 @@ from docsync.operators.nesting import explode_records
 from docsync.operators.versions import union_all
 from docsync.plans.films import SPECS
 from docsync.plans.spec import IndexSpec
+from docsync.sinks.targets import Warehouse
 
 
 def per_index(
@@ -21,6 +22,16 @@ def per_index(
     return union_all(rows_of(s).selectExpr(f"'{s.name}' AS index_name", "*") for s in specs)
 
 
+def stored_documents(warehouse: Warehouse, *extra: str) -> DataFrame:
+    """(index_name, id, label, n_records) and `extra` for each document of the three targets."""
+
+    def summaries(spec: IndexSpec) -> DataFrame:
+        columns = ["_id AS id", f"{spec.model.label} AS label", "_records AS n_records", *extra]
+        return warehouse.target(spec.model).heads().selectExpr(*columns)
+
+    return per_index(summaries)
+
+
 def id_name_text(column: str) -> Column:
     """A list of (id, name) records as `id:name` items joined by pipes."""
     return pack_pairs(F.col(column), ":").alias(column)
@@ -31,12 +42,12 @@ def movie_rows(documents: DataFrame, *extra: str) -> DataFrame:
     return documents.select(
         "id",
         "imdb_rating",
-        join_items(F.col("genre")).alias("genre"),
+        join_items("genre").alias("genre"),
         "title",
         "description",
         "director",
-        join_items(F.col("actors_names")).alias("actors_names"),
-        join_items(F.col("writers_names")).alias("writers_names"),
+        join_items("actors_names").alias("actors_names"),
+        join_items("writers_names").alias("writers_names"),
         id_name_text("actors"),
         id_name_text("writers"),
         item_count("genre").alias("n_genres"),

@@ -38,7 +38,7 @@ def pivot_lists(
     rows: DataFrame, key: str, column: str, values: Sequence[str], item: Column
 ) -> DataFrame:
     """One sorted list per key and value of `column`, all in a single aggregation."""
-    lists = [sorted_list(F.when(F.col(column) == value, item)).alias(value) for value in values]
+    lists = [sorted_list(F.when(F.expr(f"{column} = '{v}'"), item)).alias(v) for v in values]
     return rows.groupBy(key).agg(*lists)
 
 

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from docsync.functions import variants
 from docsync.model import Field, Model
@@ -46,14 +47,19 @@ def _count_items(items: str, condition: str) -> str:
     return f"array_size(filter({items}, _item -> {condition}))"
 
 
-def typed_checks(field: Field, value: str) -> Iterator[Check]:
-    """Checks for a value that already has the field's type, so that only nulls can be wrong."""
+def typed_checks(field: Field, value: str, given: DataType | None) -> Iterator[Check]:
+    """Checks for a value that already has the field's type, so that only nulls can be wrong.
+
+    A list is not searched for nulls that its type `given` rules out.
+    """
     if field.required:
         yield Check(field.name, "missing", f"{value} IS NULL")
-    if field.repeated:
+    if not isinstance(given, ArrayType):
+        return
+    if given.containsNull:
         yield Check(field.name, "missing", _count_items(value, "_item IS NULL"))
     for member in field.members:
-        if member.required:
+        if member.required and given.elementType[member.name].nullable:
             missing = f"_item IS NOT NULL AND _item.`{member.name}` IS NULL"
             yield Check(f"{field.name}.{member.name}", "missing", _count_items(value, missing))
 
@@ -108,10 +114,10 @@ def validate(documents: DataFrame, model: Model, extra: Sequence[Check] = ()) ->
         column = f"`{field.name}`"
         if types.get(field.name, "void") == "void":
             values.append(f"cast(NULL AS {field.sql_type}) AS {column}")
-            checks += typed_checks(field, column)
+            checks += typed_checks(field, column, None)
         elif types[field.name] == field.sql_type:
             values.append(column)
-            checks += typed_checks(field, column)
+            checks += typed_checks(field, column, documents.schema[field.name].dataType)
         else:
             raw = f"_raw_{field.name}"
             as_json = f"parse_json(to_json(named_struct('value', {column})))"

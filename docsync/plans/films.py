@@ -82,11 +82,11 @@ def credit_fields(catalog: Catalog) -> DataFrame:
     """The five people fields of each credited film. A role without people is null."""
     return role_lists(catalog).select(
         "id",
-        join_items(F.col("director.name")).alias("director"),
+        join_items("director.name").alias("director"),
         F.expr("IF(array_size(actor) > 0, array_compact(actor.name), NULL) AS actors_names"),
         F.expr("IF(array_size(writer) > 0, array_compact(writer.name), NULL) AS writers_names"),
-        non_empty(F.col("actor")).alias("actors"),
-        non_empty(F.col("writer")).alias("writers"),
+        non_empty("actor").alias("actors"),
+        non_empty("writer").alias("writers"),
     )
 
 

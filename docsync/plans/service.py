@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 from threading import Event
 
 from docsync.operators.cursor import Cursor
@@ -14,6 +15,7 @@ from docsync.sinks.delivery import Delivery
 from docsync.sinks.senders import Backoff
 from docsync.sinks.targets import Warehouse
 from docsync.sources.catalog import Catalog
+from docsync.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,7 @@ class SyncService:
 
     A batch is delivered before its cursor is saved, so an outage delays documents but loses none.
     An index that keeps failing is left for the next pass and does not hold up the others.
+    With a `page_size`, a backlog is committed in pages, and a failure repeats only one of them.
     """
 
     def __init__(
@@ -38,6 +41,7 @@ class SyncService:
         delivery: Delivery | None = None,
         starts: Mapping[str, Cursor] | None = None,
         lookback: timedelta | None = None,
+        page_size: int | None = None,
         backoff: Backoff = PASS_BACKOFF,
     ):
         deliver = delivery.send_batch if delivery else None
@@ -46,6 +50,7 @@ class SyncService:
             for spec in specs
         ]
         self._catalog = catalog
+        self._page_size = page_size
         self._backoff = backoff
         self._stopping = Event()
 
@@ -71,6 +76,16 @@ class SyncService:
         self._stopping.set()
 
     def _catch_up(self, sync: IndexSync) -> SyncReport:
-        report = self._backoff.run(lambda attempt: sync.run(self._catalog.refreshed()))
-        sync.target.compact()
-        return report
+        reports: list[SyncReport] = []
+
+        def load(attempt: int) -> None:
+            if self._page_size:
+                for page, _ in sync.drain(self._catalog.refreshed(), self._page_size):
+                    reports.append(page)
+                    sync.target.compact()
+            reports.append(sync.run(self._catalog.refreshed()))
+            sync.target.compact()
+
+        with scratch_scope(self._catalog.spark):
+            self._backoff.run(load)
+        return reduce(SyncReport.followed_by, reports)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docsync.functions.timestamps import is_stamped, time_literal
 from docsync.operators.cursor import Cursor, high_water_mark
 from docsync.operators.paging import page_ends
-from docsync.operators.versions import VERSION_ORDER, latest, only_newer, upsert
+from docsync.operators.versions import VERSION_ORDER, batch_numbers, latest, only_newer, upsert
 from docsync.plans.spec import IndexSpec
 from docsync.session import small_frame
 from docsync.sinks.tables import Batch, Commit
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 BeforeCommit = Callable[[Target, Batch], None]
 
+_FIGURES = ("extracted", "loaded", "rejected", "records")
+
 
 @dataclass(frozen=True)
 class SyncReport:
@@ -38,6 +40,11 @@ class SyncReport:
     rejected: int = 0
     records: int = 0
 
+    def followed_by(self, later: SyncReport) -> SyncReport:
+        """One report for this batch and a later one together."""
+        totals = {name: getattr(self, name) + getattr(later, name) for name in _FIGURES}
+        return replace(later, **totals)
+
 
 class IndexSync:
     """Keeps the target of one specification current. All its state is in the target.
@@ -107,7 +114,12 @@ class IndexSync:
         return self._load(catalog, latest(found, ["id"], VERSION_ORDER), batch_no)
 
     def run_cycles(self, catalog: Catalog) -> list[SyncReport]:
-        return [self.run_cycle(catalog, batch_no) for batch_no in self.cycles(catalog)]
+        """Load all recorded cycles in order. Large link tables are scanned once for all changes."""
+        root_cycle, *change_cycles = self.cycles(catalog)
+        reports = [self.run_cycle(catalog, root_cycle)]
+        if not all(catalog.is_cheap_to_rescan(link.table) for link in self.spec.links):
+            catalog = self.spec.narrow(catalog, catalog[self.spec.changes].select("id").distinct())
+        return reports + [self.run_cycle(catalog, batch_no) for batch_no in change_cycles]
 
     def _load(
         self,
@@ -132,8 +144,7 @@ class IndexSync:
 
             build = self.spec.build if first_import else self.spec.build_some
             batch = self.target.write(build(catalog, roots))
-            if self._before_commit:
-                self._before_commit(self.target, batch)
+            self._hand_over(batch)
 
         moved = Cursor(*found["last"]) if found["last"] else cursor
         commit = self.target.commit(
@@ -145,6 +156,15 @@ class IndexSync:
         log.info("Committed %s", report)
         return report
 
+    def _hand_over(self, batch: Batch) -> None:
+        try:
+            if self._before_commit:
+                self._before_commit(self.target, batch)
+        except Exception:
+            # Every retry writes the batch anew; during a long outage the copies would pile up.
+            self.target.abandon(batch)
+            raise
+
     def _extract(self, offered: DataFrame, cursor: Cursor) -> DataFrame:
         if self._lookback is None or cursor == Cursor():
             return offered.filter(cursor.is_pending())
@@ -163,15 +183,10 @@ class IndexSync:
 
     def _report(self, commit: Commit) -> SyncReport:
         state, counts = commit.progress[self.spec.cursor_key], commit.counts
-        figures = {name: counts[name] for name in ("extracted", "loaded", "rejected", "records")}
+        figures = {name: counts[name] for name in _FIGURES}
         return SyncReport(self.spec.name, Cursor.from_state(state), state["batch_no"], **figures)
 
 
-def batch_numbers(rows: DataFrame) -> list[int]:
-    """The values of `batch_no`, ascending: one number for each load that is about to run."""
-    return sorted(number for (number,) in rows.select("batch_no").distinct().collect())
-
-
 def sync_all(
     specs: Sequence[IndexSpec],
     catalog: Catalog,
@@ -179,8 +194,12 @@ def sync_all(
     starts: Mapping[str, Cursor] | None = None,
 ) -> list[SyncReport]:
     """One pass over the targets in order. `starts` maps cursor keys to first positions."""
-    starts = starts or {}
-    return [IndexSync(spec, warehouse, starts.get(spec.cursor_key)).run(catalog) for spec in specs]
+    reports = []
+    for spec in specs:
+        sync = IndexSync(spec, warehouse, (starts or {}).get(spec.cursor_key))
+        reports.append(sync.run(catalog))
+        sync.target.compact()
+    return reports
 
 
 def report_table(spark: SparkSession, reports: Iterable[SyncReport]) -> DataFrame:

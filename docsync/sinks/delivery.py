@@ -18,7 +18,14 @@ from docsync.operators.nesting import PART_RECORDS
 from docsync.operators.validation import valid
 from docsync.sinks import senders
 from docsync.sinks.bulk import action_sql, index_actions
-from docsync.sinks.senders import Backoff, BulkRequest, Sender, pack_requests
+from docsync.sinks.senders import (
+    Backoff,
+    BulkRequest,
+    FolderSender,
+    ReluctantSender,
+    Sender,
+    pack_requests,
+)
 from docsync.sinks.tables import Batch
 from docsync.sinks.targets import Target
 
@@ -77,6 +84,11 @@ class Delivery:
     max_bytes: int = 10 << 20
     create_index: Callable[[str, dict[str, Any]], None] | None = None
 
+    @classmethod
+    def drill(cls, folder_uri: str) -> Delivery:
+        """Deliver into a folder that refuses some first attempts, but recovers at once."""
+        return cls(ReluctantSender(FolderSender(folder_uri)), Backoff(first_wait=0.01))
+
     def send(self, actions: DataFrame) -> dict[str, int]:
         """Send (index_name, lines) rows and return how many were acknowledged per index.
 

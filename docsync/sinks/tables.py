@@ -67,6 +67,7 @@ class BatchTable:
         self.partition_by = list(partition_by)
         self.schema = StructType.fromDDL(f"{schema}, _commit bigint")
         self._journal = Journal(spark, f"{self.path}/commits")
+        self._uncommitted: set[str] = set()
 
         definition = {"schema": self.schema.simpleString(), "partition_by": self.partition_by}
         if not folder.has("table.json"):
@@ -107,6 +108,7 @@ class BatchTable:
             )
         )
         path = f"{self.path}/data/{folder}"
+        self._uncommitted.add(folder)
         return Batch(number, folder, write_measured(stored, path, self.partition_by, **counts))
 
     def commit(
@@ -118,6 +120,7 @@ class BatchTable:
     ) -> Commit:
         """Make written batches visible and save `progress`, in one step."""
         number = batches[0].number
+        self._uncommitted -= {batch.folder for batch in batches}
         totals = {name: sum(b.counts[name] for b in batches) for name in batches[0].counts}
         commit = Commit(
             number=number,
@@ -129,6 +132,11 @@ class BatchTable:
         self._journal.append(number, asdict(commit))
         return commit
 
+    def abandon(self, batch: Batch) -> None:
+        """Remove a batch that this object wrote and will not commit."""
+        self._uncommitted.remove(batch.folder)
+        Folder(self.spark, f"{self.path}/data").remove(batch.folder)
+
     def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Commit:
         return self.commit(self.write(rows), progress=progress)
 

@@ -49,6 +49,9 @@ class Target(KeyedTable):
         """The current documents; one with a very long list comes as several parts."""
         return valid(self._current(self.live_commits()))
 
+    def read(self) -> DataFrame:
+        return self.documents().drop("_commit")
+
     def heads(self) -> DataFrame:
         """Exactly one row per current document. Long lists are incomplete here."""
         return self.documents().filter("_offset = 0")

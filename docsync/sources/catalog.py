@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from copy import copy
 from datetime import datetime
 from typing import Self
@@ -44,13 +45,15 @@ SCHEMAS = {
 class Catalog(ABC):
     """Source tables by name. Each is opened once, so one catalog is one view of the source.
 
+    `schemas` declares further tables beside those of the film catalogue.
     `repeatable` says whether reading a table twice is sure to give the same rows.
     """
 
     repeatable = False
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, schemas: Mapping[str, str] | None = None):
         self.spark = spark
+        self.schemas = {**SCHEMAS, **(schemas or {})}
         self._opened: dict[str, DataFrame] = {}
         self._replaced: dict[str, DataFrame] = {}
 
@@ -75,10 +78,11 @@ class Catalog(ABC):
         A large or live table is scanned once and the result staged. Spark then knows how few rows
         there are, and can broadcast them where it would have shuffled their join partner.
         """
-        table = self._candidates(name, column, keys)
-        rows = table.join(keys.toDF(column), column, "left_semi")
-        is_cheap = self.repeatable and estimated_bytes(table) <= RESCAN_BYTES
-        return rows if is_cheap else stage(rows)
+        rows = self._candidates(name, column, keys).join(keys.toDF(column), column, "left_semi")
+        return rows if self.is_cheap_to_rescan(name) else stage(rows)
+
+    def is_cheap_to_rescan(self, name: str) -> bool:
+        return self.repeatable and estimated_bytes(self[name]) <= RESCAN_BYTES
 
     def _candidates(self, name: str, column: str, keys: DataFrame) -> DataFrame:
         """Rows that include all those with these keys."""
@@ -102,10 +106,9 @@ class ParquetCatalog(Catalog):
 
     repeatable = True
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str] | None = None):
+        super().__init__(spark, schemas)
         self.folder = str(folder).rstrip("/")
 
     def _open(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -54,7 +54,7 @@ class NameLists:
             F.col("id").alias("film_id"),
             "role",
             item_count("people").alias("n_credits"),
-            join_items(F.col("people.name")).alias("names"),
+            join_items("people.name").alias("names"),
         )
 
     def apply(self, changes: DataFrame, progress: Progress) -> None:

@@ -12,12 +12,15 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from docsync.files import Folder
+
 _PARQUET_OPTIONS = {
     # Ids and prose hardly repeat, so building dictionaries for them is wasted time.
     "parquet.enable.dictionary": "false",
@@ -25,6 +28,7 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "10",
 }
 
+_choosing_folder = Lock()
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -41,13 +45,19 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="docsync-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="docsync-"))
     return context.getCheckpointDir()
 
 
+def _fresh_name(label: str) -> str:
+    return f"docsync-{label}-{uuid4().hex}"
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/docsync-{label}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/{_fresh_name(label)}"
 
 
 def write_measured(
@@ -66,10 +76,10 @@ def write_measured(
 
 def stage_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Write `rows` to a scratch table; return it with the figures of `write_measured`."""
-    spark = rows.sparkSession
-    path = fresh_path(spark, "stage")
+    spark, name = rows.sparkSession, _fresh_name("stage")
+    path = f"{shared_folder(spark)}/{name}"
     if (staged := _staged_in_scope.get()) is not None:
-        staged.append(path)
+        staged.append(name)
     measured = write_measured(rows, path, **metrics)
     return spark.read.schema(rows.schema).parquet(path), measured
 
@@ -88,6 +98,5 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _staged_in_scope.reset(token)
-        for path in staged:
-            location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        for name in staged:
+            Folder(spark, shared_folder(spark)).remove(name)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
-from functools import cache
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -13,7 +12,6 @@ from docsync.jobs import sql
 from docsync.sources.catalog import SCHEMAS
 
 
-@cache
 def database(source_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:

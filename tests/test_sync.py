@@ -4,12 +4,12 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from docsync import Cursor, IndexSync, Warehouse
+from docsync import Cursor, IndexSpec, IndexSync, Model, ParquetCatalog, SyncService, Warehouse
 from docsync.jobs import maintenance
 from docsync.jobs.sync import sync_catalog
 from docsync.operators.cursor import saved_cursors
 from docsync.operators.versions import upsert
-from docsync.plans.films import MOVIE_MODEL, MOVIES
+from docsync.plans.films import ID, MOVIE_MODEL, MOVIES, NAME
 from docsync.session import small_frame
 from docsync.sources.catalog import SCHEMAS
 from tests.odd_catalog import EPOCH, at
@@ -85,6 +85,22 @@ def test_pages_that_end_inside_tied_times_lose_nothing_across_a_restart(odd, war
     assert ids(resumed.target.documents()) == VALID_STAMPED_FILMS
 
 
+def test_a_paged_pass_reports_what_a_single_batch_would(spark, odd, warehouse):
+    service = SyncService([MOVIES], odd, warehouse, page_size=5)
+    assert service.poll() == {"movies": IndexSync(MOVIES, Warehouse(spark)).run(odd)}
+    assert [page.extracted for page in service.syncs[0].reports()] == [5, 3]
+
+
+def test_a_table_outside_the_film_catalogue_can_be_indexed(spark, warehouse, tmp_path):
+    ddl = "id string, name string, updated_at timestamp_ntz"
+    studios = small_frame(spark, [("s1", "North", at(1)), ("s2", None, at(2))], ddl)
+    studios.write.parquet(str(tmp_path / "studio.parquet"))
+    spec = IndexSpec("studio", lambda rows, _: rows, Model("studios", (ID, NAME)), "studio_cursor")
+
+    report = IndexSync(spec, warehouse).run(ParquetCatalog(spark, tmp_path, {"studio": ddl}))
+    assert (report.loaded, report.rejected, report.cursor) == (1, 1, Cursor(at(2), "s2"))
+
+
 def test_a_failure_before_the_commit_leaves_target_and_cursor_untouched(odd, warehouse):
     def fail(target, batch):
         raise OSError("disk full")
@@ -95,6 +111,7 @@ def test_a_failure_before_the_commit_leaves_target_and_cursor_untouched(odd, war
     assert sync.cursor() == Cursor() and sync.target.documents().isEmpty()
 
     sync.run(odd)
+    assert sync.target.unused_folders() == []
     assert ids(sync.target.versions()) == VALID_STAMPED_FILMS
     assert ids(sync.target.rejects()) == ["f3", "f5", "f9"]
 
