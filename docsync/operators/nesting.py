@@ -16,8 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsync.operators.ranking import number_rows
-from docsync.workspace import stage_measured
+from docsync.operators.ranking import Ranking
+from docsync.workspace import stage, stage_measured
 
 # At about a hundred bytes a record, a part is a row of 3 MB and fits into one bulk request.
 PART_RECORDS = 30_000
@@ -76,17 +76,18 @@ def nest_in_parts(
         return in_one_row(parents, links)
 
     crowded_links = links.join(crowded, "id", "left_semi").distinct()
-    numbered = number_rows(items(crowded_links), ["id"], ["_item"])
-    offset = F.expr(f"position - position % {part_records} AS _offset")
+    ranking = Ranking(items(crowded_links), ["id"], [f"_item.{member}" for member in members])
+    # Staged, the few split parents are broadcast, so the parts of one never meet in a task.
+    split = stage(parents.join(ranking.groups(), "id").withColumnRenamed("group_size", "_records"))
     parts = (
-        numbered.groupBy("id", offset, F.expr("group_size AS _records"))
+        ranking.rows()
+        .groupBy("id", F.expr(f"position - position % {part_records} AS _offset"))
         .agg(sorted_list("_item").alias(name))
-        .join(parents.join(crowded, "id", "left_semi"), "id")
+        .join(split, "id")
     )
     # A crowded parent whose links all dangle has no parts, and gets its null list with the others.
     others = in_one_row(
-        parents.join(numbered.filter("position = 0"), "id", "left_anti"),
-        links.join(crowded, "id", "left_anti"),
+        parents.join(split, "id", "left_anti"), links.join(crowded, "id", "left_anti")
     )
     return others.withColumn("_split", F.lit(False)).unionByName(
         parts.withColumn("_split", F.lit(True))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from docsync.workspace import stage
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `position` (from 0, by `order` within the non-null `keys`) and `group_size`.
+class Ranking:
+    """Rows sorted by `order` within their non-null `keys`.
 
     A window over `keys` would send each group to one task. Here a range sort cuts large groups
     into slices, every slice numbers its own rows, and only the slices' sizes meet to yield offsets.
@@ -19,22 +19,37 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     The sorted rows are staged because range bounds differ between two runs of a sort. The offsets
     are staged so that Spark can see when they are small enough to broadcast.
     """
-    ordered = stage(
-        rows.orderBy(*keys, *order).selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys = list(keys)
+        self._columns = rows.columns
+        self._ordered = stage(
+            rows.orderBy(*keys, *order).selectExpr(
+                "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
+            )
         )
-    )
-    group = f"PARTITION BY {', '.join(keys)}"
-    offsets = stage(
-        ordered.groupBy(*keys, "_slice")
-        .agg(F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first"))
-        .selectExpr(
-            *keys,
-            "_slice",
-            f"sum(_rows) OVER ({group} ORDER BY _slice) - _rows - _first AS _shift",
-            f"sum(_rows) OVER ({group}) AS group_size",
+        group = f"PARTITION BY {', '.join(keys)}"
+        self._slices = stage(
+            self._ordered.groupBy(*keys, "_slice")
+            .agg(F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first_serial"))
+            .selectExpr(
+                "* EXCEPT (_rows)",
+                f"sum(_rows) OVER ({group} ORDER BY _slice) - _rows AS _rows_before",
+                f"sum(_rows) OVER ({group}) AS group_size",
+            )
+        )
+
+    def rows(self) -> DataFrame:
+        """The rows with their `position` in the group, from 0, and its `group_size`."""
+        return self._ordered.join(self._slices, [*self._keys, "_slice"]).selectExpr(
+            *self._columns, "_rows_before + _serial - _first_serial AS position", "group_size"
         )
-    )
-    return ordered.join(offsets, [*keys, "_slice"]).selectExpr(
-        *rows.columns, "_serial + _shift AS position", "group_size"
-    )
+
+    def groups(self) -> DataFrame:
+        """The keys of each group and its `group_size`."""
+        return self._slices.filter("_rows_before = 0").select(*self._keys, "group_size")
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `position` and `group_size`, without gathering any group; see `Ranking`."""
+    return Ranking(rows, keys, order).rows()

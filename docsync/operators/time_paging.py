@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from docsync.operators.cursor import CURSOR_ORDER
 from docsync.operators.nesting import sorted_list
 from docsync.operators.ranking import number_rows
+from docsync.operators.sizing import spread
 from docsync.workspace import stage_measured
 
 FAN_OUT = 1024
@@ -75,7 +76,8 @@ def _losses_before(
     if measured["last"]:
         remainders = F.expr(f"sequence(0L, {page_size - 1}L)")
         losses = F.transform(remainders, lambda lost: F.aggregate("steps", lost, advance) - lost)
-        larger_steps = blocks.select(group, F.struct("place", losses.alias("losses")).alias("step"))
+        block_step = F.struct("place", losses.alias("losses")).alias("step")
+        larger_steps = spread(blocks).select(group, block_step)
         starts = _losses_before(larger_steps, group, after_block, page_size, fan_out)
         blocks = blocks.join(starts.select(group, "step.place", "lost"), [group, "place"])
     else:

@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from docsync.functions import variants
 from docsync.model import Field, Model
+from docsync.workspace import stage, stage_measured
 
 ERRORS_TYPE = "array<struct<path:string,problem:string,count:bigint>>"
 
@@ -139,10 +140,17 @@ def validate(documents: DataFrame, model: Model, extra: Sequence[Check] = ()) ->
 
 def _share_errors_between_parts(checked: DataFrame) -> DataFrame:
     """Give every part of a split document the faults of all, so they stand or fall together."""
-    identity = [name for name in ("_id", "_version") if name in checked.columns]
-    parts = checked.filter("_split").withColumn("_document", F.struct(*identity))
+    whole = checked.filter("NOT _split")
+    parts, measured = stage_measured(
+        checked.filter("_split"), faulty=F.expr("count_if(array_size(_errors) > 0)")
+    )
+    if not measured["faulty"]:
+        return whole.unionByName(parts)
+
+    identity = [name for name in ("_id", "_version") if name in parts.columns]
+    parts = parts.withColumn("_document", F.struct(*identity))
     # Scalars repeat in every part; their faults are counted in the head part only.
-    shared = (
+    shared = stage(
         parts.selectExpr("_document", "_offset", "inline(_errors)")
         .filter("_offset = 0 OR contains(path, '.')")
         .groupBy("_document", "path", "problem")
@@ -153,7 +161,7 @@ def _share_errors_between_parts(checked: DataFrame) -> DataFrame:
     parts = parts.join(shared, "_document", "left").withColumn(
         "_errors", F.coalesce("_shared", "_errors")
     )
-    return checked.filter("NOT _split").unionByName(parts.drop("_document", "_shared"))
+    return whole.unionByName(parts.drop("_document", "_shared"))
 
 
 def valid(checked: DataFrame) -> DataFrame:
