@@ -1,4 +1,4 @@
-"""Handing documents to a search server: as files, by requests, or as a standing service."""
+"""Handing documents to a search server, as files or by requests."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docsync.files import Folder
 from docsync.functions.lists import item_count
-from docsync.jobs.feed import load_feed
+from docsync.jobs.feed import fill_from_feed
 from docsync.operators.validation import valid
 from docsync.operators.versions import latest, union_all
 from docsync.plans.films import MODELS, MOVIE_MODEL, MOVIES
@@ -63,7 +63,7 @@ def bulk_delivery(spark: SparkSession, source_dir: str, output_dir: str | None =
     For a real delivery, give `Delivery` any other sender.
     """
     warehouse = Warehouse(spark, output_dir)
-    targets = load_feed(ParquetCatalog(spark, source_dir), warehouse)
+    targets = fill_from_feed(ParquetCatalog(spark, source_dir), warehouse)
     requests = Folder(spark, f"{warehouse.path}/requests").create()
     delivery = Delivery.drill(requests.uri)
     delivery.send(union_all(bulk.index_actions(t.documents(), t.model) for t in targets))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from docsync.jobs.analysis import catalog_analyzer
 from docsync.operators.analysis import Analyzer
-from docsync.operators.nesting import explode_records
 from docsync.operators.search import best_matches, phrase_matches
+from docsync.operators.sizing import spread
 from docsync.operators.validation import valid
-from docsync.plans.films import MOVIES, PEOPLE
+from docsync.plans.faults import all_faults
+from docsync.plans.films import MOVIES, PEOPLE, PERSON_FILMS
 from docsync.session import small_frame
 from docsync.sources.catalog import Catalog, ParquetCatalog
 from docsync.workspace import stage
@@ -52,32 +53,39 @@ def nested_match(
 ) -> DataFrame:
     """Select the people with a credit that has the role, a rating in range and a word of `title`.
 
-    All three must hold in the same record. The best match is the one with the highest rating.
+    All three must hold in the same record. The best match is the one with the highest rating. The
+    conditions are applied to the films before they are linked, so each title is analyzed once and
+    no document is built.
     """
     catalog = ParquetCatalog(spark, source_dir)
+    titles = (
+        PERSON_FILMS.children(catalog)
+        .filter(F.col("rating").between(*ratings))
+        .selectExpr("child_id", "rating", "title AS text")
+    )
     analyzer = Analyzer.from_table(catalog["stop_words"])
     wanted = analyzer.analyze(small_frame(spark, [(title,)], "text string"))
-    candidates = (
-        explode_records(valid(PEOPLE.build(catalog)), "film_ids", "id", "fullname")
-        .filter((F.col("record.role") == role) & F.col("record.imdb_rating").between(*ratings))
-        .selectExpr(
-            "id", "fullname", "record.id AS film_id", "record.imdb_rating", "record.title AS text"
-        )
-    )
-    best = F.min(F.struct(-F.col("imdb_rating"), "film_id"))
-    return (
-        analyzer.primed(catalog["filmwork"].selectExpr("title AS text"))
-        .analyze(candidates)
+    films = stage(
+        analyzer.primed(titles)
+        .analyze(spread(titles))
         .join(wanted, "term", "left_semi")
-        .select("id", "fullname", "film_id", "imdb_rating")
+        .select("child_id", "rating")
+        .distinct()
+    )
+    matches = (
+        PERSON_FILMS.rows(catalog)
+        .filter(F.col("role") == role)
+        .join(films, "child_id")
         .distinct()
-        .groupBy("id", "fullname")
+        .groupBy("id")
         .agg(
             F.count("*").alias("n_matches"),
-            best["film_id"].alias("best_film_id"),
-            F.max("imdb_rating").alias("best_rating"),
+            F.expr("min(struct(-rating, child_id)).child_id AS best_film_id"),
+            F.max("rating").alias("best_rating"),
         )
     )
+    people = catalog["person"].selectExpr("id", "full_name AS fullname")
+    return people.join(matches, "id").join(all_faults(PEOPLE, catalog), "id", "left_anti")
 
 
 def genre_facets(spark: SparkSession, source_dir: str) -> DataFrame:

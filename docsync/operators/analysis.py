@@ -19,7 +19,7 @@ MAX_STOP_WORDS = 100_000
 
 # The dictionary of a primed analyzer: the least text for which it pays, how much text it is
 # learned from, and the hard limits that make it safe to broadcast.
-DICTIONARY_MIN_BYTES = MEGABYTE
+DICTIONARY_MIN_BYTES = 16 * MEGABYTE
 DICTIONARY_TEXT_BYTES = 8 * MEGABYTE
 DICTIONARY_FORMS = 200_000
 DICTIONARY_FORM_LENGTH = 32

@@ -80,7 +80,7 @@ class SyncService:
 
         def load(attempt: int) -> None:
             if self._page_size:
-                for page, _ in sync.drain(self._catalog.refreshed(), self._page_size):
+                for page, _ in sync.run_pages(self._catalog.refreshed(), self._page_size):
                     reports.append(page)
                     sync.target.compact()
             reports.append(sync.run(self._catalog.refreshed()))

@@ -91,14 +91,19 @@ class IndexSync:
             return self._load(catalog, rows.filter(~until.is_pending()))
         return self._load(catalog, rows, whole_table=True)
 
-    def drain(self, catalog: Catalog, page_size: int) -> Iterator[tuple[SyncReport, int]]:
-        """Load the backlog page by page; yield each page's report and the rows left after it.
+    def run_pages(self, catalog: Catalog, page_size: int) -> Iterator[tuple[SyncReport, int]]:
+        """Load the present backlog page by page; yield each page's report and the rows left.
 
         The page ends come from one distributed sort, so a page may be larger than a task can hold.
         """
-        while not (backlog := self.backlog(catalog)).isEmpty():
-            for time, last_id, rows_after in page_ends(backlog, page_size).toLocalIterator():
-                yield self.run(catalog, until=Cursor(time, last_id)), rows_after
+        ends = page_ends(self.backlog(catalog), page_size)
+        for time, last_id, rows_after in ends.toLocalIterator():
+            yield self.run(catalog, until=Cursor(time, last_id)), rows_after
+
+    def drain(self, catalog: Catalog, page_size: int) -> Iterator[tuple[SyncReport, int]]:
+        """Like `run_pages`, going on with rows that arrive meanwhile until nothing is pending."""
+        while not self.backlog(catalog).isEmpty():
+            yield from self.run_pages(catalog, page_size)
             catalog = catalog.refreshed()
 
     def cycles(self, catalog: Catalog) -> list[int]:
@@ -117,9 +122,11 @@ class IndexSync:
         """Load all recorded cycles in order. Large link tables are scanned once for all changes."""
         root_cycle, *change_cycles = self.cycles(catalog)
         reports = [self.run_cycle(catalog, root_cycle)]
-        if not all(catalog.is_cheap_to_rescan(link.table) for link in self.spec.links):
-            catalog = self.spec.narrow(catalog, catalog[self.spec.changes].select("id").distinct())
-        return reports + [self.run_cycle(catalog, batch_no) for batch_no in change_cycles]
+        with scratch_scope(catalog.spark):
+            if not all(catalog.is_cheap_to_rescan(link.table) for link in self.spec.links):
+                changed_ids = catalog[self.spec.changes].select("id").distinct()
+                catalog = self.spec.narrow(catalog, changed_ids)
+            return reports + [self.run_cycle(catalog, batch_no) for batch_no in change_cycles]
 
     def _load(
         self,
@@ -169,9 +176,12 @@ class IndexSync:
         if self._lookback is None or cursor == Cursor():
             return offered.filter(cursor.is_pending())
         recent = F.col("updated_at") >= time_literal(cursor.time - self._lookback)
-        seen = self.target.history().filter("_offset = 0")
-        seen = seen.selectExpr("id", "_updated_at AS updated_at", "_version", "_rejected")
-        seen = seen.filter(recent)
+        seen = (
+            self.target.history()
+            .filter("_offset = 0")
+            .selectExpr("id", "_updated_at AS updated_at", "_version", "_rejected")
+            .filter(recent)
+        )
         rows = offered.filter(recent & is_stamped())
         rows = only_newer(rows, seen.filter("NOT _rejected"), "id", ["updated_at"])
 

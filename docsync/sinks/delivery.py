@@ -27,7 +27,7 @@ from docsync.sinks.senders import (
     pack_requests,
 )
 from docsync.sinks.tables import Batch
-from docsync.sinks.targets import Target
+from docsync.sinks.targets import IS_DELETION, Target
 
 log = logging.getLogger(__name__)
 
@@ -118,15 +118,19 @@ class Delivery:
     def send_batch(self, target: Target, batch: Batch) -> None:
         """Send a target's uncommitted batch; made for `IndexSync(before_commit=...)`.
 
-        Where a split document has shrunk, the parts that it no longer has are deleted.
+        Deletions are passed on, and so are the parts that a split document no longer has.
         """
-        model, documents = target.model, valid(target.scan([batch.folder]))
+        model, rows = target.model, valid(target.scan([batch.folder]))
         if self.create_index:
             self.create_index(model.index, index_definition(model))
         old_parts, new_parts = (
-            rows.filter("_offset > 0").select("_id", "_offset")
-            for rows in (valid(target.history()), documents)
+            stored.filter("_offset > 0").select("_id", "_offset")
+            for stored in (valid(target.history()), rows)
         )
-        surplus = old_parts.join(documents, "_id", "left_semi").subtract(new_parts)
-        deletions = surplus.selectExpr(f"'{model.index}'", action_sql("delete", model))
-        self.send(index_actions(documents, model).union(deletions))
+        gone = (
+            old_parts.join(rows, "_id", "left_semi")
+            .subtract(new_parts)
+            .union(rows.filter(IS_DELETION).selectExpr("_id", "0L"))
+            .selectExpr(f"'{model.index}'", action_sql("delete", model))
+        )
+        self.send(index_actions(rows.filter(f"NOT ({IS_DELETION})"), model).union(gone))

@@ -17,9 +17,17 @@ from docsync.workspace import fresh_path
 # and the id of its change, write or flat row.
 ORIGIN_COLUMNS = "_updated_at timestamp_ntz, _batch_no int, _version bigint"
 
+# A valid document always has its id, so a row that is not rejected and has none marks a deletion.
+IS_DELETION = "id IS NULL"
+
 _REJECTS_FROM = "rejects_from"
 
 
+def deletions(ids: DataFrame) -> DataFrame:
+    """Rows that, as part of a batch, delete the documents with these values of `id`."""
+    return ids.selectExpr("id AS _id", "false AS _rejected")
+
+
 class Target(KeyedTable):
     """The documents of one model, keyed by `_id`, and the rejects met while loading them.
 
@@ -32,7 +40,7 @@ class Target(KeyedTable):
             f"_id string, {model.ddl}, _offset bigint, _records bigint, _split boolean,"
             f" {ORIGIN_COLUMNS}, _errors {ERRORS_TYPE}, _rejected boolean"
         )
-        super().__init__(spark, path, schema, key=["_id"], partition_by=["_rejected"])
+        super().__init__(spark, path, schema, ["_id"], ["_rejected"], deleted=IS_DELETION)
         self.model = model
 
     def write(self, rows: DataFrame, **counts: Column) -> Batch:
@@ -47,7 +55,7 @@ class Target(KeyedTable):
 
     def documents(self) -> DataFrame:
         """The current documents; one with a very long list comes as several parts."""
-        return valid(self._current(self.live_commits()))
+        return valid(self._current(self.live_commits())).filter(f"NOT ({IS_DELETION})")
 
     def read(self) -> DataFrame:
         return self.documents().drop("_commit")

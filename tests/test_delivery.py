@@ -18,6 +18,7 @@ from docsync.plans.films import GENRES, MOVIE_MODEL
 from docsync.session import small_frame
 from docsync.sinks.delivery import index_definition
 from docsync.sinks.senders import BulkRequest, FolderSender, Refused, ReluctantSender, pack_requests
+from docsync.sinks.targets import deletions
 from tests.support import assert_same_rows, defined_rows, rows_of
 
 AT_ONCE = Backoff(first_wait=0, attempts=2)
@@ -91,18 +92,21 @@ def test_parts_are_delivered_apart_and_deleted_when_the_list_shrinks(odd, wareho
     spec = replace(GENRES, query=partial(GENRES.query, part_records=3))
     target, action = warehouse.target(spec.model), odd["genre"].filter("id = 'g1'")
 
-    def deliver(catalog, folder):
-        batch = target.write(spec.build(catalog, action))
+    def deliver(rows, folder):
+        batch = target.write(rows)
         Delivery(FolderSender(folder.as_uri())).send_batch(target, batch)
         target.commit(batch)
         lines = [line for request in lines_in(folder, "*.ndjson") for line in request]
         verbs = {"index", "delete"}
         return sorted((verb, line[verb]["_id"]) for line in lines for verb in verbs & set(line))
 
-    assert deliver(odd, tmp_path / "1") == [("index", "g1"), ("index", "g1#3"), ("index", "g1#6")]
+    first = deliver(spec.build(odd, action), tmp_path / "1")
+    assert first == [("index", "g1"), ("index", "g1#3"), ("index", "g1#6")]
     fewer = odd.with_tables(filmwork=odd["filmwork"].filter("id < 'f6'"))
-    shrunk = deliver(fewer, tmp_path / "2")
+    shrunk = deliver(spec.build(fewer, action), tmp_path / "2")
     assert shrunk == [("delete", "g1#6"), ("index", "g1"), ("index", "g1#3")]
+    deleted = deliver(deletions(action), tmp_path / "3")
+    assert deleted == [("delete", "g1"), ("delete", "g1#3"), ("delete", "g1#6")]
 
 
 @given(st.lists(st.tuples(st.sampled_from("ab"), st.binary(min_size=1, max_size=12))))

@@ -6,6 +6,7 @@ import pytest
 
 from docsync import Cursor, IndexSpec, IndexSync, Model, ParquetCatalog, SyncService, Warehouse
 from docsync.jobs import maintenance
+from docsync.jobs.audits import reconcile_target
 from docsync.jobs.sync import sync_catalog
 from docsync.operators.cursor import saved_cursors
 from docsync.operators.versions import upsert
@@ -160,6 +161,14 @@ def test_retrying_loads_the_recovered_and_leaves_only_the_failing(spark, odd_dir
     assert target.rejects().isEmpty()
 
 
+def test_after_a_repair_only_invalid_rows_still_disagree(spark, odd_dir, warehouse):
+    outcomes = rows_of(maintenance.repair_target(spark, odd_dir, warehouse.path))
+    assert ("movies", "orphan", "deleted") in outcomes
+    warehouse.target(MOVIE_MODEL).compact(max_commits=1)
+    remaining = reconcile_target(spark, odd_dir, warehouse.path).select("index_name", "id")
+    assert_same_rows(remaining, [row[:2] for row in outcomes if row[2] == "rejected"])
+
+
 def test_readers_switch_only_to_a_complete_target(spark, odd, odd_dir, warehouse):
     maintenance.reindex_movies(spark, odd_dir, warehouse.path)
     old, new = warehouse.target(MOVIE_MODEL), warehouse.target(maintenance.WIDE_MOVIE_MODEL)

@@ -7,7 +7,7 @@ import pytest
 
 from docsync.jobs import analysis, indexing, search, streams
 from tests.brute_force import PlainAnalyzer, porter, snowball, tokenize
-from tests.support import assert_same_rows, defined_rows, query
+from tests.support import assert_same_rows, defined_rows, query, rows_of
 
 ALL_TEXTS = """
     SELECT 'filmwork.title', id, title FROM filmwork
@@ -65,6 +65,20 @@ def test_stem_tables(spark, source_dir, job, stem):
     assert_same_rows(job(spark, source_dir), [(term, stem(term), n) for term, n in counts.items()])
 
 
+def test_word_token_offsets_cut_each_token_out_of_its_text(spark, source_dir):
+    spans = defaultdict(list)
+    for field, key, *token in sorted(rows_of(analysis.unicode_word_tokens(spark, source_dir))):
+        spans[field, key].append(token)
+    for field, key, text in query(source_dir, ALL_TEXTS):
+        units, reached, between = (text or "").encode("utf-16-le"), 0, b""
+        for number, (pos, token, _, start, end) in enumerate(spans[field, key]):
+            assert pos == number and reached <= start
+            assert units[2 * start : 2 * end].decode("utf-16-le") == token
+            between, reached = between + units[2 * reached : 2 * start], end
+        left_out = (between + units[2 * reached :]).decode("utf-16-le")
+        assert not any(char.isalpha() or char.isdecimal() for char in left_out)
+
+
 def test_analyze_fields(spark, source_dir, plain):
     expected = [
         (field, key, pos, term)
