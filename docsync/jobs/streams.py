@@ -28,6 +28,7 @@ from docsync.streaming.aggregates import ChangeRates, NameLists, TermCounts
 from docsync.streaming.documents import action_log, export_changes, follow_changes, ingest_writes
 from docsync.streaming.replay import replay
 from docsync.streaming.runner import Trigger
+from docsync.workspace import is_local
 
 
 def _replay_changes(catalog: Catalog, warehouse: Warehouse, spec: IndexSpec) -> None:
@@ -136,7 +137,9 @@ def stream_change_rates(
 ) -> DataFrame:
     """Monitor the three change streams per minute, in a metrics table."""
     catalog, warehouse = ParquetCatalog(spark, source_dir), Warehouse(spark, output_dir)
-    rates = ChangeRates(warehouse)
+    # Every state store is saved with every batch, so one machine keeps no more than it has cores.
+    stores = spark.sparkContext.defaultParallelism if is_local(spark) else None
+    rates = ChangeRates(warehouse, state_partitions=stores)
 
     def follow(*streams: DataFrame, trigger: Trigger) -> StreamingQuery:
         return rates.follow(dict(zip(SPECS, streams, strict=True)), trigger)

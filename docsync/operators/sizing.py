@@ -15,13 +15,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) < _cores(rows) * BYTES_PER_BUSY_CORE
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 
     A large input is read by enough tasks already and is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_BUSY_CORE else rows
+    return rows.repartition(_cores(rows)) if _is_small(rows) else rows
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,6 +37,6 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The number of partitions is fixed, because adaptive execution would merge them by their bytes
     alone, and leave most cores idle on a small input.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _cores(rows) if _is_small(rows) else max(configured, _cores(rows))
+    return rows.repartition(partitions, *keys)

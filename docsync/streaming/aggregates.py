@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docsync.functions.lists import item_count, join_items
+from docsync.functions.timestamps import EPOCH, micros_between, time_literal
 from docsync.operators.analysis import Analyzer, melt_texts
 from docsync.operators.nesting import record, sorted_list
 from docsync.operators.versions import (
@@ -21,6 +22,7 @@ from docsync.operators.versions import (
 )
 from docsync.plans.films import FILM_PEOPLE, PERSON_RECORD
 from docsync.plans.spec import IndexSpec
+from docsync.session import shuffle_partitions
 from docsync.sinks.targets import Warehouse
 from docsync.sources.catalog import SCHEMAS, Catalog
 from docsync.streaming.runner import EVERY_MINUTE, Progress, Trigger, is_applied, start_loader
@@ -135,44 +137,44 @@ class TermCounts:
 
 
 class ChangeRates:
-    """Per index and minute of commit: changes, ids touched, missing labels and delayed commits."""
+    """Per index and minute of commit: changes, ids touched, missing labels and delayed commits.
 
-    def __init__(self, warehouse: Warehouse):
+    horizon:           close minutes that lie this far behind the newest, and free their state.
+                       Without it no change is dropped for being late, but the state keeps growing.
+    state_partitions:  how many state stores to keep, by default one per shuffle partition. It is
+                       fixed by the query's first run.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        horizon: timedelta | None = None,
+        state_partitions: int | None = None,
+    ):
         self.metrics = warehouse.keyed_table(
             "change_rates",
             "index_name string, window_start timestamp_ntz, n_changes bigint, n_ids bigint,"
             " n_unlabelled bigint, n_delayed bigint, max_updated_at timestamp_ntz",
             key=["index_name", "window_start"],
         )
+        self._horizon = horizon
+        self._state_partitions = state_partitions
 
     def follow(
         self, streams: Mapping[IndexSpec, DataFrame], trigger: Trigger = EVERY_MINUTE
     ) -> StreamingQuery:
-        """Aggregate in Spark's state store and upsert the minutes that each batch touches.
-
-        There is no watermark, since no change may be dropped for being late. The state therefore
-        grows with the changes; on a cluster, keep it in the RocksDB state store.
-        """
-        # A stream cannot count distinct values. Each change is instead entered twice, under its
-        # change id and under its row's id, and one deduplication serves both counts.
-        entries = union_all(
-            changes.select(
-                F.lit(spec.name).alias("index_name"),
-                F.window("committed_at", "1 minute")["start"].alias("window_start"),
-                F.col(spec.root_label).isNull().alias("unlabelled"),
-                (F.col("committed_at") - F.col("updated_at") > DELAY_LIMIT).alias("delayed"),
-                "updated_at",
-                "change_id",
-                "id",
-            ).selectExpr(
-                "* EXCEPT (change_id, id)",
-                "stack(2, change_id, NULL, NULL, id) AS (change, row_id)",
-            )
-            for spec, changes in streams.items()
-        )
+        """Aggregate in Spark's state store and upsert the minutes that each batch touches."""
+        entries = union_all(self._entries(spec, changes) for spec, changes in streams.items())
+        minute = self.metrics.key
+        if self._horizon:
+            # A watermark needs a time with a zone.
+            instant = F.timestamp_micros(micros_between(time_literal(EPOCH), F.col("window_start")))
+            delay = f"{int(self._horizon.total_seconds())} seconds"
+            entries = entries.withColumn("instant", instant).withWatermark("instant", delay)
+            minute = [*minute, "instant"]
         rates = (
-            entries.dropDuplicates([*self.metrics.key, "change", "row_id"])
-            .groupBy(*self.metrics.key)
+            entries.dropDuplicates([*minute, "change", "row_id"])
+            .groupBy(*minute)
             .agg(
                 F.count("change").alias("n_changes"),
                 F.count("row_id").alias("n_ids"),
@@ -181,4 +183,25 @@ class ChangeRates:
                 F.max("updated_at").alias("max_updated_at"),
             )
         )
-        return start_loader(rates, "changes", self.metrics, self.metrics.upsert, trigger, "update")
+        with shuffle_partitions(rates.sparkSession, self._state_partitions):
+            return start_loader(
+                rates, "changes", self.metrics, self.metrics.upsert, trigger, output_mode="update"
+            )
+
+    @staticmethod
+    def _entries(spec: IndexSpec, changes: DataFrame) -> DataFrame:
+        """Each change twice: under its change id, and under the id of its row.
+
+        A stream cannot count distinct values, but this way one deduplication serves both counts.
+        """
+        return changes.select(
+            F.lit(spec.name).alias("index_name"),
+            F.window("committed_at", "1 minute")["start"].alias("window_start"),
+            F.col(spec.root_label).isNull().alias("unlabelled"),
+            (F.col("committed_at") - F.col("updated_at") > DELAY_LIMIT).alias("delayed"),
+            "updated_at",
+            "change_id",
+            "id",
+        ).selectExpr(
+            "* EXCEPT (change_id, id)", "stack(2, change_id, NULL, NULL, id) AS (change, row_id)"
+        )

@@ -1,6 +1,7 @@
 """Streams end in the same state whatever the order, the batches, the repeats and the restarts."""
 
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -120,6 +121,18 @@ def test_change_rates_count_each_change_once(odd_dir, warehouse, deliver_badly):
     assert_same_rows(rates.metrics.read(), expected)
 
 
+def test_a_horizon_closes_only_the_minutes_behind_it(warehouse, deliver):
+    rates = ChangeRates(warehouse, horizon=timedelta(minutes=5), state_partitions=1)
+
+    def commit_at(*minutes):
+        changes = [(n, 1, at(60 * n), "f1", "T", None, None, None) for n in minutes]
+        deliver(MOVIES.changes, lambda s, trigger: rates.follow({MOVIES: s}, trigger), changes)
+
+    commit_at(20)
+    commit_at(2, 18)
+    assert_same_rows(rates.metrics.read().select("window_start"), [(at(60 * 18),), (at(60 * 20),)])
+
+
 def test_term_counts_survive_a_stop_between_their_two_commits(spark, warehouse, monkeypatch):
     def version(number, title):
         row = (number, 1, at(9), "f1", title, None, None, at(number))
