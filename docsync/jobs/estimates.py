@@ -52,6 +52,7 @@ def approx_extract_splits(spark: SparkSession, source_dir: str, ranges: int = 16
         rows = catalog[spec.root].filter(is_stamped()).select(*CURSOR_ORDER)
         total = rows.count()
         if total > SPLIT_SAMPLE_ROWS:
+            # Hashes spread evenly over the signed 64-bit numbers, and pick the same rows each time.
             rows = rows.filter(F.xxhash64("id") < SPLIT_SAMPLE_ROWS * 2**64 // total - 2**63)
         return rows.withColumn("total_rows", F.lit(total).cast("bigint"))
 
@@ -87,9 +88,10 @@ def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for table, column in HOT_KEY_COLUMNS
     )
-    return (
-        sketches.selectExpr("key_column", "inline(frequent) AS (key_value, est_rows)", "total_rows")
-    ).filter(F.col("est_rows") >= F.col("total_rows") * HOT_KEY_SHARE)
+    candidates = sketches.selectExpr(
+        "key_column", "inline(frequent) AS (key_value, est_rows)", "total_rows"
+    )
+    return candidates.filter(f"est_rows >= total_rows * {HOT_KEY_SHARE}")
 
 
 def approx_index_size(spark: SparkSession, source_dir: str) -> DataFrame:

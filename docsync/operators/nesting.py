@@ -75,7 +75,8 @@ def nest_in_parts(
     if not measured["rows"]:
         return in_one_row(parents, links)
 
-    crowded_links = links.join(crowded, "id", "left_semi").distinct()
+    unused = set(links.columns) - {"id", "child_id", *members.values()}
+    crowded_links = links.join(crowded, "id", "left_semi").drop(*unused).distinct()
     ranking = Ranking(items(crowded_links), ["id"], [f"_item.{member}" for member in members])
     # Staged, the few split parents are broadcast, so the parts of one never meet in a task.
     split = stage(parents.join(ranking.groups(), "id").withColumnRenamed("group_size", "_records"))
