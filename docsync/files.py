@@ -44,11 +44,18 @@ class Folder:
             stream.close()
 
     def publish_json(self, name: str, value: Any) -> None:
-        """Make a new file appear whole or not at all. An existing file is never replaced."""
+        self.publish(name, json.dumps(value).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Make a new file appear whole or not at all.
+
+        A file that exists already is an error. This is no lock: two writers that publish the same
+        name at the same moment may both succeed.
+        """
         draft = self._at(f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._at(name)):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -39,15 +39,19 @@ def build_session(
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Use this many shuffle partitions inside the block. A stream started there keeps them."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or before)
+def setting(spark: SparkSession, key: str, value: str | int | None) -> Iterator[None]:
+    """Give a session setting this value inside the block; `None` leaves it as it is."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, before if value is None else value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(key, before)
+
+
+def shuffle_partitions(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
+    """Use this many shuffle partitions inside the block. A stream started there keeps them."""
+    return setting(spark, "spark.sql.shuffle.partitions", partitions)
 
 
 def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.files import Folder
+from docsync.session import setting
 
 _PARQUET_OPTIONS = {
     # Ids and prose hardly repeat, so building dictionaries for them is wasted time.
@@ -100,3 +101,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _staged_in_scope.reset(token)
         for name in staged:
             Folder(spark, shared_folder(spark)).remove(name)
+
+
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the outcome of a computation in several steps, and leave nothing else on disk.
+
+    The shuffle files of each step go as soon as its table is written, and the tables that `build`
+    staged go once the outcome is. The disk then holds the largest step rather than their sum.
+    """
+    enclosing = _staged_in_scope.get()
+    eager_cleanup = setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    with eager_cleanup, scratch_scope(spark):
+        outcome = build()
+        _staged_in_scope.set(enclosing)
+        return stage(outcome)
