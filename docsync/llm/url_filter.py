@@ -6,7 +6,6 @@ operations; no Python runs on executors, and scoring shuffles nothing, so a hot
 
 from __future__ import annotations
 
-import json
 import math
 import string
 from collections.abc import Iterable, Sequence
@@ -27,6 +26,7 @@ PART_SCALES = {"host": 1.0, "path": 0.5}
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _LEARNING_RATE = 0.5
 _DAMPING = 1e-3
+_WEIGHT_WIDTH = 7
 
 
 class UrlRule(NamedTuple):
@@ -71,10 +71,16 @@ def _ngram_value(part: str) -> Column:
 
 def _probability(weights: Sequence[float], parts: Iterable[tuple[Column, Column]]) -> Column:
     """The regression's output, from each part's buckets and the value of its n-grams."""
-    table = F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
+    # A list of this many literals would swamp the planner, so they are one, of fixed-width numbers.
+    table = F.lit("".join(f"{weight:+.6f}"[:_WEIGHT_WIDTH] for weight in weights).encode())
+
+    def add_weight(total: Column, bucket: Column) -> Column:
+        digits = F.substring(table, bucket * _WEIGHT_WIDTH + 1, _WEIGHT_WIDTH)
+        return total + digits.cast("string").cast("double")
+
     logit = F.lit(weights[BUCKETS])
     for buckets, value in parts:
-        logit += value * F.aggregate(buckets, F.lit(0.0), lambda total, b: total + table[b])
+        logit += value * F.aggregate(buckets, F.lit(0.0), add_weight)
     return 1 / (1 + F.exp(-logit))
 
 
