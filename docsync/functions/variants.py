@@ -12,6 +12,20 @@ from docsync.model import Field, Kind
 # An optional minus, digits, and optionally a point and more digits.
 PLAIN_DECIMAL = r"^-?[0-9]+([.][0-9]+)?\\z"
 
+# Skips strings and other values from the last match on, up to an integer of more than 38 digits.
+_LONG_INTEGER = r"-?[1-9][0-9]{38,}+(?=\s*+[,\]}])"
+_OTHER_JSON = r'"(?:[^"\\]++|\\.)*+"|[-+.0-9eE]++|[^"]'
+_NEXT_LONG_INTEGER = rf"\G((?:(?!{_LONG_INTEGER})(?:{_OTHER_JSON}))*+)({_LONG_INTEGER})"
+
+
+def quote_long_integers(text: str) -> str:
+    """JSON text in which the integers that the parser would round are strings of their digits.
+
+    Coercion treats such a string like the number: as digits in a text, as a value in a rating.
+    """
+    quoted = f"""regexp_replace({text}, r'{_NEXT_LONG_INTEGER}', '$1"$2"')"""
+    return f"IF({text} RLIKE '[0-9]{{39}}', {quoted}, {text})"
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of a repeated key count; by default Spark refuses such an object.
@@ -59,8 +73,8 @@ def json_type(value: str) -> str:
 
 def as_text(value: str) -> str:
     """Any scalar as text, whole numbers as digits even if written with an exponent."""
-    whole = f"try_cast({value} AS decimal(38, 0))"
-    digits = f"IF({whole} = try_cast({value} AS double), cast({whole} AS string), NULL)"
+    number = f"try_cast({value} AS double)"
+    digits = f"IF({number} % 1 = 0, format_string('%.0f', {number} + 0D), NULL)"
     text = f"try_cast({value} AS string)"
     return (
         f"CASE WHEN schema_of_variant({value}) IN ('STRING', 'BOOLEAN', 'BIGINT') THEN {text}"

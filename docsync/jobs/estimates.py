@@ -16,10 +16,6 @@ from docsync.plans.films import MOVIES, PEOPLE
 from docsync.plans.spec import IndexSpec
 from docsync.sources.catalog import ParquetCatalog
 
-# By the Dvoretzky-Kiefer-Wolfowitz inequality, the chance that any rank in a sample of this size
-# is off by half a percent of the table is below one in a million, whatever the table's size.
-SPLIT_SAMPLE_ROWS = 300_000
-
 HOT_KEY_COLUMNS = (
     ("genre_filmwork", "genre_id"),
     ("person_filmwork", "person_id"),
@@ -43,30 +39,25 @@ LAG_SKETCH_SIZE = 16_384
 def approx_extract_splits(spark: SparkSession, source_dir: str, ranges: int = 16) -> DataFrame:
     """Choose cursor positions that cut a backfill of films or people into nearly equal ranges.
 
-    Positions are (updated_at, id), so a cut may fall inside a run of equal times. They are the
-    quantiles of a hash sample of fixed size; a table that is no larger is ranked exactly.
+    Positions are (updated_at, id), so a cut may fall inside a run of equal times. All rows are
+    ranked by one distributed sort, so the ranges differ by one row at most.
     """
     catalog = ParquetCatalog(spark, source_dir)
 
-    def sample(spec: IndexSpec) -> DataFrame:
-        rows = catalog[spec.root].filter(is_stamped()).select(*CURSOR_ORDER)
-        total = rows.count()
-        if total > SPLIT_SAMPLE_ROWS:
-            # Hashes spread evenly over the signed 64-bit numbers, and pick the same rows each time.
-            rows = rows.filter(F.xxhash64("id") < SPLIT_SAMPLE_ROWS * 2**64 // total - 2**63)
-        return rows.withColumn("total_rows", F.lit(total).cast("bigint"))
+    def positions(spec: IndexSpec) -> DataFrame:
+        return catalog[spec.root].filter(is_stamped()).select(*CURSOR_ORDER)
 
-    # Cut k belongs to the row whose rank is k / ranges of the sample, rounded up.
+    # Cut k belongs to the row whose rank is k / ranges of the table, rounded up.
     first = f"position * {ranges} DIV group_size + 1"
     last = f"least((position + 1) * {ranges} DIV group_size, {ranges - 1})"
     return (
-        number_rows(per_index(sample, (MOVIES, PEOPLE)), ["index_name"], CURSOR_ORDER)
+        number_rows(per_index(positions, (MOVIES, PEOPLE)), ["index_name"], CURSOR_ORDER)
         .filter(f"{first} <= {last}")
         .selectExpr(
             "index_name",
             f"explode(sequence(int({first}), int({last}))) AS split_no",
             *CURSOR_ORDER,
-            "total_rows",
+            "group_size AS total_rows",
         )
     )
 

@@ -16,12 +16,17 @@ from docsync.sources.catalog import Catalog, ParquetCatalog
 PEOPLE_LISTS = ("actors", "writers")
 
 
+def role_credits(catalog: Catalog) -> DataFrame:
+    """The credits that name a film and a role, with the columns of their existing person."""
+    credits = FILM_CREDITS.resolve(catalog).filter("id IS NOT NULL AND role IS NOT NULL")
+    return credits.withColumnRenamed("id", "filmwork_id")
+
+
 def credits_by_role(catalog: Catalog) -> DataFrame:
     """(filmwork_id, role, people): the existing people of each film and role, in id order."""
     return (
-        FILM_CREDITS.resolve(catalog)
-        .filter("id IS NOT NULL AND role IS NOT NULL")
-        .groupBy(F.col("id").alias("filmwork_id"), "role")
+        role_credits(catalog)
+        .groupBy("filmwork_id", "role")
         .agg(sorted_list(record(PERSON_RECORD)).alias("people"))
     )
 

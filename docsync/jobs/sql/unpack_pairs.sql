@@ -4,4 +4,5 @@ FROM (
     SELECT row_id, field, (generate_subscripts(string_split(text, '|'), 1) - 1)::INT AS item,
         unnest(string_split(text, '|')) AS pair
     FROM (SELECT DISTINCT * FROM packed_films) UNPIVOT (text FOR field IN (actors, writers))
+    WHERE text <> ''
 )

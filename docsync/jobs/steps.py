@@ -13,15 +13,16 @@ from docsync.functions import lists
 from docsync.functions.timestamps import format_cursor_time, parse_cursor_time
 from docsync.jobs.analysis import spread_texts
 from docsync.jobs.documents import rebuild
-from docsync.jobs.packed import PEOPLE_LISTS, credits_by_role
+from docsync.jobs.packed import PEOPLE_LISTS, credits_by_role, role_credits
 from docsync.jobs.sync import source_cursors
 from docsync.jobs.views import genre_rows, id_name_text, per_index, person_rows
 from docsync.operators import cursor
 from docsync.operators.analysis import Analyzer, lowercase_forms, melt_texts
 from docsync.operators.nesting import record
+from docsync.operators.ranking import number_rows
 from docsync.operators.validation import validate
 from docsync.plans import films
-from docsync.plans.spec import Link
+from docsync.plans.spec import IndexSpec, Link
 from docsync.plans.sync import IndexSync
 from docsync.session import in_parallel
 from docsync.sinks.targets import Warehouse
@@ -75,9 +76,18 @@ def default_rating(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def project_rename(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The films' columns under the names that they have in nested records."""
-    children = films.GENRE_FILMS.children(ParquetCatalog(spark, source_dir))
-    return children.select(record(films.FILM_RECORD).alias("film")).select("film.*")
+    """The root rows' own columns under their documents' names, and null where they have none.
+
+    `rating` becomes `imdb_rating`, and `full_name` becomes `fullname`.
+    """
+    catalog = ParquetCatalog(spark, source_dir)
+
+    def own_fields(spec: IndexSpec) -> DataFrame:
+        rows = catalog[spec.root].withColumnsRenamed(films.FIELD_NAMES)
+        names = ("id", "title", "name", "fullname", "description", "imdb_rating")
+        return rows.select(*(n if n in rows.columns else F.lit(None).alias(n) for n in names))
+
+    return per_index(own_fields)
 
 
 def build_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,17 +164,17 @@ def names_by_role(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def people_by_role(spark: SparkSession, source_dir: str) -> DataFrame:
     """The people of each film and role, with their position in its list."""
-    return (
-        credits_by_role(ParquetCatalog(spark, source_dir))
-        .selectExpr("filmwork_id", "role", "posexplode(people) AS (item, person)")
-        .selectExpr("filmwork_id", "role", "item", "person.id AS person_id", "person.name")
+    credits = role_credits(ParquetCatalog(spark, source_dir))
+    return number_rows(credits, ["filmwork_id", "role"], ["child_id"]).selectExpr(
+        "filmwork_id", "role", "int(position) AS item", "child_id AS person_id", "full_name AS name"
     )
 
 
 def pivot_roles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each credited film id with its actors, writers and directors side by side."""
+    """Each credited film id with its actors, writers and directors; null for an absent role."""
     roles = films.role_lists(ParquetCatalog(spark, source_dir)).filter("id IS NOT NULL")
-    return roles.select("id", *map(id_name_text, films.MOVIE_ROLES))
+    present = roles.withColumns({role: lists.non_empty(role) for role in films.MOVIE_ROLES})
+    return present.select("id", *map(id_name_text, films.MOVIE_ROLES))
 
 
 def optional_lists(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,9 +217,13 @@ def split_lists(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unpack_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The records of the packed people lists; an item without a comma has no name."""
+    """The records of the packed people lists.
+
+    An empty text is no list, and an item without a comma has no name.
+    """
     return (
         _packed_texts(spark, source_dir, *PEOPLE_LISTS)
+        .filter("text <> ''")
         .select("row_id", "field", F.posexplode(lists.unpack_pairs("text")).alias("item", "person"))
         .selectExpr("row_id", "field", "item", "person.id AS person_id", "person.name")
     )

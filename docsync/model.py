@@ -6,8 +6,10 @@ a strict mapping admits, and the way each field is indexed.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from enum import StrEnum
+from typing import Any
 
 
 class Kind(StrEnum):
@@ -79,6 +81,16 @@ class Model:
         if "id" not in self.names or not self["id"].required or self["id"].sql_type != "string":
             raise ValueError(f"{self.index}: a model needs a required string field named id")
 
+    @classmethod
+    def from_dict(cls, saved: Mapping[str, Any]) -> Model:
+        """The inverse of `dataclasses.asdict`."""
+
+        def field(saved: Mapping[str, Any]) -> Field:
+            members = tuple(map(field, saved["members"]))
+            return Field(**{**saved, "kind": Kind(saved["kind"]), "members": members})
+
+        return cls(saved["index"], tuple(map(field, saved["fields"])), saved["label"])
+
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
 

@@ -7,6 +7,8 @@ of the list. Parts carry three extra columns:
     _offset   position of the part's first record in the whole list; 0 marks the head part
     _records  length of the whole list
     _split    whether the document may have further parts
+
+Parts are a matter of building and storing only. Mappings and search servers never see them.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docsync.model import Model
 from docsync.operators.ranking import Ranking
 from docsync.workspace import stage, stage_measured
 
-# At about a hundred bytes a record, a part is a row of 3 MB and fits into one bulk request.
+# At about a hundred bytes a record, a part is a row of 3 MB.
 PART_RECORDS = 30_000
 
 
@@ -95,6 +98,22 @@ def nest_in_parts(
     )
 
 
+def join_parts(documents: DataFrame, model: Model) -> DataFrame:
+    """Each document as one row with its whole lists. Only the split ones are shuffled."""
+    lists = [field.name for field in model.record_lists if field.name in documents.columns]
+    if "_split" not in documents.columns or not lists:
+        return documents.drop("_offset", "_records", "_split")
+    documents = documents.drop("_records")
+
+    def whole(name: str) -> Column:
+        parts = F.collect_list(F.struct("_offset", name))
+        return F.flatten(F.sort_array(parts)[name]).alias(name)
+
+    others = documents.drop("_offset", *lists).columns
+    joined = documents.filter("_split").groupBy(*others).agg(*map(whole, lists))
+    return documents.filter("NOT _split").drop("_offset").unionByName(joined).drop("_split")
+
+
 def explode_records(
     documents: DataFrame, name: str, *columns: str, outer: bool = False
 ) -> DataFrame:

@@ -25,7 +25,7 @@ def _movie_faults(catalog: Catalog, ids: DataFrame) -> list[DataFrame]:
     named_genres = FILM_GENRES.resolve(catalog).filter("name IS NOT NULL").select("id").distinct()
     nameless = "full_name IS NULL AND role IN ('actor', 'writer')"
     return [
-        ids.join(named_genres, "id", "left_anti").distinct().selectExpr("id", "'genre' AS path"),
+        ids.join(named_genres, "id", "left_anti").selectExpr("id", "'genre' AS path"),
         FILM_CREDITS.resolve(catalog).filter(nameless).selectExpr("id", "role || 's.name' AS path"),
     ]
 
@@ -47,7 +47,7 @@ _FINDERS = {"movies": _movie_faults, "genre": _genre_faults, "person": _person_f
 
 def link_faults(spec: IndexSpec, catalog: Catalog, roots: DataFrame) -> DataFrame:
     """(id, path, n_faults) for the faults that linked rows cause in any version of these roots."""
-    ids = roots.select("id")
+    ids = roots.select("id").distinct()
     faults = union_all(_FINDERS[spec.name](catalog, ids))
     counted = faults.groupBy("id", "path").agg(F.expr("count(*) AS n_faults"))
     return counted.join(ids, "id", "left_semi")

@@ -34,6 +34,9 @@ MOVIE_MODEL = Model(
         records("writers", ID, NAME),
     ),
 )
+WIDE_MOVIE_MODEL = MOVIE_MODEL.widened(
+    "movies_v2", records("directors", ID, NAME), records("genres", ID, NAME)
+)
 GENRE_MODEL = Model(
     index="genre",
     label="name",
@@ -58,6 +61,9 @@ FILM_PEOPLE = replace(FILM_CREDITS, where=f"role IN {MOVIE_ROLES}")
 GENRE_FILMS = Link("genre_filmwork", "genre_id", "filmwork", "filmwork_id")
 PERSON_FILMS = Link("person_filmwork", "person_id", "filmwork", "filmwork_id")
 
+# The source columns that documents know under another name.
+FIELD_NAMES = {"rating": "imdb_rating", "full_name": "fullname"}
+
 # Members of the nested records, and the columns of a resolved link that fill them.
 PERSON_RECORD = {"id": "child_id", "name": "full_name"}
 FILM_RECORD = {"id": "child_id", "title": "title", "imdb_rating": "rating"}
@@ -100,6 +106,23 @@ def movie_query(films: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def widen_movies(movies: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the lists of the wide model: each film's distinct, named directors and genres."""
+
+    def named_records(links: DataFrame, name: str, field: str) -> DataFrame:
+        distinct = F.sort_array(F.collect_set(record({"id": "child_id", "name": name})))
+        return links.filter(F.col(name).isNotNull()).groupBy("id").agg(distinct.alias(field))
+
+    directing = FILM_CREDITS.resolve(catalog).filter("role = 'director'")
+    directors = named_records(directing, "full_name", "directors")
+    genres = named_records(FILM_GENRES.resolve(catalog), "name", "genres")
+    return movies.join(directors, "id", "left").join(genres, "id", "left")
+
+
+def wide_movie_query(films: DataFrame, catalog: Catalog) -> DataFrame:
+    return widen_movies(movie_query(films, catalog), catalog)
+
+
 def genre_query(genres: DataFrame, catalog: Catalog, part_records: int = PART_RECORDS) -> DataFrame:
     links, films = GENRE_FILMS.rows(catalog), GENRE_FILMS.children(catalog)
     return nest_in_parts(genres, links, films, "film_ids", FILM_RECORD, part_records)
@@ -109,19 +132,20 @@ def person_query(
     people: DataFrame, catalog: Catalog, part_records: int = PART_RECORDS
 ) -> DataFrame:
     links, films = PERSON_FILMS.rows(catalog), PERSON_FILMS.children(catalog)
-    people = people.withColumnRenamed("full_name", "fullname")
+    people = people.withColumnsRenamed(FIELD_NAMES)
     return nest_in_parts(people, links, films, "film_ids", CREDIT_RECORD, part_records)
 
 
-MOVIES = IndexSpec(
+WIDE_MOVIES = IndexSpec(
     root="filmwork",
-    query=movie_query,
-    model=MOVIE_MODEL,
+    query=wide_movie_query,
+    model=WIDE_MOVIE_MODEL,
     cursor_key="film_work_updated_at",
     links=(FILM_GENRES, FILM_PEOPLE),
     root_label="title",
     page_size=500,
 )
+MOVIES = replace(WIDE_MOVIES, query=movie_query, model=MOVIE_MODEL, successors=(WIDE_MOVIES,))
 GENRES = IndexSpec(
     root="genre",
     query=genre_query,

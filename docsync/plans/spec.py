@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from docsync.model import Model
+from docsync.operators.nesting import join_parts
 from docsync.operators.validation import validate
 from docsync.operators.versions import union_all
 from docsync.sources.catalog import Catalog
@@ -60,10 +61,12 @@ class IndexSpec:
     cursor_key:  the name under which the sync's position is saved.
     links:       the link tables that `query` reads by root id. When only some roots are built, it
                  may see just their links and children, so it must not need these tables otherwise.
-    mapping:     a one-to-one transformation between the query and validation.
+    mapping:     a one-to-one transformation between the query and validation. It sees every
+                 document as one row, so with a mapping the longest list must fit into a row.
     root_label:  the root column that names a row. Declare it only if its being null is the sole way
                  in which a root's own values can spoil a document.
     page_size:   rows per page where a consumer wants pages.
+    successors:  the specifications of the models that this index may be migrated to.
     """
 
     root: str
@@ -74,6 +77,7 @@ class IndexSpec:
     mapping: Callable[[DataFrame], DataFrame] = identity
     root_label: str | None = None
     page_size: int = 250
+    successors: tuple[IndexSpec, ...] = ()
 
     @property
     def name(self) -> str:
@@ -83,11 +87,21 @@ class IndexSpec:
     def changes(self) -> str:
         return f"{self.root}_changes"
 
+    def for_model(self, model: Model) -> IndexSpec:
+        """This specification, or its successor if the index has been migrated to `model`."""
+        for spec in (self, *self.successors):
+            if spec.model == model:
+                return replace(spec, mapping=self.mapping)
+        raise ValueError(f"{self.name} has moved to {model.index}, which is none of its successors")
+
     def build(self, catalog: Catalog, roots: DataFrame | None = None) -> DataFrame:
         """Nest, map and validate the documents of `roots`, by default of the whole root table."""
         roots = catalog[self.root] if roots is None else roots
         nested = self.query(roots, catalog)
-        return validate(self.mapping(nested.selectExpr("*", *origin_columns(nested))), self.model)
+        documents = nested.selectExpr("*", *origin_columns(nested))
+        if self.mapping is not identity:
+            documents = self.mapping(join_parts(documents, self.model))
+        return validate(documents, self.model)
 
     def build_some(self, catalog: Catalog, roots: DataFrame) -> DataFrame:
         """Like `build`, for a small share of the roots: only their links are joined and grouped."""
@@ -96,6 +110,7 @@ class IndexSpec:
     def narrow(self, catalog: Catalog, roots: DataFrame) -> Catalog:
         """The catalog with the declared link tables cut down to the links of `roots`.
 
+        No id may repeat often in `roots`, since it would be a hot key of the semi join.
         A live source is also asked for just the linked children, not for whole child tables.
         """
         ids, narrowed, child_ids = roots.select("id"), {}, defaultdict(list)
@@ -105,5 +120,5 @@ class IndexSpec:
             child_ids[link.child_table].append(linked)
         if not catalog.repeatable:
             for table, keys in child_ids.items():
-                narrowed[table] = catalog.having_keys(table, "id", union_all(keys))
+                narrowed[table] = catalog.having_keys(table, "id", union_all(keys).distinct())
         return catalog.with_tables(**narrowed)
