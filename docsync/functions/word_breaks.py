@@ -1,40 +1,66 @@
 """Tokens by the word boundary rules of Unicode Standard Annex #29, as search servers cut them.
 
-Java's regular expressions lack the Word_Break property and Spark's do not report offsets, so this
-one pattern runs in Python, on Arrow batches.
+Java's regular expressions lack the Word_Break property, so its classes are put together from
+categories and scripts, as the annex defines them. Spark's report no offsets, so the gaps between
+tokens are matched too, and the lengths of all pieces add up to the offsets.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator
+import sys
+from functools import cache
 
-import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_TOKEN_LENGTH = 255
-TOKENS_TYPE = "array<struct<token:string,token_type:string,start_offset:int,end_offset:int>>"
 
-
-def _token_pattern() -> str:
-    """One named group per token type. Comments give the numbers of the annex's rules."""
-
-    def unit(characters: str) -> str:
-        # WB4: marks, format characters and joiners belong to the character before them.
-        return rf"(?:[{characters}][\p{{WB=Extend}}\p{{WB=Format}}\p{{WB=ZWJ}}]*+)"
-
-    def breaking(*classes: str) -> str:
-        return unit("".join(rf"\p{{WB={name}}}" for name in classes))
-
-    letter, hebrew = breaking("ALetter", "Hebrew_Letter"), breaking("Hebrew_Letter")
-    digit, katakana, connector = breaking("Numeric"), breaking("Katakana"), breaking("ExtendNumLet")
-    between_letters = breaking("MidLetter", "MidNumLet", "Single_Quote")
-    between_digits = breaking("MidNum", "MidNumLet", "Single_Quote")
+# The annex's character classes.
+MARKS = r"[\p{M}\p{Cf}\uFF9E\uFF9F\x{1F3FB}-\x{1F3FF}&&[^\u200B]]"
+KATAKANA = r"[\p{IsKatakana}\u3031-\u3035\u309B\u309C\u30A0\u30FC\uFF70]"
+SOUTHEAST_ASIAN = (
+    r"[\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}"
+    r"\p{IsTai_Viet}\p{IsAhom}&&[\p{L}\p{M}]]"
+)
+_APART = rf"\p{{IsIdeographic}}\p{{IsHiragana}}{KATAKANA}{SOUTHEAST_ASIAN}{MARKS}"
+LETTER = rf"[\p{{IsAlphabetic}}&&[^{_APART}]]"
+HEBREW_LETTER = r"[\p{Lo}&&\p{IsHebrew}]"
+NUMERIC = r"[\p{Nd}\u066B]"
+CONNECTOR = r"[\p{Pc}\u202F]"
+MID_LETTER = r"[:\u00B7\u0387\u055F\u05F4\u2027\uFE13\uFE55\uFF1A]"
+MID_NUMBER = r"[,;\u037E\u0589\u060C\u060D\u066C\u07F8\u2044\uFE50\uFE54\uFF0C\uFF1B]"
+MID_EITHER = r"['.\u2018\u2019\u2024\uFE52\uFF07\uFF0E]"
+REGIONAL_INDICATOR = r"[\x{1F1E6}-\x{1F1FF}]"
+
+_PLAIN_WORD = "[A-Za-zЁА-яё]++"
+_PLAIN_GAP = "[ .,]++"
+
+
+def _pictures() -> str:
+    """The emoji as ranges of code points; Java 17 knows none of their properties."""
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    runs = regex.findall(r"[\p{Extended_Pictographic}\p{Emoji_Modifier}]+", everything)
+    return "[" + "".join(f"{run[0]}-{run[-1]}" for run in runs) + "]"
+
+
+def _unit(characters: str) -> str:
+    # WB4: marks, format characters and joiners belong to the character before them.
+    return f"(?:[{characters}]{MARKS}*+)"
+
+
+@cache
+def _token_patterns() -> dict[str, str]:
+    """The pattern of each token type, in order of precedence. Comments number the annex's rules."""
+    letter, hebrew, digit = _unit(LETTER), _unit(HEBREW_LETTER), _unit(NUMERIC)
+    katakana, connector = _unit(KATAKANA), _unit(CONNECTOR)
+    between_letters, between_digits = _unit(MID_LETTER + MID_EITHER), _unit(MID_NUMBER + MID_EITHER)
+
+    def after(characters: str) -> str:
+        return f"(?<={characters}{MARKS}{{0,4}})"
 
     # WB5 to WB7c, then WB8, WB11 and WB12.
-    quoted_hebrew = f"{hebrew}{breaking('Double_Quote')}(?={hebrew})"
+    quoted_hebrew = hebrew + _unit('"') + f"(?={hebrew})"
     letters = f"(?:{quoted_hebrew}|{letter}(?:{between_letters}(?={letter}))?)"
     digits = f"(?:{digit}(?:{between_digits}(?={digit}))?)"
 
@@ -42,58 +68,48 @@ def _token_pattern() -> str:
         # WB13a and WB13b: underscores join any runs.
         return f"{connector}*+{run}(?:{connector}++{run})*+{connector}*+"
 
-    word_ends = f"(?!{letter}|{digit}|{connector}|(?<={connector}){katakana})"
-    hangul = unit(r"\p{Script=Hangul}&&\p{WB=ALetter}")
+    word_ends = f"(?!{letter}|{digit}|{connector}|{after(CONNECTOR)}{katakana})"
+    hangul = _unit(r"\p{L}&&\p{IsHangul}")
     # WB9, WB10 and WB13: letters and digits mix, katakana keep to themselves.
     mixed = connected(f"(?:(?:{letters}|{digits})++|{katakana}++)")
-    picture = unit(r"\p{Extended_Pictographic}\p{Emoji_Modifier}")
-    types = {
-        "EMOJI": rf"{picture}(?:(?<=\u200D){picture})*+|[#*0-9]\uFE0F?\u20E3"
-        f"|{breaking('Regional_Indicator')}{{2}}",
-        "NUM": connected(f"{digits}++") + word_ends,
-        "HANGUL": f"{hangul}++{word_ends}(?!{between_letters}{letter})",
-        "KATAKANA": f"{katakana}++(?!{connector})",
-        "ALPHANUM": f"{mixed}(?:(?<={hebrew}){breaking('Single_Quote')})?",
-        "SOUTHEAST_ASIAN": unit(r"\p{Line_Break=Complex_Context}") + "++",
-        "IDEOGRAPHIC": unit(r"\p{Script=Han}"),
-        "HIRAGANA": unit(r"\p{Script=Hiragana}"),
+    picture, apostrophe = _unit(_pictures()), _unit("'")
+    return {
+        "<EMOJI>": rf"{picture}(?:(?<=\u200D){picture})*+|[#*0-9]\uFE0F?\u20E3"
+        f"|{_unit(REGIONAL_INDICATOR)}{{2}}",
+        "<NUM>": connected(f"{digits}++") + word_ends,
+        "<HANGUL>": f"{hangul}++{word_ends}(?!{between_letters}{letter})",
+        "<KATAKANA>": f"{katakana}++(?!{connector})",
+        "<ALPHANUM>": f"{mixed}(?:{after(HEBREW_LETTER)}{apostrophe})?",
+        "<SOUTHEAST_ASIAN>": _unit(SOUTHEAST_ASIAN) + "++",
+        "<IDEOGRAPHIC>": _unit(r"\p{IsHan}"),
+        "<HIRAGANA>": _unit(r"\p{IsHiragana}"),
     }
-    # A plain word before a space is by far the most common case, and is settled first.
-    shortcut = r"(?P<ALPHANUM>[A-Za-zЁА-яё]++(?=[.,]?(?: |\Z)))"
-    choices = [shortcut, *(f"(?P<{name}>{pattern})" for name, pattern in types.items())]
-    return "(?! )(?:" + "|".join(choices) + ")"
 
 
-def word_tokens(text: Column | str, max_length: int = MAX_TOKEN_LENGTH) -> Column:
-    """The tokens of a text with their types and offsets.
+def word_pieces(text: Column | str, max_length: int = MAX_TOKEN_LENGTH) -> Column:
+    """A text cut into tokens and gaps, which together spell it.
 
-    Offsets count UTF-16 code units. A token never looks further than `max_length` characters; what
-    is left of a longer one is scanned anew.
+    What would be a token of more than `max_length` characters is cut at that length and scanned
+    anew. Connectors that lead to no word are one gap, so that scanning them takes linear time.
     """
-    pattern = regex.compile(_token_pattern(), regex.VERSION1)
-    two_units = regex.compile(r"[\U00010000-\U0010FFFF]")
-
-    def matches(value: str) -> Iterator[regex.Match]:
-        for match in pattern.finditer(value):
-            start, end = match.span()
-            if end - start <= max_length:
-                yield match
-                continue
-            while start < end:
-                piece = pattern.match(value, start, min(start + max_length, end))
-                if piece:
-                    yield piece
-                start = piece.end() if piece else start + 1
-
-    def scan(value: str) -> list[tuple[str, str, int, int]]:
-        wide = [match.start() for match in two_units.finditer(value)]
-        return [
-            (word.group(), f"<{word.lastgroup}>", *[n + bisect_left(wide, n) for n in word.span()])
-            for word in matches(value)
-        ]
-
-    @F.pandas_udf(TOKENS_TYPE)
-    def scan_all(values: pd.Series) -> pd.Series:
-        return values.map(scan, na_action="ignore")
-
-    return scan_all(text)
+    # Plain words and the gaps between them are by far the most common, and are settled first.
+    common = _PLAIN_GAP, rf"{_PLAIN_WORD}(?=[.,]?(?: |\z))"
+    choices = *common, *_token_patterns().values(), f"{_unit(CONNECTOR)}++", "(?s:.)"
+
+    def scan(value: Column | str, pattern: str = "|".join(choices)) -> Column:
+        return F.regexp_extract_all(value, F.lit(pattern), 0)
+
+    def within_limit(piece: Column) -> Column:
+        stretches = scan(piece, f"(?s).{{1,{max_length}}}")
+        rescanned = F.flatten(F.transform(stretches, lambda stretch: scan(stretch)))
+        return F.when(F.length(piece) > max_length, rescanned).otherwise(F.array(piece))
+
+    return F.flatten(F.transform(scan(text), within_limit))
+
+
+def token_type(piece: Column) -> Column:
+    """The type of one of the `word_pieces`, or null if it is a gap."""
+    found = F.when(piece.rlike(rf"\A{_PLAIN_GAP}"), None)
+    for name, pattern in (("<ALPHANUM>", _PLAIN_WORD), *_token_patterns().items()):
+        found = found.when(piece.rlike(rf"\A(?:{pattern})\z"), name)
+    return found

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from docsync.functions import stemming
 from docsync.functions.text import lowercase_tokens, without_possessive
-from docsync.functions.word_breaks import word_tokens
-from docsync.operators.analysis import Analyzer, lowercase_forms, melt_texts, positioned_tokens
+from docsync.operators.analysis import (
+    Analyzer,
+    lowercase_forms,
+    melt_texts,
+    positioned_tokens,
+    word_tokens,
+)
 from docsync.operators.sizing import spread
 from docsync.operators.versions import union_all
 from docsync.sources.catalog import Catalog, ParquetCatalog
@@ -48,11 +53,7 @@ def unicode_word_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     Unlike the simple tokens, `snake_case` and `1,200` stay whole, combining marks stay with their
     letter, each ideograph stands alone, and emoji count.
     """
-    return (
-        spread_texts(ParquetCatalog(spark, source_dir))
-        .select("field", "id", F.posexplode(word_tokens("text")).alias("pos", "word"))
-        .select("field", "id", "pos", "word.*")
-    )
+    return word_tokens(catalog_texts(ParquetCatalog(spark, source_dir)))
 
 
 def remove_stop_words(spark: SparkSession, source_dir: str) -> DataFrame:

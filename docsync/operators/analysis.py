@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from copy import copy
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsync.functions.binding import let
 from docsync.functions.stemming import english_stem, russian_stem
 from docsync.functions.text import tokens, without_possessive
+from docsync.functions.word_breaks import token_type, word_pieces
 from docsync.operators.sizing import MEGABYTE, cluster_by, estimated_bytes, spread
 from docsync.workspace import stage
 
@@ -109,6 +110,20 @@ class Analyzer:
             .drop("_sort_key")
         )
 
+    def shared_postings(self, texts: DataFrame) -> DataFrame:
+        """Like `postings`, for texts that recur: each distinct one is analyzed once.
+
+        `texts` is read twice.
+        """
+        distinct = cluster_by(texts.select("text").distinct(), ["text"])
+        terms = (
+            self.analyze(distinct.selectExpr("text AS _text", "text"))
+            .groupBy("_text", "term")
+            .agg(F.sort_array(F.collect_list("pos")).alias("positions"))
+            .withColumnRenamed("_text", "text")
+        )
+        return texts.join(terms, "text").drop("text")
+
 
 def text_key(texts: DataFrame) -> list[str]:
     return [name for name in texts.columns if name != "text"]
@@ -126,6 +141,29 @@ def positioned_tokens(texts: DataFrame) -> DataFrame:
     return texts.select(*text_key(texts), F.posexplode(tokens("text")).alias("pos", "token"))
 
 
+def word_tokens(texts: DataFrame) -> DataFrame:
+    """One row per token by Unicode's word boundaries, with its `pos`, type and offsets.
+
+    Offsets count UTF-16 code units. The texts are shuffled, so that their tokens need not be.
+    """
+    key = text_key(texts)
+    so_far = Window.partitionBy(*key).orderBy("piece").rowsBetween(Window.unboundedPreceding, 0)
+    units = F.length(F.regexp_replace("token", r"[^\x00-\uFFFF]", ".."))
+    return (
+        cluster_by(texts, key)
+        .select(*key, F.posexplode_outer(word_pieces("text")).alias("piece", "token"))
+        .withColumns({"token_type": token_type(F.col("token")), "units": units})
+        .select(
+            "*",
+            (F.count("token_type").over(so_far) - 1).cast("int").alias("pos"),
+            F.sum("units").over(so_far).cast("int").alias("end_offset"),
+        )
+        .filter("token_type IS NOT NULL")
+        .withColumn("start_offset", F.col("end_offset") - F.col("units"))
+        .select(*key, "pos", "token", "token_type", "start_offset", "end_offset")
+    )
+
+
 def lowercase_forms(texts: DataFrame) -> DataFrame:
     """One row per token, with its `pos` and its lower-case `form`."""
     return positioned_tokens(texts).selectExpr("* EXCEPT (token)", "lower(token) AS form")

@@ -1,6 +1,7 @@
 """Tokenizers, stemmers and the analyzer, on known and on generated words."""
 
 import random
+from collections import namedtuple
 from itertools import product
 
 import pytest
@@ -8,8 +9,7 @@ from pyspark.sql import functions as F
 
 from docsync.functions import stemming
 from docsync.functions.text import tidy_whitespace, tokens
-from docsync.functions.word_breaks import word_tokens
-from docsync.operators.analysis import Analyzer
+from docsync.operators.analysis import Analyzer, word_tokens
 from docsync.session import small_frame
 from tests.brute_force import porter, snowball, tokenize
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -135,12 +135,19 @@ TOKEN_TYPES = {
     "S": "<SOUTHEAST_ASIAN>",
     "E": "<EMOJI>",
 }
+UNDERSCORES = "_" * 100_000 + " end"
+
+Word = namedtuple("Word", "token token_type start_offset end_offset")
 
 
 @pytest.fixture(scope="module")
 def broken_words(spark):
-    texts = [*WORD_BREAKS, "🎬 ab", "x" * 600, "", None]
-    return dict(zip(texts, apply(spark, word_tokens, texts)))
+    texts = [*WORD_BREAKS, "🎬 ab", "x" * 600, "", None, UNDERSCORES]
+    found = {text: [] for text in texts}
+    for row in word_tokens(texts_of(spark, texts)).orderBy("pos").collect():
+        assert row.pos == len(found[texts[row.id]])
+        found[texts[row.id]].append(Word(*row[2:]))
+    return found
 
 
 @pytest.mark.parametrize("text", WORD_BREAKS)
@@ -154,3 +161,8 @@ def test_word_token_offsets_count_utf16_units_and_long_words_are_cut(broken_word
     assert [word[2:] for word in broken_words["🎬 ab"]] == [(0, 2), (3, 5)]
     assert [word[2:] for word in broken_words["x" * 600]] == [(0, 255), (255, 510), (510, 600)]
     assert not broken_words[""] and not broken_words[None]
+
+
+def test_word_tokens_need_no_python_and_pass_over_a_long_run_of_underscores(spark, broken_words):
+    assert broken_words[UNDERSCORES] == [("end", "<ALPHANUM>", 100_001, 100_004)]
+    assert "Python" not in physical_plan(word_tokens(texts_of(spark, ["a"])))
