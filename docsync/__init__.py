@@ -8,6 +8,7 @@ from docsync.plans.spec import IndexSpec, Link
 from docsync.plans.sync import IndexSync, SyncReport, sync_all
 from docsync.session import build_session
 from docsync.sinks.delivery import Delivery
+from docsync.sinks.layouts import ParentsAndRecords, WholeDocuments
 from docsync.sinks.senders import Backoff, HttpSender
 from docsync.sinks.targets import Target, Warehouse
 from docsync.sources.catalog import Catalog, ParquetCatalog
@@ -27,11 +28,13 @@ __all__ = [
     "Kind",
     "Link",
     "Model",
+    "ParentsAndRecords",
     "ParquetCatalog",
     "SyncReport",
     "SyncService",
     "Target",
     "Warehouse",
+    "WholeDocuments",
     "build_session",
     "records",
     "sync_all",

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.files import Folder
 from docsync.functions.lists import item_count
 from docsync.jobs.feed import fill_from_feed
+from docsync.jobs.views import per_index
+from docsync.operators.nesting import join_parts
 from docsync.operators.validation import valid
-from docsync.operators.versions import latest, union_all
-from docsync.plans.films import MODELS, MOVIE_MODEL, MOVIES
+from docsync.operators.versions import union_all
+from docsync.plans.films import MOVIE_MODEL, MOVIES
 from docsync.sinks import bulk
-from docsync.sinks.delivery import Delivery
+from docsync.sinks.recording import Recording
+from docsync.sinks.senders import Backoff, Sender
 from docsync.sinks.targets import Warehouse
 from docsync.sources.catalog import ParquetCatalog
-from docsync.workspace import fresh_path
+from docsync.workspace import fresh_path, scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def bulk_export(
@@ -42,29 +48,27 @@ def bulk_export(
     )
 
 
-def recorded_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document in the requests that a `FolderSender` kept, with one such request."""
-    labels = sorted({model.label for model in MODELS})
-    lines = bulk.read_files(spark, folder)
-    actions = bulk.parse_lines(lines, ", ".join(f"{label} string" for label in labels)).select(
-        F.col("action._index").alias("index_name"),
-        F.col("action._id").alias("id"),
-        F.coalesce(*(f"source.{label}" for label in labels)).alias("label"),
-        F.substring_index("file_name", ".", 1).alias("request_id"),
-    )
-    size = F.count("*").over(Window.partitionBy("request_id")).cast("int")
-    return latest(actions.withColumn("request_size", size), ["index_name", "id"], ["request_id"])
-
-
-def bulk_delivery(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delivery drill: send the feed's final documents to a sender that refuses some first attempts.
+def bulk_delivery(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    sender: Sender | None = None,
+    backoff: Backoff = Backoff(),
+) -> DataFrame:
+    """Send the feed's final documents through `sender`; list them with a request that took them.
 
-    The sender keeps what it accepts in a folder, from which the delivered documents are listed.
-    For a real delivery, give `Delivery` any other sender.
+    Refused requests are sent again, and the run fails if one stays undelivered. Without a sender,
+    a stand-in refuses some first attempts. The acknowledged counts per index are logged.
     """
     warehouse = Warehouse(spark, output_dir)
     targets = fill_from_feed(ParquetCatalog(spark, source_dir), warehouse)
-    requests = Folder(spark, f"{warehouse.path}/requests").create()
-    delivery = Delivery.drill(requests.uri)
-    delivery.send(union_all(bulk.index_actions(t.documents(), t.model) for t in targets))
-    return recorded_deliveries(spark, requests.uri)
+    recording = Recording(spark, warehouse.path)
+    actions = (bulk.index_actions(join_parts(t.documents(), t.model), t.model) for t in targets)
+    with scratch_scope(spark):
+        receipts = recording.delivery(sender, backoff).send(union_all(actions))
+        log.info("Acknowledged: %s; refused: %d", receipts.acknowledged(), receipts.refused)
+    return per_index(
+        lambda spec: recording.documents(spec.model).selectExpr(
+            "_id AS id", f"{spec.model.label} AS label", "request_id", "request_size"
+        )
+    )

@@ -2,46 +2,96 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from datetime import timedelta
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docsync.files import Folder
 from docsync.jobs.sync import source_cursors
-from docsync.jobs.views import stored_documents
+from docsync.jobs.views import per_index, summaries
 from docsync.plans.films import SPECS
-from docsync.plans.service import POLL_INTERVAL, SyncService
-from docsync.sinks.delivery import Delivery
+from docsync.plans.service import POLL_INTERVAL, Outcomes, SyncService
+from docsync.sinks.recording import Recording
+from docsync.sinks.senders import Backoff, BulkRequest, Refused, Sender
 from docsync.sinks.targets import Warehouse
 from docsync.sources.catalog import Catalog, ParquetCatalog
 
+# What is out of reach during each pass of the drill: source tables, then server indexes.
+DRILL_OUTAGES = (({"filmwork"}, set()), (set(), {"person"}), (set(), set()))
+
+_NO_RETRY = Backoff(attempts=1)
+
+
+class _UnsteadyCatalog(ParquetCatalog):
+    """Files that are read as carefully as a live database, and whose tables can be `down`."""
+
+    repeatable = False
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.down: set[str] = set()
+
+    def _open(self, name: str) -> DataFrame:
+        if name in self.down:
+            raise ConnectionError(f"{name} is out of reach as part of a drill")
+        return super()._open(name)
+
+
+@dataclass
+class _UnsteadySender:
+    down: set[str]
+
+    def __call__(self, request: BulkRequest) -> None:
+        if request.index_name in self.down:
+            raise Refused(f"{request.index_name} is out of reach as part of a drill")
+
+
+def _drill(
+    service: SyncService, source: _UnsteadyCatalog, server: _UnsteadySender
+) -> Iterator[Outcomes]:
+    for tables, indexes in DRILL_OUTAGES:
+        source.down, server.down = tables, indexes
+        yield service.poll()
+
+
+def _require_recovery(passes: Iterable[Outcomes]) -> None:
+    failures = []
+    for outcomes in passes:
+        failures = [outcome for outcome in outcomes.values() if isinstance(outcome, Exception)]
+    if failures:
+        raise ExceptionGroup("Some indexes are not up to date", failures)
+
 
 def poll_live_source(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
     database: Catalog | None = None,
-    delivery: Delivery | None = None,
-    passes: int | None = 1,
+    sender: Sender | None = None,
+    passes: int | None = 3,
     interval: timedelta = POLL_INTERVAL,
 ) -> DataFrame:
-    """Poll the source and deliver all three indexes to a search server; list what was delivered.
+    """Poll the source and deliver all three indexes to a search server; list what it accepted.
 
     The service starts at the cursors in the folder's `sync_state` and makes `passes` passes, a
     minute apart; with `None` it runs until it is interrupted. An outage of either end only delays
     documents, and is raised only if it outlasts the last pass.
 
-    Give a `JdbcCatalog` as `database` and a `Delivery` with an `HttpSender` for a live run. Without
-    them it is a drill: it polls the folder's tables and delivers to a folder that refuses some
-    first attempts.
+    Give a `JdbcCatalog` as `database` and an `HttpSender` for a live run. With neither it is a
+    drill on the folder's tables, without pauses: the source fails in the first pass, the server in
+    the second, and the third must make up for both.
     """
     files, warehouse = ParquetCatalog(spark, source_dir), Warehouse(spark, output_dir)
-    delivery = delivery or Delivery.drill(Folder(spark, f"{warehouse.path}/requests").uri)
-    service = SyncService(SPECS, database or files, warehouse, delivery, source_cursors(files))
-    failures = []
-    for outcomes in islice(service.passes(interval), passes):
-        failures = [outcome for outcome in outcomes.values() if isinstance(outcome, Exception)]
-    if failures:
-        raise ExceptionGroup("Some indexes are not up to date", failures)
-    return stored_documents(warehouse)
+    recording, starts = Recording(spark, warehouse.path), source_cursors(files)
+    if database or sender:
+        delivery = recording.delivery(sender)
+        service = SyncService(SPECS, database or files, warehouse, delivery, starts)
+        _require_recovery(islice(service.passes(interval), passes))
+    else:
+        source, server = _UnsteadyCatalog(spark, source_dir), _UnsteadySender(set())
+        delivery = recording.delivery(server, _NO_RETRY)
+        service = SyncService(SPECS, source, warehouse, delivery, starts, backoff=_NO_RETRY)
+        _require_recovery(_drill(service, source, server))
+    return per_index(lambda spec: summaries(recording.documents(spec.model), spec.model))

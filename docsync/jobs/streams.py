@@ -1,7 +1,8 @@
 """The streaming loaders, run over the recorded change tables.
 
 Each job replays its tables in several deliveries and restarts the query between them. To follow a
-live source, hand its stream to the loader that the job uses.
+live source, hand its stream to the loader that the job uses. With a `delivery`, each batch is sent
+to a search server before its progress is saved.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from docsync.plans.spec import IndexSpec
 from docsync.plans.sync import sync_all
 from docsync.session import in_parallel
 from docsync.sinks.bulk import parse_lines
+from docsync.sinks.delivery import Delivery
 from docsync.sinks.targets import Warehouse
 from docsync.sources.catalog import Catalog, ParquetCatalog
 from docsync.streaming.aggregates import ChangeRates, NameLists, TermCounts
 from docsync.streaming.documents import action_log, export_changes, follow_changes, ingest_writes
 from docsync.streaming.replay import replay
 from docsync.streaming.runner import Trigger
-from docsync.workspace import is_local
 
 
 def _replay_changes(catalog: Catalog, warehouse: Warehouse, spec: IndexSpec) -> None:
@@ -37,29 +38,38 @@ def _replay_changes(catalog: Catalog, warehouse: Warehouse, spec: IndexSpec) ->
 
 
 def stream_sync_movies(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    delivery: Delivery | None = None,
 ) -> DataFrame:
     """Keep movies current from the stream of film changes; return them with their versions."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, delivery)
     _replay_changes(ParquetCatalog(spark, source_dir), warehouse, MOVIES)
     movies = warehouse.target(MOVIE_MODEL).documents()
     return movie_rows(movies, "_version AS change_id", "_updated_at AS updated_at")
 
 
 def stream_sync_people(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    delivery: Delivery | None = None,
 ) -> DataFrame:
     """Keep people current from the stream of person changes; return them with all their credits."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, delivery)
     _replay_changes(ParquetCatalog(spark, source_dir), warehouse, PEOPLE)
     return person_rows(warehouse.target(PEOPLE.model).documents(), "_version AS change_id")
 
 
 def stream_sync_catalog(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    delivery: Delivery | None = None,
 ) -> DataFrame:
     """Import the catalogue, then follow its three change streams at once; list the documents."""
-    catalog, warehouse = ParquetCatalog(spark, source_dir), Warehouse(spark, output_dir)
+    catalog, warehouse = ParquetCatalog(spark, source_dir), Warehouse(spark, output_dir, delivery)
     sync_all(SPECS, catalog, warehouse)
     in_parallel(spark, partial(_replay_changes, catalog, warehouse), SPECS)
     return stored_documents(warehouse, "_updated_at AS updated_at", "_version AS change_id")
@@ -137,9 +147,7 @@ def stream_change_rates(
 ) -> DataFrame:
     """Monitor the three change streams per minute, in a metrics table."""
     catalog, warehouse = ParquetCatalog(spark, source_dir), Warehouse(spark, output_dir)
-    # Every state store is saved with every batch, so one machine keeps no more than it has cores.
-    stores = spark.sparkContext.defaultParallelism if is_local(spark) else None
-    rates = ChangeRates(warehouse, state_partitions=stores)
+    rates = ChangeRates(warehouse)
 
     def follow(*streams: DataFrame, trigger: Trigger) -> StreamingQuery:
         return rates.follow(dict(zip(SPECS, streams, strict=True)), trigger)

@@ -8,12 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsync.functions.lists import item_count, join_items, pack_pairs
+from docsync.model import Model
 from docsync.operators.nesting import explode_records
 from docsync.operators.versions import union_all
 from docsync.plans.films import SPECS
 from docsync.plans.spec import IndexSpec
 from docsync.sinks.targets import Warehouse
 
+_RECORD_ROW = {
+    "label": "string",
+    "record_no": "bigint",
+    **dict.fromkeys(("film_id", "role", "genre", "director", "actors", "writers"), "string"),
+    "description": "string",
+    "film_title": "string",
+    "imdb_rating": "double",
+}
+
 
 def per_index(
     rows_of: Callable[[IndexSpec], DataFrame], specs: Iterable[IndexSpec] = SPECS
@@ -22,14 +32,16 @@ def per_index(
     return union_all(rows_of(s).selectExpr(f"'{s.name}' AS index_name", "*") for s in specs)
 
 
-def stored_documents(warehouse: Warehouse, *extra: str) -> DataFrame:
-    """(index_name, id, label, n_records) and `extra` for each document of the three targets."""
+def summaries(documents: DataFrame, model: Model, *extra: str) -> DataFrame:
+    """(id, label, n_records) and `extra` for each row."""
+    return documents.selectExpr(
+        "_id AS id", f"{model.label} AS label", "_records AS n_records", *extra
+    )
 
-    def summaries(spec: IndexSpec) -> DataFrame:
-        columns = ["_id AS id", f"{spec.model.label} AS label", "_records AS n_records", *extra]
-        return warehouse.target(spec.model).heads().selectExpr(*columns)
 
-    return per_index(summaries)
+def stored_documents(warehouse: Warehouse, *extra: str) -> DataFrame:
+    """`index_name` and the `summaries` of the documents in the three targets."""
+    return per_index(lambda s: summaries(warehouse.target(s.model).heads(), s.model, *extra))
 
 
 def id_name_text(column: str) -> Column:
@@ -87,6 +99,28 @@ def person_rows(documents: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def document_records(documents: DataFrame, model: Model, *extra: str) -> DataFrame:
+    """Documents of any of the three indexes in one shape, with null for what does not apply.
+
+    There is one row per film record, or one with `record_no` 0 for a document that has none.
+    """
+    values = {"label": F.col(model.label), "record_no": F.lit(0)}
+    if "description" in model.names:
+        values["description"] = F.col("description")
+    if "film_ids" in model.names:
+        documents = _with_films(documents)
+        renamed = {"id": "film_id", "title": "film_title"}
+        members = (member.name for member in model["film_ids"].members)
+        values |= {renamed.get(name, name): F.col("record")[name] for name in members}
+        values["record_no"] = F.expr("coalesce(item + 1, 0)")
+    else:
+        values |= {name: F.col(name) for name in ("director", "imdb_rating")}
+        values |= {name: id_name_text(name) for name in ("actors", "writers")}
+        values["genre"] = join_items("genre")
+    columns = (values.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in _RECORD_ROW.items())
+    return documents.select("id", *columns, *extra)
+
+
 def _with_films(documents: DataFrame) -> DataFrame:
     others = [name for name in documents.columns if name not in ("film_ids", "_offset")]
     return explode_records(documents, "film_ids", *others, outer=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 from threading import Event
@@ -30,7 +31,9 @@ class SyncService:
 
     A batch is delivered before its cursor is saved, so an outage delays documents but loses none.
     An index that keeps failing is left for the next pass and does not hold up the others.
-    With a `page_size`, a backlog is committed in pages, and a failure repeats only one of them.
+    With a `page_size`, a backlog is committed in pages, and a failure repeats only one of them. It
+    is one number for all indexes, or one for each of some index names.
+    Every pass first creates the server indexes that are missing, even with nothing to load.
     """
 
     def __init__(
@@ -41,16 +44,18 @@ class SyncService:
         delivery: Delivery | None = None,
         starts: Mapping[str, Cursor] | None = None,
         lookback: timedelta | None = None,
-        page_size: int | None = None,
+        page_size: int | Mapping[str, int] | None = None,
         backoff: Backoff = PASS_BACKOFF,
     ):
-        deliver = delivery.send_batch if delivery else None
+        deliver = replace(delivery, create_index=None) if delivery else None
         self.syncs = [
             IndexSync(spec, warehouse, (starts or {}).get(spec.cursor_key), lookback, deliver)
             for spec in specs
         ]
         self._catalog = catalog
-        self._page_size = page_size
+        self._delivery = delivery
+        by_index = isinstance(page_size, Mapping)
+        self._page_sizes = page_size if by_index else {spec.name: page_size for spec in specs}
         self._backoff = backoff
         self._stopping = Event()
 
@@ -61,7 +66,7 @@ class SyncService:
             try:
                 outcomes[sync.spec.name] = self._catch_up(sync)
             except Exception as error:
-                log.exception("%s is left for the next pass", sync.spec.name)
+                log.error("%s is left for the next pass: %s", sync.spec.name, error)
                 outcomes[sync.spec.name] = error
         return outcomes
 
@@ -79,12 +84,12 @@ class SyncService:
         reports: list[SyncReport] = []
 
         def load(attempt: int) -> None:
-            if self._page_size:
-                for page, _ in sync.run_pages(self._catalog.refreshed(), self._page_size):
+            if self._delivery:
+                self._delivery.prepare(sync.target.model)
+            if page_size := self._page_sizes.get(sync.spec.name):
+                for page, _ in sync.run_pages(self._catalog.refreshed(), page_size):
                     reports.append(page)
-                    sync.target.compact()
             reports.append(sync.run(self._catalog.refreshed()))
-            sync.target.compact()
 
         with scratch_scope(self._catalog.spark):
             self._backoff.run(load)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -16,15 +16,13 @@ from docsync.operators.paging import page_ends
 from docsync.operators.versions import VERSION_ORDER, batch_numbers, latest, only_newer, upsert
 from docsync.plans.spec import IndexSpec
 from docsync.session import small_frame
-from docsync.sinks.tables import Batch, Commit
-from docsync.sinks.targets import Target, Warehouse
+from docsync.sinks.tables import Commit
+from docsync.sinks.targets import BeforeCommit, Warehouse
 from docsync.sources.catalog import SCHEMAS, Catalog
-from docsync.workspace import scratch_scope, stage_measured
+from docsync.workspace import scratch_scope, stage, stage_measured
 
 log = logging.getLogger(__name__)
 
-BeforeCommit = Callable[[Target, Batch], None]
-
 _FIGURES = ("extracted", "loaded", "rejected", "records")
 
 
@@ -66,11 +64,15 @@ class IndexSync:
     ):
         self.spec = spec
         self.target = warehouse.target(spec.model)
+        self._warehouse = warehouse
         self._start = start or Cursor()
         self._lookback = lookback
         self._before_commit = before_commit
 
     def cursor(self) -> Cursor:
+        """Where the next batch starts. After a migration, the sync goes on in the new target."""
+        if (model := self._warehouse.resolve(self.spec.model)) != self.target.model:
+            self.target = self._warehouse.open(model)
         saved = self.target.progress().get(self.spec.cursor_key)
         return Cursor.from_state(saved) if saved else self._start
 
@@ -136,22 +138,26 @@ class IndexSync:
         whole_table: bool = False,
     ) -> SyncReport:
         cursor = self.cursor()
-        first_import = whole_table and cursor == Cursor() and catalog.repeatable
+        spec = self.spec.for_model(self.target.model)
+        first_import = whole_table and cursor == Cursor()
         last = high_water_mark(where=cursor.is_pending())
         with scratch_scope(catalog.spark):
+            if not catalog.repeatable:
+                # A row that is edited while a live source is being read may arrive twice.
+                offered = latest(offered, ["id"], ["updated_at"])
             roots = self._extract(offered, cursor)
             # Documents and cursor must come from the same rows, so the source is read only once.
             # A first import from unchanging files is spared that copy of the whole table.
-            if first_import:
+            if first_import and catalog.repeatable:
                 found = roots.agg(F.expr("count(*) AS rows"), last.alias("last")).first()
             else:
                 roots, found = stage_measured(roots, last=last)
             if not found["rows"]:
                 return SyncReport(self.spec.name, cursor, batch_no)
 
-            build = self.spec.build if first_import else self.spec.build_some
-            batch = self.target.write(build(catalog, roots))
-            self._hand_over(batch)
+            linked = _read_once(spec, catalog) if first_import else spec.narrow(catalog, roots)
+            batch = self.target.write(spec.build(linked, roots))
+            batch = self.target.hand_over(batch, self._before_commit)
 
         moved = Cursor(*found["last"]) if found["last"] else cursor
         commit = self.target.commit(
@@ -161,17 +167,9 @@ class IndexSync:
         )
         report = self._report(commit)
         log.info("Committed %s", report)
+        self.target.compact()
         return report
 
-    def _hand_over(self, batch: Batch) -> None:
-        try:
-            if self._before_commit:
-                self._before_commit(self.target, batch)
-        except Exception:
-            # Every retry writes the batch anew; during a long outage the copies would pile up.
-            self.target.abandon(batch)
-            raise
-
     def _extract(self, offered: DataFrame, cursor: Cursor) -> DataFrame:
         if self._lookback is None or cursor == Cursor():
             return offered.filter(cursor.is_pending())
@@ -197,6 +195,14 @@ class IndexSync:
         return SyncReport(self.spec.name, Cursor.from_state(state), state["batch_no"], **figures)
 
 
+def _read_once(spec: IndexSpec, catalog: Catalog) -> Catalog:
+    """The catalog with whole copies of the linked tables, unless they cannot change anyway."""
+    if catalog.repeatable:
+        return catalog
+    tables = {table for link in spec.links for table in (link.table, link.child_table)}
+    return catalog.with_tables(**{table: stage(catalog[table]) for table in tables})
+
+
 def sync_all(
     specs: Sequence[IndexSpec],
     catalog: Catalog,
@@ -204,12 +210,7 @@ def sync_all(
     starts: Mapping[str, Cursor] | None = None,
 ) -> list[SyncReport]:
     """One pass over the targets in order. `starts` maps cursor keys to first positions."""
-    reports = []
-    for spec in specs:
-        sync = IndexSync(spec, warehouse, (starts or {}).get(spec.cursor_key))
-        reports.append(sync.run(catalog))
-        sync.target.compact()
-    return reports
+    return [IndexSync(s, warehouse, (starts or {}).get(s.cursor_key)).run(catalog) for s in specs]
 
 
 def report_table(spark: SparkSession, reports: Iterable[SyncReport]) -> DataFrame:

@@ -12,13 +12,10 @@ DOCUMENTS_PER_FILE = 100_000
 # Every index action starts with this, and JSON escapes its quotes wherever a text contains it.
 _ACTION_START = '{"index":{"_index":'
 
-# The later parts of a split document become documents of their own, with the same `id` field.
-_SERVER_ID = "IF(_offset = 0, _id, concat(_id, '#', _offset))"
-
 
 def action_sql(verb: str, model: Model) -> str:
-    """SQL for the action line, `index` or `delete`, of a stored document or part."""
-    address = f"named_struct('_index', '{model.index}', '_id', {_SERVER_ID})"
+    """SQL for the action line, `index` or `delete`, of a stored document."""
+    address = f"named_struct('_index', '{model.index}', '_id', _id)"
     return f"to_json(named_struct('{verb}', {address}))"
 
 
@@ -28,10 +25,22 @@ def source_sql(model: Model) -> str:
     return f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"
 
 
-def index_actions(documents: DataFrame, model: Model) -> DataFrame:
-    """(index_name, lines) per document. Both lines are one value, so nothing can part them."""
+def _actions(rows: DataFrame, model: Model, owner: str, lines: str) -> DataFrame:
+    return rows.selectExpr(f"'{model.index}' AS index_name", f"{owner} AS id", f"{lines} AS lines")
+
+
+def index_actions(documents: DataFrame, model: Model, owner: str = "_id") -> DataFrame:
+    """(index_name, id, lines) per row; `id` is that of the stored document that the row shows.
+
+    Both lines are one value, so nothing can part them.
+    """
     lines = rf"concat({action_sql('index', model)}, '\n', {source_sql(model)})"
-    return documents.selectExpr(f"'{model.index}' AS index_name", f"{lines} AS lines")
+    return _actions(documents, model, owner, lines)
+
+
+def delete_actions(documents: DataFrame, model: Model, owner: str = "_id") -> DataFrame:
+    """Like `index_actions`, for removing the documents from the server."""
+    return _actions(documents, model, owner, action_sql("delete", model))
 
 
 def write_files(

@@ -3,36 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docsync.model import Field, Kind, Model
-from docsync.operators.nesting import PART_RECORDS
 from docsync.operators.validation import valid
-from docsync.sinks import senders
-from docsync.sinks.bulk import action_sql, index_actions
-from docsync.sinks.senders import (
-    Backoff,
-    BulkRequest,
-    FolderSender,
-    ReluctantSender,
-    Sender,
-    pack_requests,
-)
+from docsync.shipping import ship_package
+from docsync.sinks.layouts import WholeDocuments
+from docsync.sinks.senders import Action, Backoff, BulkRequest, Sender, pack_requests, settle
 from docsync.sinks.tables import Batch
-from docsync.sinks.targets import IS_DELETION, Target
+from docsync.sinks.targets import Target
+from docsync.workspace import scratch_scope, stage_measured
 
 log = logging.getLogger(__name__)
 
-# The senders travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(senders)
+# Servers refuse more than 10,000 nested records by default, and no list is ever cut short here.
+NESTED_RECORDS_LIMIT = 2**31 - 1
 
 ANALYZER_NAME = "ru_en"
 
@@ -64,18 +56,35 @@ def index_definition(model: Model, refresh_interval: str = "1s") -> dict[str, An
     analysis = {"filter": ANALYZER_FILTERS, "analyzer": {ANALYZER_NAME: analyzer}}
     settings = {
         "refresh_interval": refresh_interval,
-        "mapping.nested_objects.limit": PART_RECORDS,
+        "mapping.nested_objects.limit": NESTED_RECORDS_LIMIT,
         "analysis": analysis,
     }
     return {"settings": settings, "mappings": strict(model.fields)}
 
 
+class Receipts(NamedTuple):
+    """What became of sent actions. `table` has a row per request and per lasting refusal."""
+
+    table: DataFrame
+    refused: int
+
+    def acknowledged(self) -> dict[str, int]:
+        """The number of acknowledged actions of each index."""
+        return dict(self.table.groupBy("index_name").sum("acknowledged").collect())
+
+    def reasons(self) -> DataFrame:
+        """The `_id` of each refused document, and as `_reason` what the server said."""
+        refusals = self.table.filter("reason IS NOT NULL").groupBy(F.col("id").alias("_id"))
+        return refusals.agg(F.min("reason").alias("_reason"))
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Sends bulk actions at least once. Actions are keyed by id, so a repeat changes nothing.
 
     `create_index(name, definition)` is called before each batch and must leave an existing index
     alone. A server that was down at start-up thus still gets the mapping before any document.
+    `layout` is one of `docsync.sinks.layouts`, and `purpose` is passed on with every request.
     """
 
     sender: Sender
@@ -83,54 +92,60 @@ class Delivery:
     max_actions: int = 500
     max_bytes: int = 10 << 20
     create_index: Callable[[str, dict[str, Any]], None] | None = None
-
-    @classmethod
-    def drill(cls, folder_uri: str) -> Delivery:
-        """Deliver into a folder that refuses some first attempts, but recovers at once."""
-        return cls(ReluctantSender(FolderSender(folder_uri)), Backoff(first_wait=0.01))
-
-    def send(self, actions: DataFrame) -> dict[str, int]:
-        """Send (index_name, lines) rows and return how many were acknowledged per index.
-
-        A refused request is sent again; if it stays refused, the job fails.
-        """
-        sender, backoff, limits = self.sender, self.backoff, (self.max_actions, self.max_bytes)
-
-        def attempt(request: BulkRequest, number: int) -> None:
-            sender(replace(request, attempt=number))
-
-        def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-            sent: Counter[str] = Counter()
-            for sequence, (index_name, group) in enumerate(pack_requests(pairs, *limits)):
-                request = BulkRequest(index_name, b"".join(group), len(group), sequence)
-                backoff.run(partial(attempt, request))
-                sent[index_name] += len(group)
-            if sent:
-                yield pa.record_batch({"index_name": list(sent), "sent": list(sent.values())})
-
-        bodies = actions.selectExpr("index_name", r"binary(concat(lines, '\n')) AS body")
-        receipts = bodies.mapInArrow(send_partition, "index_name string, sent bigint")
-        acknowledged = dict(receipts.groupBy("index_name").sum("sent").collect())
-        log.info("Acknowledged actions: %s", acknowledged)
-        return acknowledged
-
-    def send_batch(self, target: Target, batch: Batch) -> None:
-        """Send a target's uncommitted batch; made for `IndexSync(before_commit=...)`.
-
-        Deletions are passed on, and so are the parts that a split document no longer has.
-        """
-        model, rows = target.model, valid(target.scan([batch.folder]))
-        if self.create_index:
-            self.create_index(model.index, index_definition(model))
-        old_parts, new_parts = (
-            stored.filter("_offset > 0").select("_id", "_offset")
-            for stored in (valid(target.history()), rows)
-        )
-        gone = (
-            old_parts.join(rows, "_id", "left_semi")
-            .subtract(new_parts)
-            .union(rows.filter(IS_DELETION).selectExpr("_id", "0L"))
-            .selectExpr(f"'{model.index}'", action_sql("delete", model))
+    layout: WholeDocuments = WholeDocuments()
+    purpose: str = ""
+
+    def prepare(self, model: Model) -> None:
+        """Create the server indexes of a model unless they exist."""
+        for needed in self.layout.models(model) if self.create_index else ():
+            self.create_index(needed.index, index_definition(needed))
+
+    def send(self, actions: DataFrame, batch: int = 0) -> Receipts:
+        """Send (index_name, id, lines) rows. A failure that outlasts the retries fails the job."""
+        ship_package(actions.sparkSession)
+        encoded = actions.selectExpr("index_name", "id", r"binary(concat(lines, '\n')) AS lines")
+        receipts, figures = stage_measured(
+            encoded.mapInArrow(
+                partial(replace(self, create_index=None)._send_partition, batch),
+                "index_name string, acknowledged bigint, id string, reason string",
+            ),
+            refused=F.count("reason"),
         )
-        self.send(index_actions(rows.filter(f"NOT ({IS_DELETION})"), model).union(gone))
+        return Receipts(receipts, figures["refused"])
+
+    def _send_partition(
+        self, batch: int, rows: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        actions = (action for some in rows for action in map(Action, *some.to_pydict().values()))
+        for sequence, group in enumerate(pack_requests(actions, self.max_actions, self.max_bytes)):
+            request = BulkRequest(group, sequence, batch=batch, purpose=self.purpose)
+            lost = settle(request, self.sender, self.backoff)
+            yield pa.record_batch(
+                {
+                    "index_name": [request.index_name] * (len(lost) + 1),
+                    "acknowledged": [len(group) - len(lost)] + [0] * len(lost),
+                    "id": pa.array([None, *(action.id for action, _ in lost)], pa.string()),
+                    "reason": pa.array([None, *(reason for _, reason in lost)], pa.string()),
+                }
+            )
+
+    def __call__(self, target: Target, batch: Batch) -> Batch:
+        """Send the documents and deletions of a target's uncommitted batch; give what to commit.
+
+        A document that the server refuses for good becomes a reject, with the server's reason as
+        its problem, so that it holds up neither the others nor the cursor.
+        """
+        self.prepare(target.model)
+        rows = target.scan([batch.folder])
+        with scratch_scope(target.spark):
+            actions = self.layout.actions(valid(rows), valid(target.history()), target.model)
+            receipts = self.send(actions, batch.number)
+            if not receipts.refused:
+                return batch
+            log.warning("The server refused %d actions of %s", receipts.refused, target.model.index)
+            fault = "array(named_struct('path', '$', 'problem', _reason, 'count', 1L))"
+            verdict = {
+                "_errors": F.expr(f"IF(_reason IS NULL OR _rejected, _errors, {fault})"),
+                "_rejected": F.expr("_rejected OR _reason IS NOT NULL"),
+            }
+            return target.write(rows.join(receipts.reasons(), "_id", "left").withColumns(verdict))

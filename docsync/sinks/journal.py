@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from docsync.files import Folder
 
+_REMEMBERED_RECORDS = 64
+
 
 class Journal:
     """Records numbered from 1 without gaps, one file each. A record never changes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._records: dict[int, Any] = {}
+        self._read_json = lru_cache(_REMEMBERED_RECORDS)(self._folder.read_json)
         self._known = 0
 
     @staticmethod
@@ -33,9 +36,7 @@ class Journal:
         return self._known
 
     def read(self, number: int) -> Any:
-        if number not in self._records:
-            self._records[number] = self._folder.read_json(self._name(number))
-        return self._records[number]
+        return self._read_json(self._name(number))
 
     def append(self, number: int, record: Any) -> None:
         """Add record `number`; raise `FileExistsError` if another writer took that number."""

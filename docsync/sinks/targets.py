@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +24,14 @@ IS_DELETION = "id IS NULL"
 
 _REJECTS_FROM = "rejects_from"
 
+# Sees a batch between its write and its commit, as a `Delivery` does. It may return another batch
+# to be committed instead. If it raises, nothing is committed.
+BeforeCommit = Callable[["Target", Batch], Batch | None]
+
 
 def deletions(ids: DataFrame) -> DataFrame:
     """Rows that, as part of a batch, delete the documents with these values of `id`."""
-    return ids.selectExpr("id AS _id", "false AS _rejected")
+    return ids.selectExpr("id AS _id", "0L AS _offset", "false AS _rejected")
 
 
 class Target(KeyedTable):
@@ -35,24 +41,51 @@ class Target(KeyedTable):
     to separate folders in one pass and are committed together. A reject never displaces a document.
     """
 
-    def __init__(self, spark: SparkSession, path: str, model: Model):
+    def __init__(
+        self, spark: SparkSession, path: str, model: Model, delivery: BeforeCommit | None = None
+    ):
         schema = (
             f"_id string, {model.ddl}, _offset bigint, _records bigint, _split boolean,"
             f" {ORIGIN_COLUMNS}, _errors {ERRORS_TYPE}, _rejected boolean"
         )
         super().__init__(spark, path, schema, ["_id"], ["_rejected"], deleted=IS_DELETION)
         self.model = model
+        self._delivery = delivery
 
     def write(self, rows: DataFrame, **counts: Column) -> Batch:
         """Write a batch and count its `loaded` and `rejected` documents and loaded `records`."""
+        loaded = f"_offset = 0 AND NOT _rejected AND NOT ({IS_DELETION})"
         return super().write(
             rows,
-            loaded=F.expr("count_if(_offset = 0 AND NOT _rejected)"),
+            loaded=F.expr(f"count_if({loaded})"),
             rejected=F.expr("count_if(_offset = 0 AND _rejected)"),
-            records=F.expr("coalesce(sum(IF(_offset = 0 AND NOT _rejected, _records, 0)), 0)"),
+            records=F.expr(f"coalesce(sum(IF({loaded}, _records, 0)), 0)"),
             **counts,
         )
 
+    def hand_over(self, batch: Batch, before_commit: BeforeCommit | None = None) -> Batch:
+        """Show a written batch to `before_commit` and to the delivery; give the one to commit."""
+        for receive in filter(None, (before_commit, self._delivery)):
+            offered, batch = batch, None
+            try:
+                batch = receive(self, offered) or offered
+            finally:
+                # Every retry writes the batch anew; during a long outage the copies would pile up.
+                if batch is not offered:
+                    self.abandon(offered)
+        return batch
+
+    def upsert(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Commit:
+        return self.commit(self.hand_over(self.write(rows)), progress=progress)
+
+    def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Commit:
+        """Swap all documents and rejects. A delivery also deletes the documents that are gone."""
+        batch = self.hand_over(self.write(rows))
+        if self._delivery and self.last_commit():
+            gone = self.heads().join(valid(self.scan([batch.folder])), "id", "left_anti")
+            self.abandon(self.hand_over(self.write(deletions(gone))))
+        return self.commit(batch, progress=progress, covers_from=1)
+
     def documents(self) -> DataFrame:
         """The current documents; one with a very long list comes as several parts."""
         return valid(self._current(self.live_commits())).filter(f"NOT ({IS_DELETION})")
@@ -72,9 +105,17 @@ class Target(KeyedTable):
         """One row per rejected version of a document, with its `_errors`."""
         return self._rejects(self.live_commits())
 
+    def new_rejects(self, checked: DataFrame) -> DataFrame:
+        """The rejects of a `validate` result whose version is not yet stored with these faults."""
+        same = [name for name in ("_updated_at", "_version", "_errors") if name in checked.columns]
+        version = F.struct("_id", *same)
+        known = self.rejects().select(version.alias("_known"))
+        rejects = checked.filter("_rejected AND _offset = 0")
+        return rejects.join(known, version == F.col("_known"), "left_anti")
+
     def upsert_and_reset_rejects(self, checked: DataFrame) -> Commit:
         """Upsert a batch whose rejects take the place of all earlier ones."""
-        batch = self.write(checked)
+        batch = self.hand_over(self.write(checked))
         return self.commit(batch, progress={_REJECTS_FROM: batch.number})
 
     def _current(self, commits: Sequence[Commit]) -> DataFrame:
@@ -96,15 +137,23 @@ class Warehouse:
     """A folder of targets and other output tables.
 
     Without a path, a new folder is taken under the cluster's shared `spark.checkpoint.dir`.
+    With a `delivery`, whatever is written to a target is delivered before it is committed.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, delivery: BeforeCommit | None = None
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else fresh_path(spark, "warehouse")
+        self._delivery = delivery
 
     def target(self, model: Model) -> Target:
-        """Open the target of a model, creating it with its fixed schema unless it exists."""
-        return Target(self.spark, f"{self.path}/targets/{model.index}", model)
+        """The target that now serves a model's index: its own, or the one it was switched to."""
+        return self.open(self.resolve(model))
+
+    def open(self, model: Model) -> Target:
+        """The target of exactly this model, created with its fixed schema unless it exists."""
+        return Target(self.spark, f"{self.path}/targets/{model.index}", model, self._delivery)
 
     def table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/tables/{name}", schema, partition_by)
@@ -121,19 +170,19 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def resolve(self, alias: str) -> str:
-        """The index that readers of `alias` should open; at first, the one of that name."""
-        journal = self._alias_journal(alias)
+    def resolve(self, model: Model) -> Model:
+        """The model that an index has been switched to; at first, its own."""
+        journal = self._alias_journal(model.index)
         number = journal.last_number()
-        return journal.read(number)["index"] if number else alias
+        return Model.from_dict(journal.read(number)) if number else model
 
     def switch(self, alias: str, old: Target, new: Target) -> None:
-        """Send the readers of `alias` to `new`, provided that it holds exactly the ids of `old`."""
+        """Send readers and writers of `alias` to `new`, if it holds exactly the ids of `old`."""
         ids = old.heads().select("_id").union(new.heads().select("_id"))
         if strays := ids.groupBy("_id").count().filter("count <> 2").count():
             raise ValueError(f"{strays} ids are in only one of {old.path} and {new.path}")
         journal = self._alias_journal(alias)
-        journal.append(journal.last_number() + 1, {"index": new.model.index})
+        journal.append(journal.last_number() + 1, asdict(new.model))
 
     def _alias_journal(self, alias: str) -> Journal:
         return Journal(self.spark, f"{self.path}/aliases/{alias}")

@@ -25,14 +25,22 @@ ROOT_SCHEMAS = {
     "person": "id string, full_name string, updated_at timestamp_ntz",
 }
 
-# A change table holds later versions of whole root rows, each with the polling cycle that found it.
+LINK_SCHEMAS = {
+    "genre_filmwork": "filmwork_id string, genre_id string",
+    "person_filmwork": "filmwork_id string, person_id string, role string",
+}
+
+# A change table holds later versions of whole root rows, or links that were added or removed, each
+# with the polling cycle that found it.
 CHANGE_COLUMNS = "change_id bigint, batch_no int, committed_at timestamp_ntz"
 
 SCHEMAS = {
     **ROOT_SCHEMAS,
     **{f"{name}_changes": f"{CHANGE_COLUMNS}, {ddl}" for name, ddl in ROOT_SCHEMAS.items()},
-    "genre_filmwork": "filmwork_id string, genre_id string",
-    "person_filmwork": "filmwork_id string, person_id string, role string",
+    **LINK_SCHEMAS,
+    **{f"{t}_changes": f"{CHANGE_COLUMNS}, op string, {ddl}" for t, ddl in LINK_SCHEMAS.items()},
+    "root_deletes": "delete_id bigint, batch_no int, committed_at timestamp_ntz,"
+    " table_name string, id string",
     "packed_films": "row_id bigint, id string, imdb_rating double, genre string, title string,"
     " description string, director string, actors_names string, writers_names string,"
     " actors string, writers string",

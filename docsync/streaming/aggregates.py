@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docsync.functions.lists import item_count, join_items
-from docsync.functions.timestamps import EPOCH, micros_between, time_literal
+from docsync.functions.timestamps import EPOCH, time_literal
 from docsync.operators.analysis import Analyzer, melt_texts
 from docsync.operators.nesting import record, sorted_list
 from docsync.operators.versions import (
@@ -22,11 +22,10 @@ from docsync.operators.versions import (
 )
 from docsync.plans.films import FILM_PEOPLE, PERSON_RECORD
 from docsync.plans.spec import IndexSpec
-from docsync.session import shuffle_partitions
 from docsync.sinks.targets import Warehouse
 from docsync.sources.catalog import SCHEMAS, Catalog
 from docsync.streaming.runner import EVERY_MINUTE, Progress, Trigger, is_applied, start_loader
-from docsync.workspace import stage
+from docsync.workspace import stage, stage_measured
 
 DELAY_LIMIT = timedelta(seconds=60)
 
@@ -48,7 +47,7 @@ class NameLists:
         )
 
     def follow(self, changes: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-        return start_loader(changes, "person_changes", self.lists, self.apply, trigger)
+        return start_loader(changes, "person_changes", self.versions, self.apply, trigger)
 
     def as_text(self) -> DataFrame:
         """(film_id, role, n_credits, names), with the non-null names joined."""
@@ -60,28 +59,34 @@ class NameLists:
         )
 
     def apply(self, changes: DataFrame, progress: Progress) -> None:
-        """Take in one batch. Both steps can be repeated safely after a stop between them."""
-        catalog, key = self._catalog.refreshed(), self.lists.key
-        changed = stage(latest(changes, ["id"], VERSION_ORDER))
-        self.versions.upsert(only_newer(changed, self.versions.history(), "id", VERSION_ORDER))
-        self.versions.compact()
+        """Take in one batch. Repeated and stale changes rebuild nothing.
 
+        The versions go last, so that after a stop the same changes still count as new.
+        """
+        catalog, key = self._catalog.refreshed(), self.lists.key
+        known = self.versions.history().drop("_commit")
+        newest = latest(changes, ["id"], VERSION_ORDER)
+        fresh = stage(only_newer(newest, known, "id", VERSION_ORDER))
         affected = stage(
             FILM_PEOPLE.rows(catalog)
-            .join(changed.selectExpr("id AS child_id"), "child_id", "left_semi")
+            .join(fresh.selectExpr("id AS child_id"), "child_id", "left_semi")
             .select(*key)
             .distinct()
             .join(catalog["filmwork"], "id", "left_semi")
         )
-        people = newest_versions(catalog["person"], self.versions.read())
-        lists = (
-            FILM_PEOPLE.rows(catalog)
-            .join(affected, key, "left_semi")
-            .join(people.withColumnRenamed("id", "child_id"), "child_id")
+        credits = stage(FILM_PEOPLE.rows(catalog).join(affected, key, "left_semi"))
+        credited = credits.selectExpr("child_id AS id").distinct()
+        people = newest_versions(
+            catalog.having_keys("person", "id", credited),
+            known.unionByName(fresh).join(credited, "id", "left_semi"),
+        )
+        self.lists.upsert(
+            credits.join(people.withColumnRenamed("id", "child_id"), "child_id")
             .groupBy(*key)
             .agg(sorted_list(record(PERSON_RECORD)).alias("people"))
         )
-        self.lists.upsert(lists, progress)
+        self.lists.compact()
+        self.versions.upsert(fresh, progress)
 
 
 class TermCounts:
@@ -139,69 +144,64 @@ class TermCounts:
 class ChangeRates:
     """Per index and minute of commit: changes, ids touched, missing labels and delayed commits.
 
-    horizon:           close minutes that lie this far behind the newest, and free their state.
-                       Without it no change is dropped for being late, but the state keeps growing.
-    state_partitions:  how many state stores to keep, by default one per shuffle partition. It is
-                       fixed by the query's first run.
+    No change is dropped for being late, so every change must be remembered. They are kept as narrow
+    rows in the table `seen` rather than as query state, and a batch recounts just its own minutes.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        horizon: timedelta | None = None,
-        state_partitions: int | None = None,
-    ):
+    def __init__(self, warehouse: Warehouse):
+        self.seen = warehouse.table(
+            "seen_changes",
+            "index_name string, window_start timestamp_ntz, change_id bigint, id string,"
+            " unlabelled boolean, delayed boolean, updated_at timestamp_ntz",
+        )
         self.metrics = warehouse.keyed_table(
             "change_rates",
             "index_name string, window_start timestamp_ntz, n_changes bigint, n_ids bigint,"
             " n_unlabelled bigint, n_delayed bigint, max_updated_at timestamp_ntz",
             key=["index_name", "window_start"],
         )
-        self._horizon = horizon
-        self._state_partitions = state_partitions
 
     def follow(
         self, streams: Mapping[IndexSpec, DataFrame], trigger: Trigger = EVERY_MINUTE
     ) -> StreamingQuery:
-        """Aggregate in Spark's state store and upsert the minutes that each batch touches."""
         entries = union_all(self._entries(spec, changes) for spec, changes in streams.items())
+        return start_loader(entries, "changes", self.metrics, self.apply, trigger)
+
+    def apply(self, entries: DataFrame, progress: Progress) -> None:
+        """Take in one batch. If it comes again, its changes are seen twice and counted once."""
         minute = self.metrics.key
-        if self._horizon:
-            # A watermark needs a time with a zone.
-            instant = F.timestamp_micros(micros_between(time_literal(EPOCH), F.col("window_start")))
-            delay = f"{int(self._horizon.total_seconds())} seconds"
-            entries = entries.withColumn("instant", instant).withWatermark("instant", delay)
-            minute = [*minute, "instant"]
+        arrived = self.seen.scan(self.seen.append(entries).folders)
+        touched, span = stage_measured(
+            arrived.select(*minute).distinct(),
+            first=F.min("window_start"),
+            last=F.max("window_start"),
+        )
+        bounds = (time_literal(span[end] or EPOCH) for end in ("first", "last"))
         rates = (
-            entries.dropDuplicates([*minute, "change", "row_id"])
+            self.seen.read()
+            .filter(F.col("window_start").between(*bounds))
+            .join(touched, minute, "left_semi")
+            .distinct()
             .groupBy(*minute)
             .agg(
-                F.count("change").alias("n_changes"),
-                F.count("row_id").alias("n_ids"),
-                F.expr("count_if(change IS NOT NULL AND unlabelled) AS n_unlabelled"),
-                F.expr("count_if(change IS NOT NULL AND delayed) AS n_delayed"),
+                F.count("*").alias("n_changes"),
+                F.count_distinct("id").alias("n_ids"),
+                F.count_if("unlabelled").alias("n_unlabelled"),
+                F.count_if("delayed").alias("n_delayed"),
                 F.max("updated_at").alias("max_updated_at"),
             )
         )
-        with shuffle_partitions(rates.sparkSession, self._state_partitions):
-            return start_loader(
-                rates, "changes", self.metrics, self.metrics.upsert, trigger, output_mode="update"
-            )
+        self.metrics.upsert(rates, progress)
+        self.seen.compact()
 
     @staticmethod
     def _entries(spec: IndexSpec, changes: DataFrame) -> DataFrame:
-        """Each change twice: under its change id, and under the id of its row.
-
-        A stream cannot count distinct values, but this way one deduplication serves both counts.
-        """
         return changes.select(
             F.lit(spec.name).alias("index_name"),
             F.window("committed_at", "1 minute")["start"].alias("window_start"),
+            "change_id",
+            "id",
             F.col(spec.root_label).isNull().alias("unlabelled"),
             (F.col("committed_at") - F.col("updated_at") > DELAY_LIMIT).alias("delayed"),
             "updated_at",
-            "change_id",
-            "id",
-        ).selectExpr(
-            "* EXCEPT (change_id, id)", "stack(2, change_id, NULL, NULL, id) AS (change, row_id)"
         )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docsync.functions.timestamps import is_stamped
+from docsync.functions.timestamps import is_stamped, time_literal
+from docsync.operators.nesting import join_parts
 from docsync.operators.validation import ERRORS_TYPE
 from docsync.operators.versions import VERSION_ORDER, latest, only_newer
 from docsync.plans.feed import FeedLoader
@@ -22,33 +23,59 @@ _STORED_ORDER = ("_updated_at", "_version")
 _VERDICT_COLUMNS = ("_id", "_offset", "_errors", "_rejected")
 
 
+def _distinct_ids(changes: DataFrame) -> DataFrame:
+    return changes.select("id").distinct()
+
+
 def merge_changes(
     spec: IndexSpec, catalog: Catalog, target: Target, changes: DataFrame, progress: Progress
 ) -> None:
-    """Store each id's newest valid version unless a newer one is stored; reject invalid ones."""
-    versions = changes.filter(is_stamped())
+    """Store each id's newest valid version unless a newer one is stored; reject invalid ones.
+
+    The target is searched only from the batch's oldest time and first change id onwards.
+    """
+    spec, versions = spec.for_model(target.model), changes.filter(is_stamped())
 
     # An id may have very many versions, and building each would repeat its lists as often. Versions
     # that are sure to get the same verdict form a class, and only its newest is built.
     only_label_matters = spec.root_label and spec.mapping is identity
     verdict_class = f"{spec.root_label} IS NULL" if only_label_matters else "change_id"
     versions = versions.selectExpr("*", f"{verdict_class} AS _class")
-    delegates = stage(latest(versions, ["id", "_class"], VERSION_ORDER))
-    checked = stage(spec.build_some(catalog, delegates))
-
-    heads = checked.filter("_offset = 0")
-    newest_valid = latest(
-        heads.filter("NOT _rejected").select("_id", *_STORED_ORDER), ["_id"], _STORED_ORDER
+    newest = F.max_by(F.struct(*versions.columns), F.struct(*VERSION_ORDER))
+    delegates, span = stage_measured(
+        versions.groupBy("id", "_class")
+        .agg(newest.alias("newest"), F.min("change_id").alias("first_change"))
+        .select("newest.*", "first_change"),
+        oldest=F.min("updated_at"),
+        first=F.min("first_change"),
     )
-    winners = only_newer(newest_valid, target.versions(), "_id", _STORED_ORDER)
-    verdicts = heads.filter("_rejected").select("id", "_class", *_VERDICT_COLUMNS)
+    if not span["rows"]:
+        target.append(versions.select("id"), progress)
+        return
+    stored = target.versions().filter(F.col("_updated_at") >= time_literal(span["oldest"]))
+
+    if only_label_matters:
+        # A labelled version behind a stored one can neither win nor fail, so it is not built.
+        rivals = stored.selectExpr("id", "_updated_at AS updated_at", "_version AS change_id")
+        if target.last_commit():
+            fresh = only_newer(delegates.filter("NOT _class"), rivals, "id", VERSION_ORDER)
+            delegates = stage(fresh.union(delegates.filter("_class")))
+        checked = stage(spec.build_some(catalog, delegates))
+        documents = checked.filter("NOT _rejected")
+    else:
+        checked = stage(spec.build(spec.narrow(catalog, _distinct_ids(delegates)), delegates))
+        candidates = checked.filter("NOT _rejected").select("_id", *_STORED_ORDER)
+        newest_valid = latest(candidates, ["_id"], _STORED_ORDER)
+        winners = only_newer(newest_valid, stored, "_id", _STORED_ORDER)
+        documents = checked.join(winners, "_version", "left_semi")
+
+    verdicts = checked.filter("_rejected AND _offset = 0").select("id", "_class", *_VERDICT_COLUMNS)
     rejects = (
         versions.selectExpr("id", "_class", *origin_columns(versions))
-        .distinct()
         .join(verdicts, ["id", "_class"])
-        .join(target.rejects(), "_version", "left_anti")
+        .join(target.rejects().filter(F.col("_version") >= span["first"]), "_version", "left_anti")
+        .distinct()
     )
-    documents = checked.join(winners, "_version", "left_semi")
     target.upsert(documents.unionByName(rejects, allowMissingColumns=True), progress)
 
 
@@ -100,7 +127,8 @@ def export_changes(
         )
         exported = log.read().filter(F.col("change_id").between(span["low"], span["high"]))
         fresh = arrived.join(exported, "change_id", "left_anti")
-        actions = spec.build(spec.narrow(catalog.refreshed(), arrived), fresh).selectExpr(
+        built = spec.build(spec.narrow(catalog.refreshed(), _distinct_ids(arrived)), fresh)
+        actions = join_parts(built, spec.model).selectExpr(
             "_version AS change_id",
             "_updated_at AS updated_at",
             f"IF(_rejected, NULL, {action_sql('index', spec.model)}) AS action_line",

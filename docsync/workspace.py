@@ -7,6 +7,7 @@ true size, so that small ones are broadcast and large ones are not.
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
@@ -28,6 +29,7 @@ _PARQUET_OPTIONS = {
     # A row can hold megabytes; by default the writer buffers a hundred before it checks sizes.
     "parquet.page.size.row.check.min": "10",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = Lock()
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
@@ -39,7 +41,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without one."""
+    """The folder that every executor can reach. Only a local session may go without one.
+
+    It then gets a temporary folder, which is removed when the process ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -48,7 +53,9 @@ def shared_folder(spark: SparkSession) -> str:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="docsync-"))
+            own = tempfile.TemporaryDirectory(prefix="docsync-", ignore_cleanup_errors=True)
+            atexit.register(own.cleanup)
+            context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
@@ -110,8 +117,7 @@ def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
     staged go once the outcome is. The disk then holds the largest step rather than their sum.
     """
     enclosing = _staged_in_scope.get()
-    eager_cleanup = setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
-    with eager_cleanup, scratch_scope(spark):
+    with setting(spark, _SHUFFLE_CLEANUP, "true"), scratch_scope(spark):
         outcome = build()
         _staged_in_scope.set(enclosing)
         return stage(outcome)

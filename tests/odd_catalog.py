@@ -148,6 +148,38 @@ TABLES = {
         (4, 5, at(180), "p5", None, at(8)),
         (5, 5, at(180), "p7", "Unstamped", None),
     ],
+    "root_deletes": [
+        (1, 1, at(60), "filmwork", "f4"),
+        (1, 1, at(60), "filmwork", "f4"),
+        (2, 2, at(241.5), "filmwork", "f5"),
+        (3, 2, at(1), "person", "p6"),
+        (4, 3, at(100), "person", "p5"),
+        (5, 4, at(200), "genre", "g2"),
+        (6, 4, at(1), "genre", "g2"),
+        (7, 5, at(200), "Filmwork", "f1"),
+        (8, 5, at(200), "person", "f2"),
+        (9, 6, at(200), None, "f2"),
+        (10, 6, at(200), "genre", None),
+    ],
+    "genre_filmwork_changes": [
+        (1, 1, at(60), "remove", "f2", "g1"),
+        (2, 1, at(60), "add", "f3", "g3"),
+        (2, 1, at(60), "add", "f3", "g3"),
+        (3, 2, at(60), "add", "f1", "g1"),
+        (5, 2, at(120), "add", "f6", "g1"),
+        (4, 5, at(120), "remove", "f6", "g1"),
+        (6, 5, at(180), "REMOVE", "f6", "g1"),
+        (7, 6, at(180), None, "f7", "g1"),
+        (8, 6, at(180), "add", None, "g3"),
+    ],
+    "person_filmwork_changes": [
+        (1, 1, at(60), "remove", "f5", "p5", None),
+        (2, 1, at(90), "add", "f8", "p4", "actor"),
+        (3, 4, at(60), "remove", "f8", "p4", "actor"),
+        (4, 4, at(60), "remove", "f1", "p1", "actor"),
+        (5, 6, at(60), "add", "f7", "p3", None),
+        (6, 6, at(60), "remove", "f7", "p1", "writer"),
+    ],
     "packed_films": [
         (1, "a", 1.0, "X||Y ", "Old", None, "D1|D2", "A, Jr.|B", None, "1,A, Jr.|2,B", ""),
         (2, "a", 2.0, "", "New", None, None, "A, Jr.|", "W", "1,A, Jr.|2,", ",W"),

@@ -12,16 +12,39 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from docsync import Backoff, Delivery, HttpSender
-from docsync.jobs import export
-from docsync.plans.films import GENRES, MOVIE_MODEL
+from docsync import (
+    Backoff,
+    Cursor,
+    Delivery,
+    HttpSender,
+    IndexSync,
+    ParentsAndRecords,
+    Warehouse,
+    WholeDocuments,
+)
+from docsync.jobs import export, maintenance, streams
+from docsync.jobs.documents import rebuild
+from docsync.plans.films import GENRES, MOVIE_MODEL, MOVIES
 from docsync.session import small_frame
+from docsync.sinks.bulk import source_sql
 from docsync.sinks.delivery import index_definition
-from docsync.sinks.senders import BulkRequest, FolderSender, Refused, ReluctantSender, pack_requests
+from docsync.sinks.recording import Recording
+from docsync.sinks.senders import (
+    Action,
+    BulkRequest,
+    FolderSender,
+    Refusal,
+    Refused,
+    arrow_uri,
+    pack_requests,
+    reluctant_sender,
+    settle,
+)
 from docsync.sinks.targets import deletions
 from tests.support import assert_same_rows, defined_rows, rows_of
 
 AT_ONCE = Backoff(first_wait=0, attempts=2)
+ACTION_FILMS = ["", "f1", "f2", "f4", "f6", "f7", "f8", "f9"]
 
 
 def lines_in(folder, pattern):
@@ -68,55 +91,131 @@ def test_the_drill_delivers_exactly_the_final_documents(spark, source_dir):
 
 @pytest.fixture
 def actions(spark):
-    rows = [("ab"[n % 2], json.dumps(n)) for n in range(2400)]
-    return small_frame(spark, rows, "index_name string, lines string").coalesce(2)
+    rows = [("ab"[n % 2], str(n), json.dumps(n)) for n in range(2400)]
+    return small_frame(spark, rows, "index_name string, id string, lines string").coalesce(2)
 
 
 def test_refused_requests_are_sent_again_and_a_repeat_changes_nothing(actions, tmp_path):
     folder = tmp_path / "with space"
-    delivery = Delivery(ReluctantSender(FolderSender(f"file:{folder}")), AT_ONCE)
+    delivery = Delivery(FolderSender(f"file:{folder}", reluctant_sender), AT_ONCE)
     for _ in range(2):
-        assert delivery.send(actions) == {"a": 1200, "b": 1200}
-        requests = lines_in(folder, "*.ndjson")
+        assert delivery.send(actions).acknowledged() == {"a": 1200, "b": 1200}
+        requests = lines_in(folder, "*/*.ndjson")
         assert max(map(len, requests)) == 500
         assert sorted(n for request in requests for n in request) == list(range(2400))
 
 
 def test_a_request_that_stays_refused_fails_the_run(actions, tmp_path):
-    sender = ReluctantSender(FolderSender(tmp_path.as_uri()))
+    sender = FolderSender(tmp_path.as_uri(), reluctant_sender)
     with pytest.raises(PythonException, match="Refused"):
         Delivery(sender, Backoff(attempts=1)).send(actions)
 
 
-def test_parts_are_delivered_apart_and_deleted_when_the_list_shrinks(odd, warehouse, tmp_path):
-    spec = replace(GENRES, query=partial(GENRES.query, part_records=3))
-    target, action = warehouse.target(spec.model), odd["genre"].filter("id = 'g1'")
+@pytest.mark.parametrize("part_records", [3, 30_000])
+@pytest.mark.parametrize("layout", [WholeDocuments, ParentsAndRecords])
+def test_the_server_sees_no_parts_as_a_list_shrinks(spark, odd, tmp_path, layout, part_records):
+    spec = replace(GENRES, query=partial(GENRES.query, part_records=part_records))
+    delivery = Delivery(FolderSender(tmp_path.as_uri()), layout=layout())
+    target, server = Warehouse(spark, delivery=delivery).target(spec.model), {}
+
+    def after(rows):
+        for lines in map(iter, lines_in(tmp_path, f"*/{target.upsert(rows).number}-*")):
+            for ((verb, address),) in map(dict.items, lines):
+                server[tuple(address.values())] = next(lines) if verb == "index" else None
+        return {key: source for key, source in server.items() if source}
+
+    def expected(film_ids):
+        films = {row[0]: row for row in rows_of(odd["filmwork"], "id", "title", "rating")}
+        records = [dict(zip(("id", "title", "imdb_rating"), films[film])) for film in film_ids]
+        parent = {"id": "g1", "name": "Action", "description": "Wars and roads"}
+        if layout is WholeDocuments:
+            return {("genre", "g1"): parent | {"film_ids": records}}
+        return {("genre", "g1"): parent} | {
+            ("genre_film_ids", f"g1#{n}"): {"id": f"g1#{n}", "parent_id": "g1", "position": n}
+            | {f"record_{name}": value for name, value in record.items()}
+            for n, record in enumerate(records)
+        }
+
+    action = odd["genre"].filter("id = 'g1'")
+    fewer = odd.with_tables(filmwork=odd["filmwork"].filter("id < 'f6'"))
+    assert after(spec.build(odd, action)) == expected(ACTION_FILMS)
+    assert after(spec.build(fewer, action)) == expected(ACTION_FILMS[:4])
+    assert after(deletions(action)) == {}
 
-    def deliver(rows, folder):
-        batch = target.write(rows)
-        Delivery(FolderSender(folder.as_uri())).send_batch(target, batch)
-        target.commit(batch)
-        lines = [line for request in lines_in(folder, "*.ndjson") for line in request]
-        verbs = {"index", "delete"}
-        return sorted((verb, line[verb]["_id"]) for line in lines for verb in verbs & set(line))
 
-    first = deliver(spec.build(odd, action), tmp_path / "1")
-    assert first == [("index", "g1"), ("index", "g1#3"), ("index", "g1#6")]
-    fewer = odd.with_tables(filmwork=odd["filmwork"].filter("id < 'f6'"))
-    shrunk = deliver(spec.build(fewer, action), tmp_path / "2")
-    assert shrunk == [("delete", "g1#6"), ("index", "g1"), ("index", "g1#3")]
-    deleted = deliver(deletions(action), tmp_path / "3")
-    assert deleted == [("delete", "g1"), ("delete", "g1#3"), ("delete", "g1#6")]
+def refusing(document_id, status):
+    """A sender that fails the action on one id with this status, and acknowledges the others."""
+
+    def sender(request):
+        ids = [action.id for action in request.actions]
+        return [Refusal(ids.index(document_id), status, "no")] if document_id in ids else []
+
+    return sender
+
+
+def test_a_document_refused_for_good_is_rejected_and_an_outage_holds_the_cursor(odd, warehouse):
+    stalled = IndexSync(MOVIES, warehouse, before_commit=Delivery(refusing("f2", 503), AT_ONCE))
+    with pytest.raises(Exception, match="put off"):
+        stalled.run(odd)
+    assert stalled.cursor() == Cursor()
+
+    sync = IndexSync(MOVIES, warehouse, before_commit=Delivery(refusing("f2", 400), AT_ONCE))
+    assert sync.run(odd).loaded == 4 and sync.cursor().last_id == "f9"
+    assert sorted(rows_of(sync.target.documents(), "id")) == [("",), ("f1",), ("f4",), ("f8",)]
+    refused = sync.target.rejects().filter("id = 'f2'")
+    assert rows_of(refused, "inline(_errors)") == [("$", "no", 1)]
+    assert sync.target.unused_folders() == []
+
+
+def test_only_actions_that_were_put_off_are_sent_again():
+    actions, seen = [Action("movies", name, b"") for name in "abc"], []
+
+    def sender(request):
+        seen.append([action.id for action in request.actions])
+        return [Refusal(0, 400, "bad"), Refusal(2, 429, "busy")] if request.attempt == 1 else None
+
+    assert settle(BulkRequest(actions), sender, AT_ONCE) == [(actions[0], "bad")]
+    assert seen == [["a", "b", "c"], ["c"]]
 
 
-@given(st.lists(st.tuples(st.sampled_from("ab"), st.binary(min_size=1, max_size=12))))
+def test_a_callers_sender_decides_what_counts_as_delivered(spark, odd_dir):
+    delivered = export.bulk_delivery(spark, odd_dir, sender=refusing("f1", 400), backoff=AT_ONCE)
+    stored = [row[:2] for row in defined_rows(odd_dir, "upsert_documents")]
+    assert_same_rows([*rows_of(delivered, "index_name", "id"), ("movies", "f1")], stored)
+
+
+def test_streams_repairs_and_rebuilds_keep_the_server_equal_to_the_targets(
+    spark, odd, odd_dir, warehouse
+):
+    recording = Recording(spark, warehouse.path)
+
+    def assert_in_step(model):
+        sides = recording.documents(model), warehouse.target(model).documents()
+        assert_same_rows(*(rows_of(side, source_sql(model)) for side in sides))
+
+    jobs = streams.stream_sync_movies, maintenance.propagate_renames, maintenance.repair_target
+    for job in jobs:
+        job(spark, odd_dir, warehouse.path, delivery=recording.delivery())
+        assert_in_step(MOVIE_MODEL)
+    assert ("n1", "delete") in rows_of(recording.last_actions(MOVIE_MODEL), "_id", "action")
+
+    fewer = odd.with_tables(filmwork=odd["filmwork"].filter("id < 'f4'"))
+    rebuild(MOVIES, fewer, Warehouse(spark, warehouse.path, recording.delivery()))
+    assert_in_step(MOVIE_MODEL)
+
+
+def test_object_store_locations_are_spelled_for_arrow():
+    assert arrow_uri("s3a://bucket/a b") == "s3://bucket/a%20b"
+
+
+@given(st.lists(st.builds(Action, st.sampled_from("ab"), lines=st.binary(min_size=1, max_size=12))))
 def test_requests_keep_every_action_in_order_within_the_limits(actions):
-    requests = list(pack_requests(actions, max_actions=3, max_bytes=10))
+    requests = list(map(BulkRequest, pack_requests(actions, max_actions=3, max_bytes=10)))
     for index in "ab":
-        sent = [action for name, group in requests if name == index for action in group]
-        assert sent == [action for name, action in actions if name == index]
-    for _, group in requests:
-        assert len(group) == 1 or (len(group) <= 3 and sum(map(len, group)) <= 10)
+        sent = [action for r in requests if r.index_name == index for action in r.actions]
+        assert sent == [action for action in actions if action.index_name == index]
+    for request in requests:
+        assert len(request.actions) == 1 or (len(request.actions) <= 3 and len(request.body) <= 10)
 
 
 def test_waits_double_from_one_to_ten_seconds():
@@ -138,14 +237,17 @@ def server_that_answers(answer, status=200):
 
 
 def test_a_bulk_request_counts_only_if_every_action_succeeded():
-    request = BulkRequest("movies", b"{}\n{}\n", 1)
+    request = BulkRequest([Action("movies", "f1", b"{}\n{}\n")])
     sender, sent = server_that_answers({"items": [{"index": {"status": 201}}]})
-    sender(request)
+    assert settle(request, sender, AT_ONCE) == []
     assert (sent[0].full_url, sent[0].data) == ("http://search.invalid/_bulk", request.body)
 
     sender, _ = server_that_answers({"items": [{"index": {"status": 429, "error": "busy"}}]})
     with pytest.raises(Refused, match="busy"):
-        sender(request)
+        settle(request, sender, AT_ONCE)
+
+    too_large, _ = server_that_answers({}, status=413)
+    assert [action.id for action, _ in settle(request, too_large, AT_ONCE)] == ["f1"]
 
 
 def test_creating_an_index_tolerates_only_that_it_exists():

@@ -1,7 +1,6 @@
 """Streams end in the same state whatever the order, the batches, the repeats and the restarts."""
 
 from dataclasses import replace
-from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -13,8 +12,9 @@ from docsync.jobs.custom import tidy_texts
 from docsync.jobs.views import movie_rows
 from docsync.operators.analysis import Analyzer
 from docsync.plans.films import MODELS, MOVIE_MODEL, MOVIES
-from docsync.session import small_frame
+from docsync.session import setting, small_frame
 from docsync.sources.catalog import SCHEMAS
+from docsync.streaming import documents
 from docsync.streaming.aggregates import ChangeRates, NameLists, TermCounts
 from docsync.streaming.documents import (
     action_log,
@@ -27,7 +27,7 @@ from docsync.streaming.replay import landing_stream
 from docsync.streaming.runner import UNTIL_CAUGHT_UP
 from tests import odd_catalog
 from tests.odd_catalog import TABLES, at
-from tests.support import assert_same_rows, defined_rows, rows_of
+from tests.support import assert_same_rows, defined_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -121,16 +121,18 @@ def test_change_rates_count_each_change_once(odd_dir, warehouse, deliver_badly):
     assert_same_rows(rates.metrics.read(), expected)
 
 
-def test_a_horizon_closes_only_the_minutes_behind_it(warehouse, deliver):
-    rates = ChangeRates(warehouse, horizon=timedelta(minutes=5), state_partitions=1)
+def test_late_changes_count_and_the_query_keeps_no_state(warehouse, deliver):
+    rates = ChangeRates(warehouse)
 
     def commit_at(*minutes):
         changes = [(n, 1, at(60 * n), "f1", "T", None, None, None) for n in minutes]
         deliver(MOVIES.changes, lambda s, trigger: rates.follow({MOVIES: s}, trigger), changes)
 
     commit_at(20)
-    commit_at(2, 18)
-    assert_same_rows(rates.metrics.read().select("window_start"), [(at(60 * 18),), (at(60 * 20),)])
+    commit_at(2, 18, 20)
+    counts = rates.metrics.read().select("window_start", "n_changes")
+    assert_same_rows(counts, [(at(60 * minute), 1) for minute in (2, 18, 20)])
+    assert not list(Path(warehouse.path).rglob("state"))
 
 
 def test_term_counts_survive_a_stop_between_their_two_commits(spark, warehouse, monkeypatch):
@@ -149,3 +151,37 @@ def test_term_counts_survive_a_stop_between_their_two_commits(spark, warehouse,
     terms.apply(version(2, "war wars"), {"stream": 1})
     terms.apply(version(0, "too old"), {"stream": 2})
     assert rows_of(terms.counts.read()) == [("title", "war", 1, 2)]
+
+
+def test_stale_versions_are_not_nested_and_lookups_are_bounded(spark, odd, warehouse, monkeypatch):
+    target, nested, plans = warehouse.target(MOVIE_MODEL), [], []
+
+    def query(films, catalog):
+        nested.extend(rows_of(films, "change_id"))
+        return MOVIES.query(films, catalog)
+
+    def merge(*changes):
+        rows = [(n, 1, at(9), film, title, None, 1.0, at(n)) for n, film, title in changes]
+        batch = small_frame(spark, rows, SCHEMAS[MOVIES.changes])
+        merge_changes(replace(MOVIES, query=query), odd, target, batch, progress={})
+
+    def watched(write):
+        return lambda rows, *rest: plans.append(physical_plan(rows)) or write(rows, *rest)
+
+    merge((5, "f1", "Stored"), (6, "f2", None))
+    monkeypatch.setattr(documents, "stage", watched(documents.stage))
+    monkeypatch.setattr(target, "upsert", watched(target.upsert))
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        merge((2, "f1", None), (3, "f1", "Stale"), (4, "f2", "Fresh"))
+
+    assert sorted(nested) == [(2,), (4,), (5,), (6,)]
+    assert sorted(rows_of(target.rejects(), "_version")) == [(2,), (6,)]
+    for bound in ("GreaterThanOrEqual(_updated_at,2022", "GreaterThanOrEqual(_version,2)"):
+        assert bound in "".join(plans)
+
+
+def test_repeated_person_changes_rebuild_no_name_list(odd, warehouse):
+    names = NameLists(odd, warehouse)
+    for number in range(2):
+        names.apply(odd["person_changes"], {"stream": number})
+    assert [bool(commit.counts["rows"]) for commit in names.lists.commits()] == [True, False]

@@ -171,11 +171,30 @@ def test_after_a_repair_only_invalid_rows_still_disagree(spark, odd_dir, warehou
 
 def test_readers_switch_only_to_a_complete_target(spark, odd, odd_dir, warehouse):
     maintenance.reindex_movies(spark, odd_dir, warehouse.path)
-    old, new = warehouse.target(MOVIE_MODEL), warehouse.target(maintenance.WIDE_MOVIE_MODEL)
-    assert warehouse.resolve("movies") == "movies_v2"
+    old, new = warehouse.open(MOVIE_MODEL), warehouse.target(MOVIE_MODEL)
+    assert (old.model, new.model) == (MOVIE_MODEL, maintenance.WIDE_MOVIE_MODEL)
     assert ids(old.documents()) == ids(new.documents())
 
     other = Warehouse(spark)
     with pytest.raises(ValueError, match="only one of"):
         other.switch("movies", old, other.target(maintenance.WIDE_MOVIE_MODEL))
-    assert other.resolve("movies") == "movies"
+    assert other.resolve(MOVIE_MODEL) == MOVIE_MODEL
+
+
+def test_a_running_sync_follows_a_migration_from_the_same_cursor(spark, odd, odd_dir, warehouse):
+    sync = IndexSync(MOVIES, warehouse)
+    cursor = sync.run(odd).cursor
+    maintenance.reindex_movies(spark, odd_dir, warehouse.path)
+    assert sync.cursor() == cursor
+
+    sync.run_cycle(odd, 1)
+    old, new = warehouse.open(MOVIE_MODEL), Warehouse(spark, warehouse.path).target(MOVIE_MODEL)
+    edited = rows_of(new.documents().filter("id = 'f1'"), "title", "directors.id")
+    assert edited == [("STAR WARS II", ["p1", "p3"])]
+    assert rows_of(old.documents().filter("id = 'f1'"), "title") == [("Star Wars",)]
+
+
+def test_a_repeated_backfill_stores_each_reject_once(spark, odd_dir, warehouse):
+    for _ in range(2):
+        maintenance.backfill_time_range(spark, odd_dir, warehouse.path)
+    assert ids(warehouse.target(MOVIE_MODEL).rejects()) == ["f3", "f5", "f9"]
