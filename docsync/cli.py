@@ -12,19 +12,22 @@ from collections.abc import Sequence
 from datetime import timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from docsync.jobs.documents import loaded_target
 from docsync.jobs.registry import all_jobs
 from docsync.operators.cursor import Cursor, saved_cursors
 from docsync.plans.films import MODELS, SPECS
 from docsync.plans.service import POLL_INTERVAL, SyncService
 from docsync.session import build_session, small_frame
 from docsync.sinks.delivery import Delivery, index_definition
+from docsync.sinks.layouts import ParentsAndRecords, WholeDocuments
 from docsync.sinks.senders import HttpSender
 from docsync.sinks.targets import Warehouse
 from docsync.sources.catalog import SCHEMAS, Catalog, ParquetCatalog
 from docsync.sources.jdbc import JdbcCatalog
 from docsync.streaming.documents import follow_changes
+from docsync.streaming.mirror import CatalogMirror
 from docsync.streaming.replay import landing_stream
 from docsync.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP
 
@@ -32,6 +35,8 @@ from docsync.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP
 DATABASE_SECRETS = {"user": "DOCSYNC_DB_USER", "password": "DOCSYNC_DB_PASSWORD"}
 SEARCH_SECRETS = {"Authorization": "DOCSYNC_SEARCH_AUTHORIZATION"}
 
+LAYOUTS = {"whole": WholeDocuments(), "records": ParentsAndRecords()}
+
 
 def _secrets(variables: dict[str, str]) -> dict[str, str]:
     return {key: os.environ[name] for key, name in variables.items() if name in os.environ}
@@ -74,16 +79,30 @@ def _run_job(args: argparse.Namespace) -> int:
     return 0
 
 
+def _delivery(args: argparse.Namespace) -> Delivery | None:
+    if not args.search_url:
+        return None
+    server = HttpSender(args.search_url, _secrets(SEARCH_SECRETS))
+    return Delivery(server, create_index=server.create_index, layout=LAYOUTS[args.layout])
+
+
+def _page_sizes(text: str) -> int | dict[str, int]:
+    """One number, or a list such as `movies=500,person=2000`."""
+    if "=" not in text:
+        return int(text)
+    sizes = {name: int(size) for name, size in (item.split("=") for item in text.split(","))}
+    if unknown := sizes.keys() - {spec.name for spec in SPECS}:
+        raise argparse.ArgumentTypeError(f"no such index: {', '.join(sorted(unknown))}")
+    return sizes
+
+
 def _sync(args: argparse.Namespace) -> int:
-    spark, delivery = build_session(), None
-    if args.search_url:
-        server = HttpSender(args.search_url, _secrets(SEARCH_SECRETS))
-        delivery = Delivery(server, create_index=server.create_index)
+    spark = build_session()
     service = SyncService(
         SPECS,
         _catalog(spark, args),
         Warehouse(spark, args.warehouse),
-        delivery,
+        _delivery(args),
         starts=_first_cursors(spark, args.state_file),
         lookback=timedelta(minutes=args.lookback_minutes) or None,
         page_size=args.page_size,
@@ -98,12 +117,19 @@ def _sync(args: argparse.Namespace) -> int:
 
 def _stream(args: argparse.Namespace) -> int:
     spark = build_session()
-    catalog, warehouse = _catalog(spark, args), Warehouse(spark, args.warehouse)
+    catalog, warehouse = _catalog(spark, args), Warehouse(spark, args.warehouse, _delivery(args))
     trigger = UNTIL_CAUGHT_UP if args.once else EVERY_MINUTE
-    queries = []
-    for spec in SPECS:
-        changes = landing_stream(spark, spec.changes, f"{args.landing_dir}/{spec.changes}")
-        queries.append(follow_changes(changes, spec, catalog, warehouse, trigger))
+
+    def landed(table: str) -> DataFrame:
+        return landing_stream(spark, table, f"{args.landing_dir}/{table}")
+
+    if args.mirror:
+        for spec in SPECS:
+            loaded_target(spec, catalog, warehouse)
+        mirror = CatalogMirror(SPECS, catalog, warehouse)
+        queries = [mirror.follow({table: landed(table) for table in mirror.streams}, trigger)]
+    else:
+        queries = [follow_changes(landed(s.changes), s, catalog, warehouse, trigger) for s in SPECS]
     if args.once:
         for query in queries:
             query.awaitTermination()
@@ -123,17 +149,19 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--db-schema", help="schema of the tables in the database")
     loading.add_argument("--warehouse", required=True, help="folder for targets and cursors")
     loading.add_argument("--once", action="store_true", help="catch up, then exit")
+    loading.add_argument("--search-url", help="search server to deliver the documents to")
+    loading.add_argument("--layout", choices=LAYOUTS, default="whole", help="how lists are sent")
 
     sync = commands.add_parser("sync", parents=[loading], help="poll the source by cursor")
-    sync.add_argument("--search-url", help="search server to deliver the documents to")
     sync.add_argument("--interval-seconds", type=float, default=POLL_INTERVAL.total_seconds())
     sync.add_argument("--lookback-minutes", type=float, default=0, help="overlap for late commits")
-    sync.add_argument("--page-size", type=int, help="commit a backlog in pages of this many rows")
+    sync.add_argument("--page-size", type=_page_sizes, help="rows per commit: N, or index=N,...")
     sync.add_argument("--state-file", type=Path, help="JSON object of cursor keys and start times")
     sync.set_defaults(handler=_sync)
 
     stream = commands.add_parser("stream", parents=[loading], help="follow landed change files")
     stream.add_argument("--landing-dir", required=True, help="holds a folder per change table")
+    stream.add_argument("--mirror", action="store_true", help="also follow deletes and links")
     stream.set_defaults(handler=_stream)
 
     run = commands.add_parser("run", help="run one job")
