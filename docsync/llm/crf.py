@@ -27,7 +27,7 @@ class ChainCrf:
     def decode(
         self, features: np.ndarray, offsets: np.ndarray, hints: np.ndarray | float = 0.0
     ) -> np.ndarray:
-        """The best labels by Viterbi decoding. `hints` add to the scores of label 1; 0 wins ties."""
+        """The best labels by Viterbi. `hints` add to the scores of label 1; 0 wins ties."""
         emissions = (features @ self.weights + hints).tolist()
         (stay_0, enter_1), (enter_0, stay_1) = self.transitions.tolist()
         labels = [False] * len(emissions)
@@ -36,7 +36,8 @@ class ChainCrf:
                 continue
             best_0, best_1, came_from = 0.0, emissions[start], []
             for emission in emissions[start + 1 : end]:
-                to_0, to_1 = (best_0 + stay_0, best_1 + enter_0), (best_0 + enter_1, best_1 + stay_1)
+                to_0 = best_0 + stay_0, best_1 + enter_0
+                to_1 = best_0 + enter_1, best_1 + stay_1
                 came_from.append((to_0[1] > to_0[0], to_1[1] > to_1[0]))
                 best_0, best_1 = max(to_0), max(to_1) + emission
             labels[end - 1] = best_1 > best_0

@@ -215,6 +215,8 @@ def restore_texts(docs: DataFrame, model: CharacterModel, text_col: str = "text"
 
     A null text counts as empty.
     """
-    return add_columns(
-        docs, text_col, lambda texts: {"restored_text": model.restore(texts)}, "restored_text string"
-    )
+
+    def restore(texts: pa.Array) -> Columns:
+        return {"restored_text": model.restore(texts)}
+
+    return add_columns(docs, text_col, restore, "restored_text string")

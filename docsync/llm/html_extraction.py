@@ -120,7 +120,7 @@ class DensityTree:
         return shown, declared, in_link
 
     def _best_below(self) -> list[int]:
-        """For each node, the container with the greatest sum in its subtree; the outer wins ties."""
+        """For each node, the container with the greatest sum below it; the outer wins ties."""
         merit = [
             total * (DECLARED_BONUS if declared else 1) * (has_blocks and node.tag in _CONTAINERS)
             for node, total, declared, has_blocks in zip(

@@ -119,7 +119,8 @@ class _Routing:
         data_counts, data_radii = _summaries(data, len(pivots))
 
         innermost = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
-        core = data.select("cell", "distance", innermost.alias("nth")).filter(f"nth <= {neighbours}")
+        core = data.select("cell", "distance", innermost.alias("nth"))
+        core = core.filter(f"nth <= {neighbours}")
         cells, distances, _ = map(np.array, zip(*core.collect(), strict=True))
         # By the triangle inequality, every query of a cell has enough neighbours within its reach.
         via_pivots = np.sort(self._gaps[:, cells] + distances, axis=1)
@@ -243,7 +244,7 @@ def top_inner_products(
         stored = stage(map_batches(stored, partial(_assign, sphere, pivots, False), assigned))
         routing = _Routing(sphere, pivots, asking, stored, k + skip_own_id, tile_shape)
         asking = map_batches(asking, routing.send_queries, f"group long, slices long, {vector}")
-        asking = asking.selectExpr("group", "explode(sequence(0, slices - 1)) slice", "id", "vector")
+        asking = asking.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
         stored = map_batches(stored, routing.send_data, f"group long, slice long, {vector}")
 
         def solve(tile_queries: pa.Table, tile_data: pa.Table) -> pa.Table:

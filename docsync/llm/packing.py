@@ -71,10 +71,9 @@ class PackingPlan:
             for partner in large:
                 if not self._left[length]:
                     break
-                if length + partner <= self._capacity:
-                    pairs = min(self._left[length], self._left[partner]) // (1 + (partner == length))
-                    if pairs:
-                        self._keep(self._put(self._put(self._open(pairs), length), partner))
+                pairs = min(self._left[length], self._left[partner]) // (1 + (partner == length))
+                if pairs and length + partner <= self._capacity:
+                    self._keep(self._put(self._put(self._open(pairs), length), partner))
             if self._left[length]:
                 self._keep(self._put(self._open(self._left[length]), length))
 

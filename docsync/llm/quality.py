@@ -110,7 +110,8 @@ class _Lines:
         words, count = self._words, self.n_words
 
         def share(pattern: str) -> np.ndarray:
-            return self._sum(words.each(pc.match_substring_regex(words.vocabulary, pattern))) / count
+            matches = pc.match_substring_regex(words.vocabulary, pattern)
+            return self._sum(words.each(matches)) / count
 
         stutters = np.diff(words.codes, prepend=-1) == 0
         stutters[self._bounds[:-1]] = False

@@ -25,7 +25,7 @@ def brute_force(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(found[n : n + 5]) for n in range(len(found) - 4)]
     times = Counter(windows)
-    repeats = len({n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(5)})
+    repeats = len({n + k for n, run in enumerate(windows) if times[run] > 1 for k in range(5)})
     return (
         len(found),
         sum(map(len, found)),
