@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from docsync.llm.batches import Columns, add_columns, chunks, map_batches, whole_text
 from docsync.llm.words import among, between, runs, terminated
 
-# The letters that digits and signs stand for in leetspeak; an asterisk masks a vowel.
+# The letters that digits and signs stand for in leetspeak; an asterisk masks a vowel or nothing.
 GLYPHS = {
     "0": "o",
     "1": "il",
@@ -38,13 +38,14 @@ GLYPHS = {
     "!": "i",
     "|": "il",
     "+": "t",
-    "*": "aeiou",
+    "*": (*"aeiou", ""),
 }
 SPACERS = " ._-"
 
 # The channel: negative log probabilities of what a writer does to a character.
 SUBSTITUTION_COST = 1.5
 LITERAL_COST = 6.0
+DOUBLING_COST = 6.0
 DROPPED_SPACER_COST = 0.3
 KEPT_SPACER_COST = 1.5
 
@@ -54,6 +55,7 @@ ORDER = 4
 
 _CONTEXTS = SYMBOLS ** (ORDER - 1)
 _REMEMBERED_SPANS = 50_000
+_SURPRISING_COST = 7.0
 
 Slot = tuple[tuple[str, float], ...]
 
@@ -70,19 +72,28 @@ def _symbols(text: str) -> tuple[int, ...]:
     )
 
 
+def _byte_symbols(data: np.ndarray) -> np.ndarray:
+    folded = data | np.uint8(0x20)
+    symbols = between(folded, ord("a"), ord("z")) * (folded - np.uint8(ord("a") - 1))
+    symbols[data >= 0x80] = OTHER_LETTER
+    return symbols
+
+
+def _ngrams(history: list[np.ndarray]) -> np.ndarray:
+    """The numbers of n-grams, from their symbols last to first. A boundary hides what precedes."""
+    ngrams, in_word = history[0].astype(np.int32), True
+    for place, symbols in enumerate(history[1:], start=1):
+        in_word = in_word & (symbols != BOUNDARY)
+        ngrams += (symbols * in_word).astype(np.int32) * SYMBOLS**place
+    return ngrams
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
     for docs in chunks(batches, "text"):
         data = terminated(docs["text"])[0]
-        data = data[~between(data, 0x80, 0xBF)]
-        folded = data | np.uint8(0x20)
-        history = between(folded, ord("a"), ord("z")) * (folded - np.uint8(ord("a") - 1))
-        history[data >= 0x80] = OTHER_LETTER
-        ngrams, in_word = history.astype(np.int32), True
-        for place in range(1, ORDER):
-            history = np.roll(history, 1)
-            in_word = in_word & (history != BOUNDARY)
-            ngrams += (history * in_word).astype(np.int32) * SYMBOLS**place
+        symbols = _byte_symbols(data[~between(data, 0x80, 0xBF)])
+        ngrams = _ngrams([np.roll(symbols, place) for place in range(ORDER)])
         counts += np.bincount(ngrams, minlength=len(counts))
     seen = np.flatnonzero(counts[1:]) + 1
     yield {"ngram": seen, "count": counts[seen]}
@@ -97,19 +108,26 @@ def lattice(span: str) -> list[Slot]:
         if char in SPACERS:
             slots.append((("", DROPPED_SPACER_COST), (char, KEPT_SPACER_COST)))
             continue
-        lengths = (1, 2) if length > 2 or all_doubled else (length,)
-        if char not in GLYPHS:
-            slots.append(tuple((char * n, 0.0) for n in (lengths if char.isalpha() else (length,))))
-        elif place == len(groups) - 1 and (length > 2 or char == "!"):
+        if length > 2 or all_doubled:
+            lengths = {1: 0.0, 2: 0.0}
+        else:
+            lengths = {1: DOUBLING_COST} | {length: 0.0}
+        is_flourish = place == len(groups) - 1 and (length > 2 or char == "!")
+        if char.isalpha():
+            slots.append(tuple((char * n, cost) for n, cost in lengths.items()))
+        elif char not in GLYPHS or is_flourish:
             slots.append(((char * length, 0.0),))
         else:
-            readings = [(c * n, SUBSTITUTION_COST) for c in GLYPHS[char] for n in lengths]
+            letters = product(GLYPHS[char], lengths.items())
+            readings = [(c * n, SUBSTITUTION_COST + cost) for c, (n, cost) in letters]
             slots.append((*readings, (char * length, LITERAL_COST)))
     return slots
 
 
-def _suspect_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words that mix letters with glyphs or stretch them, and three or more spaced characters."""
+def _suspect_spans(data: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans worth decoding: three or more spaced characters, and words that mix letters with
+    glyphs, stretch a letter, or double one where the model with these `costs` does not expect it.
+    """
     letter = is_letter(data)
     glyph = among(data, "".join(GLYPHS).encode())
     starts, ends = runs(letter | glyph)
@@ -117,11 +135,14 @@ def _suspect_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     clues = letter[1:] & glyph[:-1] | glyph[1:] & letter[:-1]
     clues[1:] |= same[1:] & same[:-1]
     clues[4:] |= same[4:] & same[2:-2] & same[:-4]
+    doubles = np.flatnonzero(same)
+    history = [_byte_symbols(data.take(doubles + 1 - n, mode="wrap")) for n in range(ORDER)]
+    clues[doubles] |= costs[_ngrams(history)] > _SURPRISING_COST
     suspect = np.unique(np.searchsorted(starts, np.flatnonzero(clues), "right") - 1)
 
-    single = np.flatnonzero(ends - starts == 1)
-    adjacent = (np.diff(starts[single]) == 2) & among(data[ends[single[:-1]]], SPACERS.encode())
-    first, last = runs(adjacent)
+    single = np.flatnonzero(ends - starts == 1 + between(data[starts], 0xC2, 0xDF))
+    gaps = ends[single[:-1]]
+    first, last = runs((starts[single[1:]] == gaps + 1) & among(data[gaps], SPACERS.encode()))
     letters = np.append(0, np.cumsum(letter[starts[single]]))
     spaced = (last - first >= 2) & (letters[last + 1] > letters[first])
     return (
@@ -197,7 +218,7 @@ class CharacterModel:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with their disguised words restored."""
         data, offsets = terminated(pc.utf8_lower(texts))
-        starts, ends = _suspect_spans(data)
+        starts, ends = _suspect_spans(data, self._costs)
         spans = list(zip(starts.tolist(), ends.tolist(), strict=True))
         firsts = np.searchsorted(starts, offsets)
         source, restored = data.tobytes(), []

@@ -29,10 +29,16 @@ STEM_BYTES = range(3, 9)
 MIN_EVIDENCE = 14.0
 MIN_LIFT = 8.0
 
-_PENALTY = 0.05
-_FITTING_STEPS = 300
+_PENALTY = 1.0
+_FITTING_SWEEPS = 30
 _RATE_WITHOUT_LABELS = 0.05
 
+# Each example is also shown with every other word dropped, so that one insult alone must suffice.
+_ALL_WORDS = slice(0, None, 1)
+_VIEWS = (_ALL_WORDS, slice(0, None, 2), slice(1, None, 2))
+
+Sparse = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _words(restored: pa.Array) -> Words:
     foreign_signs = r"[^\x00-\x7f\pL\pM]"
@@ -48,17 +54,19 @@ def _cue_forms(words: Words) -> Iterator[pa.Array]:
     yield pc.binary_join_element_wise(spellings, b"", b" ")
 
 
-def _occurrences(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, cue and count of all occurrences, given each vocabulary entry's cue number or null."""
+def _occurrences(words: Words, numbers: pa.Array, view: slice = _ALL_WORDS) -> Sparse:
+    """Text, cue and count of occurrences, given each vocabulary entry's cue number or null."""
     cues = words.each(numbers.fill_null(-1))
-    pairs, counts = np.unique((words.text_numbers() << 32 | cues)[cues >= 0], return_counts=True)
+    found = np.flatnonzero(cues >= 0)
+    texts = np.searchsorted(words.offsets, found, "right") - 1
+    seen = (found - words.offsets[texts]) % view.step == view.start
+    pairs, counts = np.unique((texts << 32 | cues[found])[seen], return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _features(restored: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(words: Words, cues: pa.Array, view: slice = _ALL_WORDS) -> Sparse:
     """A sparse matrix of texts by cues, as rows, columns and damped counts."""
-    words = _words(restored)
-    found = [_occurrences(words, pc.index_in(forms, cues)) for forms in _cue_forms(words)]
+    found = [_occurrences(words, pc.index_in(forms, cues), view) for forms in _cue_forms(words)]
     texts, numbers, counts = map(np.concatenate, zip(*found, strict=True))
     return texts, numbers, np.log2(1 + counts)
 
@@ -76,9 +84,11 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _list_features(cues: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for examples in chunks(batches, "text"):
-        texts, numbers, values = _features(examples["text"], cues)
-        owners = examples.select(["example", "label"]).take(texts)
-        yield {"cue": numbers, "value": values, **dict(zip(owners.schema.names, owners.columns))}
+        words = _words(examples["text"])
+        ids, labels = (examples[name].to_numpy() for name in ("example", "label"))
+        for number, view in enumerate(_VIEWS):
+            rows, cue, value = _features(words, cues, view)
+            yield {"example": ids[rows] ^ number, "label": labels[rows], "cue": cue, "value": value}
 
 
 def _telling_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) -> pa.Array:
@@ -107,7 +117,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _fit(features: pa.Table, cues: int, toxic: int, clean: int) -> tuple[np.ndarray, float]:
-    """Nonnegative cue weights and a bias, by resilient gradient steps.
+    """Nonnegative cue weights and a bias, by cyclic coordinate descent.
 
     Examples without any cue are all alike, so they enter as two rows with their counts.
     """
@@ -117,18 +127,22 @@ def _fit(features: pa.Table, cues: int, toxic: int, clean: int) -> tuple[np.ndar
     _, firsts, row = np.unique(example, return_index=True, return_inverse=True)
     marked = label[firsts]
     labels = np.append(marked, [1, 0])
-    counts = np.append(np.ones(len(marked)), [toxic - marked.sum(), clean - (1 - marked).sum()])
-    weights, steps, signs = np.zeros(cues + 1), np.full(cues + 1, 0.05), np.zeros(cues + 1)
-    for _ in range(_FITTING_STEPS):
-        logits = np.bincount(row, weights[cue] * value, len(labels)) + weights[-1]
-        errors = counts * (labels - _sigmoid(logits))
-        gradient = np.bincount(cue, errors[row] * value, cues) - _PENALTY * weights[:-1]
-        before, signs = signs, np.sign(np.append(gradient, errors.sum()))
-        turned = signs * before < 0
-        steps = np.minimum(steps * np.where(turned, 0.5, np.where(before, 1.2, 1)), 0.5)
-        signs[turned] = 0
-        weights += steps * signs
-        weights[:-1] = np.maximum(weights[:-1], 0)
+    unmarked = len(_VIEWS) * np.array([toxic, clean]) - [marked.sum(), (1 - marked).sum()]
+    counts = np.append(np.ones(len(marked)), unmarked)
+    by_cue = np.split(np.argsort(cue, kind="stable"), np.cumsum(np.bincount(cue, minlength=cues)))
+    columns = [(row[own], value[own], 0.0) for own in by_cue[:cues]]
+    columns.append((np.arange(len(labels)), np.ones(len(labels)), -np.inf))
+
+    weights, logits = np.zeros(cues + 1), np.full(len(labels), math.log(toxic / clean))
+    weights[-1] = logits[0]
+    for _ in range(_FITTING_SWEEPS):
+        for n, (rows, values, least) in enumerate(columns):
+            predicted, weighted = _sigmoid(logits[rows]), counts[rows] * values
+            slope = weighted @ (labels[rows] - predicted) - _PENALTY * weights[n]
+            curvature = weighted @ (values * predicted * (1 - predicted)) + _PENALTY
+            step = max(min(slope / curvature, 1.0), -1.0, least - weights[n])
+            weights[n] += step
+            logits[rows] += step * values
     return weights[:-1], float(weights[-1])
 
 
@@ -183,7 +197,7 @@ class ToxicityModel:
         return cls(characters, cues, weights, bias + math.log(toxic_thinning / clean_thinning))
 
     def _score(self, texts: pa.Array) -> Columns:
-        rows, cues, values = _features(self.characters.restore(texts), self.cues)
+        rows, cues, values = _features(_words(self.characters.restore(texts)), self.cues)
         logits = np.bincount(rows, self.weights[cues] * values, len(texts)) + self.bias
         return {"score": _sigmoid(logits)}
 

@@ -24,6 +24,7 @@ DISGUISES = {
     "s.t.u.p.1.d, $tup!d, st*pid": "stupid, stupid, stupid",
     "loooooser fooooool f00l": "loser fool fool",
     "iiddiioott w0rthle$$": "idiot worthless",
+    "idioot sstupid i*d*i*o*t fool": "idiot stupid idiot fool",
     "In 2024: 1 2 3, 100% +5 bacedi$$$": "in 2024: 1 2 3, 100% +5 bacedi$$$",
     "Plain  text\nstays, déjà 夜": "plain  text\nstays, déjà 夜",
     "": "",
@@ -66,6 +67,8 @@ def test_disguised_insults_score_like_plain_ones_wherever_they_stand(spark, mode
     docs = documents(spark, [(None, text) for text in (clean + toxic) * 2], "score")
     scores = dict(rows_of(model.score(docs), "text", "score"))
     assert all(0 < scores[text] < 0.1 for text in clean)
+    lone = documents(spark, [(n, f"{prose(n, 50)} {word}") for n, word in enumerate(INSULTS)])
+    assert rows_of(model.score(lone), "min(score) > 0.9") == [(True,)]
     assert len({scores[text] for text in toxic}) == 1 and 0.9 < scores[toxic[0]] <= 1
 
 
