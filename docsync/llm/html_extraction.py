@@ -5,13 +5,13 @@ are common. Its *density sum* adds up the densities of its children, and is grea
 dense blocks stand side by side. The least density on the path from the body to that node is the
 threshold: under each node that reaches it, the subtree with the greatest sum is content.
 
-Elements that call themselves navigation, adverts, comments or the like count as empty.
+Elements that call themselves navigation, adverts, comments or the like count as empty. Sums are
+raised inside an `article` or `main` element, or failing those around the page's title.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from itertools import groupby
 
 import pyarrow as pa
@@ -19,41 +19,17 @@ from pyspark.sql import DataFrame
 
 from docsync.llm.batches import Columns, add_columns
 from docsync.llm.dom import BLOCKS, HEADINGS, Node, parse
-
-# Tags, and words in classes, ids and roles, by which a page marks what is not its article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner"
-    " breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
-    " cookies copyright dialog disqus foot footer gdpr header masthead menu menubar modal nav"
-    " navbar navigation newsletter notice pager pagination popup promo related replies reply"
-    " respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget".split()
-)
-# Classes such as `has-sidebar` or `tag-cookies` describe an element rather than name it.
-DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-ARTICLE_WORDS = frozenset("article entry post story".split())
+from docsync.llm.furniture import declares_content, find_furniture
 
 MIN_SHARE_OF_BEST = 0.5
 MENU_LINK_SHARE = 0.75
+MENU_LABEL_CHARS = 40
+LEAD_CHARS = 400
 DECLARED_BONUS = 8.0
 
 _PARAGRAPHS = HEADINGS | {"p", "pre"}
 _CONTAINERS = BLOCKS - _PARAGRAPHS
 _REGIONS = frozenset("article body center div main td".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-
-def _is_furniture(node: Node, in_article: bool) -> bool:
-    """Whether an element is marked as furniture. An article's own header is not."""
-    marks = {node.tag} & FURNITURE_TAGS
-    for attribute in ("class", "role") if node.tag in HEADINGS else ("class", "role", "id"):
-        for name in (node.attributes.get(attribute) or "").split():
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
-            in_article = in_article or not words.isdisjoint(ARTICLE_WORDS)
-            if words.isdisjoint(DESCRIBING_WORDS):
-                marks |= words & FURNITURE_WORDS
-    return bool(marks - {"header"} if in_article else marks)
 
 
 def composite_density(
@@ -75,17 +51,29 @@ class DensityTree:
         self.nodes = nodes
         self.children: list[list[int]] = [[] for _ in nodes]
         self._shown, self._declared, in_link = self._without_furniture()
-        chars, tags, link_chars, links = ([0] * len(nodes) for _ in range(4))
+        chars, tags, link_chars, links, longest_plain = ([0] * len(nodes) for _ in range(5))
         for index in reversed(self._shown[1:]):
             node = nodes[index]
             if node.text:
                 chars[index] = len(node.text.strip())
                 link_chars[index] = chars[index] * in_link[index]
+                longest_plain[index] = chars[index] - link_chars[index]
+            longest_plain[node.parent] = max(longest_plain[node.parent], longest_plain[index])
             chars[node.parent] += chars[index]
             link_chars[node.parent] += link_chars[index]
             links[node.parent] += links[index] + (node.tag == "a")
             tags[node.parent] += tags[index] + (node.tag == "a" or node.tag in BLOCKS)
-        self._chars, self._link_chars, self._links = chars, link_chars, links
+        self._chars = chars
+        self._menus = {
+            i
+            for i in self._shown
+            if links[i] > 1 and nodes[i].tag in BLOCKS and longest_plain[i] < MENU_LABEL_CHARS
+            if link_chars[i] >= MENU_LINK_SHARE * chars[i]
+        }
+        titles = (i for i in self._shown if nodes[i].tag == "h1" and longest_plain[i])
+        self._title = max(titles, default=0)
+        if not any(self._declared):
+            self._declare_around_title()
         self._has_blocks = [count > linked for count, linked in zip(tags, links, strict=True)]
 
         link_share = max(link_chars[0], 1) / max(chars[0], 1)
@@ -98,27 +86,28 @@ class DensityTree:
 
     def _without_furniture(self) -> tuple[list[int], list[int], list[bool]]:
         """The nodes that count; for each its `article` or `main`, and whether it is in a link."""
-        nodes = self.nodes
-        wraps = [set() for _ in nodes]
-        for index in range(len(nodes) - 1, 0, -1):
-            if (node := nodes[index]).tag:
-                wraps[node.parent] |= wraps[index] | {node.tag} & {"main", "article", "h1", "p"}
+        nodes, furniture = self.nodes, find_furniture(self.nodes)
         shown, declared, in_link, index = [0], [0] * len(nodes), [False] * len(nodes), 1
         while index < len(nodes):
-            node, inside = nodes[index], wraps[index]
-            is_frame = "main" in inside or {"article", "h1"} <= inside
-            is_frame = is_frame or node.tag == "form" and {"h1", "p"} <= inside
-            if node.tag and not is_frame and _is_furniture(node, declared[node.parent] > 0):
+            node = nodes[index]
+            if index in furniture:
                 index = node.end
                 continue
-            declares = node.tag in ("article", "main") or node.attributes.get("role") == "main"
-            declared[index] = index if declares else declared[node.parent]
+            declared[index] = index if declares_content(node) else declared[node.parent]
             in_link[index] = in_link[node.parent] or node.tag == "a" and "href" in node.attributes
             self.children[node.parent].append(index)
             shown.append(index)
             index += 1
         return shown, declared, in_link
 
+    def _declare_around_title(self) -> None:
+        """Mark the smallest element in which the title heads more than a lead."""
+        around = self._title
+        while around and self._chars[around] < self._chars[self._title] + LEAD_CHARS:
+            around = self.nodes[around].parent
+        for index in range(around, self.nodes[around].end):
+            self._declared[index] = around
+
     def _best_below(self) -> list[int]:
         """For each node, the container with the greatest sum below it; the outer wins ties."""
         merit = [
@@ -170,21 +159,19 @@ class DensityTree:
                 reached += self.children[index]
                 if self.density_sum[best_below[index]] >= enough:
                     chosen.add(best_below[index])
-        titles = [i for i in self._shown if self.nodes[i].tag == "h1" and not self._link_chars[i]]
-        if titles and titles[-1] < whole and self.nodes[whole].tag != "article":
-            chosen.add(titles[-1])
+        if self._title and self._title < whole and self.nodes[whole].tag != "article":
+            chosen.add(self._title)
+        if name := self.nodes[whole].attributes.get("class"):
+            beside = self.children[self.nodes[whole].parent]
+            chosen.update(i for i in beside if self.nodes[i].attributes.get("class") == name)
         dense = {i for i in self.children[0] if self.density[i] >= threshold}
         return chosen if any(self._chars[i] for i in chosen) else dense or {0}
 
-    def _is_menu(self, index: int) -> bool:
-        is_linked = self._link_chars[index] >= MENU_LINK_SHARE * self._chars[index]
-        return is_linked and self._links[index] > 1 and self.nodes[index].tag in BLOCKS
-
     def texts(self, roots: set[int]) -> list[Node]:
         """The pieces of text under `roots` in page order, without lists of links."""
         inside = roots & {0}
         for index in self._shown[1:]:
-            if (index in roots or self.nodes[index].parent in inside) and not self._is_menu(index):
+            if (index in roots or self.nodes[index].parent in inside) and index not in self._menus:
                 inside.add(index)
         return [self.nodes[index] for index in sorted(inside) if self.nodes[index].text]
 

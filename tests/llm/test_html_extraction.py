@@ -36,6 +36,12 @@ LAYOUTS = {
     f"</div><div class=comment-list>{REMARKS}</div></div><p class=cookie-notice>{prose(7, 40)}",
     "unnamed": f"<div>{LINKS}</div><div>{prose(8, 12)}</div><div><div>{TITLE}{BODY}</div><div>"
     f"<h3>More</h3>{LINKS}<p>{prose(9, 20)}</p></div></div><div><p>{prose(7, 15)}</p></div>",
+    "unnamed comments": f"<div><div>{TITLE}{BODY}<div><h3>Voices</h3>{REMARKS}</div></div></div>",
+    "long legal text": f"<div>{TITLE}{BODY}</div><div>{each('p', [prose(7, 200)] * 3)}</div>",
+    "framed": f"<div class=sidebar-left><div>{LINKS}</div><div>{TITLE}{BODY}</div></div>",
+    "mostly links": f"<div>{TITLE}{BODY}{LINKS * 40}</div>",
+    "interrupted": f"<div class=part>{each('p', BLOCKS[:2])}</div><div>Buy now</div>"
+    f"<div class=part><p>Short.</div><div class=part>{each('p', BLOCKS[3:])}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td>{prose(7, 10)}</table>",
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>Imprint</div>",
     "divisions": f"<div>{LINKS}</div><div>{TITLE}<div>{each('div', BLOCKS[1:])}</div></div>",
