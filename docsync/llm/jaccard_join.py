@@ -3,10 +3,14 @@
 1. Documents with the same n-gram set are folded into one *text* with a number of copies.
 2. Texts are shuffled on their MinHash bands. Those that share a band, a *bucket*, are candidates.
 3. Candidate pairs never become rows. Each text joins the least text that it shares a bucket with,
-   which gathers a family of near copies, and families are cut into *blocks* of bounded size. A
-   text is sent to the *tile* of its own block and another one if it has a candidate there.
+   which gathers a *family* of near copies, and families are cut into *blocks* of bounded size. A
+   text is sent to the *tiles* of its own block with those of every family where it has a candidate.
 4. Each tile verifies its pairs on their full n-gram sets. A pair meets in one tile only, however
    many bands it shares, so tiles need to return just a count and a spanning edge for each text.
+
+The texts of a large family that lie within half the allowed distance of its consensus are its
+*core*. By the triangle inequality they are all linked, so their links are counted, not compared.
+Only a large family of loosely similar texts takes work that grows with the square of its size.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ from docsync.workspace import stage, stage_measured, stage_outcome
 BLOCK_WEIGHT = 500_000
 TEXT_WEIGHT = 500
 
+_CONSENSUS_VOTERS = 7
+
 
 def _sketch(
     shingling: Shingling, banding: Banding, batches: Iterator[pa.RecordBatch]
@@ -49,6 +55,28 @@ def _sketch(
         }
 
 
+def _sets_of(texts: pa.RecordBatch, shingling: Shingling) -> list[np.ndarray]:
+    return [ngrams for part in chunks([texts], "text") for ngrams in shingling.sets(part["text"])]
+
+
+def _near_consensus(
+    shingling: Shingling, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """The core texts of each block. All blocks of a family have the same voters."""
+    for texts, blocks in whole_groups(batches, "block", "text"):
+        sets, in_core = _sets_of(texts, shingling), []
+        is_voter = texts["is_voter"].to_numpy(zero_copy_only=False)
+        for rows in np.split(np.arange(len(texts)), blocks[1:-1]):
+            ballots = [sets[row] for row in rows[is_voter[rows]]]
+            ngrams, votes = np.unique(np.concatenate(ballots), return_counts=True)
+            consensus = ngrams[2 * votes > len(ballots)]
+            for row in rows[~is_voter[rows]]:
+                common = len(np.intersect1d(sets[row], consensus, assume_unique=True))
+                if 2 * common > (1 + threshold) * (len(sets[row]) + len(consensus) - common):
+                    in_core.append(row)
+        yield {name: texts[name].to_numpy()[in_core] for name in ("id", "family", "copies")}
+
+
 def _similar_pairs(
     sets: list[np.ndarray], block: np.ndarray, other: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +94,7 @@ def _verify(
     shingling: Shingling, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for texts, tiles in whole_groups(batches, "tile", "text"):
-        sets = [s for part in chunks([texts], "text") for s in shingling.sets(part["text"])]
+        sets = _sets_of(texts, shingling)
         ids, copies, block, other = (
             texts[name].to_numpy() for name in ("id", "copies", "block", "other")
         )
@@ -91,32 +119,95 @@ def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     return look_up(banded, stage(buckets.filter("members > 1")), "bucket", "members")
 
 
-def _blocks(candidates: DataFrame, block_weight: int) -> DataFrame:
-    """The `block` of each text that has candidates."""
+def _block_of(family: str, part: str = "pmod(xxhash64(id), blocks)") -> str:
+    return f"xxhash64({family}, {part})"
+
+
+def _members(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each `text` that has candidates, with its `copies`, `weight` and `family`."""
+    return (
+        candidates.groupBy("id", "copies", (F.col("size") + TEXT_WEIGHT).alias("weight"))
+        .agg(F.min("leader").alias("family"))
+        .join(docs, "id")
+    )
+
+
+def _cores(
+    members: DataFrame, shingling: Shingling, threshold: float, block_weight: int
+) -> DataFrame:
+    """`id`, `root` and `links` within the cores of the families that outweigh a block."""
+    lots = (F.min_by("id", F.xxhash64("id", F.lit(n))) for n in range(_CONSENSUS_VOTERS))
+    large, found = stage_measured(
+        members.groupBy("family")
+        .agg(
+            F.count("*").alias("members"),
+            F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+            F.array_distinct(F.array(*lots)).alias("voters"),
+        )
+        .filter(f"blocks > 1 AND members > blocks * {_CONSENSUS_VOTERS}")
+    )
+    if not found["rows"]:
+        return members.limit(0).selectExpr("id", "id AS root", "0L AS links")
+    judged = look_up(members, large.drop("voters"), "family", "members").selectExpr(
+        f"{_block_of('family')} AS block", "false AS is_voter", *members.columns
+    )
+    voters = (
+        large.selectExpr("explode(voters) AS id", "blocks")
+        .selectExpr("id", "explode(sequence(0L, blocks - 1)) AS part")
+        .join(members, "id")
+        .selectExpr(_block_of("family", "part"), "true", *members.columns)
+    )
+    cores = stage(
+        map_batches(
+            cluster_by(judged.union(voters), ["block"]).sortWithinPartitions("block"),
+            partial(_near_consensus, shingling, threshold),
+            "id long, family long, copies long",
+        )
+    )
+    totals = cores.groupBy("family").agg(
+        F.count("*").alias("members"), F.min("id").alias("root"), F.sum("copies").alias("total")
+    )
+    return stage(
+        look_up(cores, stage(totals), "family", "members").selectExpr(
+            "id", "root", "total - copies AS links"
+        )
+    )
+
+
+def _seats(members: DataFrame, cores: DataFrame, block_weight: int) -> DataFrame:
+    """Each member's `block`, and the `blocks` of its `family`. A core is a family of its own."""
     texts, total = stage_measured(
-        candidates.groupBy("id", "copies", (F.col("size") + TEXT_WEIGHT).alias("weight")).agg(
-            F.min("leader").alias("family")
+        members.join(cores, "id", "left").selectExpr(
+            "id", "weight", "root IS NOT NULL AS in_core", "xxhash64(family, in_core) AS family"
         ),
         weight=F.sum("weight"),
     )
     # A family that outweighs a task's share is cut finer, until it has a few tiles for every task.
-    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = F.floor(F.sum("weight") * (tasks / (total["weight"] or 1)))
     for_balance = F.least(shares, F.lit(2 * math.isqrt(tasks)))
+    wanted = F.greatest(F.ceil(F.sum("weight") / block_weight), for_balance)
     families = texts.groupBy("family").agg(
-        F.count("*").alias("members"),
-        F.greatest(F.ceil(F.sum("weight") / block_weight), for_balance).alias("blocks"),
+        F.count("*").alias("members"), F.least(wanted, F.count("*")).alias("blocks")
     )
     return look_up(texts, stage(families), "family", "members").selectExpr(
-        "id", "copies", "xxhash64(family, pmod(xxhash64(id), blocks)) AS block"
+        "id", "family", "blocks", "in_core", f"{_block_of('family')} AS block"
     )
 
 
-def _visits(candidates: DataFrame, block_weight: int) -> DataFrame:
-    """Each text with its `block`, and every `other` block in which it has a candidate."""
-    seated = stage(candidates.select("id", "bucket").join(_blocks(candidates, block_weight), "id"))
-    reach = seated.select("bucket", F.col("block").alias("other")).distinct()
-    return seated.join(stage(reach), "bucket").drop("bucket").distinct()
+def _visits(candidates: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each text with its `block`, and every `other` block that it must be compared with."""
+    seated = stage(candidates.select("id", "bucket").join(seats, "id"))
+    reach = stage(seated.selectExpr("bucket", "family AS near", "blocks").distinct())
+    return (
+        seated.drop("blocks")
+        .join(reach, "bucket")
+        .filter("near <> family OR NOT in_core")
+        .select("id", "block", "near", "blocks")
+        .distinct()
+        .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS part")
+        .selectExpr("id", "block", f"{_block_of('near', 'part')} AS other")
+    )
 
 
 def similarity_classes(
@@ -154,10 +245,11 @@ def similarity_classes(
         texts = stage(
             worded.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
         )
-        visits = stage_outcome(
-            spark, lambda: _visits(stage(_candidates(sketches, texts)), block_weight)
-        )
-        tiles = visits.join(docs, "id").withColumn(
+        candidates = stage_outcome(spark, partial(_candidates, sketches, texts))
+        members = stage(_members(candidates, docs))
+        cores = _cores(members, shingling, threshold, block_weight)
+        visits = _visits(candidates, _seats(members, cores, block_weight))
+        tiles = visits.join(members, "id").withColumn(
             "tile", F.expr("xxhash64(least(block, other), greatest(block, other))")
         )
         verified = stage(
@@ -166,7 +258,7 @@ def similarity_classes(
                 partial(_verify, shingling, threshold),
                 "id long, root long, links long",
             )
-        )
+        ).union(cores)
         links = verified.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
         roots = component_roots(verified.select("id", "root")).withColumnRenamed("node", "first")
         classes = stage(texts.join(links, "first", "left").join(roots, "first", "left"))

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from docsync.llm import queries
+from docsync.llm import jaccard_join, queries
 from docsync.llm.components import component_roots
 from docsync.llm.corpus import read_table
 from docsync.llm.jaccard_join import keep_representatives, similarity_classes
@@ -40,7 +40,7 @@ def edited(base: list[str], seed: int, edits: int) -> str:
     return " ".join(changed)
 
 
-@pytest.mark.parametrize("block_weight", [500_000, 5_000])
+@pytest.mark.parametrize("block_weight", [500_000, 20_000, 5_000])
 def test_links_and_classes_are_exact_however_families_are_cut(spark, block_weight):
     base, chain, long = words("base", 200), words("chain", 400), words("long", 60_000)
     texts = [edited(base, n, n % 5) for n in range(240)]
@@ -88,3 +88,18 @@ def test_a_long_chain_and_a_large_star_become_two_components(spark):
     edges = [*pairwise(chain), *((5000, n) for n in range(1000, 1300)), (7000, 7000)]
     expected = [(n, 0) for n in range(1, 60)] + [(n, 1000) for n in (*range(1001, 1300), 5000)]
     assert_same_rows(component_roots(small_frame(spark, edges, "a long, b long")), expected)
+
+
+def test_a_large_family_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    base, sent, real = words("base", 200), [], jaccard_join._visits
+
+    def counted(*inputs):
+        visits = real(*inputs)
+        sent.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(jaccard_join, "_visits", counted)
+    rows = [(n, edited(base, n, 1) if n % 3 == 0 else prose(n, 30)) for n in range(9000)]
+    found = similarity_classes(documents(spark, rows), block_weight=50_000)
+    assert_same_rows(found, [(n, 0, 2999) if n % 3 == 0 else (n, n, 0) for n in range(9000)])
+    assert sent == [0]
