@@ -108,11 +108,17 @@ def _verify(
         yield {"id": ids[links > 0], "root": roots[links > 0], "links": links[links > 0]}
 
 
+def _never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark a join whose sides both grow with the corpus, so that it has one plan at every size."""
+    return side.hint("merge")
+
+
 def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Each text's buckets of more than one, with their number of `members` and least, `leader`."""
-    banded = stage(
-        texts.select(F.col("first").alias("id"), "copies").join(sketches.drop("digest"), "id")
-    ).select("id", "copies", "size", F.explode("bands").alias("bucket"))
+    firsts = texts.select(F.col("first").alias("id"), "copies")
+    banded = stage(firsts.join(_never_broadcast(sketches.drop("digest")), "id")).select(
+        "id", "copies", "size", F.explode("bands").alias("bucket")
+    )
     buckets = banded.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min("id").alias("leader")
     )
@@ -128,7 +134,7 @@ def _members(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     return (
         candidates.groupBy("id", "copies", (F.col("size") + TEXT_WEIGHT).alias("weight"))
         .agg(F.min("leader").alias("family"))
-        .join(docs, "id")
+        .join(_never_broadcast(docs), "id")
     )
 
 
