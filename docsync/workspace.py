@@ -10,6 +10,7 @@ from __future__ import annotations
 import atexit
 import re
 import tempfile
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -21,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.files import Folder
-from docsync.session import setting
 
 _PARQUET_OPTIONS = {
     # Ids and prose hardly repeat, so building dictionaries for them is wasted time.
@@ -32,6 +32,8 @@ _PARQUET_OPTIONS = {
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = Lock()
+_switching_cleanup = Lock()
+_cleanup_before: dict[SparkSession, list[str]] = defaultdict(list)
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -110,6 +112,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Folder(spark, shared_folder(spark)).remove(name)
 
 
+@contextmanager
+def _eager_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Blocks of several threads may overlap; the last to end restores what the first one found."""
+    with _switching_cleanup:
+        _cleanup_before[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _switching_cleanup:
+            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark].pop())
+
+
 def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage the outcome of a computation in several steps, and leave nothing else on disk.
 
@@ -117,7 +132,7 @@ def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
     staged go once the outcome is. The disk then holds the largest step rather than their sum.
     """
     enclosing = _staged_in_scope.get()
-    with setting(spark, _SHUFFLE_CLEANUP, "true"), scratch_scope(spark):
+    with _eager_shuffle_cleanup(spark), scratch_scope(spark):
         outcome = build()
         _staged_in_scope.set(enclosing)
         return stage(outcome)

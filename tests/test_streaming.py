@@ -12,7 +12,7 @@ from docsync.jobs.custom import tidy_texts
 from docsync.jobs.views import movie_rows
 from docsync.operators.analysis import Analyzer
 from docsync.plans.films import MODELS, MOVIE_MODEL, MOVIES
-from docsync.session import setting, small_frame
+from docsync.session import small_frame
 from docsync.sources.catalog import SCHEMAS
 from docsync.streaming import documents
 from docsync.streaming.aggregates import ChangeRates, NameLists, TermCounts
@@ -27,7 +27,7 @@ from docsync.streaming.replay import landing_stream
 from docsync.streaming.runner import UNTIL_CAUGHT_UP
 from tests import odd_catalog
 from tests.odd_catalog import TABLES, at
-from tests.support import assert_same_rows, defined_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, defined_rows, physical_plan, rows_of, setting
 
 
 @pytest.fixture
