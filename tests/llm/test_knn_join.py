@@ -2,6 +2,7 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -74,4 +75,8 @@ def test_the_search_on_generated_embeddings(spark, medium_dir):
     rows = rows_of(read_table(spark, medium_dir, "embeddings"), "vec_id", "embedding")
     vectors = {vec_id: [math.floor(64 * x) for x in vector] for vec_id, vector in rows}
     expected = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)
-    assert_same_rows(queries.nearest_embeddings(spark, medium_dir), expected)
+    found = queries.nearest_embeddings(spark, medium_dir)
+    assert_same_rows(found, expected)
+    embeddings = duckdb.read_parquet(f"{medium_dir}/embeddings.parquet")
+    defined = embeddings.query("embeddings", queries.NEAREST_EMBEDDINGS_SQL)
+    assert_same_rows(found, defined.fetchall())

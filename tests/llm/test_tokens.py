@@ -18,9 +18,8 @@ from docsync.llm.corpus import read_table
 from docsync.llm.packing import PackingPlan, assemble_sequences, pack_documents
 from docsync.llm.token_store import Layout, TokenStore
 from docsync.llm.tokenization import Encoder, tokenizer_path
-from docsync.session import setting
 from tests.llm.support import documents, prose
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, setting
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 AWKWARD = [*" \n\t\x1c\x85\xa0\u2003\u3000\u0301'.,;!?<|1aZsΣİé夜🎬\0", "  ", "'ll", "<|endoftext|>"]
