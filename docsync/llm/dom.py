@@ -74,8 +74,9 @@ class _TreeBuilder(HTMLParser):
         if tag in ("html", "head", "body"):
             return
         if tag in BLOCKS:
-            if tag != "br" and self._open["p"]:
-                self.close_from(self._open["p"][-1])
+            paragraph = self._innermost(("p",))
+            if tag != "br" and paragraph >= max(self._hidden[-1:], default=0):
+                self.close_from(paragraph)
             self._block += not self._hidden
         if tag in _IMPLIED_ENDS:
             ended, shield = map(self._innermost, _IMPLIED_ENDS[tag])

@@ -28,8 +28,9 @@ _LANDMARKS = frozenset("main article h1 h2 h3 p".split())
 
 
 def _is_marked(node: Node, in_article: bool) -> bool:
-    """Whether an element calls itself furniture. An article's own header is none."""
+    """Whether an element calls itself furniture. Headers of articles and tables are none."""
     marks = {node.tag} & FURNITURE_TAGS
+    in_article = in_article or node.tag in HEADINGS or node.tag in ("th", "tr", "thead")
     for attribute in ("class", "role") if node.tag in HEADINGS else ("class", "role", "id"):
         for name in (node.attributes.get(attribute) or "").split():
             words = {word.lower() for word in _NAME_WORD.findall(name)}
@@ -86,7 +87,8 @@ def find_furniture(nodes: list[Node]) -> set[int]:
             boxes[node.parent, node.attributes.get("class")].append(index)
         in_article[index] = in_article[node.parent] or declares_content(node)
         after_paragraph = after_paragraph or node.tag == "p"
-        index += 1
+        # In a listing, a class such as `comment` only colours the code.
+        index = node.end if node.tag in ("pre", "code") else index + 1
     for (parent, _), alike in boxes.items():
         if len(alike) > 1:
             has_more = chars[parent] - sum(chars[box] for box in alike) > BYLINE_CHARS

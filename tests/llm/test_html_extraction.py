@@ -65,12 +65,14 @@ def test_only_the_article_is_left(layout):
     [
         ("<p> a &amp;amp;\n\t b&#233;&#x41; <b>c</b><i>d</i> &lt;e&gt; </p>", "a &amp; béA cd <e>"),
         ("<p>See <a href=x>this</a>, <span hidden>not</span>too", "See this, too"),
+        ("<p>a <noscript><div>Turn it on</div></noscript>b", "a b"),
+        ("<h2 class=header>Code</h2><pre>x <i class=comment># why</i></pre>", "Code\nx # why"),
         ("plain & simple < text AT&T", "plain & simple < text AT&T"),
         ("<p>a<![odd[ b ]]>c&#" + "9" * 5000 + ";<p>cut <a href='", "ac\ufffd\ncut"),
         (f"<nav>{LINKS}</nav><footer>Imprint</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_small_and_damaged_pages(page, text):
     assert main_text(page) == text
