@@ -113,16 +113,11 @@ class Analyzer:
     def shared_postings(self, texts: DataFrame) -> DataFrame:
         """Like `postings`, for texts that recur: each distinct one is analyzed once.
 
-        `texts` is read twice.
+        `texts` is read twice. The terms are staged so that Spark can split the join on a hot text.
         """
-        distinct = cluster_by(texts.select("text").distinct(), ["text"])
-        terms = (
-            self.analyze(distinct.selectExpr("text AS _text", "text"))
-            .groupBy("_text", "term")
-            .agg(F.sort_array(F.collect_list("pos")).alias("positions"))
-            .withColumnRenamed("_text", "text")
-        )
-        return texts.join(terms, "text").drop("text")
+        digest = F.unhex(F.sha2("text", 256)).alias("_digest")
+        terms = stage(self.postings(texts.select("text").distinct().select(digest, "text")))
+        return texts.select(*text_key(texts), digest).join(terms, "_digest").drop("_digest")
 
 
 def text_key(texts: DataFrame) -> list[str]:

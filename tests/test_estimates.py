@@ -20,15 +20,15 @@ def assert_even_splits(spark, source_dir):
         assert [split[0] for split in own] == list(range(1, 16)) * bool(ranks)
         for number, time, key, total in own:
             assert total == len(ranks)
-            assert abs(ranks[time, key] - number * total / 16) <= 0.005 * total + 1
+            assert abs(ranks[time, key] - number * total / 16) <= 1
 
 
 def test_splits_are_even(spark, source_dir):
     assert_even_splits(spark, source_dir)
 
 
-def test_splits_of_a_table_larger_than_the_sample_cut_through_ties(spark, tmp_path):
-    rows = 2 * estimates.SPLIT_SAMPLE_ROWS
+def test_splits_of_a_large_table_cut_through_ties(spark, tmp_path):
+    rows = 600_000
     people = [(f"person-{n}", None, odd_catalog.at(max(n, rows // 2))) for n in range(rows)]
     assert_even_splits(spark, odd_catalog.write(tmp_path, {"person": people}))
 
