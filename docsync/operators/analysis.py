@@ -116,8 +116,13 @@ class Analyzer:
         `texts` is read twice. The terms are staged so that Spark can split the join on a hot text.
         """
         digest = F.unhex(F.sha2("text", 256)).alias("_digest")
-        terms = stage(self.postings(texts.select("text").distinct().select(digest, "text")))
-        return texts.select(*text_key(texts), digest).join(terms, "_digest").drop("_digest")
+        terms = stage(
+            self.postings(texts.select("text").distinct().select(digest, "text"))
+            .groupBy("_digest")
+            .agg(F.collect_list(F.struct("term", "positions")).alias("_postings"))
+        )
+        key = text_key(texts)
+        return texts.select(*key, digest).join(terms, "_digest").select(*key, F.inline("_postings"))
 
 
 def text_key(texts: DataFrame) -> list[str]:
