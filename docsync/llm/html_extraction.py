@@ -70,8 +70,9 @@ class DensityTree:
             if links[i] > 1 and nodes[i].tag in BLOCKS and longest_plain[i] < MENU_LABEL_CHARS
             if link_chars[i] >= MENU_LINK_SHARE * chars[i]
         }
-        titles = (i for i in self._shown if nodes[i].tag == "h1" and longest_plain[i])
-        self._title = max(titles, default=0)
+        # The first `h1` may be the site's name. Where there are more than two, they head sections.
+        titles = [i for i in self._shown if nodes[i].tag == "h1" and longest_plain[i]]
+        self._title = titles[-1] if 0 < len(titles) <= 2 else 0
         if not any(self._declared):
             self._declare_around_title()
         self._has_blocks = [count > linked for count, linked in zip(tags, links, strict=True)]
@@ -101,9 +102,9 @@ class DensityTree:
         return shown, declared, in_link
 
     def _declare_around_title(self) -> None:
-        """Mark the smallest element in which the title heads more than a lead."""
-        around = self._title
-        while around and self._chars[around] < self._chars[self._title] + LEAD_CHARS:
+        """Mark the smallest region in which the title heads more than a lead."""
+        around, enough = self._title, self._chars[self._title] + LEAD_CHARS
+        while around and (self._chars[around] < enough or self._is_running_text(around)):
             around = self.nodes[around].parent
         for index in range(around, self.nodes[around].end):
             self._declared[index] = around

@@ -108,3 +108,10 @@ def test_generated_pages_give_their_articles_without_a_shuffle(spark, medium_dir
     texts = queries.page_texts(spark, medium_dir)
     assert_same_rows(texts, expected)
     assert "Exchange" not in physical_plan(texts)
+
+
+@pytest.mark.parametrize("count", [2, 4])
+def test_sections_with_titles_of_their_own_are_all_kept(count):
+    sections = [(f"Part {n}", prose(n, 40 + 30 * n)) for n in range(count)]
+    page = each("section", [f"<h1>{title}</h1><p>{text}" for title, text in sections])
+    assert main_text(f"<div>{LINKS}</div><div>{page}</div>") == "\n".join(sum(sections, ()))
