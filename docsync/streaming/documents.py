@@ -88,12 +88,15 @@ def follow_changes(
 ) -> StreamingQuery:
     """Keep an index's target current from a stream of its root changes, however late they come.
 
-    Each micro-batch reads the linked tables as they are then.
+    Each micro-batch reads the linked tables as they are then, and writes to the target that serves
+    the index then. Merging is safe to repeat, so it may do so across a migration.
     """
     target = warehouse.target(spec.model)
 
     def load(batch: DataFrame, progress: Progress) -> None:
-        merge_changes(spec, catalog.refreshed(), target, batch, progress)
+        serving = warehouse.target(spec.model)
+        merge_changes(spec, catalog.refreshed(), serving, batch, progress)
+        serving.compact()
 
     return start_loader(changes, spec.changes, target, load, trigger)
 

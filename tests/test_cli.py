@@ -7,6 +7,7 @@ import pytest
 
 from docsync.cli import main
 from docsync.plans.films import MOVIE_MODEL, SPECS
+from docsync.sources.catalog import SCHEMAS
 from tests.support import assert_same_rows, defined_rows
 
 
@@ -46,3 +47,20 @@ def test_streams_catch_up_with_landed_files(odd_dir, warehouse, tmp_path):
     assert main(["stream", "--once", *options]) == 0
     expected = [row[:1] for row in defined_rows(odd_dir, "stream_sync_movies")]
     assert_same_rows(warehouse.target(MOVIE_MODEL).heads().select("id"), expected)
+
+
+def test_the_mirror_also_follows_deletes_and_links(odd_dir, warehouse, tmp_path):
+    for table in SCHEMAS:
+        (tmp_path / table).mkdir()
+    for table in ("root_deletes", "genre_filmwork_changes"):
+        shutil.copy(f"{odd_dir}/{table}.parquet", tmp_path / table)
+    options = ["--source-dir", odd_dir, "--warehouse", warehouse.path]
+    assert main(["stream", "--mirror", "--once", "--landing-dir", str(tmp_path), *options]) == 0
+    movies = warehouse.target(MOVIE_MODEL).heads().select("id")
+    assert_same_rows(movies, zip(["", "f1", "f3", "f6", "f7", "f8", "f9"]))
+
+
+def test_a_page_size_for_an_unknown_index_is_refused(odd_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["sync", "--source-dir", odd_dir, "--warehouse", "", "--page-size", "films=5"])
+    assert "no such index: films" in capsys.readouterr().err

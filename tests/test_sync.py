@@ -10,6 +10,7 @@ from docsync.jobs.audits import reconcile_target
 from docsync.jobs.sync import sync_catalog
 from docsync.operators.cursor import saved_cursors
 from docsync.operators.versions import upsert
+from docsync.plans.feed import FeedLoader
 from docsync.plans.films import ID, MOVIE_MODEL, MOVIES, NAME
 from docsync.session import small_frame
 from docsync.sources.catalog import SCHEMAS
@@ -193,6 +194,9 @@ def test_a_running_sync_follows_a_migration_from_the_same_cursor(spark, odd, odd
     assert edited == [("STAR WARS II", ["p1", "p3"])]
     assert rows_of(old.documents().filter("id = 'f1'"), "title") == [("Star Wars",)]
 
+    FeedLoader(warehouse, [MOVIE_MODEL]).load(odd["document_feed"])
+    assert "orphan" in set(ids(new.documents())) - set(ids(old.documents()))
+
 
 def test_a_repeated_backfill_stores_each_reject_once(spark, odd_dir, warehouse):
     for _ in range(2):
