@@ -14,6 +14,11 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark a join whose sides both grow with the corpus, so that it has one plan at every size."""
+    return side.hint("merge")
+
+
 def one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Of the rows that share an id, keep one with the greatest text. Rows without an id all stay.
 

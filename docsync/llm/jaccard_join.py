@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from docsync.llm.batches import Columns, chunks, map_batches, whole_groups, whole_text
 from docsync.llm.components import component_roots, local_roots
-from docsync.llm.corpus import one_row_per_id
+from docsync.llm.corpus import never_broadcast, one_row_per_id
 from docsync.llm.minhash import Banding, Shingling, overlaps
 from docsync.operators.sizing import cluster_by
 from docsync.operators.skew import look_up
@@ -108,15 +108,10 @@ def _verify(
         yield {"id": ids[links > 0], "root": roots[links > 0], "links": links[links > 0]}
 
 
-def _never_broadcast(side: DataFrame) -> DataFrame:
-    """Mark a join whose sides both grow with the corpus, so that it has one plan at every size."""
-    return side.hint("merge")
-
-
 def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Each text's buckets of more than one, with their number of `members` and least, `leader`."""
     firsts = texts.select(F.col("first").alias("id"), "copies")
-    banded = stage(firsts.join(_never_broadcast(sketches.drop("digest")), "id")).select(
+    banded = stage(firsts.join(never_broadcast(sketches.drop("digest")), "id")).select(
         "id", "copies", "size", F.explode("bands").alias("bucket")
     )
     buckets = banded.groupBy("bucket").agg(
@@ -134,7 +129,7 @@ def _members(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     return (
         candidates.groupBy("id", "copies", (F.col("size") + TEXT_WEIGHT).alias("weight"))
         .agg(F.min("leader").alias("family"))
-        .join(_never_broadcast(docs), "id")
+        .join(never_broadcast(docs), "id")
     )
 
 
@@ -283,5 +278,5 @@ def similarity_classes(
 
 def keep_representatives(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of `docs` that `classes` does not place in the class of another document."""
-    copies = classes.filter(F.col(id_col) != F.col("class_id"))
+    copies = never_broadcast(classes.filter(F.col(id_col) != F.col("class_id")))
     return docs.join(copies, docs[id_col] == copies[id_col], "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsync.llm.batches import Columns, chunks, map_batches, ranges, whole_text
-from docsync.llm.corpus import one_row_per_id
+from docsync.llm.corpus import never_broadcast, one_row_per_id
 from docsync.llm.tokenization import CHUNK_BYTES, encoder
 from docsync.operators.ranking import Ranking
 from docsync.session import small_frame
@@ -173,7 +173,7 @@ def pack_documents(
     )
     pieces = stage(pieces.withColumn("ids_crc32", F.crc32("tokens")))
     places = stage_outcome(docs.sparkSession, lambda: _places(pieces, capacity))
-    return pieces.join(places, ["doc_id", "piece"])
+    return pieces.join(never_broadcast(places), ["doc_id", "piece"])
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

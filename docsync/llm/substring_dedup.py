@@ -32,7 +32,7 @@ from docsync.llm.batches import (
     ranges,
     whole_groups,
 )
-from docsync.llm.corpus import one_row_per_id
+from docsync.llm.corpus import never_broadcast, one_row_per_id
 from docsync.llm.suffix_sort import sort_suffixes
 from docsync.llm.words import scramble
 from docsync.operators.sizing import cluster_by
@@ -192,7 +192,7 @@ def _sorting_pass(pieces: DataFrame, anchoring: _Anchoring, bucket_suffixes: int
         pieces.sparkSession, lambda: _shared_anchors(pieces, anchoring, bucket_suffixes)
     )
     segments = map_batches(
-        pieces.join(shared, ["id", "offset"]),
+        pieces.join(never_broadcast(shared), ["id", "offset"]),
         partial(_cut_segments, anchoring),
         "anchor long, buckets long, id long, offset long, bytes binary",
     ).selectExpr(
@@ -285,7 +285,7 @@ def remove_repeats(
         docs.sparkSession, lambda: _repeated_spans(texts, min_bytes, bucket_suffixes)
     )
     docs = docs.drop("removed_spans")
-    marked = docs.join(found, docs[id_col] == found["id"], "left").select(
+    marked = docs.join(never_broadcast(found), docs[id_col] == found["id"], "left").select(
         docs["*"], F.coalesce(found["spans"], F.array()).alias("removed_spans")
     )
     # Only the texts that lose something travel to Python.
