@@ -9,7 +9,7 @@ Suffixes are bucketed by anchor:
 2. Each bucket is sorted deep-shallow. Of the suffixes that agree on a whole window, all but the
    earliest are repeats. Bytes are compared, so a hash collision costs work but changes no result.
 3. A bucket that is too large is dealt out over several. The earliest suffixes of those go into
-   another pass, in which the anchor is the whole window, until no bucket is too large.
+   another pass, with longer anchors that tell more of them apart, until no bucket is too large.
 """
 
 from __future__ import annotations
@@ -65,6 +65,11 @@ class _Anchoring(NamedTuple):
     anchor_bytes: int
     seed: int
 
+    def refined(self) -> _Anchoring:
+        """The next pass's: a window has a quarter of the anchors to choose from, at least one."""
+        slack = (self.window_bytes - self.anchor_bytes) // 4
+        return _Anchoring(self.window_bytes, self.window_bytes - slack, self.seed + 1)
+
     def _hashes(self, data: np.ndarray) -> np.ndarray:
         width = 8 if self.anchor_bytes >= 8 else 1
         hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1).astype(np.uint64)
@@ -224,7 +229,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_suffixes: int) -> D
         if not figures["open"]:
             break
         pieces = found.filter("bytes IS NOT NULL").select("id", "offset", "bytes")
-        anchoring = _Anchoring(min_bytes, min_bytes, anchoring.seed + 1)
+        anchoring = anchoring.refined()
 
     # No window is in two runs, so runs that start later also end later.
     in_order = Window.partitionBy("id").orderBy("offset")
