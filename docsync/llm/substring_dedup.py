@@ -40,6 +40,7 @@ from docsync.operators.skew import look_up
 from docsync.workspace import stage, stage_measured, stage_outcome
 
 BUCKET_SUFFIXES = 1 << 15
+BUCKET_SEGMENTS = 1 << 9
 PIECE_SUFFIXES = 1 << 15
 ANCHOR_BYTES = 32
 
@@ -181,8 +182,9 @@ def _shared_anchors(pieces: DataFrame, anchoring: _Anchoring, bucket_suffixes: i
         F.expr("sum(windows) AS windows"),
         F.expr("sum(occurrences) AS occurrences"),
     )
+    load = f"greatest(windows / {bucket_suffixes}, segments / {BUCKET_SEGMENTS})"
     shared = totals.filter("occurrences > 1").selectExpr(
-        "anchor", "segments", f"least(segments, ceil(windows / {bucket_suffixes})) AS buckets"
+        "anchor", "segments", f"least(segments, ceil({load})) AS buckets"
     )
     return (
         look_up(anchors.select("anchor", "id", "offset"), stage(shared), "anchor", "segments")
