@@ -29,11 +29,15 @@ _PARQUET_OPTIONS = {
     # A row can hold megabytes; by default the writer buffers a hundred before it checks sizes.
     "parquet.page.size.row.check.min": "10",
 }
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python exists in several copies, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _choosing_folder = Lock()
-_switching_cleanup = Lock()
-_cleanup_before: dict[SparkSession, list[str]] = defaultdict(list)
+_switching_settings = Lock()
+_settings_before: dict[SparkSession, list[dict[str, str]]] = defaultdict(list)
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -113,16 +117,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _eager_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def _frugal_settings(spark: SparkSession) -> Iterator[None]:
     """Blocks of several threads may overlap; the last to end restores what the first one found."""
-    with _switching_cleanup:
-        _cleanup_before[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+
+    def put(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+    with _switching_settings:
+        _settings_before[spark].append({key: spark.conf.get(key) for key in _FRUGAL_SETTINGS})
+        put(_FRUGAL_SETTINGS)
     try:
         yield
     finally:
-        with _switching_cleanup:
-            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark].pop())
+        with _switching_settings:
+            put(_settings_before[spark].pop())
 
 
 def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -132,7 +141,7 @@ def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
     staged go once the outcome is. The disk then holds the largest step rather than their sum.
     """
     enclosing = _staged_in_scope.get()
-    with _eager_shuffle_cleanup(spark), scratch_scope(spark):
+    with _frugal_settings(spark), scratch_scope(spark):
         outcome = build()
         _staged_in_scope.set(enclosing)
         return stage(outcome)
