@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from docsync.shipping import ship_package
 CHUNK_BYTES = 1 << 20
 
 Columns = Mapping[str, Any]
+T = TypeVar("T")
 
 
 def whole_text(column: str) -> Column:
@@ -93,13 +94,24 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema)
 
 
+def _then_release_memory(results: Iterable[T]) -> Iterator[T]:
+    """Workers outlive their tasks, and would each hold on to the most that they ever needed."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
 ) -> DataFrame:
     """Stream each partition through `work`, which yields the columns of `ddl` by name."""
     ship_package(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return rows.mapInArrow(lambda batches: (_as_batch(made, schema) for made in work(batches)), ddl)
+
+    def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _then_release_memory(_as_batch(made, schema) for made in work(batches))
+
+    return rows.mapInArrow(partition, ddl)
 
 
 def add_columns(
