@@ -6,16 +6,15 @@ operations; no Python runs on executors, and scoring shuffles nothing, so a hot
 
 from __future__ import annotations
 
-import math
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docsync.workspace import scratch_scope, stage_measured
+from docsync.workspace import scratch_scope, stage, stage_measured
 
 NGRAM_SIZES = (3, 4, 5)
 BUCKETS = 1 << 15
@@ -69,19 +68,22 @@ def _ngram_value(part: str) -> Column:
     return PART_SCALES[part] / F.sqrt(len(NGRAM_SIZES) * (F.length(part) + 1.0))
 
 
-def _probability(weights: Sequence[float], parts: Iterable[tuple[Column, Column]]) -> Column:
-    """The regression's output, from each part's buckets and the value of its n-grams."""
-    # A list of this many literals would swamp the planner, so they are one, of fixed-width numbers.
-    table = F.lit("".join(f"{weight:+.6f}"[:_WEIGHT_WIDTH] for weight in weights).encode())
+def _sigmoid(logit: Column) -> Column:
+    return 1 / (1 + F.exp(-logit))
 
-    def add_weight(total: Column, bucket: Column) -> Column:
-        digits = F.substring(table, bucket * _WEIGHT_WIDTH + 1, _WEIGHT_WIDTH)
-        return total + digits.cast("string").cast("double")
 
-    logit = F.lit(weights[BUCKETS])
-    for buckets, value in parts:
-        logit += value * F.aggregate(buckets, F.lit(0.0), add_weight)
-    return 1 / (1 + F.exp(-logit))
+def _adagrad_step(features: DataFrame, model: DataFrame, examples: int) -> DataFrame:
+    """The next `weight` of each `bucket`, and its `energy`, the sum of its squared slopes."""
+    logit = F.expr("sum(weight * value)").over(Window.partitionBy("example"))
+    step = _LEARNING_RATE * F.col("slope") / (F.sqrt("energy") + _DAMPING)
+    return (
+        features.join(F.broadcast(model), "bucket")
+        .withColumn("error", (_sigmoid(logit) - F.col("label")) / examples)
+        .groupBy("bucket", "weight", "energy")
+        .agg(F.expr("sum(error * value) AS slope"))
+        .withColumn("energy", F.expr("energy + slope * slope"))
+        .select("bucket", (F.col("weight") - step).alias("weight"), "energy")
+    )
 
 
 @dataclass(frozen=True)
@@ -102,8 +104,8 @@ class UrlClassifier:
         """Fit by full-batch AdaGrad on at most `max_examples` distinct labelled hosts and paths.
 
         The label is true or 1 for a URL to block; rows without a label are ignored. With no
-        examples, all URLs score one half. Each step is one aggregation, and only the gradient
-        comes back, which has at most a number for each bucket.
+        examples, all URLs score one half. The examples are few, so one task takes each step,
+        and the weights stay in a table until the last.
         """
         parts = (value.alias(name) for name, value in url_parts(F.col(url_col)).items())
         drawn = (
@@ -113,34 +115,38 @@ class UrlClassifier:
             .orderBy(F.xxhash64("host", "path", "label"))
             .limit(max_examples)
         )
-        encoded = {
-            part: F.struct(_buckets(part).alias("buckets"), _ngram_value(part).alias("value"))
-            for part in PART_SCALES
-        }
-        stored = [(F.col(f"{part}.buckets"), F.col(f"{part}.value")) for part in PART_SCALES]
-        bias = F.struct(F.lit([BUCKETS]).alias("buckets"), F.lit(1.0).alias("value"))
-        weights, energy = [0.0] * (BUCKETS + 1), [0.0] * (BUCKETS + 1)
+        groups = [(_buckets(part), _ngram_value(part)) for part in PART_SCALES]
+        groups.append((F.lit([BUCKETS]), F.lit(1.0)))
+        encoded = F.array(*(F.struct(b.alias("buckets"), v.alias("value")) for b, v in groups))
+        weights = [0.0] * (BUCKETS + 1)
         with scratch_scope(labelled.sparkSession):
-            examples, size = stage_measured(drawn.withColumns(encoded))
-            for _ in range(steps if size["rows"] else 0):
-                error = (_probability(weights, stored) - F.col("label")) / size["rows"]
-                gradient = (
-                    examples.coalesce(1)
-                    .withColumn("error", error)
-                    .select("error", F.inline(F.array(*PART_SCALES, bias)))
-                    .select("error", "value", F.explode("buckets").alias("bucket"))
-                    .groupBy("bucket")
-                    .agg(F.sum(F.col("error") * F.col("value")))
-                )
-                for bucket, slope in gradient.collect():
-                    energy[bucket] += slope * slope
-                    pace = _LEARNING_RATE / (math.sqrt(energy[bucket]) + _DAMPING)
-                    weights[bucket] -= pace * slope
+            features, size = stage_measured(
+                drawn.withColumn("example", F.xxhash64(*drawn.columns))
+                .select("example", "label", F.inline(encoded))
+                .select("example", "label", "value", F.explode("buckets").alias("bucket")),
+                examples=F.count_if(F.col("bucket") == BUCKETS),
+            )
+            features = features.coalesce(1)
+            model = features.selectExpr("bucket", "0D AS weight", "0D AS energy").distinct()
+            for _ in range(steps if size["examples"] else 0):
+                model = stage(_adagrad_step(features, model, size["examples"]))
+            for bucket, weight, _ in model.collect():
+                weights[bucket] = weight
         return cls(tuple(weights))
 
     def score(self) -> Column:
         """The probability that the URL with the columns `host` and `path` should be blocked."""
-        return _probability(self.weights, ((_buckets(p), _ngram_value(p)) for p in PART_SCALES))
+        # So many literals would swamp the planner, so the weights are one, in fixed-width digits.
+        table = F.lit("".join(f"{w:+.6f}"[:_WEIGHT_WIDTH] for w in self.weights).encode())
+
+        def add_weight(total: Column, bucket: Column) -> Column:
+            digits = F.substring(table, bucket * _WEIGHT_WIDTH + 1, _WEIGHT_WIDTH)
+            return total + digits.cast("string").cast("double")
+
+        logit = F.lit(self.weights[BUCKETS])
+        for part in PART_SCALES:
+            logit += _ngram_value(part) * F.aggregate(_buckets(part), F.lit(0.0), add_weight)
+        return _sigmoid(logit)
 
 
 def judge_urls(
