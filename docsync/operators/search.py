@@ -18,10 +18,13 @@ def best_matches(analyzer: Analyzer, corpus: DataFrame, searches: DataFrame, top
 
     `corpus` is (id, text) and `searches` is (query_id, text). Scores tie if they agree to six
     decimals, and the lesser id then ranks first.
+
+    Whatever is joined to the corpus by term is staged first. Spark splits a join on a common term
+    only if both sides come straight from a shuffle, with no aggregation or other join in between.
     """
     wanted = stage(analyzer.analyze(searches).select("query_id", "term").distinct())
     # Terms that nobody searches for only add to a text's length, so they are folded into null.
-    searched = wanted.select("term").distinct().selectExpr("term", "term AS searched")
+    searched = stage(wanted.select("term").distinct()).selectExpr("term", "term AS searched")
     text = Window.partitionBy("id")
     frequencies, corpus_size = stage_measured(
         analyzer.analyze_grouped(corpus)
@@ -43,7 +46,7 @@ def best_matches(analyzer: Analyzer, corpus: DataFrame, searches: DataFrame, top
     # Spark applies the rank filter inside every task first, so no search's matches gather anywhere.
     ranking = Window.partitionBy("query_id").orderBy(F.round("score", 6).desc(), "id")
     return (
-        postings.join(wanted.join(rarity, "term"), "term")
+        postings.join(stage(wanted.join(rarity, "term")), "term")
         .groupBy("query_id", "id")
         .agg(F.sum(F.col("idf") * (BM25_K1 + 1) * tf / (tf + damping)).alias("score"))
         .select("query_id", F.row_number().over(ranking).alias("rank"), "id", "score")
