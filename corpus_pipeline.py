@@ -55,11 +55,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         .withField("text", left)
         .withField("n_chars", F.length(left).cast(docs.schema["n_chars"].dataType))
     )
+    unchanged = F.col("row").withField("text", F.col("text"))
     emptied = F.expr("exists(removed_spans, s -> s.end - s.start = octet_length(text))")
+    # The rows are shuffled and sorted, so they hold their text only once.
+    without_text = F.col("row").withField("text", F.lit(None).cast("string"))
     return (
-        remove_repeats(_boxed(docs))
+        remove_repeats(_boxed(docs).withColumn("row", without_text))
         .filter(~emptied)
-        .select(F.when(touched, shortened).otherwise(F.col("row")).alias("row"))
+        .select(F.when(touched, shortened).otherwise(unchanged).alias("row"))
         .select("row.*")
     )
 

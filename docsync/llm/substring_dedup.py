@@ -142,6 +142,13 @@ def _cut_segments(anchoring: _Anchoring, batches: Iterator[pa.RecordBatch]) -> I
         }
 
 
+def _distinct_rows(values: pa.Array, groups: np.ndarray) -> np.ndarray:
+    """The rows, ascending, whose value no earlier row of their group has."""
+    codes = values.dictionary_encode().indices.to_numpy()
+    group_of = np.repeat(np.arange(len(groups) - 1), np.diff(groups))
+    return np.sort(np.unique(group_of * len(values) + codes, return_index=True)[1])
+
+
 def _sort_buckets(anchoring: _Anchoring, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Runs of repeated windows, and with their `bytes` the runs that need another pass."""
     window = anchoring.window_bytes
@@ -149,11 +156,13 @@ def _sort_buckets(anchoring: _Anchoring, batches: Iterator[pa.RecordBatch]) -> I
         data, offsets = flat_bytes(segments["bytes"])
         windows = np.diff(offsets) - window + 1
         firsts = offsets_of(windows)
-        suffix_array, ties = sort_suffixes(
-            data, ranges(offsets[:-1], windows), np.diff(firsts[buckets]), window
-        )
-        repeated = np.zeros(firsts[-1], bool)
-        repeated[suffix_array[ties]] = True
+        # Every suffix of a segment's copy ties with one of the original, so they are sorted once.
+        distinct = _distinct_rows(segments["bytes"], buckets)
+        counts = windows[distinct]
+        sizes = np.add.reduceat(counts, np.searchsorted(distinct, buckets[:-1]))
+        suffix_array, ties = sort_suffixes(data, ranges(offsets[distinct], counts), sizes, window)
+        repeated = np.ones(firsts[-1], bool)
+        repeated[ranges(firsts[distinct], counts)[suffix_array]] = ties
 
         breaks = np.r_[True, repeated[1:] != repeated[:-1], True]
         breaks[firsts] = True

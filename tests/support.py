@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -51,6 +52,15 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(frame: DataFrame) -> float:
+    """Run a query, and add up the bytes of the rows that it shuffled, before compression."""
+    frame.collect()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(frame._jdf.queryExecution(), "formatted")
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w)", plan)
+    return sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit in sizes)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Give a session setting this value inside the block."""
