@@ -5,6 +5,8 @@ import pytest
 from docsync.operators import selection
 from docsync.operators.validation import validate
 from docsync.plans.films import PEOPLE
+from docsync.plans.mirror import changed_links
+from docsync.session import small_frame
 from docsync.sinks.recording import Recording
 from docsync.sinks.targets import Warehouse, deletions
 from docsync.sources import catalog
@@ -59,3 +61,17 @@ def test_rows_are_selected_exactly_when_keys_share_bits(spark, monkeypatch, key_
     rows = stage(spark.range(ROWS).selectExpr("nullif(id % 200, 0) AS key", "id"))
     keys = spark.range(80).selectExpr(f"{key_type}(nullif(id % 40, 0)) AS key")
     assert_same_rows(selection.among(rows, keys), rows_of(rows.join(keys, "key", "left_semi")))
+    assert_same_rows(selection.not_among(rows, keys), rows_of(rows.join(keys, "key", "left_anti")))
+
+
+def test_unchanged_links_are_not_shuffled(spark):
+    role, columns = "a" * WIDTH, "id string, role string"
+    links = [(str(n), role) for n in range(ROWS)] + [(None, "x"), ("x", None)] * 2
+    changes = small_frame(
+        spark,
+        [("0", role, "remove", 1, 1), (None, "x", "remove", 1, 2), (None, "x", "add", 1, 3)],
+        f"{columns}, op string, committed_at int, change_id int",
+    )
+    after = changed_links(stage(small_frame(spark, links, columns)), changes)
+    assert 0 < shuffled_bytes(after) < ROWS * WIDTH / 10
+    assert_same_rows(after, [*links[1:ROWS], (None, "x"), ("x", None), ("x", None)])
