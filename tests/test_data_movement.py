@@ -2,6 +2,7 @@
 
 import pytest
 
+from docsync.jobs import mirror
 from docsync.operators import selection
 from docsync.operators.validation import validate
 from docsync.plans.films import PEOPLE
@@ -11,6 +12,7 @@ from docsync.sinks.recording import Recording
 from docsync.sinks.targets import Warehouse, deletions
 from docsync.sources import catalog
 from docsync.workspace import stage
+from tests import odd_catalog
 from tests.support import assert_same_rows, rows_of, setting, shuffled_bytes
 
 ROWS = 600
@@ -75,3 +77,14 @@ def test_unchanged_links_are_not_shuffled(spark):
     after = changed_links(stage(small_frame(spark, links, columns)), changes)
     assert 0 < shuffled_bytes(after) < ROWS * WIDTH / 10
     assert_same_rows(after, [*links[1:ROWS], (None, "x"), ("x", None), ("x", None)])
+
+
+def test_rows_that_no_delete_names_are_not_shuffled(spark, tmp_path, monkeypatch):
+    tables = {
+        "person": [(str(n), "a" * WIDTH, None) for n in range(ROWS)],
+        "root_deletes": [(1, 1, odd_catalog.at(0), "person", "0")],
+    }
+    monkeypatch.setattr(mirror, "_propagate", lambda before, after, *_: after["person"])
+    remaining = mirror.propagate_deletes(spark, odd_catalog.write(tmp_path / "source", tables))
+    assert 0 < shuffled_bytes(remaining) < ROWS * WIDTH / 10
+    assert_same_rows(remaining, tables["person"][1:])
