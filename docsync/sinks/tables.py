@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docsync.files import Folder
+from docsync.operators.selection import pick
 from docsync.sinks.journal import Journal
 from docsync.workspace import write_measured
 
@@ -197,8 +199,8 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table in which a batch replaces all earlier rows of the keys it holds.
 
-    An upsert costs only as much as its batch. Reading joins the table to the keys of the batches
-    after the first; while those are few, Spark broadcasts them and the bulk is not shuffled.
+    An upsert costs only as much as its batch. Reading joins the table's keys to those of the
+    batches after the first; the other columns of a large table are not shuffled.
     A row for which the SQL condition `deleted` holds removes its key.
     """
 
@@ -234,4 +236,4 @@ class KeyedTable(BatchTable):
         rows = self._scan_commits(commits)
         if len(commits) < 2:
             return rows
-        return self._last_writes(rows, self._scan_commits(commits[1:]))
+        return pick(rows, partial(self._last_writes, updates=self._scan_commits(commits[1:])))

@@ -128,7 +128,7 @@ class Target(KeyedTable):
             return self._last_writes(rows, self._scan_commits(commits[1:]).filter("NOT _rejected"))
 
         stored = self._scan_commits(commits).filter("NOT _rejected")
-        return wanted(stored) if ids is None else pick(stored, wanted)
+        return stored if ids is None and len(commits) < 2 else pick(stored, wanted)
 
     def _rejects(self, commits: Sequence[Commit]) -> DataFrame:
         first = self.progress().get(_REJECTS_FROM, 0)

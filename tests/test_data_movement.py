@@ -88,3 +88,16 @@ def test_rows_that_no_delete_names_are_not_shuffled(spark, tmp_path, monkeypatch
     remaining = mirror.propagate_deletes(spark, odd_catalog.write(tmp_path / "source", tables))
     assert 0 < shuffled_bytes(remaining) < ROWS * WIDTH / 10
     assert_same_rows(remaining, tables["person"][1:])
+
+
+def test_documents_are_not_shuffled_to_drop_replaced_versions(warehouse):
+    current = edited_people(warehouse).documents().select("id", "fullname")
+    assert 0 < shuffled_bytes(current) < ROWS * WIDTH / 10
+    assert_same_rows(current, CURRENT)
+
+
+def test_a_target_too_large_for_a_broadcast_is_compacted_whole(warehouse, monkeypatch):
+    monkeypatch.setattr(selection, "BROADCAST_PLACES", 0)
+    target = edited_people(warehouse)
+    assert target.compact(max_commits=1)
+    assert_same_rows(target.documents().select("id", "fullname"), CURRENT)
