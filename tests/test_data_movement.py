@@ -4,6 +4,7 @@ import pytest
 
 from docsync.jobs import mirror
 from docsync.operators import selection
+from docsync.operators.sizing import estimated_bytes
 from docsync.operators.validation import validate
 from docsync.plans.films import PEOPLE
 from docsync.plans.mirror import changed_links
@@ -101,3 +102,9 @@ def test_a_target_too_large_for_a_broadcast_is_compacted_whole(warehouse, monkey
     target = edited_people(warehouse)
     assert target.compact(max_commits=1)
     assert_same_rows(target.documents().select("id", "fullname"), CURRENT)
+
+
+def test_random_text_ids_are_stored_in_fewer_bytes_than_they_have(spark, warehouse):
+    ids = spark.range(0, 10_000, 1, 1).selectExpr("md5(string(id)) AS id")
+    assert estimated_bytes(stage(ids)) < 10_000 * 20
+    assert estimated_bytes(warehouse.publish("ids", ids)) < 10_000 * 20
