@@ -1,9 +1,11 @@
 """Large tables give the same rows as small ones, with few of their bytes shuffled or written."""
 
+from collections import Counter
+
 import pytest
 
 from docsync.jobs import mirror
-from docsync.operators import selection
+from docsync.operators import analysis, selection
 from docsync.operators.sizing import estimated_bytes
 from docsync.operators.validation import validate
 from docsync.plans.films import PEOPLE
@@ -108,3 +110,13 @@ def test_random_text_ids_are_stored_in_fewer_bytes_than_they_have(spark, warehou
     ids = spark.range(0, 10_000, 1, 1).selectExpr("md5(string(id)) AS id")
     assert estimated_bytes(stage(ids)) < 10_000 * 20
     assert estimated_bytes(warehouse.publish("ids", ids)) < 10_000 * 20
+
+
+def test_more_text_is_inverted_by_more_tasks(spark, monkeypatch):
+    texts = stage(spark.range(ROWS).selectExpr("string(id) AS id", "'war peace war' AS text"))
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(analysis, "SORTED_TEXT_BYTES", estimated_bytes(texts) // tasks)
+    postings = analysis.Analyzer(["the"], ["и"]).postings(texts)
+    found = rows_of(postings, "spark_partition_id()", "term", "string(positions)")
+    assert len({row[0] for row in found}) > tasks / 2
+    assert Counter(row[1:] for row in found) == {("war", "[0, 2]"): ROWS, ("peac", "[1]"): ROWS}
