@@ -8,7 +8,7 @@ from docsync.jobs import mirror
 from docsync.operators import analysis, selection
 from docsync.operators.sizing import estimated_bytes
 from docsync.operators.validation import validate
-from docsync.plans.films import PEOPLE
+from docsync.plans.films import MOVIES, PEOPLE
 from docsync.plans.mirror import changed_links
 from docsync.session import small_frame
 from docsync.sinks.recording import Recording
@@ -120,3 +120,35 @@ def test_more_text_is_inverted_by_more_tasks(spark, monkeypatch):
     found = rows_of(postings, "spark_partition_id()", "term", "string(positions)")
     assert len({row[0] for row in found}) > tasks / 2
     assert Counter(row[1:] for row in found) == {("war", "[0, 2]"): ROWS, ("peac", "[1]"): ROWS}
+
+
+def shuffles_before_staging(monkeypatch, module):
+    """A list that gets the shuffled bytes of each table that `module` stages."""
+    sizes = []
+
+    def watched(rows):
+        sizes.append(shuffled_bytes(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(module, "stage", watched)
+    return sizes
+
+
+@pytest.fixture
+def long_credits(spark, tmp_path):
+    """Films with one actor each, whose long ids make the credits a large table."""
+    ids = [str(n).ljust(WIDTH) for n in range(ROWS)]
+    tables = {
+        "filmwork": [(str(n), "T", None, None, None) for n in range(ROWS)],
+        "person": [(ids[7], "Old", None)],
+        "person_filmwork": [(str(n), ids[n], "actor") for n in range(ROWS)],
+        "person_changes": [(1, 1, odd_catalog.at(0), ids[7], "New", odd_catalog.at(0))],
+    }
+    return catalog.ParquetCatalog(spark, odd_catalog.write(tmp_path / "source", tables))
+
+
+def test_a_page_does_not_shuffle_the_links_of_other_films(long_credits, monkeypatch):
+    sizes = shuffles_before_staging(monkeypatch, catalog)
+    built = MOVIES.build_some(long_credits, long_credits["filmwork"].limit(10))
+    assert 0 < sum(sizes) < ROWS * WIDTH / 10
+    assert rows_of(built.filter("actors IS NOT NULL"), "id", "actors_names") == [("7", ["Old"])]
