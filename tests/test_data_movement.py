@@ -152,3 +152,11 @@ def test_a_page_does_not_shuffle_the_links_of_other_films(long_credits, monkeypa
     built = MOVIES.build_some(long_credits, long_credits["filmwork"].limit(10))
     assert 0 < sum(sizes) < ROWS * WIDTH / 10
     assert rows_of(built.filter("actors IS NOT NULL"), "id", "actors_names") == [("7", ["Old"])]
+
+
+def test_short_texts_meet_their_postings_without_a_digest(spark):
+    rows = [(n, "war") for n in range(ROWS)] + [(-n, "x" * n) for n in (31, 32, 33)]
+    texts = small_frame(spark, [*rows, (-1, None), (-2, "")], "id int, text string")
+    postings = analysis.Analyzer(["the"], ["и"]).shared_postings(texts).select("id", "term")
+    assert 0 < shuffled_bytes(postings) < ROWS * 40
+    assert_same_rows(postings, rows)
