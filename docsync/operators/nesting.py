@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docsync.functions.ids import pack_id, unpack_id
 from docsync.model import Model
 from docsync.operators.ranking import Ranking
 from docsync.workspace import stage, stage_measured
@@ -45,6 +46,40 @@ def pivot_lists(
     return rows.groupBy(key).agg(*lists)
 
 
+def _pack_ids(
+    links: DataFrame, children: DataFrame
+) -> tuple[DataFrame, DataFrame, dict[str, Column]]:
+    """Both tables with their text ids packed, and the columns that restore `id` and `child_id`.
+
+    Rows with a null id link nothing, and are left out.
+    """
+    links = links.filter("id IS NOT NULL AND child_id IS NOT NULL")
+    children = children.filter("child_id IS NOT NULL")
+    restored = {name: F.col(name) for name in ("id", "child_id")}
+    if ("id", "string") in links.dtypes:
+        links, restored["id"] = links.withColumn("id", pack_id("id")), unpack_id("id")
+    if ("child_id", "string") in set(links.dtypes) & set(children.dtypes):
+        links, children = (t.withColumn("child_id", pack_id("child_id")) for t in (links, children))
+        restored["child_id"] = unpack_id("child_id")
+    return links, children, restored
+
+
+def resolve_by_parent(links: DataFrame, children: DataFrame) -> DataFrame:
+    """Links that have an `id`, joined on `child_id`; grouping them by `id` needs no more shuffle.
+
+    Gathering short lists before the shuffle would only add bytes, so the rows travel as they are,
+    except that their ids, which are most of their bytes, are packed.
+    """
+    links, children, restored = _pack_ids(links, children)
+    return links.join(children, "child_id").repartition(restored["id"]).withColumns(restored)
+
+
+def _resolve_distinct(links: DataFrame, children: DataFrame) -> DataFrame:
+    """The distinct links with their children. One shuffle serves both steps."""
+    links, children, restored = _pack_ids(links, children)
+    return links.repartition("child_id").distinct().join(children, "child_id").withColumns(restored)
+
+
 def nest_in_parts(
     parents: DataFrame,
     links: DataFrame,
@@ -60,18 +95,16 @@ def nest_in_parts(
     more links are found by a count first, and their records are numbered by a distributed sort and
     cut into parts.
     """
-    crowded, measured = stage_measured(
-        links.groupBy("id").count().filter(f"count > {part_records} AND id IS NOT NULL")
-    )
+    packed, _, restored = _pack_ids(links, children)
+    counts = packed.groupBy("id").count().filter(f"count > {part_records}")
+    crowded, measured = stage_measured(counts.withColumn("id", restored["id"]))
 
-    def items(links: DataFrame) -> DataFrame:
-        return links.join(children, "child_id").select("id", record(members).alias("_item"))
+    def items(resolved: DataFrame) -> DataFrame:
+        return resolved.select("id", record(members).alias("_item"))
 
     def in_one_row(parents: DataFrame, links: DataFrame) -> DataFrame:
-        # These groups are known to be small, and gathering them before the shuffle would save
-        # no bytes, so the records are shuffled as they are.
         gathered = F.sort_array(F.collect_set("_item")).alias(name)
-        lists = items(links).repartition("id").groupBy("id").agg(gathered)
+        lists = items(resolve_by_parent(links, children)).groupBy("id").agg(gathered)
         size = f"bigint(coalesce(array_size(`{name}`), 0)) AS _records"
         return parents.join(lists, "id", "left").selectExpr("*", "0L AS _offset", size)
 
@@ -79,8 +112,8 @@ def nest_in_parts(
         return in_one_row(parents, links)
 
     unused = set(links.columns) - {"id", "child_id", *members.values()}
-    crowded_links = links.join(crowded, "id", "left_semi").drop(*unused).distinct()
-    ranking = Ranking(items(crowded_links), ["id"], [f"_item.{member}" for member in members])
+    resolved = _resolve_distinct(links.join(crowded, "id", "left_semi").drop(*unused), children)
+    ranking = Ranking(items(resolved), ["id"], [f"_item.{member}" for member in members])
     # Staged, the few split parents are broadcast, so the parts of one never meet in a task.
     split = stage(parents.join(ranking.groups(), "id").withColumnRenamed("group_size", "_records"))
     parts = (

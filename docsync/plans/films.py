@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from docsync.functions.lists import join_items, non_empty
 from docsync.model import Field, Kind, Model, records
-from docsync.operators.nesting import PART_RECORDS, nest_in_parts, pivot_lists, record, sorted_list
+from docsync.operators.nesting import (
+    PART_RECORDS,
+    nest_in_parts,
+    pivot_lists,
+    record,
+    resolve_by_parent,
+    sorted_list,
+)
 from docsync.plans.spec import IndexSpec, Link
 from docsync.sources.catalog import Catalog
 
@@ -80,7 +87,7 @@ def genre_lists(catalog: Catalog) -> DataFrame:
 
 def role_lists(catalog: Catalog) -> DataFrame:
     """Each film's people in id order, in one column per role."""
-    credits = FILM_PEOPLE.resolve(catalog)
+    credits = resolve_by_parent(FILM_PEOPLE.rows(catalog), FILM_PEOPLE.children(catalog))
     return pivot_lists(credits, "id", "role", MOVIE_ROLES, record(PERSON_RECORD))
 
 

@@ -1,14 +1,16 @@
 """Large tables give the same rows as small ones, with few of their bytes shuffled or written."""
 
 from collections import Counter
+from uuid import UUID
 
 import pytest
 
 from docsync.jobs import mirror
 from docsync.operators import analysis, selection
+from docsync.operators.nesting import nest_in_parts
 from docsync.operators.sizing import estimated_bytes
 from docsync.operators.validation import validate
-from docsync.plans.films import MOVIES, PEOPLE
+from docsync.plans.films import MOVIES, PEOPLE, role_lists
 from docsync.plans.mirror import changed_links
 from docsync.session import small_frame
 from docsync.sinks.recording import Recording
@@ -160,3 +162,32 @@ def test_short_texts_meet_their_postings_without_a_digest(spark):
     postings = analysis.Analyzer(["the"], ["и"]).shared_postings(texts).select("id", "term")
     assert 0 < shuffled_bytes(postings) < ROWS * 40
     assert_same_rows(postings, rows)
+
+
+def test_credits_travel_with_short_ids(spark, tmp_path):
+    ids = [str(UUID(int=n)) for n in range(ROWS)]
+    tables = {
+        "person": [(key, "N", None) for key in ids],
+        "person_filmwork": [(key, key, "actor") for key in ids],
+    }
+    lists = role_lists(catalog.ParquetCatalog(spark, odd_catalog.write(tmp_path / "in", tables)))
+    assert 0 < shuffled_bytes(lists) < ROWS * 220
+    assert_same_rows(lists.selectExpr("id", "actor[0].id"), zip(ids, ids, strict=True))
+
+
+@pytest.mark.parametrize("part_records", [4, 100])
+def test_ids_of_any_form_stay_apart_and_in_order(spark, part_records):
+    uuid = str(UUID(bytes=b"j" * 16))
+    ids = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "", " ", "я" * 8]
+    ids += ["j" * 15, "j" * 16, " " + "j" * 15, " " + "j" * 16]
+    pairs = [(parent, child) for parent in [*ids, None] for child in [*ids, None]]
+    known = small_frame(spark, zip([*ids, None]), "id string")
+    links = small_frame(spark, pairs * 2, "id string, child_id string")
+    nested = nest_in_parts(
+        known, links, known.toDF("child_id"), "items", {"key": "child_id"}, part_records
+    )
+    records = nested.selectExpr("id", "_offset", "posexplode(items.key)")
+    assert_same_rows(
+        records.selectExpr("id", "_offset + pos", "col"),
+        [(parent, *record) for parent in ids for record in enumerate(sorted(ids))],
+    )
