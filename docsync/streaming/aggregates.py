@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from docsync.functions.lists import item_count, join_items
 from docsync.functions.timestamps import EPOCH, time_literal
 from docsync.operators.analysis import Analyzer, melt_texts
-from docsync.operators.nesting import record, sorted_list
+from docsync.operators.nesting import record, resolve_by_parent, sorted_list
+from docsync.operators.selection import among
 from docsync.operators.versions import (
     VERSION_ORDER,
     latest,
@@ -68,20 +69,19 @@ class NameLists:
         newest = latest(changes, ["id"], VERSION_ORDER)
         fresh = stage(only_newer(newest, known, "id", VERSION_ORDER))
         affected = stage(
-            FILM_PEOPLE.rows(catalog)
-            .join(fresh.selectExpr("id AS child_id"), "child_id", "left_semi")
+            among(FILM_PEOPLE.rows(catalog), fresh.selectExpr("id AS child_id"))
             .select(*key)
             .distinct()
             .join(catalog["filmwork"], "id", "left_semi")
         )
-        credits = stage(FILM_PEOPLE.rows(catalog).join(affected, key, "left_semi"))
-        credited = credits.selectExpr("child_id AS id").distinct()
+        credits = stage(among(FILM_PEOPLE.rows(catalog), affected))
+        credited = stage(credits.selectExpr("child_id AS id").distinct())
         people = newest_versions(
             catalog.having_keys("person", "id", credited),
             known.unionByName(fresh).join(credited, "id", "left_semi"),
         )
         self.lists.upsert(
-            credits.join(people.withColumnRenamed("id", "child_id"), "child_id")
+            resolve_by_parent(credits, people.withColumnRenamed("id", "child_id"))
             .groupBy(*key)
             .agg(sorted_list(record(PERSON_RECORD)).alias("people"))
         )

@@ -16,6 +16,7 @@ from docsync.session import small_frame
 from docsync.sinks.recording import Recording
 from docsync.sinks.targets import Warehouse, deletions
 from docsync.sources import catalog
+from docsync.streaming import aggregates
 from docsync.workspace import stage
 from tests import odd_catalog
 from tests.support import assert_same_rows, rows_of, setting, shuffled_bytes
@@ -191,3 +192,11 @@ def test_ids_of_any_form_stay_apart_and_in_order(spark, part_records):
         records.selectExpr("id", "_offset + pos", "col"),
         [(parent, *record) for parent in ids for record in enumerate(sorted(ids))],
     )
+
+
+def test_a_rename_does_not_shuffle_the_credits_of_other_films(long_credits, warehouse, monkeypatch):
+    sizes = shuffles_before_staging(monkeypatch, aggregates)
+    names = aggregates.NameLists(long_credits, warehouse)
+    names.apply(long_credits["person_changes"], {})
+    assert 0 < sum(sizes) < ROWS * WIDTH / 10
+    assert rows_of(names.as_text()) == [("7", "actor", 1, "New")]
