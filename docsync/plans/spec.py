@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from docsync.model import Model
 from docsync.operators.nesting import join_parts
+from docsync.operators.selection import covering
 from docsync.operators.validation import validate
 from docsync.operators.versions import union_all
 from docsync.sources.catalog import Catalog
@@ -107,20 +108,30 @@ class IndexSpec:
         """Like `build`, for a small share of the roots: only their links are joined and grouped."""
         return self.build(self.narrow(catalog, roots), roots)
 
-    def narrow(self, catalog: Catalog, roots: DataFrame, most: bool = False) -> Catalog:
+    def narrow_links(self, catalog: Catalog, roots: DataFrame, most: bool = False) -> Catalog:
         """The catalog with the declared link tables cut down to the links of `roots`.
 
         No id may repeat often in `roots`, since it would be a hot key of the semi join.
         Of a large table a few other links may stay, which the query drops as in a full build.
-        A live source is also asked for just the linked children, not for whole child tables.
         `most` says that these are most of all roots, whose links are not worth setting aside.
         """
-        ids, narrowed, child_ids = roots.select("id"), {}, defaultdict(list)
+        ids, narrowed = roots.select("id"), {}
         for link in self.links:
             narrowed[link.table] = catalog.covering_keys(link.table, link.parent_key, ids, most)
-            linked = narrowed[link.table].selectExpr(f"{link.child_key} AS id")
-            child_ids[link.child_table].append(linked)
-        if not catalog.repeatable:
-            for table, keys in child_ids.items():
-                narrowed[table] = catalog.having_keys(table, "id", union_all(keys).distinct())
         return catalog.with_tables(**narrowed)
+
+    def narrow(self, catalog: Catalog, roots: DataFrame, most: bool = False) -> Catalog:
+        """Like `narrow_links`, with the child tables cut down to the linked children as well.
+
+        A live source is asked for just those, and a table in files is filtered where it lies.
+        """
+        linked, narrowed, child_ids = self.narrow_links(catalog, roots, most), {}, defaultdict(list)
+        for link in self.links:
+            keys = linked[link.table].selectExpr(f"{link.child_key} AS id")
+            child_ids[link.child_table].append(keys)
+        for table, keys in child_ids.items():
+            if not catalog.repeatable:
+                narrowed[table] = catalog.having_keys(table, "id", union_all(keys).distinct())
+            elif not most:
+                narrowed[table] = covering(catalog[table], union_all(keys))
+        return linked.with_tables(**narrowed)

@@ -127,7 +127,7 @@ class IndexSync:
         with scratch_scope(catalog.spark):
             if not all(catalog.is_cheap_to_rescan(link.table) for link in self.spec.links):
                 changed_ids = catalog[self.spec.changes].select("id").distinct()
-                catalog = self.spec.narrow(catalog, changed_ids)
+                catalog = self.spec.narrow_links(catalog, changed_ids)
             return reports + [self.run_cycle(catalog, batch_no) for batch_no in change_cycles]
 
     def _load(

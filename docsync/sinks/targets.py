@@ -9,12 +9,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsync.files import Folder
 from docsync.model import Model
 from docsync.operators.selection import pick
 from docsync.operators.validation import ERRORS_TYPE, valid
 from docsync.sinks.journal import Journal
 from docsync.sinks.tables import Batch, BatchTable, Commit, KeyedTable
-from docsync.workspace import fresh_path
+from docsync.workspace import fresh_path, stage
 
 # Where a stored document came from: the time of its source row, its polling cycle or load batch,
 # and the id of its change, write or flat row.
@@ -64,6 +65,18 @@ class Target(KeyedTable):
             **counts,
         )
 
+    def write_valid(self, checked: DataFrame) -> tuple[Batch, DataFrame]:
+        """Write just the documents of a `validate` result, which is computed only once.
+
+        The head rows of its rejects come back as a scratch table.
+        """
+        batch = self.write(checked, left_out=F.count_if("_rejected"))
+        rejects = stage(self.scan([batch.folder]).filter("_rejected AND _offset = 0"))
+        Folder(self.spark, f"{self.path}/data/{batch.folder}").remove("_rejected=true")
+        counts = {**batch.counts, "rejected": 0}
+        counts["rows"] -= counts.pop("left_out")
+        return Batch(batch.number, batch.folder, counts), rejects
+
     def hand_over(self, batch: Batch, before_commit: BeforeCommit | None = None) -> Batch:
         """Show a written batch to `before_commit` and to the delivery; give the one to commit."""
         for receive in filter(None, (before_commit, self._delivery)):
@@ -76,7 +89,15 @@ class Target(KeyedTable):
                     self.abandon(offered)
         return batch
 
-    def upsert(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Commit:
+    def upsert(
+        self,
+        rows: DataFrame,
+        progress: Mapping[str, Any] | None = None,
+        documents: Batch | None = None,
+    ) -> Commit:
+        """Commit a batch. If `write_valid` wrote its `documents`, `rows` are just its rejects."""
+        if documents:
+            return self.commit(self.hand_over(documents), self.write(rows), progress=progress)
         return self.commit(self.hand_over(self.write(rows)), progress=progress)
 
     def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Commit:

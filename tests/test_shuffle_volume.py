@@ -8,10 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from docsync.jobs import maintenance
 from docsync.operators import selection
+from docsync.plans.films import PEOPLE
 from docsync.sources import catalog
+from docsync.streaming.documents import merge_changes
 from tests import odd_catalog
 from tests.odd_catalog import at
-from tests.support import assert_same_rows, defined_rows, setting, shuffled_bytes
+from tests.support import assert_same_rows, defined_rows, rows_of, setting, shuffled_bytes
 
 ROWS = 300
 WIDTH = 4000
@@ -64,3 +66,26 @@ def test_a_rename_does_not_shuffle_other_films(spark, source):
     assert 0 < moved["shuffled"] < FILM_BYTES / 10
     assert_same_rows(renamed.select("id", "actors_names"), [("7", "New")])
     assert_same_rows(renamed, defined_rows(folder, "propagate_renames"))
+
+
+def test_a_batch_of_changes_shuffles_only_the_films_that_it_embeds(source, warehouse):
+    tables = source(person_changes=[(1, 1, at(ROWS), "7", "New", at(ROWS))])
+    target = warehouse.target(PEOPLE.model)
+    with traffic() as moved:
+        merge_changes(PEOPLE, tables, target, tables["person_changes"], {})
+    assert 0 < moved["shuffled"] < FILM_BYTES / 10
+    assert rows_of(target.documents(), "id", "fullname", "film_ids.id") == [("7", "New", ["7"])]
+
+
+def test_documents_and_rejects_of_a_repeated_batch_are_committed_once(source, warehouse):
+    names = [("7", "New"), ("7", None), ("7", None), ("8", None)]
+    tables = source(person_changes=[(n, 1, at(9), *name, at(n)) for n, name in enumerate(names)])
+    target = warehouse.target(PEOPLE.model)
+    for _ in range(2):
+        merge_changes(PEOPLE, tables, target, tables["person_changes"], {})
+    assert rows_of(target.documents(), "id", "fullname") == [("7", "New")]
+    assert sorted(rows_of(target.rejects(), "_version")) == [(1,), (2,), (3,)]
+    assert [commit.counts for commit in target.commits()] == [
+        {"rows": 4, "loaded": 1, "rejected": 3, "records": 1},
+        {"rows": 0, "loaded": 0, "rejected": 0, "records": 0},
+    ]
