@@ -6,9 +6,11 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from docsync.jobs import maintenance
+from docsync.jobs import audits, maintenance
 from docsync.operators import selection
-from docsync.plans.films import PEOPLE
+from docsync.operators.validation import validate
+from docsync.plans.films import MOVIES, PEOPLE
+from docsync.session import small_frame
 from docsync.sources import catalog
 from docsync.streaming.documents import merge_changes
 from tests import odd_catalog
@@ -89,3 +91,25 @@ def test_documents_and_rejects_of_a_repeated_batch_are_committed_once(source, wa
         {"rows": 4, "loaded": 1, "rejected": 3, "records": 1},
         {"rows": 0, "loaded": 0, "rejected": 0, "records": 0},
     ]
+
+
+def test_rows_without_a_document_are_found_missing_where_they_lie(spark, source, warehouse):
+    target = warehouse.target(MOVIES.model)
+    stored = [("0", "t" * WIDTH), ("1", "Old"), ("gone", "Old")]
+    movies = small_frame(spark, stored, "id string, title string")
+    movies = movies.selectExpr("*", "0D AS imdb_rating", "array('Drama') AS genre")
+    target.upsert(validate(movies, MOVIES.model))
+    found = audits.mismatches(MOVIES, source(), target).select("id", "finding")
+    assert 0 < shuffled_bytes(found) < FILM_BYTES / 10
+    missing = [(str(n), "missing") for n in range(2, ROWS)]
+    assert_same_rows(found, [("1", "outdated"), ("gone", "orphan"), *missing])
+
+
+def test_a_repair_of_most_documents_does_not_copy_the_links(spark, source, monkeypatch):
+    monkeypatch.setattr(maintenance, "SPECS", [MOVIES])
+    credits = [(str(n), str(k), "actor") for n in range(ROWS) for k in range(20)]
+    folder = source(person_filmwork=credits).folder
+    with traffic() as moved:
+        outcomes = maintenance.repair_target(spark, folder)
+    assert ROWS < moved["rows"] < len(credits)
+    assert_same_rows(outcomes, [("movies", str(n), "loaded") for n in range(ROWS)])
