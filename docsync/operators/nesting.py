@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from docsync.functions.ids import pack_id, unpack_id
 from docsync.model import Model
 from docsync.operators.ranking import Ranking
-from docsync.workspace import stage, stage_measured
+from docsync.workspace import stage_measured
 
 # At about a hundred bytes a record, a part is a row of 3 MB.
 PART_RECORDS = 30_000
 
-# Up to this many parents of long lists are also named in a filter, which Spark moves below joins.
+# Up to this many parents of long lists are broadcast whatever the session's threshold, and are
+# named in a filter, which Spark moves below joins.
 LISTED_PARENTS = 1000
 
 
@@ -83,6 +84,22 @@ def _resolve_distinct(links: DataFrame, children: DataFrame) -> DataFrame:
     return links.repartition("child_id").distinct().join(children, "child_id").withColumns(restored)
 
 
+def _gather_parts(records: DataFrame, name: str, members: Mapping[str, str]) -> DataFrame:
+    """The sorted `_item`s of each `id` and `_offset`. Text ids of children travel packed."""
+    packed = restored = F.col("_item")
+    for member, sql_type in records.select("_item.*").dtypes:
+        if (members[member], sql_type) == ("child_id", "string"):
+            packed = packed.withField(member, pack_id(f"_item.{member}"))
+            restored = restored.withField(member, unpack_id(f"_item.{member}"))
+    return (
+        records.withColumn("_item", packed)
+        .repartition("id", "_offset")
+        .withColumn("_item", restored)
+        .groupBy("id", "_offset")
+        .agg(sorted_list("_item").alias(name))
+    )
+
+
 def nest_in_parts(
     parents: DataFrame,
     links: DataFrame,
@@ -120,14 +137,15 @@ def nest_in_parts(
     owners = parents
     if measured["rows"] <= LISTED_PARENTS:
         owners = parents.filter(F.col("id").isin([row.id for row in crowded.collect()]))
+        crowded = F.broadcast(crowded)
     # Staged, the few split parents are broadcast, so the parts of one never meet in a task.
-    split = stage(owners.join(ranking.groups(), "id").withColumnRenamed("group_size", "_records"))
-    parts = (
-        ranking.rows()
-        .groupBy("id", F.expr(f"position - position % {part_records} AS _offset"))
-        .agg(sorted_list("_item").alias(name))
-        .join(split, "id")
-    )
+    sizes = ranking.groups().withColumnRenamed("group_size", "_records")
+    split, found = stage_measured(owners.join(sizes, "id"))
+    if found["rows"] <= LISTED_PARENTS:
+        split = F.broadcast(split)
+    offset = f"position - position % {part_records} AS _offset"
+    records = ranking.rows().selectExpr("id", offset, "_item")
+    parts = _gather_parts(records, name, members).join(split, "id")
     # A crowded parent whose links all dangle has no parts, and gets its null list with the others.
     others = in_one_row(
         parents.join(split, "id", "left_anti"), links.join(crowded, "id", "left_anti")

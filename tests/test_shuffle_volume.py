@@ -2,12 +2,13 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from uuid import UUID
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from docsync.jobs import audits, maintenance
-from docsync.operators import selection
+from docsync.operators import nesting, selection
 from docsync.operators.validation import validate
 from docsync.plans.films import MOVIES, PEOPLE
 from docsync.session import small_frame
@@ -20,6 +21,7 @@ from tests.support import assert_same_rows, defined_rows, rows_of, setting, shuf
 ROWS = 300
 WIDTH = 4000
 FILM_BYTES = ROWS * WIDTH
+UUIDS = [str(UUID(int=n)) for n in range(ROWS)]
 
 
 @pytest.fixture(autouse=True)
@@ -113,3 +115,13 @@ def test_a_repair_of_most_documents_does_not_copy_the_links(spark, source, monke
         outcomes = maintenance.repair_target(spark, folder)
     assert ROWS < moved["rows"] < len(credits)
     assert_same_rows(outcomes, [("movies", str(n), "loaded") for n in range(ROWS)])
+
+
+def test_the_parts_of_a_list_stay_in_their_tasks_when_broadcasts_are_off(spark):
+    links = small_frame(spark, [("hot", key) for key in UUIDS], "id string, child_id string")
+    parents, children = small_frame(spark, [("hot",)], "id string"), links.select("child_id")
+    nested = nesting.nest_in_parts(parents, links, children, "items", {"key": "child_id"}, 10)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        parts = rows_of(nested.filter("_split"), "spark_partition_id()", "_offset", "items.key")
+    assert max(Counter(part[0] for part in parts).values()) < len(parts) / 2
+    assert sorted(part[1:] for part in parts) == [(n, UUIDS[n:][:10]) for n in range(0, ROWS, 10)]
