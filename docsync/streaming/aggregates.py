@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docsync.functions.ids import unpack_id
 from docsync.functions.lists import item_count, join_items
 from docsync.functions.timestamps import EPOCH, time_literal
 from docsync.operators.analysis import Analyzer, melt_texts
@@ -84,6 +85,7 @@ class NameLists:
             resolve_by_parent(credits, people.withColumnRenamed("id", "child_id"))
             .groupBy(*key)
             .agg(sorted_list(record(PERSON_RECORD)).alias("people"))
+            .withColumn("id", unpack_id("id"))
         )
         self.lists.compact()
         self.versions.upsert(fresh, progress)

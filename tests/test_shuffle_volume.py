@@ -1,5 +1,6 @@
 """Builds, syncs and repairs shuffle and copy only the rows that they need, over all their steps."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from uuid import UUID
@@ -7,16 +8,26 @@ from uuid import UUID
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from docsync.functions.ids import pack_id, unpack_id
 from docsync.jobs import audits, maintenance
+from docsync.jobs.sync import replay_safe_commit
 from docsync.operators import nesting, selection
 from docsync.operators.validation import validate
 from docsync.plans.films import MOVIES, PEOPLE
 from docsync.session import small_frame
 from docsync.sources import catalog
 from docsync.streaming.documents import merge_changes
+from docsync.workspace import stage
 from tests import odd_catalog
 from tests.odd_catalog import at
-from tests.support import assert_same_rows, defined_rows, rows_of, setting, shuffled_bytes
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    physical_plan,
+    rows_of,
+    setting,
+    shuffled_bytes,
+)
 
 ROWS = 300
 WIDTH = 4000
@@ -125,3 +136,29 @@ def test_the_parts_of_a_list_stay_in_their_tasks_when_broadcasts_are_off(spark):
         parts = rows_of(nested.filter("_split"), "spark_partition_id()", "_offset", "items.key")
     assert max(Counter(part[0] for part in parts).values()) < len(parts) / 2
     assert sorted(part[1:] for part in parts) == [(n, UUIDS[n:][:10]) for n in range(0, ROWS, 10)]
+
+
+def test_a_recovery_drill_shuffles_all_people_only_for_its_two_imports(spark, source):
+    changes = [(n, n, at(ROWS), str(n), "New", None, None, at(ROWS + n)) for n in (1, 2)]
+    folder = source(
+        filmwork=[(str(n), "Old", None, None, at(n)) for n in range(ROWS)],
+        person=[("1", "Credited", at(0)), *((key, "n" * WIDTH, at(0)) for key in UUIDS)],
+        filmwork_changes=changes,
+    ).folder
+    with traffic() as moved:
+        cycles = replay_safe_commit(spark, folder)
+    assert 0 < moved["shuffled"] < 3 * ROWS * WIDTH
+    assert_same_rows(cycles, defined_rows(folder, "replay_safe_commit"))
+
+
+@pytest.mark.parametrize("spec", [MOVIES, PEOPLE])
+def test_links_are_dealt_to_tasks_by_stored_columns(source, spec):
+    keys = re.findall(r"Exchange hashpartitioning\(([^,]*),", physical_plan(spec.build(source())))
+    assert keys and all(re.fullmatch(r"\w+#\d+", key) for key in keys)
+
+
+def test_uuids_are_unpacked_without_slicing_their_bytes(spark):
+    packed = stage(small_frame(spark, zip(UUIDS), "id string").select(pack_id("id").alias("id")))
+    unpacked = packed.select(unpack_id("id").alias("id"))
+    assert "hex(substr" not in physical_plan(unpacked)
+    assert_same_rows(unpacked, zip(UUIDS))
