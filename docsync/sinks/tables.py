@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docsync.files import Folder
-from docsync.operators.selection import pick
+from docsync.operators.selection import outer_join, pick
 from docsync.sinks.journal import Journal
 from docsync.workspace import write_measured
 
@@ -200,7 +200,7 @@ class KeyedTable(BatchTable):
     """A table in which a batch replaces all earlier rows of the keys it holds.
 
     An upsert costs only as much as its batch. Reading joins the table's keys to those of the
-    batches after the first; the other columns of a large table are not shuffled.
+    batches after the first; of a large table, little more than the updated keys is shuffled.
     A row for which the SQL condition `deleted` holds removes its key.
     """
 
@@ -227,7 +227,7 @@ class KeyedTable(BatchTable):
     def _last_writes(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
         newest = updates.groupBy(*self.key).agg(F.max("_commit").alias("_newest"))
         return (
-            rows.join(newest, self.key, "left")
+            outer_join(rows, newest, updates.select(*self.key), "left")
             .filter("_newest IS NULL OR _commit = _newest")
             .selectExpr(*(f"`{name}`" for name in rows.columns))
         )

@@ -142,11 +142,10 @@ class Target(KeyedTable):
 
     def _current(self, commits: Sequence[Commit], ids: DataFrame | None = None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
-            if ids is not None:
-                rows = rows.join(ids, "id", "left_semi")
-            if len(commits) < 2:
-                return rows
-            return self._last_writes(rows, self._scan_commits(commits[1:]).filter("NOT _rejected"))
+            if len(commits) > 1:
+                updates = self._scan_commits(commits[1:]).filter("NOT _rejected")
+                rows = self._last_writes(rows, updates)
+            return rows if ids is None else rows.join(ids, "id", "left_semi")
 
         stored = self._scan_commits(commits).filter("NOT _rejected")
         return stored if ids is None and len(commits) < 2 else pick(stored, wanted)

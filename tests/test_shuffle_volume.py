@@ -162,3 +162,13 @@ def test_uuids_are_unpacked_without_slicing_their_bytes(spark):
     unpacked = packed.select(unpack_id("id").alias("id"))
     assert "hex(substr" not in physical_plan(unpacked)
     assert_same_rows(unpacked, zip(UUIDS))
+
+
+def test_the_ids_of_documents_that_were_never_updated_are_not_shuffled(spark, warehouse):
+    target, ids = warehouse.target(PEOPLE.model), [str(n).ljust(WIDTH) for n in range(ROWS)]
+    for name, some in (("a", ids), ("b", ids[:2]), ("c", ids[:1])):
+        people = small_frame(spark, [(key, name) for key in some], "id string, fullname string")
+        target.upsert(validate(people, PEOPLE.model))
+    current = target.documents().select("id", "fullname")
+    assert 0 < shuffled_bytes(current) < ROWS * WIDTH / 10
+    assert_same_rows(current, zip(ids, "cb".ljust(ROWS, "a"), strict=True))
