@@ -92,9 +92,24 @@ def attach_lists(parents: DataFrame, *lists: DataFrame) -> DataFrame:
 
 
 def _resolve_distinct(links: DataFrame, children: DataFrame) -> DataFrame:
-    """The distinct links with their children. One shuffle serves both steps."""
+    """The distinct links with their children, in ranges of `child_id`, all by one shuffle.
+
+    A join would deal the rows out by hash, so the two tables are grouped together instead.
+    """
     links, children, restored = _pack_ids(links, children)
-    return links.repartition("child_id").distinct().join(children, "child_id").withColumns(restored)
+    is_link = F.col("id").isNotNull()
+    return (
+        links.unionByName(children, allowMissingColumns=True)
+        .repartitionByRange(restored["child_id"])
+        .withColumns(restored)
+        .groupBy("child_id")
+        .agg(
+            F.collect_set(F.when(is_link, F.struct(links.drop("child_id").columns))).alias("links"),
+            F.collect_list(F.when(~is_link, F.struct(children.columns))).alias("children"),
+        )
+        .selectExpr("links", "inline(children)")
+        .selectExpr("* EXCEPT (links)", "inline(links)")
+    )
 
 
 def _gather_parts(records: DataFrame, name: str, members: Mapping[str, str]) -> DataFrame:
@@ -148,9 +163,12 @@ def nest_in_parts(
     if not measured["rows"]:
         return in_one_row(parents, links)
 
-    unused = set(links.columns) - {"id", "child_id", *members.values()}
-    resolved = _resolve_distinct(links.join(crowded, "id", "left_semi").drop(*unused), children)
-    ranking = Ranking(items(resolved), ["id"], [f"_item.{member}" for member in members])
+    unused = {*links.columns, *children.columns} - {"id", "child_id", *members.values()}
+    long_links, short_links = (links.join(crowded, "id", how) for how in ("semi", "anti"))
+    resolved = _resolve_distinct(long_links.drop(*unused), children.drop(*unused))
+    by_child = next(iter(members.values())) == "child_id"
+    order = [f"_item.{member}" for member in members]
+    ranking = Ranking(items(resolved), ["id"], order, in_ranges=by_child)
     owners = parents
     if measured["rows"] <= LISTED_PARENTS:
         owners = parents.filter(F.col("id").isin([row.id for row in crowded.collect()]))
@@ -164,9 +182,7 @@ def nest_in_parts(
     records = ranking.rows().selectExpr("id", offset, "_item")
     parts = _gather_parts(records, name, members).join(split, "id")
     # A crowded parent whose links all dangle has no parts, and gets its null list with the others.
-    others = in_one_row(
-        parents.join(split, "id", "left_anti"), links.join(crowded, "id", "left_anti")
-    )
+    others = in_one_row(parents.join(split, "id", "left_anti"), short_links)
     return others.withColumn("_split", F.lit(False)).unionByName(
         parts.withColumn("_split", F.lit(True))
     )

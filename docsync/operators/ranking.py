@@ -18,13 +18,18 @@ class Ranking:
 
     The sorted rows are staged because range bounds differ between two runs of a sort. The offsets
     are staged so that Spark can see when they are small enough to broadcast.
+
+    Rows that come `in_ranges` of the first column of `order` are in slices already, and stay there.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], in_ranges: bool = False
+    ):
         self._keys = list(keys)
         self._columns = rows.columns
+        sort = rows.sortWithinPartitions if in_ranges else rows.orderBy
         self._ordered = stage(
-            rows.orderBy(*keys, *order).selectExpr(
+            sort(*keys, *order).selectExpr(
                 "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
             )
         )

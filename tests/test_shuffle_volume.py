@@ -13,7 +13,7 @@ from docsync.jobs import audits, maintenance
 from docsync.jobs.sync import replay_safe_commit
 from docsync.operators import nesting, selection
 from docsync.operators.validation import validate
-from docsync.plans.films import MOVIES, PEOPLE
+from docsync.plans.films import MOVIES, PEOPLE, genre_query
 from docsync.session import small_frame
 from docsync.sources import catalog
 from docsync.streaming.documents import merge_changes
@@ -172,3 +172,28 @@ def test_the_ids_of_documents_that_were_never_updated_are_not_shuffled(spark, wa
     current = target.documents().select("id", "fullname")
     assert 0 < shuffled_bytes(current) < ROWS * WIDTH / 10
     assert_same_rows(current, zip(ids, "cb".ljust(ROWS, "a"), strict=True))
+
+
+def test_long_lists_are_put_in_order_by_the_shuffle_that_finds_their_films(source):
+    tables = source()
+    with traffic() as moved:
+        nested = genre_query(tables["genre"], tables, part_records=100)
+    assert 0 < moved["shuffled"] < 1.5 * FILM_BYTES
+    ids = sorted(map(str, range(ROWS)))
+    parts = [(n, ids[n : n + 100]) for n in range(0, ROWS, 100)]
+    assert sorted(rows_of(nested, "_offset", "film_ids.id")) == parts
+
+
+@pytest.mark.parametrize("columns", [("child_id", "rank"), ("rank", "child_id")])
+def test_long_lists_with_mixed_ids_are_in_order_across_tasks(spark, columns):
+    ids = [*UUIDS[:40], *map(str, range(40)), *(f"я{n:020}" for n in range(40))]
+    rows = [(key, n % 7) for n, key in enumerate(ids)]
+    children = small_frame(spark, rows, "child_id string, rank int")
+    parents = small_frame(spark, [("a",), ("b",)], "id string")
+    links = parents.crossJoin(small_frame(spark, zip([*ids, *ids, "gone"]), "child_id string"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        members = {column: column for column in columns}
+        nested = nesting.nest_in_parts(parents, links, children, "items", members, 25)
+    records = nesting.explode_records(nested, "items", "id").select("id", "item", "record.*")
+    ordered = sorted(rows_of(children, *columns))
+    assert_same_rows(records, [(key, n, *row) for key in "ab" for n, row in enumerate(ordered)])
