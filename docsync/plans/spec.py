@@ -131,7 +131,7 @@ class IndexSpec:
             child_ids[link.child_table].append(keys)
         for table, keys in child_ids.items():
             if not catalog.repeatable:
-                narrowed[table] = catalog.having_keys(table, "id", union_all(keys).distinct())
+                narrowed[table] = catalog.covering_keys(table, "id", union_all(keys))
             elif not most:
                 narrowed[table] = covering(catalog[table], union_all(keys))
         return linked.with_tables(**narrowed)

@@ -197,3 +197,14 @@ def test_long_lists_with_mixed_ids_are_in_order_across_tasks(spark, columns):
     records = nesting.explode_records(nested, "items", "id").select("id", "item", "record.*")
     ordered = sorted(rows_of(children, *columns))
     assert_same_rows(records, [(key, n, *row) for key in "ab" for n, row in enumerate(ordered)])
+
+
+def test_the_linked_rows_of_a_live_source_are_set_aside_without_a_shuffle(source):
+    live = source()
+    live.repeatable = False
+    with traffic() as moved:
+        linked = PEOPLE.narrow(live, live["person"])
+    assert 0 < moved["shuffled"] < FILM_BYTES / 10
+    assert moved["rows"] == 2 * ROWS
+    built = PEOPLE.build(linked).selectExpr("id", "explode(film_ids.id)")
+    assert_same_rows(built, [(str(n), str(n)) for n in range(ROWS)])
