@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from docsync.functions.ids import pack_id, unpack_id
 from docsync.model import Model
 from docsync.operators.ranking import Ranking
+from docsync.operators.selection import covering, is_small
 from docsync.workspace import stage_measured
 
 # At about a hundred bytes a record, a part is a row of 3 MB.
@@ -30,6 +31,9 @@ PART_RECORDS = 30_000
 # named in a filter, which Spark moves below joins.
 LISTED_PARENTS = 1000
 
+# Links are first counted in this many buckets of parents, which bounds what a task shuffles.
+COUNT_BUCKETS = 1 << 15
+
 
 def record(members: Mapping[str, str]) -> Column:
     """A record with fixed members, given as member name to source column. Nulls are kept."""
@@ -112,6 +116,16 @@ def _resolve_distinct(links: DataFrame, children: DataFrame) -> DataFrame:
     )
 
 
+def _in_full_buckets(links: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """Links that include all those of parents with more than `limit`, and the number of all."""
+    if is_small(links):
+        return links, links.count()
+    links = links.withColumn("_bucket", F.pmod(F.hash("id"), COUNT_BUCKETS))
+    sizes, found = stage_measured(links.groupBy("_bucket").count(), links=F.sum("count"))
+    full = F.broadcast(sizes.filter(f"count > {limit}"))
+    return links.join(full, "_bucket", "left_semi").drop("_bucket"), found["links"] or 0
+
+
 def _gather_parts(records: DataFrame, name: str, members: Mapping[str, str]) -> DataFrame:
     """The sorted `_item`s of each `id` and `_offset`. Text ids of children travel packed."""
     packed = restored = F.col("_item")
@@ -143,14 +157,16 @@ def nest_in_parts(
     more links are found by a count first, and their records are numbered by a distributed sort and
     cut into parts.
     """
-    packed, _, restored = _pack_ids(links, children)
+    suspects, all_links = _in_full_buckets(links, part_records)
+    packed, _, restored = _pack_ids(suspects, children)
     counts = packed.groupBy("id").count().filter(f"count > {part_records}")
-    crowded, measured = stage_measured(counts.withColumn("id", restored["id"]))
+    counts = counts.withColumn("id", restored["id"])
+    crowded, measured = stage_measured(counts, links=F.sum("count"))
 
     def items(resolved: DataFrame) -> DataFrame:
         return resolved.select("id", record(members).alias("_item"))
 
-    def in_one_row(parents: DataFrame, links: DataFrame) -> DataFrame:
+    def in_one_row(parents: DataFrame, links: DataFrame, children: DataFrame) -> DataFrame:
         gathered = F.sort_array(F.collect_set("_item")).alias(name)
         lists = items(resolve_by_parent(links, children)).groupBy("id").agg(gathered)
         size = f"bigint(coalesce(array_size(`{name}`), 0)) AS _records"
@@ -161,11 +177,17 @@ def nest_in_parts(
         return nested.selectExpr("*", "0L AS _offset", size)
 
     if not measured["rows"]:
-        return in_one_row(parents, links)
+        return in_one_row(parents, links, children)
 
     unused = {*links.columns, *children.columns} - {"id", "child_id", *members.values()}
     long_links, short_links = (links.join(crowded, "id", how) for how in ("semi", "anti"))
-    resolved = _resolve_distinct(long_links.drop(*unused), children.drop(*unused))
+    # Long and short lists each shuffle the children; those with fewer links take only their own.
+    of_long = of_short = children
+    if 2 * measured["links"] < all_links:
+        of_long = covering(children, long_links.select("child_id"))
+    else:
+        of_short = covering(children, short_links.select("child_id"))
+    resolved = _resolve_distinct(long_links.drop(*unused), of_long.drop(*unused))
     by_child = next(iter(members.values())) == "child_id"
     order = [f"_item.{member}" for member in members]
     ranking = Ranking(items(resolved), ["id"], order, in_ranges=by_child)
@@ -182,7 +204,7 @@ def nest_in_parts(
     records = ranking.rows().selectExpr("id", offset, "_item")
     parts = _gather_parts(records, name, members).join(split, "id")
     # A crowded parent whose links all dangle has no parts, and gets its null list with the others.
-    others = in_one_row(parents.join(split, "id", "left_anti"), short_links)
+    others = in_one_row(parents.join(split, "id", "left_anti"), short_links, of_short)
     return others.withColumn("_split", F.lit(False)).unionByName(
         parts.withColumn("_split", F.lit(True))
     )

@@ -208,3 +208,27 @@ def test_the_linked_rows_of_a_live_source_are_set_aside_without_a_shuffle(source
     assert moved["rows"] == 2 * ROWS
     built = PEOPLE.build(linked).selectExpr("id", "explode(film_ids.id)")
     assert_same_rows(built, [(str(n), str(n)) for n in range(ROWS)])
+
+
+@pytest.mark.parametrize(("buckets", "limit"), [(nesting.COUNT_BUCKETS, 0.1), (1, 1.1)])
+def test_long_lists_are_found_without_shuffling_every_parent(spark, monkeypatch, buckets, limit):
+    monkeypatch.setattr(nesting, "COUNT_BUCKETS", buckets)
+    pairs = [(str(n).ljust(WIDTH), n) for n in range(ROWS)] + [("hot", n) for n in range(11)]
+    links = small_frame(spark, pairs, "id string, child_id bigint")
+    parents = small_frame(spark, zip(dict(pairs)), "id string")
+    children = spark.range(ROWS).toDF("child_id")
+    with traffic() as moved:
+        nested = nesting.nest_in_parts(parents, links, children, "items", {"n": "child_id"}, 10)
+    assert 0 < moved["shuffled"] < ROWS * WIDTH * limit
+    assert_same_rows(nested.filter("_split").select("id", "_offset"), [("hot", 0), ("hot", 10)])
+    assert_same_rows(nested.selectExpr("id", "explode(items.n)"), pairs)
+
+
+def test_short_lists_do_not_shuffle_the_films_of_long_ones(source):
+    tables = source(
+        genre=[("g", "Drama", None, at(0)), ("rare", "Noir", None, at(0))],
+        genre_filmwork=[("7", "rare"), *((str(n), "g") for n in range(ROWS))],
+    )
+    short = genre_query(tables["genre"], tables, part_records=100).filter("NOT _split")
+    assert 0 < shuffled_bytes(short) < FILM_BYTES / 10
+    assert rows_of(short, "id", "film_ids.id") == [("rare", ["7"])]
