@@ -179,6 +179,11 @@ def nest_in_parts(
     if not measured["rows"]:
         return in_one_row(parents, links, children)
 
+    owners = parents
+    if measured["rows"] <= LISTED_PARENTS:
+        owners = parents.filter(F.col("id").isin([row.id for row in crowded.collect()]))
+        crowded = F.broadcast(crowded)
+
     unused = {*links.columns, *children.columns} - {"id", "child_id", *members.values()}
     long_links, short_links = (links.join(crowded, "id", how) for how in ("semi", "anti"))
     # Long and short lists each shuffle the children; those with fewer links take only their own.
@@ -191,10 +196,6 @@ def nest_in_parts(
     by_child = next(iter(members.values())) == "child_id"
     order = [f"_item.{member}" for member in members]
     ranking = Ranking(items(resolved), ["id"], order, in_ranges=by_child)
-    owners = parents
-    if measured["rows"] <= LISTED_PARENTS:
-        owners = parents.filter(F.col("id").isin([row.id for row in crowded.collect()]))
-        crowded = F.broadcast(crowded)
     # Staged, the few split parents are broadcast, so the parts of one never meet in a task.
     sizes = ranking.groups().withColumnRenamed("group_size", "_records")
     split, found = stage_measured(owners.join(sizes, "id"))

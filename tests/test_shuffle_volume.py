@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from contextlib import contextmanager
+from datetime import timedelta
 from uuid import UUID
 
 import pytest
@@ -14,6 +15,7 @@ from docsync.jobs.sync import replay_safe_commit
 from docsync.operators import nesting, selection
 from docsync.operators.validation import validate
 from docsync.plans.films import MOVIES, PEOPLE, genre_query
+from docsync.plans.sync import IndexSync
 from docsync.session import small_frame
 from docsync.sources import catalog
 from docsync.streaming.documents import merge_changes
@@ -232,3 +234,18 @@ def test_short_lists_do_not_shuffle_the_films_of_long_ones(source):
     short = genre_query(tables["genre"], tables, part_records=100).filter("NOT _split")
     assert 0 < shuffled_bytes(short) < FILM_BYTES / 10
     assert rows_of(short, "id", "film_ids.id") == [("rare", ["7"])]
+
+
+def test_a_cycle_with_an_overlap_shuffles_only_the_people_of_its_films(source, warehouse):
+    tables = source(
+        filmwork=[(str(n), "Old", None, None, at(n)) for n in range(ROWS)],
+        person=[(str(n), "n" * WIDTH, at(0)) for n in range(ROWS)],
+        filmwork_changes=[(1, 1, at(ROWS), "7", "Late", None, None, at(ROWS - 2))],
+    )
+    sync = IndexSync(MOVIES, warehouse, lookback=timedelta(minutes=15))
+    sync.run_cycle(tables, 0)
+    with traffic() as moved:
+        sync.run_cycle(tables, 1)
+    assert 0 < moved["shuffled"] < ROWS * WIDTH / 10
+    late = sync.target.documents().filter("_batch_no = 1")
+    assert rows_of(late, "id", "title", "actors.id") == [("7", "Late", ["7"])]
