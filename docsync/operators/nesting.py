@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from docsync.functions.ids import pack_id, unpack_id
 from docsync.model import Model
 from docsync.operators.ranking import Ranking
-from docsync.operators.selection import covering, is_small
-from docsync.workspace import stage_measured
+from docsync.operators.selection import covering
+from docsync.workspace import stage, stage_measured
 
 # At about a hundred bytes a record, a part is a row of 3 MB.
 PART_RECORDS = 30_000
@@ -116,14 +116,17 @@ def _resolve_distinct(links: DataFrame, children: DataFrame) -> DataFrame:
     )
 
 
-def _in_full_buckets(links: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """Links that include all those of parents with more than `limit`, and the number of all."""
-    if is_small(links):
-        return links, links.count()
+def _in_full_buckets(links: DataFrame, limit: int) -> tuple[DataFrame, int, int]:
+    """Links that include all those of parents with more than `limit`; their number; that of all."""
     links = links.withColumn("_bucket", F.pmod(F.hash("id"), COUNT_BUCKETS))
-    sizes, found = stage_measured(links.groupBy("_bucket").count(), links=F.sum("count"))
-    full = F.broadcast(sizes.filter(f"count > {limit}"))
-    return links.join(full, "_bucket", "left_semi").drop("_bucket"), found["links"] or 0
+    is_full = F.col("count") > limit
+    sizes, found = stage_measured(
+        links.groupBy("_bucket").count(),
+        links=F.sum("count"),
+        suspects=F.sum(F.when(is_full, F.col("count"))),
+    )
+    suspects = links.join(F.broadcast(sizes.filter(is_full)), "_bucket", "left_semi")
+    return suspects.drop("_bucket"), found["suspects"] or 0, found["links"] or 0
 
 
 def _gather_parts(records: DataFrame, name: str, members: Mapping[str, str]) -> DataFrame:
@@ -157,11 +160,7 @@ def nest_in_parts(
     more links are found by a count first, and their records are numbered by a distributed sort and
     cut into parts.
     """
-    suspects, all_links = _in_full_buckets(links, part_records)
-    packed, _, restored = _pack_ids(suspects, children)
-    counts = packed.groupBy("id").count().filter(f"count > {part_records}")
-    counts = counts.withColumn("id", restored["id"])
-    crowded, measured = stage_measured(counts, links=F.sum("count"))
+    _, _, restored = _pack_ids(links, children)
 
     def items(resolved: DataFrame) -> DataFrame:
         return resolved.select("id", record(members).alias("_item"))
@@ -176,16 +175,32 @@ def nest_in_parts(
             nested = parents.join(lists.withColumn("id", restored["id"]), "id", "left")
         return nested.selectExpr("*", "0L AS _offset", size)
 
+    suspects, suspect_links, all_links = _in_full_buckets(links, part_records)
+    if not suspect_links:
+        return in_one_row(parents, links, children)
+
+    # Long lists take several passes over their links, which are set aside unless they are most.
+    long_source = links
+    if 2 * suspect_links < all_links:
+        long_source = suspects = stage(suspects)
+    packed, _, _ = _pack_ids(suspects, children)
+    counts = packed.groupBy("id").count().filter(f"count > {part_records}")
+    counts = counts.withColumn("id", restored["id"])
+    crowded, measured = stage_measured(counts, links=F.sum("count"))
     if not measured["rows"]:
         return in_one_row(parents, links, children)
 
-    owners = parents
     if measured["rows"] <= LISTED_PARENTS:
-        owners = parents.filter(F.col("id").isin([row.id for row in crowded.collect()]))
-        crowded = F.broadcast(crowded)
+        is_crowded = F.col("id").isin([row.id for row in crowded.collect()])
+        owners = parents.filter(is_crowded)
+        long_links = long_source.filter(is_crowded)
+        short_links = links.filter(~is_crowded)
+    else:
+        owners = parents
+        long_links = long_source.join(crowded, "id", "semi")
+        short_links = links.join(crowded, "id", "anti")
 
     unused = {*links.columns, *children.columns} - {"id", "child_id", *members.values()}
-    long_links, short_links = (links.join(crowded, "id", how) for how in ("semi", "anti"))
     # Long and short lists each shuffle the children; those with fewer links take only their own.
     of_long = of_short = children
     if 2 * measured["links"] < all_links:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from docsync.model import Model
 from docsync.operators.nesting import join_parts
-from docsync.operators.selection import covering
+from docsync.operators.selection import covering, is_small
 from docsync.operators.validation import validate
 from docsync.operators.versions import union_all
 from docsync.sources.catalog import Catalog
+from docsync.workspace import stage
 
 # Root columns that are stored beside a document if the query passes them on.
 _ORIGIN = {"updated_at": "_updated_at", "batch_no": "_batch_no", "change_id": "_version"}
@@ -127,6 +128,10 @@ class IndexSpec:
         """
         linked, narrowed, child_ids = self.narrow_links(catalog, roots, most), {}, defaultdict(list)
         for link in self.links:
+            is_lazy = catalog.is_cheap_to_rescan(link.table)
+            if is_lazy and not most and not is_small(catalog[link.child_table]):
+                # Every read of the filtered children would otherwise select these links anew.
+                linked = linked.with_tables(**{link.table: stage(linked[link.table])})
             keys = linked[link.table].selectExpr(f"{link.child_key} AS id")
             child_ids[link.child_table].append(keys)
         for table, keys in child_ids.items():

@@ -148,7 +148,9 @@ class Target(KeyedTable):
             return rows if ids is None else rows.join(ids, "id", "left_semi")
 
         stored = self._scan_commits(commits).filter("NOT _rejected")
-        return stored if ids is None and len(commits) < 2 else pick(stored, wanted)
+        if ids is None and len(commits) < 2:
+            return stored
+        return pick(stored, wanted, sum(commit.counts["rows"] for commit in commits))
 
     def _rejects(self, commits: Sequence[Commit]) -> DataFrame:
         first = self.progress().get(_REJECTS_FROM, 0)
