propagate_deletes: reuse what a refresh has already worked out

Symptom: Every step matched the deletes against the root tables anew, and listing the changed documents merged each whole target twice.
Evidence: On sf0.1 the query read 3,209,934 rows in 118 scans and 164 stages and shuffled 79 MB. The deletes and the movies target were scanned 14 times each.
Fix: Deleted ids and the joined share of the remaining rows are staged once, changed documents are read back from the batch just committed, and links are not copied when most documents are rebuilt anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2584 -> 2527 s, shuffle 7.37 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 18.88 -> 13.18 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 357 -> 357 MB; at 6 GB of input CPU 9763 -> 7700 s, shuffle 49.74 -> 46.27 GB, spill 0.27 -> 0.46 GB, read 112.17 -> 79.00 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 975 -> 908 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsync.operators.sizing import MEGABYTE, estimated_bytes
+from docsync.workspace import stage
 
 # Up to this size, shuffling a table costs less than the extra steps that avoid it.
 SMALL_BYTES = 8 * MEGABYTE
@@ -72,12 +73,13 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """An anti join on all columns of `keys` that shuffles little more than the rows it drops.
 
-    Both inputs are read twice.
+    The few rows of a large table that need the join go through it here, and those that pass are
+    staged. Each read of the result then takes one scan of both inputs.
     """
     if is_small(rows):
         return rows.join(keys, keys.columns, "left_anti")
     marked = _mark_keys(rows, keys)
-    cleared = marked.filter("_marked").join(keys, keys.columns, "left_anti")
+    cleared = stage(marked.filter("_marked").join(keys, keys.columns, "left_anti"))
     return cleared.unionByName(marked.filter("NOT _marked")).drop("_marked")
 
 

@@ -54,6 +54,10 @@ class Target(KeyedTable):
         self.model = model
         self._delivery = delivery
 
+    @property
+    def delivers(self) -> bool:
+        return self._delivery is not None
+
     def write(self, rows: DataFrame, **counts: Column) -> Batch:
         """Write a batch and count its `loaded` and `rejected` documents and loaded `records`."""
         loaded = f"_offset = 0 AND NOT _rejected AND NOT ({IS_DELETION})"
@@ -108,9 +112,13 @@ class Target(KeyedTable):
             self.abandon(self.hand_over(self.write(deletions(gone))))
         return self.commit(batch, progress=progress, covers_from=1)
 
-    def documents(self, ids: DataFrame | None = None) -> DataFrame:
-        """The current documents, or those with an `id` in `ids`. Very long ones come in parts."""
-        return valid(self._current(self.live_commits(), ids)).filter(f"NOT ({IS_DELETION})")
+    def documents(self, ids: DataFrame | None = None, since: int = 1) -> DataFrame:
+        """The current documents, or those with an `id` in `ids`. Very long ones come in parts.
+
+        If all wanted ones were written by commit `since` or later, older batches need not be read.
+        """
+        commits = [commit for commit in self.live_commits() if commit.number >= since]
+        return valid(self._current(commits, ids)).filter(f"NOT ({IS_DELETION})")
 
     def read(self) -> DataFrame:
         return self.documents().drop("_commit")

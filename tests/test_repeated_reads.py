@@ -6,13 +6,17 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from docsync import Warehouse
+from docsync.jobs import mirror
 from docsync.operators import nesting, selection
 from docsync.operators.validation import validate
 from docsync.plans.films import GENRES, PEOPLE
 from docsync.session import small_frame
+from docsync.sources import catalog
 from docsync.streaming.documents import merge_changes
 from docsync.workspace import stage
 from tests.support import assert_same_rows, physical_plan, setting
+from tests.test_mirror import flat, full_build, source_tables, stored
 
 
 @pytest.fixture(autouse=True)
@@ -98,3 +102,45 @@ def test_an_updated_target_is_not_counted_to_be_read(spark, warehouse):
         current = target.documents().select("id", "fullname")
     assert not plans
     assert_same_rows(current, [("1", "New"), ("2", "Kept")])
+
+
+def test_the_rows_that_remain_are_read_in_one_scan(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(selection, "KEY_WORDS", 1)
+    ids, gone = [*map(str, range(100)), "", None] * 2, [*map(str, range(40)), "0", "x", None]
+    rows = warehouse.publish("rows", small_frame(spark, zip(ids), "id string"))
+    remaining = selection.not_among(rows, small_frame(spark, zip(gone), "id string"))
+    assert scans([physical_plan(remaining)], "/tables/rows/") == 1
+    assert_same_rows(remaining, [(key,) for key in ids if key is None or key not in gone])
+
+
+def differences(old, new):
+    rows = [(*key, "delete", None, 0, *[None] * 6) for key in old.keys() - new.keys()]
+    for key, records in new.items():
+        if records != old.get(key):
+            rows += [(*key, "update" if key in old else "insert", *row[:8]) for row in records]
+    return rows
+
+
+def test_deletes_are_listed_without_reading_older_batches(spark, odd_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(catalog, "RESCAN_BYTES", 0)
+    old, new = (full_build(source_tables(odd_dir, deletes=flag)) for flag in (False, True))
+    with plans_run(spark) as plans:
+        changed = mirror.propagate_deletes(spark, odd_dir, warehouse.path)
+    # Films are read twice to apply the deletes, and once for each build and refresh of an index.
+    assert scans(plans, "/filmwork.parquet") == 2 + 3 + 3
+    assert scans([physical_plan(changed)], "_batch=000000000001") == 0
+    assert_same_rows(changed, differences(old, new))
+    assert_same_rows(stored(warehouse), flat(new))
+
+
+def test_a_refused_update_is_listed_as_it_stays_stored(spark, odd_dir, warehouse, monkeypatch):
+    def accept_only_deletes(target, batch):
+        return target.write(target.scan([batch.folder]).filter("id IS NULL"))
+
+    monkeypatch.setattr(mirror, "SPECS", [GENRES])
+    source = catalog.ParquetCatalog(spark, odd_dir)
+    renamed = source.with_tables(genre=source["genre"].replace("Sci|Fi", "Sci-Fi"))
+    mirror.loaded_target(GENRES, source, warehouse)
+    refusing = Warehouse(spark, warehouse.path, accept_only_deletes)
+    changed = mirror._propagate(source, renamed, {"genre": source["genre"]}, refusing)
+    assert_same_rows(changed.select("id", "action", "label"), [("g2", "update", "Sci|Fi")])
