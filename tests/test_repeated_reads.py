@@ -11,6 +11,7 @@ from docsync.jobs import mirror
 from docsync.operators import nesting, selection
 from docsync.operators.validation import validate
 from docsync.plans.films import GENRES, PEOPLE
+from docsync.plans.mirror import changed_links
 from docsync.session import small_frame
 from docsync.sources import catalog
 from docsync.streaming.documents import merge_changes
@@ -144,3 +145,22 @@ def test_a_refused_update_is_listed_as_it_stays_stored(spark, odd_dir, warehouse
     refusing = Warehouse(spark, warehouse.path, accept_only_deletes)
     changed = mirror._propagate(source, renamed, {"genre": source["genre"]}, refusing)
     assert_same_rows(changed.select("id", "action", "label"), [("g2", "update", "Sci|Fi")])
+
+
+@pytest.mark.parametrize("table", ["genre_filmwork", "person_filmwork"])
+@pytest.mark.parametrize("small_bytes", [0, selection.SMALL_BYTES])
+def test_link_changes_are_applied_once_for_all_reads(odd, odd_dir, monkeypatch, table, small_bytes):
+    monkeypatch.setattr(selection, "SMALL_BYTES", small_bytes)
+    monkeypatch.setattr(selection, "KEY_WORDS", 1)
+    relinked = changed_links(odd[table], odd[f"{table}_changes"])
+    plan = physical_plan(relinked)
+    assert scans([plan], f"/{table}.parquet") <= 1
+    assert "max_by" not in plan and "LeftAnti" not in plan
+    assert_same_rows(relinked, source_tables(odd_dir, links=True)[table])
+
+
+def test_links_without_changes_and_changes_without_links(odd, odd_dir):
+    links, changes = odd["person_filmwork"], odd["person_filmwork_changes"]
+    unchanged = changed_links(links, changes.limit(0))
+    assert_same_rows(unchanged, source_tables(odd_dir)["person_filmwork"])
+    assert changed_links(links.limit(0), changes.filter("op = 'remove'")).isEmpty()
